@@ -59,20 +59,27 @@ def token_fields(
     return [F.get(tokens, PREFIX_TOKENS + order.index(field)).alias(field) for field in fields]
 
 
-def triple_fields(uri: Column) -> list[Column]:
-    """The columns part, vendor and product of a usable name."""
-    return token_fields(_leading_tokens(uri), TRIPLE)
+def triple_key(uri: Column) -> Column:
+    """'part:vendor:product' of a usable name.
 
+    Arrays hold triples in this form, because Spark's set operations hash strings but compare
+    structs pair by pair.
+    """
+    leading = F.substring_index(uri, ":", PREFIX_TOKENS + len(TRIPLE))
+    return F.substring_index(leading, ":", -len(TRIPLE))
+
+
+def triple_fields(key: Column, prefix: str = "") -> list[Column]:
+    """The columns part, vendor and product of a `triple_key`, with `prefix` before their names."""
+    tokens = F.split(key, ":")
+    return [F.get(tokens, at).alias(prefix + field) for at, field in enumerate(TRIPLE)]
 
-def triple_struct(uri: Column) -> Column:
-    """Part, vendor and product of a usable name as one struct."""
-    return let(_leading_tokens(uri), lambda tokens: F.struct(*token_fields(tokens, TRIPLE)))
+
+def product_of(uri: Column) -> Column:
+    """The product of a usable name."""
+    return F.substring_index(triple_key(uri), ":", -1)
 
 
 def format_name(dialect: Dialect = Dialect.COMPAT) -> Column:
     """The name that the eleven field columns were split from."""
     return F.concat(F.lit(NAME_PREFIX), F.concat_ws(":", *Dialect(dialect).field_order))
-
-
-def _leading_tokens(uri: Column) -> Column:
-    return F.split(uri, ":", PREFIX_TOKENS + len(TRIPLE) + 1)

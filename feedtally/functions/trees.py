@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedtally.functions.arrays import flat_map, let
-from feedtally.functions.names import is_usable, triple_struct
+from feedtally.functions.names import is_usable, triple_key
 from feedtally.functions.variants import json_string, parse_one_value
 
 _NODE_BODY = (
@@ -80,8 +80,8 @@ def record_mentions(root_texts: Column) -> Column:
 
 
 def mentioned_triples(mentions: Column) -> Column:
-    """The distinct products of an array of mentions, as structs of part, vendor and product."""
-    return F.array_distinct(F.transform(mentions, lambda mention: triple_struct(mention["uri"])))
+    """The distinct products of an array of mentions, each as its `triple_key`."""
+    return F.array_distinct(F.transform(mentions["uri"], triple_key))
 
 
 def _node(value: Column, path: Column, depth: Column) -> Column:

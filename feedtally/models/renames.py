@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.functions.names import is_usable, triple_struct
+from feedtally.functions.names import is_usable, triple_fields, triple_key
 from feedtally.functions.text import jaccard, normal_form, trigrams
 from feedtally.models.training import as_vectors, class_probabilities, with_blank_examples
 from feedtally.operators.membership import rows_not_in
@@ -32,9 +32,9 @@ def corrections(entries: DataFrame) -> DataFrame:
         .where("deprecated")
         .select(old, F.explode("replacements").alias("replacement"))
         .where(is_usable(old) & is_usable(new))
-        .select(triple_struct(old).alias("old"), triple_struct(new).alias("new"))
-        .where("old.vendor = new.vendor AND old.product != new.product")
-        .select("old.vendor", "old.product", F.col("new.product").alias("dict_product"))
+        .select(*triple_fields(triple_key(old)), *triple_fields(triple_key(new), "dict_"))
+        .where("vendor = dict_vendor AND product != dict_product")
+        .select("vendor", "product", "dict_product")
         .distinct()
     )
 

@@ -34,15 +34,15 @@ def train_suggestions(dictionary: DataFrame, history: DataFrame, model: Table, p
 
     def confirmed(said: Column) -> Column:
         def of_pair(pair: Column) -> Column:
-            terms = F.array_intersect(_name_terms(pair["vendor"], pair["product"]), said)
-            return F.transform(terms, lambda term: pair.withField("term", term))
+            terms = F.array_intersect(_terms(pair), said)
+            return F.transform(terms, lambda term: F.struct(term.alias("term"), pair.alias("pair")))
 
-        pairs = F.array_distinct(F.transform("triples", lambda triple: triple.dropFields("part")))
+        pairs = F.array_distinct(F.transform("triples", lambda key: F.substring_index(key, ":", -2)))
         return F.struct(said.alias("said"), flat_map(pairs, of_pair).alias("confirmed"))
 
     described = with_mentioned_triples(history.dropna(subset="description"))
     evidence = described.select(F.inline(F.array(let(_terms(F.col("description")), confirmed))))
-    name_terms = F.explode(_name_terms(F.col("vendor"), F.col("product"))).alias("term")
+    name_terms = F.explode(_terms(F.concat_ws(":", *_PAIR))).alias("term")
     names = dictionary.select(*_PAIR).distinct().select(*_PAIR, name_terms)
     with staged(evidence) as past, staged(names) as listed:
         uses = past.select(F.explode("said").alias("term"), F.lit(True).alias("in_prose"))
@@ -51,7 +51,8 @@ def train_suggestions(dictionary: DataFrame, history: DataFrame, model: Table, p
             .groupBy("term")
             .agg(F.count_if("in_prose").alias("uses"), F.count_if(~F.col("in_prose")).alias("products"))
         )
-        hits = past.select(F.inline("confirmed")).groupBy("term", *_PAIR).count()
+        halves = [F.split("pair", ":")[at].alias(field) for at, field in enumerate(_PAIR)]
+        hits = past.select(F.inline("confirmed")).groupBy("term", *halves).count()
         guess = _GUESS_WEIGHT / F.col("products")
         score = (F.coalesce("count", F.lit(0)) + guess) / (F.col("uses") + _GUESS_WEIGHT)
         scored = join_lookup(listed, term_counts, ["term"]).join(hits, ["term", *_PAIR], "left")
@@ -71,10 +72,6 @@ def _terms(text: Column) -> Column:
     return F.array_append(words_and_pairs(text), _ANY_TEXT)
 
 
-def _name_terms(vendor: Column, product: Column) -> Column:
-    return _terms(F.concat_ws(" ", vendor, product))
-
-
 def _best(scored: DataFrame, group: str, places: int) -> DataFrame:
     # Of equal scores the shorter name wins, since less of it is missing from the text.
     ranking = Window.partitionBy(group).orderBy(F.desc("score"), F.length("product"), *_PAIR)

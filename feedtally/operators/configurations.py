@@ -2,12 +2,15 @@
 
 The input is a table with `nodes`, the JSON text of each root. Its other columns are kept. Null and
 unparsable roots give no rows but keep their position.
+
+What is needed of a node is always computed a step before its matches are exploded. In the same
+step, Spark would copy the whole node into every match's row.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.functions.names import is_usable, triple_fields, triple_struct
+from feedtally.functions.names import is_usable, product_of, triple_fields, triple_key
 from feedtally.functions.trees import (
     is_leaf,
     mentioned_triples,
@@ -62,7 +65,8 @@ def leaf_matches(records: DataFrame) -> DataFrame:
     return (
         tree_nodes(records)
         .where(is_leaf(node))
-        .select("*", node["path"].alias("node_path"), F.inline(node_matches(node)))
+        .withColumn("node_path", node["path"])
+        .select("*", F.inline(node_matches(node)))
         .dropna(subset="uri")
         .withColumns({"vulnerable": json_boolean(match, "$.vulnerable"), **bounds})
         .drop("node", "match")
@@ -72,7 +76,7 @@ def leaf_matches(records: DataFrame) -> DataFrame:
 def mentions(records: DataFrame) -> DataFrame:
     """The `leaf_matches` with a usable name, and that name's part, vendor and product."""
     uri = F.col("uri")
-    return leaf_matches(records).where(is_usable(uri)).select("*", *triple_fields(uri))
+    return leaf_matches(records).where(is_usable(uri)).select("*", *triple_fields(triple_key(uri)))
 
 
 def with_mentioned_names(records: DataFrame) -> DataFrame:
@@ -82,7 +86,7 @@ def with_mentioned_names(records: DataFrame) -> DataFrame:
 
 
 def with_mentioned_triples(records: DataFrame) -> DataFrame:
-    """Replace `nodes` by `triples`, the array of distinct products that the record mentions."""
+    """Replace `nodes` by `triples`, the `triple_key` of each product that the record mentions."""
     require_settings(records.sparkSession)
     triples = mentioned_triples(record_mentions(F.col("nodes")))
     return records.withColumn("triples", F.coalesce(triples, F.array())).drop("nodes")
@@ -92,7 +96,8 @@ def mentioned_products(records: DataFrame) -> DataFrame:
     """One row per record and distinct part, vendor and product that it mentions. No shuffle."""
     require_settings(records.sparkSession)
     triples = mentioned_triples(record_mentions(F.col("nodes")))
-    return records.select("*", F.inline(triples)).drop("nodes")
+    exploded = records.withColumn("triple", F.explode(triples))
+    return exploded.select("*", *triple_fields(F.col("triple"))).drop("nodes", "triple")
 
 
 def shadowed_names(revisions: DataFrame) -> DataFrame:
@@ -103,7 +108,8 @@ def shadowed_names(revisions: DataFrame) -> DataFrame:
     node = F.col("node")
     return (
         tree_nodes(revisions)
-        .select("cve_id", is_leaf(node).alias("in_leaf"), F.inline(node_matches(node)))
+        .withColumn("in_leaf", is_leaf(node))
+        .select("cve_id", "in_leaf", F.inline(node_matches(node)))
         .dropna(subset="uri")
         .groupBy("cve_id", "uri")
         .agg(F.count_if(~F.col("in_leaf")).alias("occurrences"), (~F.bool_or("in_leaf")).alias("lost"))
@@ -119,8 +125,7 @@ def satisfiable_roots(revisions: DataFrame, dictionary: DataFrame) -> DataFrame:
     """
     node = F.col("node")
     products = F.transform(
-        node_matches(node),
-        lambda match: F.when(is_usable(match["uri"]), triple_struct(match["uri"])["product"]),
+        node_matches(node)["uri"], lambda uri: F.when(is_usable(uri), product_of(uri))
     )
     bare_node = F.struct(
         node["path"].alias("path"),
@@ -136,8 +141,9 @@ def satisfiable_roots(revisions: DataFrame, dictionary: DataFrame) -> DataFrame:
             "cve_id",
             "root_pos",
             F.when(node.isNotNull(), bare_node).alias("node"),
-            F.explode_outer(F.when(is_leaf(node), F.array_distinct(products))).alias("product"),
+            F.when(is_leaf(node), F.array_distinct(products)).alias("product"),
         )
+        .withColumn("product", F.explode_outer("product"))
     )
     matched = F.when(node["needs_all"], F.bool_and("listed")).otherwise(F.bool_or("listed"))
     trees = (

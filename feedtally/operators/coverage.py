@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.functions.names import triple_struct
+from feedtally.functions.names import product_of
 from feedtally.functions.trees import record_mentions
 from feedtally.functions.versions import ANY, is_concrete
 from feedtally.operators.joins import join_lookup
@@ -106,9 +106,7 @@ def match_key_coverage(dictionary: DataFrame, mentions: DataFrame) -> DataFrame:
 def year_coverage(revisions: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per `feed_year`, the vulnerabilities whose mentions are all, partly or never listed."""
     require_settings(revisions.sparkSession)
-    products = F.transform(
-        record_mentions(F.col("nodes")), lambda mention: triple_struct(mention["uri"])["product"]
-    )
+    products = F.transform(record_mentions(F.col("nodes"))["uri"], product_of)
     per_product = (
         revisions.select("cve_id", "feed_year", F.explode_outer(products).alias("product"))
         .groupBy("cve_id", "feed_year", "product")

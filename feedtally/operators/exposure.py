@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtally.functions.arrays import let, slices
+from feedtally.functions.names import product_of, triple_fields
 from feedtally.functions.trees import mentioned_triples, parse_tree, tree_mentions
 from feedtally.functions.variants import json_boolean
 from feedtally.operators.configurations import (
     mentioned_products,
     mentions,
     root_texts,
-    with_mentioned_triples,
+    with_mentioned_names,
 )
 from feedtally.operators.joins import TILE_ROWS, join_in_tiles, join_lookup
 from feedtally.schemas import TRIPLE
@@ -63,7 +64,7 @@ def top_vendors(revisions: DataFrame, places: int = 10) -> DataFrame:
 
 
 def runs_on(revisions: DataFrame) -> DataFrame:
-    """Rows of `cve_id`, `software` and `platform`, both triples, for each link of an AND root.
+    """Rows of `cve_id`, `software` and `platform`, as triple keys, per link of an AND root.
 
     Such a root links what it marks vulnerable to what it marks not vulnerable. Both lists are cut
     into slices and shuffled before they are multiplied, so a huge root is shared among tasks.
@@ -92,8 +93,9 @@ def runs_on(revisions: DataFrame) -> DataFrame:
 def platform_links(revisions: DataFrame) -> DataFrame:
     """One row per vulnerable product and platform, with the number of `cves` that link them."""
     links = runs_on(revisions).groupBy("software", "platform")
-    platform = [F.col("platform")[field].alias(f"platform_{field}") for field in TRIPLE]
-    return links.agg(F.count_distinct("cve_id").alias("cves")).select("software.*", *platform, "cves")
+    return links.agg(F.count_distinct("cve_id").alias("cves")).select(
+        *triple_fields(F.col("software")), *triple_fields(F.col("platform"), "platform_"), "cves"
+    )
 
 
 def co_mentions(revisions: DataFrame) -> DataFrame:
@@ -104,12 +106,13 @@ def co_mentions(revisions: DataFrame) -> DataFrame:
     that shares two still meets in the narrower one, and can have missed only one meeting: the
     narrower of the two that its products sat out. One lookup settles that.
     """
-    names = F.array_distinct("triples.product")
     postings = materialize(
-        with_mentioned_triples(revisions).select(
-            F.struct(F.size(names).alias("width"), "cve_id").alias("cve"),
-            F.explode(names).alias("product"),
-        )
+        with_mentioned_names(revisions)
+        .withColumn("products", F.array_distinct(F.transform("uris", product_of)))
+        .withColumn("cve", F.struct(F.array_size("products").alias("width"), "cve_id"))
+        # A plain explode would have Spark parse the trees twice more, to filter out empty arrays.
+        .select("cve", F.explode_outer("products").alias("product"))
+        .dropna(subset="product")
     )
     products = postings.groupBy("product").agg(F.count("*").alias("cves"), F.max("cve").alias("widest"))
     present = join_lookup(postings, products, ["product"]).where(F.col("cve") != F.col("widest"))

@@ -108,7 +108,10 @@ def _in_yearly_feeds(files: DataFrame, options: ScanOptions) -> DataFrame:
         .when(roots.isNull(), NODES_NOT_ARRAY)
     )
     nodes = walk_tree(F.col("root"), F.col("root_pos"), F.col("item_bytes"))
-    found = F.when(above_roots.isNull(), _in_tree(nodes)).otherwise(F.array(_finding(above_roots)))
+    found = F.coalesce(
+        F.when(above_roots.isNotNull(), F.array(_finding(above_roots))),
+        F.when(F.col("root_pos").isNotNull(), _in_tree(nodes)),
+    )
     return (
         scan_items(files, options.years, options.containers)
         .withColumn("item", F.try_parse_json("item_json"))

@@ -12,6 +12,7 @@ from feedtally.functions.names import (
     name_tokens,
     token_fields,
     triple_fields,
+    triple_key,
 )
 from feedtally.schemas import PARTS, TRIPLE
 from feedtally.sources.entries import parse_entries
@@ -34,7 +35,7 @@ def rejected_names(names: DataFrame, dialect: Dialect = Dialect.COMPAT) -> DataF
 def with_triples(names: DataFrame) -> DataFrame:
     """The rows with a usable `uri`, and its part, vendor and product beside it."""
     uri = F.col("uri")
-    return names.where(is_usable(uri)).select("*", *triple_fields(uri))
+    return names.where(is_usable(uri)).select("*", *triple_fields(triple_key(uri)))
 
 
 def entry_names(entries: DataFrame) -> DataFrame:

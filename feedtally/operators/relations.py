@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtally.functions.names import triple_fields
 from feedtally.operators.configurations import mentions
 from feedtally.operators.exposure import runs_on
 from feedtally.operators.graphs import connected_components, page_rank, shortest_ways_out
@@ -72,4 +73,6 @@ def vendor_groups(names: DataFrame, most_vendors: int = 5, least_shared: int = 2
 def platform_scores(revisions: DataFrame) -> DataFrame:
     """Per triple, the products that run on it directly and its PageRank among all platforms."""
     links = runs_on(revisions).select(F.col("software").alias("src"), F.col("platform").alias("dst"))
-    return page_rank(links.distinct()).select("node.*", F.col("in_degree").alias("dependents"), "score")
+    return page_rank(links.distinct()).select(
+        *triple_fields(F.col("node")), F.col("in_degree").alias("dependents"), "score"
+    )

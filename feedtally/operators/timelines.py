@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedtally.functions.names import triple_fields
 from feedtally.functions.times import utc_date, utc_month
 from feedtally.operators.configurations import with_mentioned_triples
 from feedtally.operators.joins import join_lookup
@@ -86,6 +87,7 @@ def mention_runs(records: DataFrame) -> DataFrame:
     # Each revision meets its successor at the successor's step; the last one meets nobody there.
     roles = F.array(in_role("new", F.col("step")), in_role("old", F.col("step") + 1))
     old, new = F.col("old"), F.col("new")
+    came_or_went = F.concat(F.array_except(new, old), F.array_except(old, new))
     changes = (
         numbered.select("cve_id", *REVISION_ORDER, "triples", F.inline(roles))
         .groupBy("cve_id", "step")
@@ -93,18 +95,19 @@ def mention_runs(records: DataFrame) -> DataFrame:
             *(having("new", column).alias(column) for column in REVISION_ORDER),
             *(F.coalesce(having(role, "triples"), F.array()).alias(role) for role in ("old", "new")),
         )
-        .select("*", F.inline(F.concat(F.array_except(new, old), F.array_except(old, new))))
+        .withColumn("triple", F.explode(came_or_went))
         .drop("old", "new")
     )
-    return (
-        SortedRows(changes, ["cve_id", *TRIPLE, "step"])
+    runs = (
+        SortedRows(changes, ["cve_id", "triple", "step"])
         .numbered("change")
-        .groupBy("cve_id", *TRIPLE, F.shiftright(F.col("change") + 1, 1).alias("run"))
+        .groupBy("cve_id", "triple", F.shiftright(F.col("change") + 1, 1).alias("run"))
         .agg(
             F.min_by("record_id", "step").alias("first_record_id"),
             F.min_by("modified_at", "step").alias("valid_from"),
             F.max_by("modified_at", "step").alias("valid_to"),
             (F.max("step") - F.min("step")).alias("revisions"),
         )
-        .drop("run")
     )
+    span = ("first_record_id", "valid_from", "valid_to", "revisions")
+    return runs.select("cve_id", *triple_fields(F.col("triple")), *span)

@@ -16,15 +16,21 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_OWN_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session for unattended jobs. Without `master`, spark-submit chooses the cluster."""
-    builder = SparkSession.builder.appName("feedtally").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("feedtally")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**REQUIRED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map=_OWN_SESSION_SETTINGS | REQUIRED_SETTINGS | dict(settings or {})).getOrCreate()
 
 
 def require_settings(spark: SparkSession) -> None:

@@ -13,7 +13,9 @@ def write_dictionary(names: DataFrame, folder: str) -> None:
     uri = F.col("uri")
     entries = names.where(~uri.rlike(_FORBIDDEN_IN_XML))
     items = entries.select(F.struct(uri.alias("_name")).alias(NAME_ELEMENT))
-    items.write.xml(folder, rootTag="cpe-list", rowTag="cpe-item")
+    # In an undivided write, a task without rows leaves an empty file, which is no XML document.
+    writer = items.withColumn("cpe", F.lit("2.3")).write.partitionBy("cpe")
+    writer.xml(folder, rootTag="cpe-list", rowTag="cpe-item")
 
 
 def read_dictionary(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,4 +27,4 @@ def read_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.schema("_name string").options(
         rowTag=NAME_ELEMENT, ignoreNamespace=True, ignoreSurroundingSpaces=False, mode="FAILFAST"
     )
-    return reader.xml(folder).toDF("uri")
+    return reader.option("recursiveFileLookup", True).xml(folder).toDF("uri")

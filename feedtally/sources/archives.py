@@ -38,8 +38,10 @@ BAD_DOCUMENT = "bad_document"
 # The rows of files above this size are spread over the cluster before further work on them.
 LARGE_FILE_BYTES = 2 << 20
 
+# Documents up to this size are held in memory while they are parsed.
+KEPT_BYTES = 32 << 20
+
 _CHUNK_BYTES = 1 << 20
-_KEPT_BYTES = 32 << 20
 _BATCH_ROWS = 2048
 
 # The errors by which the standard library's unpackers reject damaged or unsupported content.
@@ -86,7 +88,7 @@ class Document:
 
     @property
     def is_small(self) -> bool:
-        return self.size <= _KEPT_BYTES
+        return self.size <= KEPT_BYTES
 
     def __iter__(self) -> Iterator[bytes]:
         return iter(self._kept) if self.is_small else self._unpack()

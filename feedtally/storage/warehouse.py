@@ -157,7 +157,10 @@ class Table(Output):
             return
         before = self._current()
         if before.schema:
-            rows = rows.to(StructType.fromJson(before.schema).toNullable())
+            schema = StructType.fromJson(before.schema).toNullable()
+            if odd := set(schema.names) ^ set(rows.columns):
+                raise ValueError(f"the rows and {self.root.uri} differ in the columns {sorted(odd)}")
+            rows = rows.to(schema)
         self._publish(before, before.folders + self._write(rows), rows.schema.jsonValue(), delivery)
 
     def replace_partitions(

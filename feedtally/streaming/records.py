@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedtally.functions.names import triple_fields
 from feedtally.operators.configurations import mentioned_products, with_mentioned_triples
 from feedtally.operators.membership import rows_not_in
 from feedtally.operators.unions import labelled_union
@@ -67,10 +68,10 @@ def count_current(
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """Rows with `cves` of -1 or 1 per revision and triple, and per vendor with a null product."""
-    no_product = F.lit(None).cast("string")
-    vendors = F.transform("triples", lambda triple: triple.withField("product", no_product))
+    vendors = F.transform("triples", lambda triple: F.substring_index(triple, ":", 2))
     signed = labelled_union({-1: old, 1: new}, "cves")
-    return signed.select(F.inline(F.array_union("triples", vendors)), "cves")
+    keys = signed.select("cves", F.explode(F.array_union("triples", vendors)).alias("key"))
+    return keys.select(*triple_fields(F.col("key")), "cves")
 
 
 def _per_vendor(support: DataFrame) -> DataFrame:
