@@ -3,7 +3,7 @@
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import functions as F
 
@@ -17,6 +17,7 @@ from feedtally.session import build_session
 from feedtally.sinks.reports import ReportFormat
 from feedtally.sources.archives import ANY_CONTAINER, ZIP_ONLY
 from feedtally.sources.cve_feed import FEED_YEARS
+from feedtally.storage.scratch import scratch_scope
 from feedtally.storage.warehouse import Warehouse
 
 
@@ -28,7 +29,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error("put needs --dictionary, --feeds or both")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
-        arguments.run(Warehouse(build_session(), arguments.warehouse), arguments)
+        with scratch_scope():
+            arguments.run(Warehouse(build_session(), arguments.warehouse), arguments)
     except (FeedError, FileNotFoundError) as error:
         print(f"feedtally: {error}", file=sys.stderr)
         return 1
@@ -73,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedtally")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: object, purpose: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, purpose: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.add_argument("warehouse", help="folder that holds the tables and reports")
         added.set_defaults(run=run)

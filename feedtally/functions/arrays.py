@@ -14,6 +14,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def once(value: Column) -> Column:
+    """`value` as a column that Spark computes once per row and never inlines into its readers."""
+    return F.explode(F.array(value))
+
+
 def flat_map(values: Column, expand: Callable[..., Column]) -> Column:
     """Concatenate the arrays that `expand` makes of each element; null arrays add nothing."""
     return F.flatten(F.array_compact(F.transform(values, expand)))

@@ -1,12 +1,10 @@
 """Splitting CPE 2.3 names into fields and putting them together again."""
 
-from collections.abc import Sequence
 from enum import StrEnum
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedtally.functions.arrays import let
 from feedtally.schemas import NAME_FIELDS, TRIPLE
 
 NAME_PREFIX = "cpe:2.3:"
@@ -51,12 +49,10 @@ def is_usable(uri: Column, dialect: Dialect = Dialect.COMPAT) -> Column:
     return F.substring_index(uri, ":", NAME_TOKENS - 1) != uri
 
 
-def token_fields(
-    tokens: Column, fields: Sequence[str] = NAME_FIELDS, dialect: Dialect = Dialect.COMPAT
-) -> list[Column]:
-    """One named column for each of `fields`, taken from the tokens of a usable name."""
+def token_fields(tokens: Column, dialect: Dialect = Dialect.COMPAT) -> list[Column]:
+    """The eleven field columns, taken from the tokens of a usable name."""
     order = Dialect(dialect).field_order
-    return [F.get(tokens, PREFIX_TOKENS + order.index(field)).alias(field) for field in fields]
+    return [F.get(tokens, PREFIX_TOKENS + order.index(field)).alias(field) for field in NAME_FIELDS]
 
 
 def triple_key(uri: Column) -> Column:

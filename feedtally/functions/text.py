@@ -31,8 +31,24 @@ def trigrams(name: Column) -> Column:
     return let(ascii_lower(name), runs)
 
 
+def trigram_codes(name: Column) -> Column:
+    """The `trigrams` of a name as numbers, without loss: three code points fit into 63 bits."""
+
+    def runs(points: Column) -> Column:
+        def code(first: Column, at: Column) -> Column:
+            return F.shiftleft(first, 42) + F.shiftleft(
+                F.get(points, at + 1), 21
+            ) + F.get(points, at + 2)
+
+        return F.array_distinct(F.array_compact(F.transform(points, code)))
+
+    return let(
+        F.transform(F.split(ascii_lower(name), ""), lambda one: F.ascii(one).cast("long")), runs
+    )
+
+
 def jaccard(left: Column, right: Column) -> Column:
-    """Shared elements over elements in either of two duplicate-free arrays; null if both are empty."""
+    """The Jaccard index of two arrays without repeats; null if both are empty."""
     shared = F.size(F.array_intersect(left, right))
     return F.try_divide(shared, F.size(left) + F.size(right) - shared)
 

@@ -13,49 +13,54 @@ from pyspark.sql import functions as F
 
 from feedtally.functions.arrays import flat_map, let
 from feedtally.functions.names import is_usable, triple_key
-from feedtally.functions.variants import json_string, parse_one_value
+from feedtally.functions.variants import MAX_NESTING, json_string, parse_one_value
 
 _NODE_BODY = (
     "struct<operator: string, negate: variant, children: array<variant>, cpe_match: array<variant>>"
 )
 
-# Every level of a tree takes at least this much text, which bounds the steps of the fold.
-_BYTES_PER_LEVEL = len('{"children":[]}')
+# Spark copies the state of a fold at every step, also at an idle one. So a tree is opened in
+# strides of growing length, each taken only if needed. Together they reach as deep as JSON parses.
+_STRIDES = [1, 16, MAX_NESTING // 2]
 
-# Spark's JSON parser reads 1000 nested brackets, and a level takes two.
-MAX_LEVELS = 500
 
-
-def walk_tree(root: Column, root_pos: Column, text_bytes: Column) -> Column:
-    """All nodes of the VARIANT `root`, level by level. `text_bytes` is at least its size as text."""
+def walk_tree(root: Column, root_pos: Column) -> Column:
+    """All nodes of the VARIANT `root`, level by level."""
 
     def children_of(parent: Column) -> Column:
-        return F.transform(
-            parent["body"]["children"],
-            lambda child, at: _node(child, F.concat_ws(".", parent["path"], at), parent["depth"] + 1),
-        )
+        def child_node(child: Column, at: Column) -> Column:
+            return _node(child, F.concat_ws(".", parent["path"], at), parent["depth"] + 1)
+
+        return F.transform(parent["body"]["children"], child_node)
+
+    def is_complete(levels: Column) -> Column:
+        return F.forall(F.element_at(levels, -1), is_leaf)
+
+    def step(levels: Column, _: Column) -> Column:
+        deeper = F.concat(levels, F.array(flat_map(F.element_at(levels, -1), children_of)))
+        return F.when(is_complete(levels), levels).otherwise(deeper)
+
+    def stride(levels: Column, steps: Column) -> Column:
+        deeper = F.aggregate(F.sequence(F.lit(1), steps), levels, step)
+        return F.when(is_complete(levels), levels).otherwise(deeper)
 
-    def descend(levels: Column, _step: Column) -> Column:
-        lowest = F.element_at(levels, -1)
-        deeper = F.concat(levels, F.array(flat_map(lowest, children_of)))
-        return F.when(F.size(lowest) > 0, deeper).otherwise(levels)
+    def below_and_including(top: Column) -> Column:
+        levels = F.aggregate(F.lit(_STRIDES), F.array(F.array(top)), stride)
+        return F.when(is_leaf(top), F.array(top)).otherwise(F.flatten(levels))
 
-    steps = F.least((text_bytes / _BYTES_PER_LEVEL).cast("int"), F.lit(MAX_LEVELS))
-    top = F.array(F.array(_node(root, root_pos.cast("string"), F.lit(0))))
-    return F.flatten(F.aggregate(F.sequence(F.lit(0), steps), top, descend))
+    return let(_node(root, root_pos.cast("string"), F.lit(0)), below_and_including)
 
 
 def parse_tree(text: Column, root_pos: Column) -> Column:
     """All nodes of the tree in a JSON text; null if the text is null or unparsable."""
     return let(
-        parse_one_value(text),
-        lambda root: F.when(root.isNotNull(), walk_tree(root, root_pos, F.octet_length(text))),
+        parse_one_value(text), lambda root: F.when(root.isNotNull(), walk_tree(root, root_pos))
     )
 
 
 def is_leaf(node: Column) -> Column:
     """Whether a node lacks a non-empty `children` array."""
-    return F.coalesce(F.array_size(node["body"]["children"]), F.lit(0)) == 0
+    return F.get(node["body"]["children"], 0).isNull()
 
 
 def node_matches(node: Column) -> Column:
@@ -63,7 +68,9 @@ def node_matches(node: Column) -> Column:
     return F.transform(
         node["body"]["cpe_match"],
         lambda match, at: F.struct(
-            at.alias("match_pos"), json_string(match, "$.cpe23Uri").alias("uri"), match.alias("match")
+            at.alias("match_pos"),
+            json_string(match, "$.cpe23Uri").alias("uri"),
+            match.alias("match"),
         ),
     )
 

@@ -30,7 +30,9 @@ def train_forecast(counts: DataFrame, year: int, model: Output, rehearsals: int
     examples = histories.withColumnRenamed("mentioned_next", "label")
     blank = F.array_repeat(F.lit(0.0), len(_features()))
     with staged(with_blank_examples(examples, [0, 1], blank)) as training:
-        model.replace_files(LogisticRegression(regParam=0.01, maxIter=20).fit(as_vectors(training)).save)
+        model.replace_files(
+            LogisticRegression(regParam=0.01, maxIter=20).fit(as_vectors(training)).save
+        )
 
 
 def forecast(counts: DataFrame, year: int, model: Output) -> DataFrame:
@@ -63,9 +65,19 @@ def _histories(counts: DataFrame) -> DataFrame:
         .dropna(subset="past_cves")
     )
     vendors = products.groupBy("vendor", "coming").agg(F.avg("recent").alias("vendor_recent"))
-    return join_lookup(products, vendors, ["vendor", "coming"]).withColumn("inputs", F.array(*_features()))
+    return join_lookup(products, vendors, ["vendor", "coming"]).withColumn(
+        "inputs", F.array(*_features())
+    )
 
 
 def _features() -> list[Column]:
-    measures = ("past_cves", "recent", "lasting", "active_years", "since_last", "since_first", "vendor_recent")
+    measures = (
+        "past_cves",
+        "recent",
+        "lasting",
+        "active_years",
+        "since_last",
+        "since_first",
+        "vendor_recent",
+    )
     return [*map(F.log1p, measures), *((F.col("part") == part).cast("double") for part in PARTS)]

@@ -17,7 +17,9 @@ def train_part_model(dictionary: DataFrame, model: Output) -> None:
     label = F.array_position(F.lit(list(PARTS)), F.col("part")) - 1
     products = distinct_products(dictionary.where(F.col("part").isin(*PARTS)))
     examples = products.select(_terms().alias("inputs"), label.alias("label"))
-    learner = LogisticRegression(family="multinomial", regParam=3e-4, standardization=False, maxIter=25)
+    learner = LogisticRegression(
+        family="multinomial", regParam=3e-4, standardization=False, maxIter=25
+    )
     with staged(with_blank_examples(examples, range(len(PARTS)), F.array())) as training:
         model.replace_files(learner.fit(hash_terms(training)).save)
 
@@ -47,4 +49,6 @@ def _terms() -> Column:
         tagged("ending", ending),
         tagged("vendor and shape", F.col("vendor"), shape),
     )
-    return F.concat(whole, words(product), F.transform(trigrams(ending), lambda gram: tagged("gram", gram)))
+    return F.concat(
+        whole, words(product), F.transform(trigrams(ending), lambda gram: tagged("gram", gram))
+    )

@@ -2,8 +2,8 @@
 
 Being close is not enough: 'router_120' and 'router_130' are one edit apart and two products. The
 dictionary's own corrections show which differences are slips. Its deprecated spellings are searched
-for like unlisted names, and a classifier learns to tell the stated replacement from the other
-names that the search finds.
+for like unlisted names, and a classifier learns to tell other spellings of the same product
+from the rest of the names that the search finds.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from feedtally.functions.names import is_usable, triple_fields, triple_key
 from feedtally.functions.text import jaccard, normal_form, trigrams
 from feedtally.models.training import as_vectors, class_probabilities, with_blank_examples
+from feedtally.operators.graphs import connected_components
 from feedtally.operators.membership import rows_not_in
 from feedtally.operators.revisions import current_entries
 from feedtally.operators.spelling import within_edits
-from feedtally.storage.scratch import staged
+from feedtally.storage.scratch import materialize, staged
 from feedtally.storage.warehouse import Output
 
 MAX_EDITS = 3
@@ -25,7 +26,7 @@ _PAIR = ("vendor", "product")
 
 
 def corrections(entries: DataFrame) -> DataFrame:
-    """The distinct `vendor`, `product` and `dict_product` where a deprecation respells a product."""
+    """The distinct `vendor`, `product` and `dict_product` of deprecations within a vendor."""
     old, new = F.col("uri"), F.col("replacement")
     return (
         current_entries(entries, "deprecated", "replacements")
@@ -40,19 +41,37 @@ def corrections(entries: DataFrame) -> DataFrame:
 
 
 def train_rename_model(corrected: DataFrame, dictionary: DataFrame, model: Output) -> None:
-    """Fit a classifier to the `corrections` and their near neighbours in the dictionary; store it."""
-    reverse = corrected.select("vendor", "dict_product", "product")
-    same = corrected.union(reverse).distinct().withColumn("label", F.lit(1))
-    listed = dictionary.select(*_PAIR).union(same.select(*_PAIR)).distinct()
-    found = _candidates(same.select(*_PAIR).distinct(), listed)
-    examples = found.join(same, corrected.columns, "left").fillna({"label": 0})
+    """Fit a classifier to the `corrections` and their near neighbours in the dictionary; store it.
+
+    Spellings mean one product if any chain of small corrections connects them. A replacement by a
+    quite different name is a successor and no respelling.
+    """
+
+    def node(product: str) -> Column:
+        return F.struct("vendor", F.col(product).alias("product"))
+
+    small = corrected.where(F.levenshtein("product", "dict_product", MAX_EDITS) >= 0)
+    edges = small.select(node("product").alias("src"), node("dict_product").alias("dst"))
+    spellings = materialize(connected_components(edges).select("node.*", "component"))
+    others = spellings.toDF("vendor", "dict_product", "dict_component")
+    listed = dictionary.select(*_PAIR).union(spellings.select(*_PAIR)).distinct()
+    examples = (
+        _candidates(spellings.select(*_PAIR), listed)
+        .join(spellings, list(_PAIR))
+        .join(others, ["vendor", "dict_product"], "left")
+        .withColumn("label", F.col("component").eqNullSafe(F.col("dict_component")))
+    )
     blank = F.array_repeat(F.lit(0.0), len(_features()))
     with staged(with_blank_examples(examples, [0, 1], blank)) as training:
-        model.replace_files(LogisticRegression(regParam=0.01, maxIter=20).fit(as_vectors(training)).save)
+        model.replace_files(
+            LogisticRegression(regParam=0.01, maxIter=20).fit(as_vectors(training)).save
+        )
 
 
-def link_names(sought: DataFrame, listed: DataFrame, model: Output, least: float = 0.5) -> DataFrame:
-    """Per sought vendor and product, the likeliest `dict_product` if its `probability` is `least`."""
+def link_names(
+    sought: DataFrame, listed: DataFrame, model: Output, least: float = 0.5
+) -> DataFrame:
+    """Per sought product, the likeliest `dict_product` with a `probability` of `least` or more."""
     stored = LogisticRegressionModel.load(*model.paths())
     probability = F.col("probability")
     likeliest = F.min_by(

@@ -31,4 +31,6 @@ def predict_severity(vulnerabilities: DataFrame, model: Output) -> DataFrame:
 
 def _with_terms(vulnerabilities: DataFrame) -> DataFrame:
     weaknesses = F.array_compact(F.coalesce("weaknesses", F.array()))
-    return vulnerabilities.withColumn("inputs", F.array_union(words(F.col("description")), weaknesses))
+    return vulnerabilities.withColumn(
+        "inputs", F.array_union(words(F.col("description")), weaknesses)
+    )

@@ -25,7 +25,9 @@ _ANY_TEXT = ""
 _GUESS_WEIGHT = 1.0
 
 
-def train_suggestions(dictionary: DataFrame, history: DataFrame, model: Table, places: int = 3) -> None:
+def train_suggestions(
+    dictionary: DataFrame, history: DataFrame, model: Table, places: int = 3
+) -> None:
     """Learn from the `description` and `nodes` of past vulnerabilities and store the model.
 
     A product's score is that of its best term. So the best `places` products of each term are all
@@ -37,7 +39,9 @@ def train_suggestions(dictionary: DataFrame, history: DataFrame, model: Table, p
             terms = F.array_intersect(_terms(pair), said)
             return F.transform(terms, lambda term: F.struct(term.alias("term"), pair.alias("pair")))
 
-        pairs = F.array_distinct(F.transform("triples", lambda key: F.substring_index(key, ":", -2)))
+        pairs = F.array_distinct(
+            F.transform("triples", lambda key: F.substring_index(key, ":", -2))
+        )
         return F.struct(said.alias("said"), flat_map(pairs, of_pair).alias("confirmed"))
 
     described = with_mentioned_triples(history.dropna(subset="description"))
@@ -49,14 +53,19 @@ def train_suggestions(dictionary: DataFrame, history: DataFrame, model: Table, p
         term_counts = (
             uses.union(listed.select("term", F.lit(False)))
             .groupBy("term")
-            .agg(F.count_if("in_prose").alias("uses"), F.count_if(~F.col("in_prose")).alias("products"))
+            .agg(
+                F.count_if("in_prose").alias("uses"),
+                F.count_if(~F.col("in_prose")).alias("products"),
+            )
         )
         halves = [F.split("pair", ":")[at].alias(field) for at, field in enumerate(_PAIR)]
         hits = past.select(F.inline("confirmed")).groupBy("term", *halves).count()
         guess = _GUESS_WEIGHT / F.col("products")
         score = (F.coalesce("count", F.lit(0)) + guess) / (F.col("uses") + _GUESS_WEIGHT)
         scored = join_lookup(listed, term_counts, ["term"]).join(hits, ["term", *_PAIR], "left")
-        model.replace(_best(scored.select("term", *_PAIR, score.alias("score")), "term", places).drop("place"))
+        model.replace(
+            _best(scored.select("term", *_PAIR, score.alias("score")), "term", places).drop("place")
+        )
 
 
 def suggest(vulnerabilities: DataFrame, model: Table, places: int = 3) -> DataFrame:

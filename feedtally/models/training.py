@@ -12,7 +12,9 @@ _HASHED_FEATURES = 1 << 16
 
 def hash_terms(rows: DataFrame) -> DataFrame:
     """Turn the array column `inputs` of terms into the vector `features`."""
-    hasher = HashingTF(inputCol="inputs", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
+    hasher = HashingTF(
+        inputCol="inputs", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
+    )
     return hasher.transform(rows)
 
 

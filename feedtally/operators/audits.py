@@ -9,7 +9,7 @@ from feedtally.storage.scratch import materialize
 
 
 def audit_members(files: DataFrame) -> DataFrame:
-    """`scan_members` for files with a `feed`, and `copy_of`: the first download of equal content."""
+    """`scan_members` for files with a `feed`, and in `copy_of` the first with equal content."""
     columns = ("feed", "archive_id", "member", "status", "member_bytes", "member_sha256")
     members = materialize(scan_members(files).select(*columns))
     content = ["feed", "member_sha256"]

@@ -7,9 +7,12 @@ What is needed of a node is always computed a step before its matches are explod
 step, Spark would copy the whole node into every match's row.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedtally.functions.arrays import let, once
 from feedtally.functions.names import is_usable, product_of, triple_fields, triple_key
 from feedtally.functions.trees import (
     is_leaf,
@@ -32,9 +35,11 @@ VERSION_BOUNDS = {
 
 
 def root_texts(records: DataFrame) -> DataFrame:
-    """One row per root, with `root_pos` and `root_text`; both are null for a record without roots."""
+    """One row per root, with `root_pos` and `root_text`; one with nulls if there is no root."""
     require_settings(records.sparkSession)
-    return records.select("*", F.posexplode_outer("nodes").alias("root_pos", "root_text")).drop("nodes")
+    return records.select(
+        "*", F.posexplode_outer("nodes").alias("root_pos", "root_text")
+    ).drop("nodes")
 
 
 def tree_nodes(records: DataFrame) -> DataFrame:
@@ -44,7 +49,7 @@ def tree_nodes(records: DataFrame) -> DataFrame:
 
 
 def tree_leaves(records: DataFrame) -> DataFrame:
-    """One row per leaf, with `node_path`, `depth` and `match_count` (null without a match array)."""
+    """One row per leaf, with `node_path`, `depth` and `match_count` (null without an array)."""
     leaves = tree_nodes(records).where(is_leaf(F.col("node")))
     return leaves.withColumns(
         {
@@ -112,7 +117,10 @@ def shadowed_names(revisions: DataFrame) -> DataFrame:
         .select("cve_id", "in_leaf", F.inline(node_matches(node)))
         .dropna(subset="uri")
         .groupBy("cve_id", "uri")
-        .agg(F.count_if(~F.col("in_leaf")).alias("occurrences"), (~F.bool_or("in_leaf")).alias("lost"))
+        .agg(
+            F.count_if(~F.col("in_leaf")).alias("occurrences"),
+            (~F.bool_or("in_leaf")).alias("lost"),
+        )
         .where(F.col("occurrences") > 0)
     )
 
@@ -154,7 +162,7 @@ def satisfiable_roots(revisions: DataFrame, dictionary: DataFrame) -> DataFrame:
         .agg(F.collect_list(node.withField("matched", F.col("matched"))).alias("nodes"))
     )
     return (
-        trees.select("cve_id", _root_value(F.col("nodes")).alias("value"))
+        trees.select("cve_id", once(_root_value(F.col("nodes"))).alias("value"))
         .groupBy("cve_id")
         .agg(
             F.count("value").cast("int").alias("roots"),
@@ -165,22 +173,35 @@ def satisfiable_roots(revisions: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def _root_value(nodes: Column) -> Column:
-    """Evaluate bare nodes from the deepest level up; null if there are none."""
+    """Evaluate bare nodes from the deepest level up; null if there are none.
 
-    def verdict(parent: Column, value: Column) -> Column:
-        return F.struct(parent.alias("parent"), value.alias("value"))
+    A level is settled by set operations on node paths, which stay linear however wide it is.
+    """
 
-    def evaluate_level(below: Column, depth: Column) -> Column:
-        def evaluate(node: Column) -> Column:
-            # One false child decides an AND node, and one true child any other.
-            decided = F.array_contains(below, verdict(node["path"], ~node["needs_all"]))
-            value = F.when(node["is_leaf"], node["matched"]).otherwise(decided != node["needs_all"])
-            parent = F.regexp_replace(node["path"], r"\.[0-9]+$", "")
-            return verdict(parent, value != node["negate"])
+    def parents(paths: Column) -> Column:
+        return F.transform(paths, lambda path: F.regexp_replace(path, r"\.[0-9]+$", ""))
 
-        level = F.filter(nodes, lambda node: node["depth"] == depth)
-        return F.array_distinct(F.transform(level, evaluate))
+    def evaluate_level(below: Column, depth: Column) -> Column:
+        def paths(test: Callable[[Column], Column]) -> Column:
+            return F.filter(nodes, lambda node: (node["depth"] == depth) & test(node))["path"]
+
+        def with_negation(holding: Column) -> Column:
+            plain, negated = paths(lambda node: ~node["negate"]), paths(lambda node: node["negate"])
+            true = F.concat(F.array_intersect(plain, holding), F.array_except(negated, holding))
+            false = F.concat(F.array_except(plain, holding), F.array_intersect(negated, holding))
+            return F.struct(true.alias("true"), false.alias("false"))
+
+        matched_leaves = paths(lambda node: node["matched"])
+        need_all = paths(lambda node: node["needs_all"] & ~node["is_leaf"])
+        need_one = paths(lambda node: ~node["needs_all"])
+        holding = F.concat(
+            matched_leaves,
+            F.array_except(need_all, parents(below["false"])),
+            F.array_intersect(need_one, parents(below["true"])),
+        )
+        return let(holding, with_negation)
 
     depths = F.sequence(F.array_max(nodes["depth"]), F.lit(0))
-    nothing = F.array().cast("array<struct<parent: string, value: boolean>>")
-    return F.get(F.aggregate(depths, nothing, evaluate_level), 0)["value"]
+    none = F.array().cast("array<string>")
+    top = F.aggregate(depths, F.struct(none.alias("true"), none.alias("false")), evaluate_level)
+    return F.array_size(top["true"]) > 0

@@ -14,16 +14,16 @@ from feedtally.functions.trees import record_mentions
 from feedtally.functions.versions import ANY, is_concrete
 from feedtally.operators.joins import join_lookup
 from feedtally.operators.membership import PRODUCT, mark_listed, rows_not_in
-from feedtally.operators.unions import both_sources, labelled_union
+from feedtally.operators.unions import labelled_union
 from feedtally.schemas import CVE, DICT, MATCH_KEYS, NAME_FIELDS, TRIPLE
 from feedtally.session import require_settings
 
 
 def tally(dictionary: DataFrame, mentions: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key of either feed, with its row counts `dict_rows` and `cve_rows`."""
-    rows = both_sources(dictionary.select(*key), mentions.select(*key))
-    counts = (F.count_if(F.col("source") == feed).alias(f"{feed}_rows") for feed in (DICT, CVE))
-    return rows.groupBy(*key).agg(*counts)
+    listed = dictionary.selectExpr(*key, "1 AS dict_rows", "0 AS cve_rows")
+    mentioned = mentions.selectExpr(*key, "0 AS dict_rows", "1 AS cve_rows")
+    return listed.union(mentioned).groupBy(*key).agg(*_row_sums())
 
 
 def product_status(dictionary: DataFrame, mentions: DataFrame) -> DataFrame:
@@ -43,15 +43,20 @@ def product_status(dictionary: DataFrame, mentions: DataFrame) -> DataFrame:
 
 
 def overlap_counts(dictionary: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Six rows of `metric` and `cnt`: the rows and products that are in one feed only or in both."""
-    both, dict_only, cve_only = (F.col("status") == s for s in ("both", "dict_only", "cve_only"))
-    totals = product_status(dictionary, mentions).agg(
-        _sum_if(cve_only, "cve_rows").alias("cve_rows_not_in_dict"),
-        _sum_if(dict_only, "dict_rows").alias("dict_rows_not_in_cve"),
-        _sum_if(both, "cve_rows").alias("cve_rows_in_dict"),
-        _sum_if(both, "dict_rows").alias("dict_rows_in_cve"),
-        F.count_if(cve_only).alias("cve_products_not_in_dict"),
-        F.count_if(dict_only).alias("dict_products_not_in_cve"),
+    """Six rows of `metric` and `cnt`: the rows and products in one feed only or in both."""
+    products = (
+        tally(dictionary, mentions, TRIPLE)
+        .groupBy(*PRODUCT)
+        .agg(*_row_sums(), F.count("*").alias("triples"))
+    )
+    listed, mentioned = F.col("dict_rows") > 0, F.col("cve_rows") > 0
+    totals = products.agg(
+        _sum_if(~listed, "cve_rows").alias("cve_rows_not_in_dict"),
+        _sum_if(~mentioned, "dict_rows").alias("dict_rows_not_in_cve"),
+        _sum_if(listed, "cve_rows").alias("cve_rows_in_dict"),
+        _sum_if(mentioned, "dict_rows").alias("dict_rows_in_cve"),
+        _sum_if(~listed, "triples").alias("cve_products_not_in_dict"),
+        _sum_if(~mentioned, "triples").alias("dict_products_not_in_cve"),
     )
     return totals.unpivot([], totals.columns, "metric", "cnt")
 
@@ -93,10 +98,9 @@ def match_key_coverage(dictionary: DataFrame, mentions: DataFrame) -> DataFrame:
         )
 
     per_feed = F.inline(F.array(measures(DICT), measures(CVE)))
-    sums = [F.sum(column).alias(column) for column in ("dict_rows", "cve_rows")]
     keys, levels = tally(dictionary, mentions, NAME_FIELDS), {}
     for name, columns in reversed(MATCH_KEYS.items()):
-        keys = keys.groupBy(*columns).agg(*sums)
+        keys = keys.groupBy(*columns).agg(*_row_sums())
         levels[name] = keys.select(per_feed)
     return labelled_union(levels, "match_key").select(
         "source", "match_key", "total_rows", "matched_rows", "total_keys", "matched_keys"
@@ -148,7 +152,9 @@ def unlisted_versions(dictionary: DataFrame, mentions: DataFrame) -> DataFrame:
     """Concrete mentioned versions that the dictionary lacks for triples that it has."""
     versions = tally(dictionary, mentions, [*TRIPLE, "version"])
     concrete, listed = is_concrete(F.col("version")), F.col("dict_rows") > 0
-    known = versions.where(listed).groupBy(*TRIPLE).agg(F.count_if(concrete).alias("listed_versions"))
+    known = versions.where(listed).groupBy(*TRIPLE).agg(
+        F.count_if(concrete).alias("listed_versions")
+    )
     missing = versions.where(concrete & ~listed)
     return join_lookup(missing, known, TRIPLE).select(
         *TRIPLE, "version", F.col("cve_rows").alias("mentions"), "listed_versions"
@@ -175,13 +181,13 @@ def wildcard_matches(dictionary: DataFrame, mentions: DataFrame) -> DataFrame:
         .where(F.col("mask").bitwiseOR(own_mask) == F.col("mask"))
         .withColumns(blanked)
     )
-    return (
-        tally(matching, mentions, NAME_FIELDS)
-        .where(F.col("cve_rows") > 0)
-        .select(
-            *NAME_FIELDS, F.col("cve_rows").alias("mentions"), F.col("dict_rows").alias("dict_matches")
-        )
-    )
+    counts = F.col("cve_rows").alias("mentions"), F.col("dict_rows").alias("dict_matches")
+    names = tally(matching, mentions, NAME_FIELDS)
+    return names.where(F.col("cve_rows") > 0).select(*NAME_FIELDS, *counts)
+
+
+def _row_sums() -> list[Column]:
+    return [F.sum(column).alias(column) for column in ("dict_rows", "cve_rows")]
 
 
 def _sum_if(condition: Column, amount: Column | str) -> Column:

@@ -78,7 +78,9 @@ def runs_on(revisions: DataFrame) -> DataFrame:
         return F.array(F.struct(marked(True).alias("software"), marked(False).alias("platform")))
 
     def sides_of_and_root(nodes: Column) -> Column:
-        return F.when(F.get(nodes, 0)["body"]["operator"] == "AND", let(tree_mentions(nodes), sides))
+        return F.when(
+            F.get(nodes, 0)["body"]["operator"] == "AND", let(tree_mentions(nodes), sides)
+        )
 
     def multiply(rows: DataFrame) -> DataFrame:
         with_platform = rows.withColumn("platform", F.explode("platform"))
@@ -114,9 +116,13 @@ def co_mentions(revisions: DataFrame) -> DataFrame:
         .select("cve", F.explode_outer("products").alias("product"))
         .dropna(subset="product")
     )
-    products = postings.groupBy("product").agg(F.count("*").alias("cves"), F.max("cve").alias("widest"))
+    products = postings.groupBy("product").agg(
+        F.count("*").alias("cves"), F.max("cve").alias("widest")
+    )
     present = join_lookup(postings, products, ["product"]).where(F.col("cve") != F.col("widest"))
-    sizes = present.groupBy("cve").agg(F.count("*").alias("left_rows"), F.count("*").alias("right_rows"))
+    sizes = present.groupBy("cve").agg(
+        F.count("*").alias("left_rows"), F.count("*").alias("right_rows")
+    )
     members = join_lookup(present, sizes.where(F.col("left_rows") > 1), ["cve"])
     members = materialize(
         members.select("cve", "left_rows", "right_rows", F.struct(*products.columns).alias("a"))

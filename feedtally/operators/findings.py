@@ -16,7 +16,7 @@ from feedtally.functions.names import Dialect, is_usable
 from feedtally.functions.trees import is_leaf, node_matches, walk_tree
 from feedtally.operators.names import split_names
 from feedtally.schemas import CVE, DICT
-from feedtally.sources.archives import BAD_DOCUMENT, NO_MEMBER, UNREADABLE, ZIP_ONLY
+from feedtally.sources.archives import BAD_DOCUMENT, NO_MEMBER, STATUSES, UNREADABLE, ZIP_ONLY
 from feedtally.sources.cve_feed import FEED_YEARS, item_roots, scan_items
 from feedtally.sources.dictionary_feed import scan_dictionary
 
@@ -79,14 +79,17 @@ def name_rows(findings: DataFrame, dialect: Dialect, *keep: str) -> DataFrame:
 def with_reasons(findings: DataFrame, reasons: Sequence[str]) -> DataFrame:
     """The findings of the given kinds, such as `FAULTS` or `NOTICES`, with the kind as `reason`."""
     chosen = findings.where(F.col("kind").isin(*reasons))
-    return chosen.withColumnRenamed("kind", "reason").drop("status")
+    # They are few among the names, and would otherwise be written as one tiny file per task.
+    return chosen.withColumnRenamed("kind", "reason").drop("status").hint("rebalance")
 
 
 def load_log(findings: DataFrame) -> DataFrame:
     """One row per file, with its `status`, `rows_loaded` and `names_rejected`."""
-    kind = F.col("kind")
+    kind, statuses = F.col("kind"), F.lit(list(STATUSES))
+    # Aggregating the status as a number spares Spark a sort of all findings.
+    status_no = F.max(F.array_position(statuses, F.col("status"))).cast("int")
     return findings.groupBy(*_FILE).agg(
-        F.max("status").alias("status"),
+        F.element_at(statuses, status_no).alias("status"),
         F.count_if(kind == NAME).alias("rows_loaded"),
         F.count_if(kind.isin(*NAME_FAULTS)).alias("names_rejected"),
     )
@@ -107,7 +110,7 @@ def _in_yearly_feeds(files: DataFrame, options: ScanOptions) -> DataFrame:
         .when(item.isNull(), ITEM_TOO_LARGE)
         .when(roots.isNull(), NODES_NOT_ARRAY)
     )
-    nodes = walk_tree(F.col("root"), F.col("root_pos"), F.col("item_bytes"))
+    nodes = walk_tree(F.col("root"), F.col("root_pos"))
     found = F.coalesce(
         F.when(above_roots.isNotNull(), F.array(_finding(above_roots))),
         F.when(F.col("root_pos").isNotNull(), _in_tree(nodes)),
@@ -116,7 +119,7 @@ def _in_yearly_feeds(files: DataFrame, options: ScanOptions) -> DataFrame:
         scan_items(files, options.years, options.containers)
         .withColumn("item", F.try_parse_json("item_json"))
         .withColumn("roots", item_roots(item))
-        .withColumns({"above_roots": kind_above_roots, "item_bytes": F.octet_length("item_json")})
+        .withColumn("above_roots", kind_above_roots)
         .select("*", F.posexplode_outer(roots).alias("root_pos", "root"))
         .select("*", F.inline(found))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.operators.joins import join_lookup
+from feedtally.operators.unions import stack
 from feedtally.storage.scratch import materialize, materialize_measuring
 
 
@@ -43,7 +44,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, seen = materialize_measuring(between.distinct(), edges=F.count("*"))
         if not seen["edges"]:
             break
-    return reduce(lambda later, earlier: _relabel(earlier, "component", later), reversed(contractions))
+    return reduce(
+        lambda later, earlier: _relabel(earlier, "component", later), reversed(contractions)
+    )
 
 
 def shortest_ways_out(edges: DataFrame) -> DataFrame:
@@ -90,34 +93,40 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     base amounts follow from the flows' totals, because the scores always sum to 1.
     """
     edges = materialize(edges)
-    ends = F.array(
-        F.struct(F.col("src").alias("node"), F.lit(0).alias("incoming")),
-        F.struct(F.col("dst").alias("node"), F.lit(1).alias("incoming")),
-    )
-    degrees = [F.sum("incoming").alias("in_degree"), F.sum(1 - F.col("incoming")).alias("out_degree")]
-    nodes, seen = materialize_measuring(
-        edges.select(F.inline(ends)).groupBy("node").agg(*degrees), total=F.count("*")
+    ends = F.explode(
+        F.create_map(F.lit(False), "src", F.lit(True), "dst")
+    ).alias("incoming", "node")
+    degrees = edges.select(ends).groupBy("node").agg(
+        F.count_if("incoming").alias("in_degree"),
+        F.count_if(~F.col("incoming")).alias("out_degree"),
     )
-    senders = nodes.select(F.col("node").alias("src"), F.try_divide(F.lit(damping), "out_degree").alias("share"))
-    links = materialize(join_lookup(edges, senders, ["src"]))
+    nodes, seen = materialize_measuring(degrees, total=F.count("*"))
+    links = materialize(join_lookup(edges, nodes.withColumnRenamed("node", "src"), ["src"]))
 
     flows, totals = [nodes.select("node", F.lit(1.0).alias("flow"))], [seen["total"]]
+    sending = links.withColumn("flow", F.lit(1.0))
+    received = F.sum(F.col("flow") * damping / F.col("out_degree")).alias("flow")
     while len(flows) <= iterations and totals[-1]:
-        sent = join_lookup(links, flows[-1].withColumnRenamed("node", "src"), ["src"])
-        received = sent.groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("flow") * F.col("share")).alias("flow")
-        )
-        flow, seen = materialize_measuring(received, total=F.sum("flow"))
+        step = sending.groupBy(F.col("dst").alias("node")).agg(received)
+        flow, seen = materialize_measuring(step, total=F.sum("flow"))
         flows.append(flow)
         totals.append(seen["total"] or 0.0)
+        sending = join_lookup(links.where("in_degree > 0"), flow.toDF("src", "flow"), ["src"])
 
+    weighted = zip(flows, reversed(_base_amounts(totals, iterations)))
+    parts = stack(flow.withColumn("flow", F.col("flow") * base) for flow, base in weighted)
+    scores = parts.groupBy("node").agg(F.sum("flow").alias("score"))
+    return nodes.join(scores, "node").drop("out_degree")
+
+
+def _base_amounts(totals: list[float], iterations: int) -> list[float]:
+    """What every node starts with, and then gets in each iteration, given the flows' totals."""
+    nodes, *later = totals
     bases = []
     for _ in range(iterations + 1):
-        flowing = sum(base * total for base, total in zip(reversed(bases), totals[1:]))
-        bases.append((1 - flowing) / max(totals[0], 1))
-    parts = (flow.withColumn("flow", F.col("flow") * base) for flow, base in zip(flows, reversed(bases)))
-    scores = reduce(DataFrame.union, parts).groupBy("node").agg(F.sum("flow").alias("score"))
-    return nodes.join(scores, "node").drop("out_degree")
+        on_edges = sum(base * total for base, total in zip(reversed(bases), later))
+        bases.append((1 - on_edges) / max(nodes, 1))
+    return bases
 
 
 def _relabel(rows: DataFrame, column: str, choices: DataFrame) -> DataFrame:

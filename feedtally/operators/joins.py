@@ -11,7 +11,9 @@ from feedtally.session import parallelism, require_settings
 TILE_ROWS = 512
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join `rows`, where a key may be hot, to `lookup`, which has few rows per key.
 
     Adaptive execution broadcasts a lookup that measures small, and otherwise splits the hot
@@ -42,7 +44,9 @@ def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
         return (
             side.where((F.col("left_rows") > 0) & (F.col("right_rows") > 0))
             .withColumn(f"{own}_tile", F.pmod(F.xxhash64(*side.columns), tiles(f"{own}_rows")))
-            .withColumn(f"{other}_tile", F.explode(F.sequence(F.lit(0), tiles(f"{other}_rows") - 1)))
+            .withColumn(
+                f"{other}_tile", F.explode(F.sequence(F.lit(0), tiles(f"{other}_rows") - 1))
+            )
             .drop("left_rows", "right_rows")
             # A fixed count, because Spark would merge tiles by the size of their small inputs.
             .repartition(parallelism(side.sparkSession), *keys)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtally.functions.arrays import once
 from feedtally.functions.names import (
     NAME_PREFIX,
     NAME_TOKENS,
@@ -20,9 +21,13 @@ from feedtally.sources.entries import parse_entries
 
 def split_names(names: DataFrame, dialect: Dialect = Dialect.COMPAT) -> DataFrame:
     """Replace the column `uri` by the eleven name fields, dropping the `rejected_names`."""
-    uri = F.col("uri")
-    fields = token_fields(name_tokens(uri, dialect), dialect=dialect)
-    return names.where(is_usable(uri, dialect)).select("*", *fields).drop("uri")
+    tokens = F.col("_tokens")
+    return (
+        names.withColumn("_tokens", once(name_tokens(F.col("uri"), dialect)))
+        .where(F.array_size(tokens) >= NAME_TOKENS)
+        .select("*", *token_fields(tokens, dialect))
+        .drop("uri", "_tokens")
+    )
 
 
 def rejected_names(names: DataFrame, dialect: Dialect = Dialect.COMPAT) -> DataFrame:
@@ -51,14 +56,16 @@ def broken_rules(names: DataFrame) -> DataFrame:
         "null_name": uri.isNull(),
         "prefix": ~uri.startswith(NAME_PREFIX),
         "token_count": F.array_size(tokens) != NAME_TOKENS,
-        "part": (F.array_size(tokens) <= PREFIX_TOKENS) | ~F.get(tokens, PREFIX_TOKENS).isin(*PARTS),
+        "part": (
+            F.array_size(tokens) <= PREFIX_TOKENS
+        ) | ~F.get(tokens, PREFIX_TOKENS).isin(*PARTS),
         "empty_field": F.array_contains(tokens, ""),
         "upper_case": uri.rlike("[A-Z]"),
         "white_space": uri.rlike(r"[ \t\r\n]"),
         "non_ascii": F.octet_length(uri) > F.length(uri),
     }
     broken = F.array_compact(F.array(*(F.when(test, rule) for rule, test in rules.items())))
-    split = names.withColumn("_tokens", name_tokens(uri, Dialect.SPEC))
+    split = names.withColumn("_tokens", once(name_tokens(uri, Dialect.SPEC)))
     return split.withColumn("rule", F.explode(broken)).drop("_tokens")
 
 

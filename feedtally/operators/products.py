@@ -31,7 +31,9 @@ def vendor_shares(products: DataFrame) -> DataFrame:
     There are only a few parts, so a window per part would put most vendors in one task. All parts
     are counted through in one order instead, and each part's starting point is subtracted.
     """
-    vendors = SortedRows(count_products(products, ["part", "vendor"]), ["part", *by_count(["vendor"])])
+    vendors = SortedRows(
+        count_products(products, ["part", "vendor"]), ["part", *by_count(["vendor"])]
+    )
     counted = vendors.running_totals(vendors_so_far=F.lit(1), products_so_far=F.col("cnt"))
     parts = counted.groupBy("part").agg(
         (F.min("vendors_so_far") - 1).alias("vendors_before"),
@@ -44,5 +46,7 @@ def vendor_shares(products: DataFrame) -> DataFrame:
         "cnt",
         (F.col("vendors_so_far") - F.col("vendors_before")).alias("place"),
         (F.col("cnt") / F.col("total")).alias("share"),
-        ((F.col("products_so_far") - F.col("products_before")) / F.col("total")).alias("running_share"),
+        (
+            (F.col("products_so_far") - F.col("products_before")) / F.col("total")
+        ).alias("running_share"),
     )

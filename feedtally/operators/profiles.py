@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.functions.versions import ANY, NOT_APPLICABLE, is_concrete
-from feedtally.operators.unions import both_sources
+from feedtally.operators.unions import both_sources, stack
 from feedtally.schemas import CVE, DICT, NAME_FIELDS, TRIPLE
 
+# Fields whose values repeat together. Counting each group first keeps the raw rows from being
+# multiplied by eleven, and every column is still read only once.
+_FIELD_GROUPS = (TRIPLE, NAME_FIELDS[len(TRIPLE) :])
+
 
 def profile_fields(dictionary: DataFrame, mentions: DataFrame) -> DataFrame:
     """Per source and name field: its placeholders, its variety and its most common value."""
@@ -18,12 +22,12 @@ def profile_fields(dictionary: DataFrame, mentions: DataFrame) -> DataFrame:
     def rows_with(placeholder: str) -> Column:
         return F.sum(F.when(value == placeholder, count).otherwise(0))
 
-    values = (
-        both_sources(dictionary, mentions)
-        .unpivot("source", list(NAME_FIELDS), "field", "value")
-        .groupBy("source", "field", "value")
-        .count()
-    )
+    def count_values(fields: tuple[str, ...]) -> DataFrame:
+        combinations = both_sources(dictionary, mentions).groupBy("source", *fields).count()
+        return combinations.unpivot(["source", "count"], list(fields), "field", "value")
+
+    values = stack(map(count_values, _FIELD_GROUPS)).groupBy("source", "field", "value")
+    values = values.agg(F.sum(count).alias("count"))
     # Rows that count nothing keep the fields of an empty table in the profile.
     blanks = [
         {"source": source, "field": field, "value": ANY, "count": 0}
@@ -70,7 +74,9 @@ def _roll_up(names: DataFrame) -> DataFrame:
         total("version_count"),
     ]
     level = F.when(F.grouping("vendor") == 1, "part").otherwise("vendor").alias("level")
-    groups = vendors.groupingSets([["part", "vendor"], ["part"]], "part", "vendor").agg(level, *measures)
+    groups = vendors.groupingSets(
+        [["part", "vendor"], ["part"]], "part", "vendor"
+    ).agg(level, *measures)
     # A rollup would give no total for an empty table.
     overall = vendors.agg(F.lit("total").alias("level"), *measures)
     return groups.unionByName(overall, allowMissingColumns=True).select(

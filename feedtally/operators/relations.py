@@ -72,7 +72,9 @@ def vendor_groups(names: DataFrame, most_vendors: int = 5, least_shared: int = 2
 
 def platform_scores(revisions: DataFrame) -> DataFrame:
     """Per triple, the products that run on it directly and its PageRank among all platforms."""
-    links = runs_on(revisions).select(F.col("software").alias("src"), F.col("platform").alias("dst"))
+    links = runs_on(revisions).select(
+        F.col("software").alias("src"), F.col("platform").alias("dst")
+    )
     return page_rank(links.distinct()).select(
         *triple_fields(F.col("node")), F.col("in_degree").alias("dependents"), "score"
     )

@@ -50,7 +50,7 @@ def key_sketches(names: DataFrame) -> DataFrame:
 
 
 def key_overlap(sketches: DataFrame) -> DataFrame:
-    """Estimate the keys of each feed and of both from their `key_sketches`, labelled by `source`."""
+    """Estimate the keys of each feed and of both from `key_sketches` labelled by `source`."""
 
     def keys_of(feed: str) -> Column:
         return F.max(F.when(F.col("source") == feed, F.theta_sketch_estimate("sketch")))
@@ -90,7 +90,9 @@ def rows_per_product(
         .count()
         .groupBy(*by)
         .agg(F.count("*").alias("products"), percentiles.alias("values"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "values")).alias("pct", "value"))
+        .select(
+            "*", F.explode(F.map_from_arrays(F.lit(list(percents)), "values")).alias("pct", "value")
+        )
         .select(*by, "pct", "products", F.col("value").alias("rows_per_product"))
     )
 

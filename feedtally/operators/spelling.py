@@ -11,15 +11,20 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.functions.arrays import positions
-from feedtally.functions.text import jaccard, normal_form, trigrams
+from feedtally.functions.arrays import once
+from feedtally.functions.text import jaccard, normal_form, trigram_codes
 from feedtally.operators.joins import join_in_tiles, join_lookup
 from feedtally.operators.membership import rows_not_in
+from feedtally.operators.unions import labelled_union, stack
+from feedtally.session import parallelism
 from feedtally.storage.scratch import materialize, materialize_measuring
 
 # A block is crowded if both of its sides have more names than this.
 CROWDED = 64
 
+# Keeps floating-point error from making a filter stricter than it should be.
+_SLACK = 1e-9
+
 _PAIR = ("vendor", "product")
 
 
@@ -52,9 +57,11 @@ def nearest_products(dictionary: DataFrame, mentions: DataFrame, max_edits: int
 
 
 def similar_products(dictionary: DataFrame, mentions: DataFrame, least: float = 0.7) -> DataFrame:
-    """Pairs of an unlisted and a listed product name with a trigram similarity of `least` or more."""
+    """Pairs of an unlisted and a listed product with a trigram similarity of `least` or more."""
     listed = dictionary.select("product").distinct()
-    return sharing_trigrams(rows_not_in(mentions.select("product").distinct(), listed), listed, least)
+    return sharing_trigrams(
+        rows_not_in(mentions.select("product").distinct(), listed), listed, least
+    )
 
 
 def within_edits(
@@ -67,28 +74,29 @@ def within_edits(
     crowded blocks are keyed by what is left of them after up to `max_edits` deletions instead,
     which two names share only if they are close.
     """
-    name, block = F.col("product"), F.col("block")
+    name = F.col("product")
     keys = F.when(F.col("is_listed"), _own_segments(name, max_edits)).otherwise(
         _sought_segments(name, max_edits)
     )
-    entries = _sides(sought, listed).withColumn("block", F.explode(F.array_distinct(keys)))
+    entries = _sides(sought, listed).select("*", F.inline(keys))
     # A long name has so many deletions that comparing it stays cheaper, unless the block is huge.
-    is_crowded = _smaller_side() > F.lit(crowded) * F.pow(F.col("block.length") / 16, max_edits)
-    coarse, seen = materialize_measuring(_with_block_sizes(entries), crowded=F.count_if(is_crowded))
-    blocks = coarse.where(~is_crowded)
+    is_crowded = _smaller_side() > F.pow(F.col("listed_length") / 8, max_edits) * crowded
+    blocks, seen = materialize_measuring(_with_block_sizes(entries), crowded=F.count_if(is_crowded))
+    on = ["vendor", "block"]
+    pairs = join_in_tiles(*_apart(blocks.where(~is_crowded).drop("listed_length"), "product"), on)
     if seen["crowded"]:
-        names = coarse.where(is_crowded).select(*_PAIR, "is_listed").distinct()
-        remains = reduce(_delete_one, range(max_edits), names.withColumn("rest", name))
-        fine = remains.select(*names.columns, _block(F.lit(-1), F.col("rest")).alias("block"))
-        blocks = blocks.unionByName(materialize(_with_block_sizes(fine.distinct())))
+        names = _spread(blocks.where(is_crowded).select(*_PAIR, "is_listed").distinct())
+        remains = reduce(
+            _delete_one, range(max_edits), names.withColumns({"rest": name, "at": F.lit(1)})
+        )
+        fine = remains.select(*names.columns, F.xxhash64("rest").alias("block"))
+        sought_remains, listed_remains = _apart(fine, "product")
+        # Spark takes exploded rows for as few as the names, and would broadcast them.
+        pairs = pairs.unionByName(sought_remains.join(listed_remains.hint("merge"), on[::-1]))
 
-    return (
-        _pairs_in_blocks(blocks.withColumn("block", F.struct(block, "vendor")))
-        .select("block.vendor", name, "dict_product")
-        .withColumn("distance", F.levenshtein(name, "dict_product", max_edits))
-        .where(F.col("distance") >= 0)
-        .distinct()
-    )
+    distance = F.levenshtein(name, "dict_product", max_edits)
+    measured = pairs.select(*_PAIR, "dict_product", distance.alias("distance"))
+    return measured.where(F.col("distance") >= 0).distinct()
 
 
 def sharing_trigrams(
@@ -101,18 +109,17 @@ def sharing_trigrams(
     (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006). The same holds for the second and
     later shared trigrams, and a crowded block is split by adding the next of those to its key.
     """
-    grams = _sides(sought, listed).withColumn("gram", F.explode(trigrams(F.col("product"))))
-    rarity = grams.groupBy("gram").count()
+    grams = _sides(sought, listed).withColumn("gram", F.explode(trigram_codes(F.col("product"))))
+    grams = materialize(grams)
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    entries = (
-        join_lookup(grams, rarity, ["gram"])
+    entries = materialize(
+        _spread(join_lookup(grams, grams.groupBy("gram").count(), ["gram"], "left"))
         .groupBy("product", "is_listed")
-        .agg(by_rarity.alias("grams"))
-        .withColumns({"block": F.lit(0).cast("long"), "used": F.lit(0)})
+        .agg(by_rarity.alias("grams"), F.lit(0).cast("long").alias("block"), F.lit(0).alias("used"))
     )
 
     used, size = F.col("used"), F.size("grams")
-    needed = F.ceil(size * least - 1e-9).cast("int")
+    needed = F.ceil(size * least - _SLACK).cast("int")
     is_crowded = (_smaller_side() > crowded) & (used <= size)
     settled = []
     for shared in count():
@@ -121,58 +128,68 @@ def sharing_trigrams(
         finer = entries.withColumn("used", F.explode(next_places)).withColumn(
             "block", F.xxhash64("block", F.lit(shared), F.get("grams", used - 1))
         )
-        blocks, seen = materialize_measuring(_with_block_sizes(finer), crowded=F.count_if(is_crowded))
-        settled.append(blocks.where(~is_crowded).drop("used"))
+        blocks, seen = materialize_measuring(
+            _with_block_sizes(finer), crowded=F.count_if(is_crowded)
+        )
+        settled.append(blocks.where(~is_crowded).withColumn("at_most", size - used + shared + 1))
         if not seen["crowded"]:
             break
         entries = blocks.where(is_crowded).select(*entries.columns)
 
+    sides = _apart(stack(settled).drop("used"), "product", "grams", "at_most")
+    overlap = (size + F.size("dict_grams")) * (least / (1 + least)) - _SLACK
+    similarity = once(jaccard(F.col("grams"), F.col("dict_grams")))
     return (
-        _pairs_in_blocks(reduce(DataFrame.unionByName, settled))
-        .select("product", "dict_product", jaccard(F.col("grams"), F.col("dict_grams")).alias("similarity"))
+        join_in_tiles(*sides, ["block"])
+        .where(F.least("at_most", "dict_at_most") >= overlap)
+        .select("product", "dict_product", similarity.alias("similarity"))
         .where(F.col("similarity") >= least)
         .distinct()
     )
 
 
 def _sides(sought: DataFrame, listed: DataFrame) -> DataFrame:
-    marked = sought.withColumn("is_listed", F.lit(False))
-    return marked.unionByName(listed.withColumn("is_listed", F.lit(True)))
+    return _spread(labelled_union({False: sought, True: listed}, "is_listed"))
+
+
+def _spread(names: DataFrame) -> DataFrame:
+    # Names are small but give many keys each, so Spark would leave them to too few tasks.
+    return names.repartition(
+        parallelism(names.sparkSession), *(c for c in _PAIR if c in names.columns)
+    )
+
+
+def _apart(entries: DataFrame, *own: str) -> tuple[DataFrame, DataFrame]:
+    """The sought and the listed entries; the latter's columns `own` get the prefix 'dict_'."""
+    listed = entries.where("is_listed").withColumnsRenamed({name: f"dict_{name}" for name in own})
+    return entries.where("NOT is_listed").drop("is_listed"), listed.drop("is_listed")
 
 
 def _with_block_sizes(entries: DataFrame) -> DataFrame:
     """The entries of blocks that have names on both sides, with the size of each side."""
     sizes = entries.groupBy("block").agg(
-        F.count_if(~F.col("is_listed")).alias("left_rows"), F.count_if("is_listed").alias("right_rows")
+        F.count_if(~F.col("is_listed")).alias("left_rows"),
+        F.count_if("is_listed").alias("right_rows"),
     )
-    return join_lookup(entries, sizes.where(_smaller_side() > 0), ["block"])
+    return join_lookup(entries, sizes.where(_smaller_side() > 0).hint("merge"), ["block"])
 
 
 def _smaller_side() -> Column:
     return F.least("left_rows", "right_rows")
 
 
-def _pairs_in_blocks(blocks: DataFrame) -> DataFrame:
-    """Pair the sought and the listed names of each block; the latter's columns start with 'dict_'."""
-    shared = ("block", "is_listed", "left_rows", "right_rows")
-    renamed = {column: f"dict_{column}" for column in blocks.columns if column not in shared}
-    sought = blocks.where(~F.col("is_listed")).drop("is_listed")
-    listed = blocks.where("is_listed").drop("is_listed").withColumnsRenamed(renamed)
-    return join_in_tiles(sought, listed, ["block"])
-
-
-def _block(listed_length: Column, *content: Column) -> Column:
-    return F.struct(listed_length.alias("length"), F.xxhash64("vendor", *content).alias("hash"))
-
-
-def _segment(name: Column, listed_length: Column, index: Column, shift: Column, segments: int) -> Column:
-    start, end = ((listed_length * at / segments).cast("int") for at in (index, index + 1))
-    return _block(listed_length, index, F.substring(name, start + shift + 1, end - start))
+def _segment(name: Column, length: Column, index: Column, shift: Column, segments: int) -> Column:
+    """The block of the part of `name` that lies `shift` beside a segment of a name of `length`."""
+    start, end = ((length * at / segments).cast("int") for at in (index, index + 1))
+    block = F.xxhash64("vendor", length, index, F.substring(name, start + shift + 1, end - start))
+    return F.struct(block.alias("block"), length.alias("listed_length"))
 
 
 def _own_segments(name: Column, max_edits: int) -> Column:
     indexes = F.sequence(F.lit(0), F.lit(max_edits))
-    return F.transform(indexes, lambda at: _segment(name, F.length(name), at, F.lit(0), max_edits + 1))
+    return F.transform(
+        indexes, lambda at: _segment(name, F.length(name), at, F.lit(0), max_edits + 1)
+    )
 
 
 def _sought_segments(name: Column, max_edits: int) -> Column:
@@ -191,7 +208,6 @@ def _sought_segments(name: Column, max_edits: int) -> Column:
 
 
 def _delete_one(names: DataFrame, _edit: int) -> DataFrame:
-    """Repeat each row with `rest` as it is and with each single character of it deleted."""
-    rest = F.col("rest")
-    shorter = F.transform(positions(F.length(rest) + 1), lambda at: F.overlay(rest, F.lit(""), at, 1))
-    return names.withColumn("rest", F.explode(F.array_distinct(shorter)))
+    """Repeat each row with `rest` as it is, and with each character from `at` on deleted."""
+    places = names.withColumn("at", F.explode(F.sequence("at", F.length("rest") + 1)))
+    return places.withColumn("rest", F.overlay("rest", F.lit(""), "at", 1))

@@ -28,7 +28,9 @@ def time_to_listing(names: DataFrame) -> DataFrame:
             F.min("seen_at").alias("first_mention_at"),
             F.count_if(listed_at.isNull() | (F.col("seen_at") < listed_at)).alias("early_mentions"),
         )
-        .withColumn("lag_days", F.date_diff(utc_date(listed_at), utc_date(F.col("first_mention_at"))))
+        .withColumn(
+            "lag_days", F.date_diff(utc_date(listed_at), utc_date(F.col("first_mention_at")))
+        )
         .select("product", "first_mention_at", listed_at, "lag_days", "early_mentions")
     )
 
@@ -93,7 +95,10 @@ def mention_runs(records: DataFrame) -> DataFrame:
         .groupBy("cve_id", "step")
         .agg(
             *(having("new", column).alias(column) for column in REVISION_ORDER),
-            *(F.coalesce(having(role, "triples"), F.array()).alias(role) for role in ("old", "new")),
+            *(
+                F.coalesce(having(role, "triples"), F.array()).alias(role)
+                for role in ("old", "new")
+            ),
         )
         .withColumn("triple", F.explode(came_or_went))
         .drop("old", "new")

@@ -5,7 +5,7 @@ Beside its name table, each feed gets `<feed>_load_log` with one row per file an
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 import pyarrow as pa
@@ -76,7 +76,9 @@ def validate_feeds(
     With `strict`, any such fault raises `FeedError` once the table is written.
     """
     spark = warehouse.spark
-    findings = stack(scan_feed(feed, list_files(spark, path), options) for feed, path in folders.items())
+    findings = stack(
+        scan_feed(feed, list_files(spark, path), options) for feed, path in folders.items()
+    )
     warehouse.table(VALIDATION_TABLE).replace(with_reasons(findings, CONTENT_FAULTS))
     faults = warehouse.read(VALIDATION_TABLE)
     if strict:
@@ -132,4 +134,6 @@ def _refuse(faults: DataFrame) -> None:
     text = F.concat_ws(": ", "path", "reason", "uri", "detail").alias("text")
     first = faults.select(text).orderBy("text").take(_FAULTS_SHOWN)
     if first:
-        raise FeedError("the feeds have faults, among them:\n" + "\n".join(row.text for row in first))
+        raise FeedError(
+            "the feeds have faults, among them:\n" + "\n".join(row.text for row in first)
+        )

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from feedtally.operators.configurations import with_mentioned_names
 from feedtally.operators.membership import rows_not_in
 from feedtally.operators.names import with_triples
-from feedtally.operators.unions import labelled_union
 from feedtally.operators.revisions import ENTRY_ORDER, REVISION_ORDER, current_revisions
+from feedtally.operators.unions import labelled_union
 from feedtally.plans.keyed import KeyedTable
 from feedtally.schemas import CVE, DICT, TRIPLE
 from feedtally.session import run_together
@@ -34,12 +34,19 @@ _MERGED_NAMES = "product_counts_merged_names"
 
 def merge_records(warehouse: Warehouse, records: DataFrame) -> None:
     """Merge revisions of vulnerabilities, which may come late, twice or as withdrawals."""
-    columns = ("cve_id", "record_id", "feed_year", "modified_at", "description", "impact.base_score")
+    columns = (
+        "cve_id",
+        "record_id",
+        "feed_year",
+        "modified_at",
+        "description",
+        "impact.base_score",
+    )
     _vulnerabilities(warehouse).merge(records.select(*columns))
 
 
 def stored_vulnerabilities(warehouse: Warehouse) -> DataFrame:
-    """The merged vulnerabilities. A withdrawal stays stored but unseen, to fend off older revisions."""
+    """The merged vulnerabilities. Withdrawals stay stored, unseen, to fend off older rows."""
     is_withdrawn = F.col("description").startswith(WITHDRAWN).eqNullSafe(True)
     return _vulnerabilities(warehouse).read().where(~is_withdrawn)
 
@@ -121,9 +128,13 @@ def merge_names(warehouse: Warehouse, names: DataFrame, delivery: Delivery) -> D
     if merged.has(delivery):
         return products.read()
 
-    named = with_triples(names.where(F.col("feed").isin(DICT, CVE))).select("name_id", "feed", *TRIPLE)
+    named = with_triples(names.where(F.col("feed").isin(DICT, CVE))).select(
+        "name_id", "feed", *TRIPLE
+    )
     is_new = F.col("outcome").isNull()
-    outcome = F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated").otherwise("kept")
+    outcome = F.when(F.bool_and(is_new), "inserted").when(
+        F.bool_or(is_new), "updated"
+    ).otherwise("kept")
     with staged(rows_not_in(named.distinct(), merged.read(), ["name_id"])) as fresh:
         additions = fresh.select("feed", *TRIPLE, F.lit(1).alias("row_count"))
         counts = (

@@ -54,7 +54,9 @@ def write_new_archives(
     warehouse: Warehouse, folders: Mapping[str, str], options: ScanOptions = ScanOptions()
 ) -> dict[str, WrittenLoad]:
     """The first half of a run: fill each feed's `_archive_rows` and `_archive_quarantine`."""
-    writes = [partial(_write_feed, warehouse, feed, folder, options) for feed, folder in folders.items()]
+    writes = [
+        partial(_write_feed, warehouse, feed, folder, options) for feed, folder in folders.items()
+    ]
     return dict(zip(folders, run_together(warehouse.spark, writes)))
 
 
@@ -75,7 +77,9 @@ def _write_feed(warehouse: Warehouse, feed: str, folder: str, options: ScanOptio
     with staged(scan_feed(feed, files, options)) as findings:
         steps = [
             partial(materialize, load_log(findings)),
-            partial(write, f"{feed}_archive_rows", name_rows(findings, options.dialect, "archive_id")),
+            partial(
+                write, f"{feed}_archive_rows", name_rows(findings, options.dialect, "archive_id")
+            ),
             partial(write, f"{feed}_archive_quarantine", with_reasons(findings, FAULTS)),
         ]
         log, *_ = run_together(warehouse.spark, steps)

@@ -25,14 +25,18 @@ def stored_names(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def build_products(warehouse: Warehouse, names: Mapping[str, DataFrame]) -> None:
     """Replace the product table of each feed in `names`."""
-    warehouse.replace_all({PRODUCT_TABLES[feed]: distinct_products(rows) for feed, rows in names.items()})
+    warehouse.replace_all(
+        {PRODUCT_TABLES[feed]: distinct_products(rows) for feed, rows in names.items()}
+    )
 
 
 def write_reports(
     warehouse: Warehouse, products: DataFrame, form: ReportFormat = ReportFormat()
 ) -> DataFrame:
     """Replace the three reports on a product table; return their `report`, `line_no` and `line`."""
-    contents = {name: (count_products(products, by), by_count(by)) for name, by in COUNT_REPORTS.items()}
+    contents = {
+        name: (count_products(products, by), by_count(by)) for name, by in COUNT_REPORTS.items()
+    }
     contents[LISTING_REPORT] = (products, TRIPLE)
     writes = [
         partial(write_report, rows, order, warehouse.output(f"{name}.csv"), form)

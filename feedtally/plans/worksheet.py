@@ -1,4 +1,4 @@
-"""Comparing the two feeds: the standard worksheet, an analyst's own SQL, and what follows from it."""
+"""Comparing the two feeds: the worksheet, an analyst's own SQL, and the supplement."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -30,7 +30,9 @@ def refill_products(warehouse: Warehouse, feed: str, names: DataFrame) -> DataFr
 
 def count_product_tables(products: Mapping[str, DataFrame]) -> DataFrame:
     """One row of `metric` and `cnt` with the size of each feed's product table."""
-    sizes = {f"{feed}_products": rows.agg(F.count("*").alias("cnt")) for feed, rows in products.items()}
+    sizes = {
+        f"{feed}_products": rows.agg(F.count("*").alias("cnt")) for feed, rows in products.items()
+    }
     return labelled_union(sizes, "metric")
 
 

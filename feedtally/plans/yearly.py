@@ -22,8 +22,10 @@ def load_items(
     return warehouse.read(ITEMS_TABLE)
 
 
-def refresh_years(warehouse: Warehouse, folder: str, options: ScanOptions = ScanOptions()) -> list[int]:
-    """Replace the mentions of each of `options.years` that `folder` has any for; return those years.
+def refresh_years(
+    warehouse: Warehouse, folder: str, options: ScanOptions = ScanOptions()
+) -> list[int]:
+    """Replace each of `options.years` for which `folder` has mentions, and return those years.
 
     All other years keep their rows and their files. The first call creates the table.
     """

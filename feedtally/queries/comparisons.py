@@ -76,14 +76,16 @@ def feeds_to_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return worksheet.store_coverage(warehouse, stored_names(warehouse))
 
 
-def adhoc_feed_sql(spark: SparkSession, data_dir: str, statement: str = UNLISTED_PER_VENDOR) -> DataFrame:
+def adhoc_feed_sql(
+    spark: SparkSession, data_dir: str, statement: str = UNLISTED_PER_VENDOR
+) -> DataFrame:
     """Run one SQL statement on `tbl_cpe`, `tbl_cpe_from_cve`, `tbl_cpe_dict` and `tbl_cpe_cve`."""
     worksheet.register_views(names_by_feed(spark, data_dir))
     return spark.sql(statement)
 
 
 def export_unlisted_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the mentioned names of unlisted products as dictionary XML and return them as read back."""
+    """Write the mentioned names of unlisted products as dictionary XML and read them back."""
     return worksheet.export_supplement(Warehouse.scratch(spark), names_by_feed(spark, data_dir))
 
 

@@ -32,7 +32,9 @@ def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_mention_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows a typical and an extreme product has, per feed and part."""
-    return sketches.rows_per_product(both_sources(*read_name_tables(spark, data_dir)), ["source", "part"])
+    return sketches.rows_per_product(
+        both_sources(*read_name_tables(spark, data_dir)), ["source", "part"]
+    )
 
 
 def approx_unlisted_screen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ _MENTIONS_STORED_AT = datetime(2018, 1, 1, tzinfo=UTC)
 
 
 def upsert_cve_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current vulnerabilities after merging revisions that come late, twice or as withdrawals."""
+    """The current vulnerabilities after merging late, repeated and withdrawing revisions."""
     warehouse = Warehouse.scratch(spark)
     for batch in _batches(read_table(spark, data_dir, "cve_records"), BATCH_CUTS):
         merges.merge_records(warehouse, batch)
@@ -44,7 +44,9 @@ def merge_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products of both feeds after the logged names are merged into them."""
     warehouse = Warehouse.scratch(spark)
     merges.start_product_counts(warehouse, names_by_feed(spark, data_dir))
-    return merges.merge_names(warehouse, read_table(spark, data_dir, "cpe_names"), Delivery("cpe_names"))
+    return merges.merge_names(
+        warehouse, read_table(spark, data_dir, "cpe_names"), Delivery("cpe_names")
+    )
 
 
 def _batches(rows: DataFrame, cuts: Sequence[datetime]) -> Iterator[DataFrame]:

@@ -36,7 +36,9 @@ def landing_folders(spark: SparkSession, *feeds: str) -> dict[str, str]:
 def land(spark: SparkSession, data_dir: str, folders: dict[str, str], chosen: Column) -> None:
     """Write the chosen downloads of each feed into that feed's folder."""
     writes = [
-        partial(land_archives, read_table(spark, data_dir, f"{feed}_archives").where(chosen), folder)
+        partial(
+            land_archives, read_table(spark, data_dir, f"{feed}_archives").where(chosen), folder
+        )
         for feed, folder in folders.items()
     ]
     run_together(spark, writes)

@@ -40,7 +40,7 @@ def load_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_cve_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the product mentions of the zipped yearly feeds into `tbl_cpe_from_cve` and return it."""
+    """Load the mentions of the zipped yearly feeds into `tbl_cpe_from_cve` and return it."""
     warehouse = Warehouse.scratch(spark)
     load_feeds(warehouse, landed(spark, data_dir, CVE))
     return warehouse.read(NAME_TABLES[CVE])
@@ -66,12 +66,14 @@ def resume_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load_new_archives(warehouse, folders)
     load_new_archives(warehouse, folders)
 
-    rows = labelled_union({feed: warehouse.read(f"{feed}_archive_rows") for feed in folders}, "feed")
+    rows = labelled_union(
+        {feed: warehouse.read(f"{feed}_archive_rows") for feed in folders}, "feed"
+    )
     return rows.groupBy("feed", "archive_id", *TRIPLE).agg(F.count("*").alias("row_count"))
 
 
 def reload_feed_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mentions per year and product after the second delivery has refreshed the recent years."""
+    """The mentions per year and product after a second delivery has refreshed recent years."""
     warehouse = Warehouse.scratch(spark)
     first, second = landing_folders(spark, CVE), landing_folders(spark, CVE)
     is_first = F.col("fetched_at") < _SECOND_DELIVERY
@@ -100,7 +102,7 @@ def record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zip_member_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ZIP file: whether its member is there and intact, its size and digest, and its original."""
+    """Per ZIP file: whether its member is intact, its size and digest, and its original."""
     folders = landed(spark, data_dir, DICT, CVE)
     files = {feed: list_files(spark, folder) for feed, folder in folders.items()}
     return audit_members(labelled_union(files, "feed"))
@@ -132,4 +134,6 @@ def cve_root_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mentions of all years as one table with `feed_year`, straight from the archives."""
-    return name_rows(scan_feed(CVE, landed_files(spark, data_dir, CVE)), Dialect.COMPAT, "feed_year")
+    return name_rows(
+        scan_feed(CVE, landed_files(spark, data_dir, CVE)), Dialect.COMPAT, "feed_year"
+    )

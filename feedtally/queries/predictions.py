@@ -37,8 +37,10 @@ def severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to three listed products for each recent or undated vulnerability, from its description."""
-    history = revisions(spark, data_dir, "published_at", "description", "nodes").where(_is_history())
+    """Up to three listed products per recent or undated vulnerability, from its description."""
+    history = revisions(
+        spark, data_dir, "published_at", "description", "nodes"
+    ).where(_is_history())
     targets = revisions(spark, data_dir, "published_at", "description").where(~_is_history())
     model = Warehouse.scratch(spark).table("suggestion_model")
     suggestions.train_suggestions(read_table(spark, data_dir, "cpe_dictionary"), history, model)
@@ -47,7 +49,9 @@ def suggest_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_mention_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product with a history, the chance that a vulnerability of the next year names it."""
-    counts = materialize(forecast.yearly_counts(revisions(spark, data_dir, "published_at", "nodes")))
+    counts = materialize(
+        forecast.yearly_counts(revisions(spark, data_dir, "published_at", "nodes"))
+    )
     model = Warehouse.scratch(spark).output("forecast_model")
     forecast.train_forecast(counts, FORECAST_YEAR, model)
     return forecast.forecast(counts, FORECAST_YEAR, model)

@@ -27,7 +27,9 @@ def cve_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct products in each feed."""
-    return count_product_tables({DICT: dict_products(spark, data_dir), CVE: cve_products(spark, data_dir)})
+    return count_product_tables(
+        {DICT: dict_products(spark, data_dir), CVE: cve_products(spark, data_dir)}
+    )
 
 
 def products_by_part(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,14 +76,18 @@ def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreate `tbl_cpe_cve` empty, append the mentioned products by column name and return it."""
-    return refill_products(Warehouse.scratch(spark), CVE, read_table(spark, data_dir, "cpe_mentions"))
+    return refill_products(
+        Warehouse.scratch(spark), CVE, read_table(spark, data_dir, "cpe_mentions")
+    )
 
 
 def build_product_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild both product tables and return their rows under their `table_name`."""
     warehouse = Warehouse.scratch(spark)
     statistics.build_products(warehouse, names_by_feed(spark, data_dir))
-    return labelled_union({name: warehouse.read(name) for name in PRODUCT_TABLES.values()}, "table_name")
+    return labelled_union(
+        {name: warehouse.read(name) for name in PRODUCT_TABLES.values()}, "table_name"
+    )
 
 
 def report_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,14 +104,16 @@ def write_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stat_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run 'stat': rebuild both product tables, write the reports and return their numbered lines."""
+    """Run 'stat': rebuild both product tables, write the reports and return their lines."""
     return statistics.run_statistics(Warehouse.scratch(spark), names_by_feed(spark, data_dir))
 
 
 def dictionary_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three reports on the dictionary as valid CSV and return their numbered lines."""
     names = {DICT: read_table(spark, data_dir, "cpe_dictionary")}
-    return statistics.run_statistics(Warehouse.scratch(spark), names, DICT, ReportFormat(quote=True))
+    return statistics.run_statistics(
+        Warehouse.scratch(spark), names, DICT, ReportFormat(quote=True)
+    )
 
 
 def feeds_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:

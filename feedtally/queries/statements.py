@@ -17,12 +17,16 @@ def statements() -> dict[str, str]:
 
 def _read(folder: Traversable) -> dict[str, str]:
     found = (entry for entry in folder.iterdir() if entry.name.endswith(".sql"))
-    return dict(sorted((entry.name.removesuffix(".sql"), entry.read_text("utf-8")) for entry in found))
+    return dict(
+        sorted((entry.name.removesuffix(".sql"), entry.read_text("utf-8")) for entry in found)
+    )
 
 
 def _complete(text: str, common: dict[str, str]) -> str:
     definitions = [f"{name} AS (\n{common[name]})" for name in dict.fromkeys(_needs(text, common))]
-    return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{text})" if definitions else text
+    if not definitions:
+        return text
+    return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{text})"
 
 
 def _needs(text: str, common: dict[str, str]) -> list[str]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedtally.functions.times import periods
 from feedtally.queries.inputs import BATCH_CUTS, land, landing_folders
 from feedtally.schemas import CVE
+from feedtally.session import overridden, parallelism
 from feedtally.sources.tables import read_table
 from feedtally.storage.warehouse import Warehouse
 from feedtally.streaming import archives, names, records
@@ -24,16 +25,21 @@ _DOWNLOAD_CUTS = (datetime(2023, 2, 1, tzinfo=UTC), datetime(2023, 3, 1, tzinfo=
 def stream_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mentions of yearly archives that were loaded as they landed in a folder."""
     warehouse, folders = Warehouse.scratch(spark), landing_folders(spark, CVE)
-    for fetched in periods(F.col("fetched_at"), _DOWNLOAD_CUTS):
-        land(spark, data_dir, folders, fetched)
-        await_all(archives.load_arriving_archives(folders[CVE], warehouse))
+    # Spark would list with one task per folder, and here every archive has a folder of its own.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark)}
+    with overridden(spark, listing):
+        for fetched in periods(F.col("fetched_at"), _DOWNLOAD_CUTS):
+            land(spark, data_dir, folders, fetched)
+            await_all(archives.load_arriving_archives(folders[CVE], warehouse))
     archives.quarantine_empty_files(folders[CVE], warehouse)
     return warehouse.read(archives.MENTIONS)
 
 
 def stream_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product of each feed, announced once when it was first named."""
-    return _replayed(spark, data_dir, "cpe_names", names.announce_products).read(names.ANNOUNCEMENTS)
+    return _replayed(
+        spark, data_dir, "cpe_names", names.announce_products
+    ).read(names.ANNOUNCEMENTS)
 
 
 def stream_vendor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +59,17 @@ def stream_listing_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unlisted_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised when arriving vulnerabilities named products that the dictionary lacks."""
-    job = partial(records.alert_on_unlisted, dictionary=read_table(spark, data_dir, "cpe_dictionary"))
+    job = partial(
+        records.alert_on_unlisted, dictionary=read_table(spark, data_dir, "cpe_dictionary")
+    )
     return _replayed(spark, data_dir, "cve_records", job).read(records.ALERTS)
 
 
 def stream_current_cve_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vulnerabilities per vendor, kept live while revisions added and took back mentions."""
-    return _replayed(spark, data_dir, "cve_records", records.count_current).read(records.VENDOR_COUNTS)
+    return _replayed(
+        spark, data_dir, "cve_records", records.count_current
+    ).read(records.VENDOR_COUNTS)
 
 
 def _replayed(spark: SparkSession, data_dir: str, table: str, job: Callable) -> Warehouse:

@@ -1,7 +1,8 @@
 """The Spark session: its settings, its width, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,7 @@ REQUIRED_SETTINGS = {
 
 _OWN_SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,7 +32,9 @@ def build_session(
     builder = SparkSession.builder.appName("feedtally")
     if master:
         builder = builder.master(master)
-    return builder.config(map=_OWN_SESSION_SETTINGS | REQUIRED_SETTINGS | dict(settings or {})).getOrCreate()
+    return builder.config(
+        map=_OWN_SESSION_SETTINGS | REQUIRED_SETTINGS | dict(settings or {})
+    ).getOrCreate()
 
 
 def require_settings(spark: SparkSession) -> None:
@@ -39,6 +43,22 @@ def require_settings(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all executors run on this machine."""
     return spark.sparkContext.master.startswith("local")

@@ -12,6 +12,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import batched
 from typing import BinaryIO
 
@@ -34,6 +35,7 @@ SKIPPED = "skipped"
 UNREADABLE = "unreadable"
 NO_MEMBER = "no_member"
 BAD_DOCUMENT = "bad_document"
+STATUSES = (LOADED, SKIPPED, UNREADABLE, NO_MEMBER, BAD_DOCUMENT)
 
 # The rows of files above this size are spread over the cluster before further work on them.
 LARGE_FILE_BYTES = 2 << 20
@@ -134,9 +136,11 @@ def scan_documents(files: DataFrame, wanted: Column, parse: Parser, columns: str
                 status, detail = fault.status, str(fault)
         yield status, detail, None, *blanks
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(large: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stores = FileSystems()
-        for batch in batches:
+        for mixed in batches:
+            # Chosen here, because a filter in the plan would make each branch list the folder.
+            batch = mixed.filter((mixed["size"].to_numpy() > LARGE_FILE_BYTES) == large)
             listed = enumerate(batch.to_pylist())
             rows = ((at, *row) for at, file in listed for row in rows_of(stores, file))
             for some in batched(rows, _BATCH_ROWS):
@@ -147,10 +151,9 @@ def scan_documents(files: DataFrame, wanted: Column, parse: Parser, columns: str
 
     marked = files.withColumn("wanted", wanted).repartition(tasks, "path")
     schema = StructType(marked.schema.fields + added.fields)
-    is_large = F.col("size") > LARGE_FILE_BYTES
-    small = marked.where(~is_large).mapInArrow(scan, schema)
-    large = marked.where(is_large).mapInArrow(scan, schema).repartition(tasks, "path", "row_no")
-    return small.unionByName(large).drop("wanted", "size", "row_no")
+    small, large = (marked.mapInArrow(partial(scan, flag), schema) for flag in (False, True))
+    spread = large.repartition(tasks, "path", "row_no")
+    return small.unionByName(spread).drop("wanted", "size", "row_no")
 
 
 def scan_members(files: DataFrame) -> DataFrame:

@@ -39,4 +39,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_name_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stored dictionary names and the stored mentions, in this order."""
-    return read_table(spark, data_dir, "cpe_dictionary"), read_table(spark, data_dir, "cpe_mentions")
+    return read_table(spark, data_dir, "cpe_dictionary"), read_table(
+        spark, data_dir, "cpe_mentions"
+    )

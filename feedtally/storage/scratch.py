@@ -11,18 +11,35 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from feedtally.session import is_local
 from feedtally.storage.folders import Location, OwnFolder
 
 _SETTING = "spark.checkpoint.dir"
 _setup = threading.Lock()
+_scopes: list[list[OwnFolder]] = []
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A fresh folder that every executor can reach."""
-    return OwnFolder(Location(spark, _shared_root(spark)), f"feedtally-{label}")
+    """A fresh folder that every executor can reach. It lasts as long as the `scratch_scope`."""
+    folder = _new_folder(spark, label)
+    if _scopes:
+        _scopes[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this process makes during a block when the block ends.
+
+    Results are lazy and may read those folders, so write or collect them inside the block.
+    """
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        for folder in _scopes.pop():
+            folder.remove()
 
 
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
@@ -51,7 +68,7 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[Location]:
     """A scratch folder that is removed when the block ends."""
-    folder = scratch_folder(spark, label)
+    folder = _new_folder(spark, label)
     try:
         yield folder
     finally:
@@ -64,6 +81,10 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(Location(spark, _shared_root(spark)), f"feedtally-{label}")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _setup:

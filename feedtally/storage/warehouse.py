@@ -64,7 +64,7 @@ class Output:
         return f"{self.root.uri}/{folder}"
 
     def superseded(self) -> list[str]:
-        """Folders that the current version does not use. Those of a running write are among them."""
+        """The folders that the current version does not use, those of running writes included."""
         used = {folder.split("/")[0] for folder in self._current().folders}
         written = (name for name in self.root.children() if name.startswith(_WRITE_PREFIX))
         return [f"{self.root.uri}/{name}" for name in written if name not in used]
@@ -159,7 +159,9 @@ class Table(Output):
         if before.schema:
             schema = StructType.fromJson(before.schema).toNullable()
             if odd := set(schema.names) ^ set(rows.columns):
-                raise ValueError(f"the rows and {self.root.uri} differ in the columns {sorted(odd)}")
+                raise ValueError(
+                    f"the rows and {self.root.uri} differ in the columns {sorted(odd)}"
+                )
             rows = rows.to(schema)
         self._publish(before, before.folders + self._write(rows), rows.schema.jsonValue(), delivery)
 
@@ -180,6 +182,12 @@ class Table(Output):
         self._publish(before, kept + written, rows.schema.jsonValue())
         return values
 
+    def compact(self) -> None:
+        """Rewrite a table that has grown by appends, as a stream's does, into few files."""
+        folders = self._existing().folders
+        if len(folders) > 1 and "/" not in folders[0]:
+            self.replace(self.read().hint("rebalance"))
+
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> list[str]:
         folder = self._fill(lambda path: rows.write.parquet(path, partitionBy=partition_by))
         if partition_by is None:

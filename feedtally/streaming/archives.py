@@ -43,7 +43,9 @@ def load_arriving_archives(
     return [start(scanned, warehouse, MENTIONS, write, trigger)]
 
 
-def quarantine_empty_files(folder: str, warehouse: Warehouse, options: ScanOptions = ScanOptions()) -> None:
+def quarantine_empty_files(
+    folder: str, warehouse: Warehouse, options: ScanOptions = ScanOptions()
+) -> None:
     """Quarantine the archives of zero bytes in `folder`, each once. Run it between stream runs."""
     quarantine = warehouse.table(QUARANTINE)
     empty = list_files(warehouse.spark, folder).where(F.col("size") == 0)

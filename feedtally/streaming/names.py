@@ -105,7 +105,9 @@ def pair_listings(
     """
 
     def side(feed: str, role: str) -> DataFrame:
-        rows = names.where((F.col("feed") == feed) & is_usable(F.col("uri"))).dropna(subset="seen_at")
+        rows = names.where(
+            (F.col("feed") == feed) & is_usable(F.col("uri"))
+        ).dropna(subset="seen_at")
         once = first_arrivals(rows.select("name_id", "uri", "seen_at"), ["name_id"])
         return once.toDF(f"{role}_id", "uri", f"{role}_at")
 
@@ -130,7 +132,9 @@ def pair_listings(
     return [start_appending(pairs, warehouse, LISTING_PAIRS, trigger)]
 
 
-def _facts(rows: DataFrame, group: list[str], of_name: list[str], of_product: list[str]) -> DataFrame:
+def _facts(
+    rows: DataFrame, group: list[str], of_name: list[str], of_product: list[str]
+) -> DataFrame:
     """One row per distinct name and one per distinct product of a group, the other columns null.
 
     Streams have no exact distinct count, but counting these rows gives both kinds in one state.

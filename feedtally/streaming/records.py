@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from feedtally.functions.names import triple_fields
 from feedtally.operators.configurations import mentioned_products, with_mentioned_triples
 from feedtally.operators.membership import rows_not_in
-from feedtally.operators.unions import labelled_union
 from feedtally.operators.revisions import REVISION_ORDER
+from feedtally.operators.unions import labelled_union
 from feedtally.plans.keyed import KeyedTable
 from feedtally.schemas import TRIPLE
 from feedtally.storage.scratch import staged
@@ -22,7 +22,10 @@ _REVISIONS = "live_revisions"
 
 
 def alert_on_unlisted(
-    records: DataFrame, warehouse: Warehouse, dictionary: DataFrame, trigger: Trigger = AVAILABLE_NOW
+    records: DataFrame,
+    warehouse: Warehouse,
+    dictionary: DataFrame,
+    trigger: Trigger = AVAILABLE_NOW,
 ) -> list[StreamingQuery]:
     """Append one alert per vulnerability and triple whose product the static `dictionary` lacks.
 

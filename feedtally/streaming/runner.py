@@ -7,12 +7,12 @@ one that Spark replays after a failure is recognised and not written twice.
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtally.operators.unions import labelled_union
 from feedtally.operators.revisions import latest
-from feedtally.session import parallelism
+from feedtally.operators.unions import labelled_union
+from feedtally.session import overridden, parallelism
 from feedtally.storage.warehouse import Delivery, Warehouse
 
 # Keyword arguments for `DataStreamWriter.trigger`. The default takes what has arrived and ends;
@@ -20,7 +20,11 @@ from feedtally.storage.warehouse import Delivery, Warehouse
 Trigger = Mapping[str, object]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start(
@@ -31,7 +35,7 @@ def start(
     trigger: Trigger = AVAILABLE_NOW,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Run `write` on each batch. Its last step must be to write `table` under the given delivery."""
+    """Run `write` on each batch. It must end by writing `table` under the given delivery."""
 
     def on_batch(batch: DataFrame, number: int) -> None:
         delivery = Delivery(table, number)
@@ -42,21 +46,17 @@ def start(
             write(batch, delivery)
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-    # A stream fixes the number of its state partitions when it first starts, and never merges them.
-    settings = stream.sparkSession.conf
-    before = settings.get(_SHUFFLE_PARTITIONS)
-    settings.set(_SHUFFLE_PARTITIONS, parallelism(stream.sparkSession))
-    try:
+    with overridden(stream.sparkSession, _state_settings(stream.sparkSession)):
         return writer.start(checkpointLocation=(warehouse.root / f"_streams/{table}").uri)
-    finally:
-        settings.set(_SHUFFLE_PARTITIONS, before)
 
 
 def start_appending(
     stream: DataFrame, warehouse: Warehouse, table: str, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Append every row of `stream` to `table`, once."""
-    return start(stream, warehouse, table, warehouse.table(table).ensure(stream.schema).append, trigger)
+    return start(
+        stream, warehouse, table, warehouse.table(table).ensure(stream.schema).append, trigger
+    )
 
 
 def start_updating(
@@ -91,3 +91,10 @@ def first_arrivals(stream: DataFrame, key: Sequence[str] | None = None) -> DataF
             yield batch.take(firsts["_at_min"].combine_chunks())
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, object]:
+    """The settings that a stream fixes for good when it first starts."""
+    settings = {"spark.sql.shuffle.partitions": parallelism(spark)}
+    # State without a watermark outgrows the heap, where Spark's default store keeps it.
+    return settings if spark.conf.get(_STATE_STORE, None) else settings | _STATE_ON_DISK

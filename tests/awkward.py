@@ -35,7 +35,12 @@ ODD_NAMES = [
     *(name("p", vendor="v\\:w"), name("q", vendor="v\\:w"), name("line\\\nfeed")),
 ]
 ODD_VALUES = [None, 7, 1.5, True, "true", "text", [], {}, [name("hidden")], {"0": {}}]
-BOUNDS = ["versionStartIncluding", "versionStartExcluding", "versionEndIncluding", "versionEndExcluding"]
+BOUNDS = [
+    "versionStartIncluding",
+    "versionStartExcluding",
+    "versionEndIncluding",
+    "versionEndExcluding",
+]
 
 _MICRO = timedelta(microseconds=1)
 MOMENTS = [
@@ -103,7 +108,9 @@ class _Maker(random.Random):
 
         usual = [row(self.choice(VENDORS), self.choice(products)) for _ in range(count)]
         shared = [row(f"v{self.randrange(14)}", f"shared{self.randrange(20)}") for _ in range(28)]
-        return self.with_copies(usual + shared + [row("acme", product) for product in rare_products])
+        return self.with_copies(
+            usual + shared + [row("acme", product) for product in rare_products]
+        )
 
     def logged_name(self, number):
         return {
@@ -136,7 +143,9 @@ class _Maker(random.Random):
     def root_text(self):
         text = json.dumps(self.node(), ensure_ascii=self.random() < 0.5)
         escaped_key = text.replace('"children"', '"\\u0063hildren"')
-        return self.mostly(text, [None, "", text[:-1], text + " 1", text + "]", f" {text}\n", escaped_key])
+        return self.mostly(
+            text, [None, "", text[:-1], text + " 1", text + "]", f" {text}\n", escaped_key]
+        )
 
     def record(self, number):
         score = self.mostly(self.randrange(101) / 10, [None])
@@ -147,7 +156,9 @@ class _Maker(random.Random):
             "published_at": self.moment(),
             "modified_at": self.moment(),
             "received_at": self.choice(MOMENTS),
-            "description": self.choice(["A flaw in Acme Portal", "", None, "** REJECT **", " ** REJECT **"]),
+            "description": self.choice(
+                ["A flaw in Acme Portal", "", None, "** REJECT **", " ** REJECT **"]
+            ),
             "weaknesses": self.choice([["CWE-1"], [], None, [None]]),
             "impact": self.mostly({"base_score": score, "severity": "HIGH"}, [None]),
             "nodes": self.mostly(self.some(self.root_text, 4), [None], 0.05),
@@ -159,7 +170,11 @@ class _Maker(random.Random):
 
         pointers = "".join(self.some(lambda: f"<x:deprecated-by name={linked()}/>", 2))
         attributes = self.mostly(
-            f"name={linked()}", ["", f"alias={linked()} name={linked()}", 'name="short" x:y="short"'], 0.3
+            f"name={linked()}", [
+                "",
+                f"alias={linked()} name={linked()}",
+                'name="short" x:y="short"',
+            ], 0.3
         )
         odd_parts = [
             "<!-- <cpe23-item name='comment'/> --><![CDATA[<cpe23-item name='cdata'/>]]>",
@@ -200,11 +215,15 @@ class _Maker(random.Random):
         ]
 
     def item(self):
-        published = self.mostly("2019-03-07T15:29Z", ["2019-02-30T00:00Z", "2019-03-07", "soon"], 0.3)
+        published = self.mostly(
+            "2019-03-07T15:29Z", ["2019-02-30T00:00Z", "2019-03-07", "soon"], 0.3
+        )
         fields = {
             "cve": {"CVE_data_meta": self.thinned({"ID": "CVE-1"})},
             "configurations": self.thinned({"nodes": self.some(self.node, 3)}),
-            "impact": {"baseMetricV3": {"cvssV3": {"baseScore": self.choice([9.8, 7, 1e-30, "7", None])}}},
+            "impact": {
+                "baseMetricV3": {"cvssV3": {"baseScore": self.choice([9.8, 7, 1e-30, "7", None])}}
+            },
             "publishedDate": published,
         }
         return self.mostly(self.thinned(fields), ODD_VALUES, 0.05)
@@ -221,7 +240,15 @@ class _Maker(random.Random):
             f'{{"CVE_Items": {items()}, "x": NaN}}',
             f'{{"CVE_Items": {items()},}}',
             f'{{"CVE_Items": {items()}',
-            *('{"CVE_Items": []}', '{"CVE_Items": {}}', '{"cve_items": [1]}', "[1]", "7", "", b'"\xff"'),
+            *(
+                '{"CVE_Items": []}',
+                '{"CVE_Items": {}}',
+                '{"cve_items": [1]}',
+                "[1]",
+                "7",
+                "",
+                b'"\xff"',
+            ),
         ]
 
     def archives(self, members, documents):
@@ -238,14 +265,25 @@ class _Maker(random.Random):
             (member, text.encode()),
             (f"{member}.gz", gzip.compress(text.encode())),
             (f"{member}.gz", gzip.compress(text.encode())[:-5]),
-            *((f"{other}.zip", zipped({other: text})) for other in (feed_file(2023), "a b+%41:_", "")),
-            *((other, stored) for other in ("", "..", "../up", "_hidden", f"{member}.zip\n", "50%")),
+            *(
+                (f"{other}.zip", zipped({other: text}))
+                for other in (feed_file(2023), "a b+%41:_", "")
+            ),
+            *(
+                (other, stored)
+                for other in ("", "..", "../up", "_hidden", f"{member}.zip\n", "50%")
+            ),
         ]
         for document in documents:
             member = self.choice(members)
             files.append((f"{member}.zip", zipped({member: document})))
         fetched = [utc(2023, 1, 9), utc(2023, 2, 15) - _MICRO, utc(2023, 2, 15), utc(2023, 3, 9)]
         return [
-            {"archive_id": n - 1, "file_name": file, "fetched_at": self.choice(fetched), "content": content}
+            {
+                "archive_id": n - 1,
+                "file_name": file,
+                "fetched_at": self.choice(fetched),
+                "content": content,
+            }
             for n, (file, content) in enumerate(files)
         ]

@@ -115,7 +115,9 @@ def read_json(download, document):
     if value is INVALID:
         download.status = "bad_document"
     download.items = get(value, "CVE_Items", kind=list)
-    download.found = [(at, uri_of(match)) for at, _, root in download.roots() for match in matches(root)]
+    download.found = [
+        (at, uri_of(match)) for at, _, root in download.roots() for match in matches(root)
+    ]
 
 
 def downloads(data_dir, *feeds, endings=(".zip",)):
@@ -198,8 +200,14 @@ def feed_diagnostics(data_dir):
         if d.status == "loaded" and d.items is None:
             yield d.id, d.year, None, None, "feed_without_items"
         for *place, root in d.roots():
-            reasons = ["children_not_array" for n in walk(root) if get(n, "children", kind=list) is None]
-            reasons += ["cpe_match_not_array" for n in leaves(root) if get(n, "cpe_match", kind=list) is None]
+            reasons = [
+                "children_not_array" for n in walk(root) if get(n, "children", kind=list) is None
+            ]
+            reasons += [
+                "cpe_match_not_array"
+                for n in leaves(root)
+                if get(n, "cpe_match", kind=list) is None
+            ]
             reasons += ["root_without_cpe"] * all(uri_of(match) is None for match in matches(root))
             yield from ((d.id, d.year, *place, reason) for reason in reasons)
 
@@ -219,12 +227,15 @@ def record_validation(data_dir):
 def zip_member_scan(data_dir):
     for feed in ("dict", "cve"):
         originals = {}
-        for row in sorted(table_rows(data_dir, f"{feed}_archives"), key=lambda row: row["archive_id"]):
+        for row in sorted(
+            table_rows(data_dir, f"{feed}_archives"), key=lambda row: row["archive_id"]
+        ):
             if row["file_name"].endswith(".zip"):
                 status, document = unpack(row["file_name"], row["content"])
                 facts = None, None, None
                 if status == "ok":
-                    facts = len(document), hashlib.sha256(document).hexdigest(), originals.get(document)
+                    digest = hashlib.sha256(document).hexdigest()
+                    facts = len(document), digest, originals.get(document)
                     originals.setdefault(document, row["archive_id"])
                 yield feed, row["archive_id"], row["file_name"][:-4], status, *facts
 
@@ -292,13 +303,22 @@ def replacements(data_dir):
 
 def current_revisions(data_dir):
     """Each current revision, with its parsed `roots`."""
-    rows = {row["cve_id"]: row for row in oldest_first(table_rows(data_dir, "cve_records"), "record_id")}
+    rows = {
+        row["cve_id"]: row for row in oldest_first(table_rows(data_dir, "cve_records"), "record_id")
+    }
     for row in rows.values():
-        yield row | {"roots": [root for root in map(parse_json, row["nodes"] or []) if root is not INVALID]}
+        yield row | {
+            "roots": [root for root in map(parse_json, row["nodes"] or []) if root is not INVALID]
+        }
 
 
 def mentioned_names(revision):
-    return [uri_of(match) for root in revision["roots"] for match in matches(root) if usable(uri_of(match))]
+    return [
+        uri_of(match)
+        for root in revision["roots"]
+        for match in matches(root)
+        if usable(uri_of(match))
+    ]
 
 
 def xml_entry_names(data_dir):
@@ -310,8 +330,12 @@ def xml_entry_names(data_dir):
 def upsert_dictionary_entries(data_dir):
     language = "{http://www.w3.org/XML/1998/namespace}lang"
     for uri, (row, root) in current_entries(data_dir).items():
-        titles = [title.text or "" for title in named(root, "title") if title.get(language) == "en-US"]
-        facts = (titles or [None])[0], root.get("deprecated") == "true", len(named(root, "reference"))
+        titles = [
+            title.text or "" for title in named(root, "title") if title.get(language) == "en-US"
+        ]
+        facts = (titles or [None])[0], root.get("deprecated") == "true", len(
+            named(root, "reference")
+        )
         yield uri, row["entry_id"], row["modified_at"], *facts
 
 
@@ -392,7 +416,9 @@ def edit_distance(one, other):
     for row, letter in enumerate(one, 1):
         costs = [row]
         for column, other_letter in enumerate(other):
-            costs.append(min(costs[-1] + 1, above[column + 1] + 1, above[column] + (letter != other_letter)))
+            costs.append(
+                min(costs[-1] + 1, above[column + 1] + 1, above[column] + (letter != other_letter))
+            )
         above = costs
     return above[-1]
 
@@ -402,7 +428,9 @@ def near_miss_products(data_dir):
     for row in table_rows(data_dir, "cpe_dictionary"):
         listed[row["vendor"]].add(row["product"])
     known = set().union(*listed.values())
-    for vendor, product in {(row["vendor"], row["product"]) for row in table_rows(data_dir, "cpe_mentions")}:
+    for vendor, product in {
+        (row["vendor"], row["product"]) for row in table_rows(data_dir, "cpe_mentions")
+    }:
         if product not in known:
             measured = ((edit_distance(product, other), other) for other in listed[vendor])
             if near := [pair for pair in measured if pair[0] <= 2]:

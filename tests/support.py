@@ -4,7 +4,6 @@ import io
 import json
 import pkgutil
 import zipfile
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from importlib import import_module
 from pathlib import Path
@@ -26,7 +25,10 @@ DICTIONARY_FILE = "official-cpe-dictionary_v2.3.xml"
 
 def query(name):
     """The function of the named query."""
-    modules = (import_module(f"{queries.__name__}.{m.name}") for m in pkgutil.iter_modules(queries.__path__))
+    modules = (
+        import_module(f"{queries.__name__}.{m.name}")
+        for m in pkgutil.iter_modules(queries.__path__)
+    )
     return next(
         found
         for module in modules
@@ -109,22 +111,12 @@ def rows(result):
 def assert_same_rows(actual, expected):
     actual, expected = rows(actual), rows(expected)
     for got, wanted in zip(actual, expected):
-        assert got == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
+        assert got == tuple(
+            pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted
+        )
     assert len(actual) == len(expected)
 
 
-@contextmanager
-def configured(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 class Interrupted(Exception):
     """Stands for the death of a job."""
 

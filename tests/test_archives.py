@@ -20,8 +20,12 @@ from tests.brute_force import INVALID, parse_json
 from tests.support import DICTIONARY_FILE, dictionary_xml, feed_file, name, rows, zipped
 
 JSON_VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3),
+    st.none() | st.booleans() | st.integers() | st.floats(
+        allow_nan=False, allow_infinity=False
+    ) | st.text(),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(
+        st.text(max_size=3), inner, max_size=3
+    ),
     max_leaves=8,
 )
 
@@ -33,7 +37,9 @@ def elements(text, chunk_size):
 @settings(deadline=None, database=None)
 @given(st.lists(JSON_VALUES, max_size=5), JSON_VALUES, st.integers(1, 40), st.booleans())
 def test_elements_do_not_depend_on_where_chunks_end(items, other, chunk_size, escaped):
-    text = json.dumps({"before": other, "items": items, "after": other}, ensure_ascii=escaped, indent=1)
+    text = json.dumps(
+        {"before": other, "items": items, "after": other}, ensure_ascii=escaped, indent=1
+    )
     start, *found = elements(text, chunk_size)
     assert start == ARRAY_STARTS
     assert list(map(json.loads, found)) == items
@@ -95,19 +101,26 @@ def test_a_large_feed_is_streamed_whole_and_shared_among_tasks(spark, tmp_path):
     document = f'{{"CVE_Items": [0], "CVE_Items": {items}}}'.encode()
     assert len(document) > archives.KEPT_BYTES
     for year, content in ((2020, document), (2021, document[:-1])):
-        (tmp_path / f"{feed_file(year)}.zip").write_bytes(zipped({feed_file(year): content}, zipfile.ZIP_STORED))
+        (tmp_path / f"{feed_file(year)}.zip").write_bytes(
+            zipped({feed_file(year): content}, zipfile.ZIP_STORED)
+        )
 
     scanned = scan_items(list_files(spark, tmp_path)).withColumn("task", F.spark_partition_id())
     in_place = F.get_json_object("item_json", "$.n") == F.col("item_pos")
     summary = scanned.groupBy("feed_year").agg(
         F.max("status"), F.count("item_pos"), F.count_if(in_place), F.count_distinct("task") > 1
     )
-    assert rows(summary) == [(2020, "loaded", 9000, 9000, True), (2021, "bad_document", 0, 0, False)]
+    assert rows(summary) == [
+        (2020, "loaded", 9000, 9000, True),
+        (2021, "bad_document", 0, 0, False),
+    ]
 
 
 def test_a_dictionary_of_many_chunks_keeps_all_names_before_its_error(spark, tmp_path):
     document = dictionary_xml(*map(name, range(60_000)))[:-30]
-    (tmp_path / f"{DICTIONARY_FILE}.zip").write_bytes(zipped({DICTIONARY_FILE: document}, zipfile.ZIP_STORED))
+    (tmp_path / f"{DICTIONARY_FILE}.zip").write_bytes(
+        zipped({DICTIONARY_FILE: document}, zipfile.ZIP_STORED)
+    )
     scanned = scan_dictionary(list_files(spark, tmp_path))
     summary = scanned.agg(F.max("status"), F.count("uri"), F.count_distinct("uri"))
     assert rows(summary) == [("bad_document", 59_999, 59_999)]

@@ -6,7 +6,8 @@ from feedtally.operators.sketches import certainly_unlisted, product_filter
 from feedtally.schemas import MATCH_KEYS, NAME_FIELDS
 from tests.support import local_path, query, rows, run_sql
 
-BOTH = "(SELECT 'dict' AS source, * FROM cpe_dictionary UNION ALL SELECT 'cve', * FROM cpe_mentions)"
+BOTH = """(SELECT 'dict' AS source, * FROM cpe_dictionary
+           UNION ALL SELECT 'cve', * FROM cpe_mentions)"""
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])
@@ -21,7 +22,9 @@ def test_catalog_sizes(spark, tables):
                    count(DISTINCT (vendor, product)), count(DISTINCT ({", ".join(NAME_FIELDS)}))
             FROM {BOTH} GROUP BY part, ROLLUP (source)""",
     )
-    for estimated, true in zip(rows(query("approx_catalog_sizes")(spark, tables)), rows(exact), strict=True):
+    for estimated, true in zip(
+        rows(query("approx_catalog_sizes")(spark, tables)), rows(exact), strict=True
+    ):
         assert estimated[:3] == true[:3]
         assert estimated[3:] == pytest.approx(true[3:], rel=0.05, abs=2)
 
@@ -31,7 +34,8 @@ def test_feed_overlap(spark, tables):
     assert estimates.keys() == MATCH_KEYS.keys()
     for key, columns in MATCH_KEYS.items():
         exact = f"""SELECT count(*), count_if(listed), count_if(named), count_if(listed AND named)
-                    FROM (SELECT bool_or(source = 'dict') AS listed, bool_or(source = 'cve') AS named
+                    FROM (SELECT bool_or(source = 'dict') AS listed,
+                                 bool_or(source = 'cve') AS named
                           FROM {BOTH} GROUP BY {", ".join(columns)})"""
         in_either, *true = map(int, *rows(run_sql(tables, exact)))
         assert estimates[key] == pytest.approx(true, abs=max(2, 0.05 * in_either))
@@ -53,14 +57,19 @@ def test_mention_quantiles(spark, tables):
                 FROM (SELECT source, part, count(*) AS n FROM {BOTH} GROUP BY 1, 2, vendor, product)
                 GROUP BY source, part"""
     estimates = rows(query("approx_mention_quantiles")(spark, tables))
-    for (*group, products, value), (*true_group, counts) in zip(estimates, rows(run_sql(tables, exact)), strict=True):
+    for (*group, products, value), (*true_group, counts) in zip(
+        estimates, rows(run_sql(tables, exact)), strict=True
+    ):
         assert (group, products) == (true_group, len(counts))
         places = (place for place, count in enumerate(counts, 1) if count == value)
-        assert any(abs(place - products * group[2] / 100) <= 0.002 * products + 1 for place in places)
+        assert any(
+            abs(place - products * group[2] / 100) <= 0.002 * products + 1 for place in places
+        )
 
 
 def test_unlisted_screen(spark, tables):
-    exact = "SELECT product, count(*) FROM cpe_mentions ANTI JOIN cpe_dictionary USING (product) GROUP BY 1"
+    exact = """SELECT product, count(*)
+               FROM cpe_mentions ANTI JOIN cpe_dictionary USING (product) GROUP BY ALL"""
     unlisted = set(rows(run_sql(tables, exact)))
     reported = set(rows(query("approx_unlisted_screen")(spark, tables)))
     assert reported <= unlisted
@@ -77,6 +86,9 @@ def test_the_stored_filter_takes_four_bytes_per_product_at_most(spark, warehouse
     files = (path for path in local_path(table.root.uri).rglob("*") if path.is_file())
     assert sum(path.stat().st_size for path in files) <= 4 * listed + 4096
 
-    reported = [int(product) for product, _ in rows(certainly_unlisted(products(listed + 10_000), table.read()))]
+    reported = [
+        int(product)
+        for product, _ in rows(certainly_unlisted(products(listed + 10_000), table.read()))
+    ]
     assert min(reported) >= listed
     assert len(reported) > 9_900

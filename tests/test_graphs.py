@@ -29,14 +29,18 @@ def targets(edges):
 
 @pytest.fixture
 def iterations():
-    with mock.patch.object(graphs, "materialize_measuring", wraps=graphs.materialize_measuring) as spy:
+    with mock.patch.object(
+        graphs, "materialize_measuring", wraps=graphs.materialize_measuring
+    ) as spy:
         yield spy
 
 
 def test_components_of_a_long_path_a_star_and_a_tangle(spark, iterations):
     edges = path(600) + [(-1, node) for node in range(-300, -1)] + random_edges(300, 170)
     found = defaultdict(set)
-    for node, component in rows(graphs.connected_components(spark.createDataFrame(edges, "src int, dst int"))):
+    for node, component in rows(
+        graphs.connected_components(spark.createDataFrame(edges, "src int, dst int"))
+    ):
         found[component].add(node)
     neighbours = targets(edges + [edge[::-1] for edge in edges])
     assert sum(map(len, found.values())) == len(neighbours)
@@ -55,12 +59,18 @@ def test_ways_out_of_long_chains_loops_and_forks(spark, iterations):
         for end, hops in brute_force.distances(source, pointers).items()
         if end not in pointers
     ]
-    found = graphs.shortest_ways_out(spark.createDataFrame(table, "src int, dst int, is_end boolean"))
+    found = graphs.shortest_ways_out(
+        spark.createDataFrame(table, "src int, dst int, is_end boolean")
+    )
     assert_same_rows(found, expected)
     assert iterations.call_count < 15
 
 
-@pytest.mark.parametrize("edges", [path(3), path(30) + random_edges(30, 60)], ids=["short", "cyclic"])
+@pytest.mark.parametrize(
+    "edges", [path(3), path(30) + random_edges(30, 60)], ids=["short", "cyclic"]
+)
 def test_page_rank_equals_twenty_plain_iterations(spark, edges):
-    scores = graphs.page_rank(spark.createDataFrame(edges, "src int, dst int")).select("node", "score")
+    scores = graphs.page_rank(
+        spark.createDataFrame(edges, "src int, dst int")
+    ).select("node", "score")
     assert_same_rows(scores, brute_force.page_rank(edges).items())

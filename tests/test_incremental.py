@@ -65,7 +65,9 @@ def test_a_refresh_rewrites_only_the_years_that_have_new_rows(warehouse, tmp_pat
     untouched = {path for path in table.paths() if not path.endswith("2018")}
 
     for _ in range(2):
-        assert refresh_years(warehouse, tmp_path / "new", ScanOptions(range(2018, 2023))) == [2018, 2020]
+        assert refresh_years(
+            warehouse, tmp_path / "new", ScanOptions(range(2018, 2023))
+        ) == [2018, 2020]
         stored = rows(table.read().select("feed_year", "product"))
         assert stored == [(2017, "old"), (2018, "new"), (2019, "old"), (2020, "new")]
         assert untouched < set(table.paths())
@@ -89,14 +91,18 @@ def test_merged_records_do_not_depend_on_batches(spark, warehouse, awkward_dir):
     records = read_table(spark, awkward_dir, "cve_records")
     for batch in thirds_out_of_order_and_one_again(records, "record_id"):
         merges.merge_records(warehouse, batch)
-    assert_same_rows(merges.stored_vulnerabilities(warehouse), expected_rows(awkward_dir, "upsert_cve_records"))
+    assert_same_rows(
+        merges.stored_vulnerabilities(warehouse), expected_rows(awkward_dir, "upsert_cve_records")
+    )
 
 
 def test_merged_entries_do_not_depend_on_batches(spark, warehouse, awkward_dir):
     entries = read_table(spark, awkward_dir, "dict_entries")
     for batch in thirds_out_of_order_and_one_again(entries, "entry_id"):
         merges.merge_entries(warehouse, batch)
-    assert_same_rows(merges.stored_entries(warehouse), brute_force.upsert_dictionary_entries(awkward_dir))
+    assert_same_rows(
+        merges.stored_entries(warehouse), brute_force.upsert_dictionary_entries(awkward_dir)
+    )
     rejected = rows(warehouse.read(merges.ENTRY_QUARANTINE))
     assert len(rejected) == len(dict(rejected))
     assert set(dict(rejected).values()) == {"null_xml", "xml_error", "no_name"}
@@ -110,7 +116,9 @@ def test_mention_changes_are_logged_once_despite_a_failure(spark, warehouse, awk
     with interrupt_append("current_mentions"), pytest.raises(Interrupted):
         merge(Delivery("feed", 0))
 
-    assert_same_rows(merge(Delivery("feed", 0)), expected_rows(awkward_dir, "merge_mention_changes"))
+    assert_same_rows(
+        merge(Delivery("feed", 0)), expected_rows(awkward_dir, "merge_mention_changes")
+    )
     assert merge(Delivery("feed", 1)).isEmpty()
     reloaded = mentions(current_revisions(records, "nodes")).groupBy("cve_id", "uri").count()
     assert_same_rows(merges.stored_mentions(warehouse), reloaded)
@@ -129,6 +137,11 @@ def test_names_are_counted_once_despite_failures_and_repeats(spark, warehouse, a
 
 def test_names_that_cannot_be_split_are_quarantined(spark, warehouse):
     logged = [(1, None), (2, name(r"a\:b")[:-2]), (2, name(r"a\:b")[:-2]), (3, name("fine"))]
-    split = split_name_log(warehouse, spark.createDataFrame(logged, "name_id long, uri string"), "spec")
+    split = split_name_log(
+        warehouse, spark.createDataFrame(logged, "name_id long, uri string"), "spec"
+    )
     assert rows(split.select("name_id", "product")) == [(3, "fine")]
-    assert rows(warehouse.read(QUARANTINE_TABLE).drop("uri")) == [(1, "null_name"), (2, "short_name")]
+    assert rows(warehouse.read(QUARANTINE_TABLE).drop("uri")) == [
+        (1, "null_name"),
+        (2, "short_name"),
+    ]

@@ -84,12 +84,18 @@ def folders(tmp_path):
     [
         (
             Dialect.COMPAT,
-            ["a acme portal 2.0 sp1 pro en cloud x64 linux misc", r"a cobalt net\ \ probe 0.9 * * * * perl"],
+            [
+                "a acme portal 2.0 sp1 pro en cloud x64 linux misc",
+                r"a cobalt net\ \ probe 0.9 * * * * perl",
+            ],
             (5, 6, 3, 2, 5, 4, 2, 2),
         ),
         (
             Dialect.SPEC,
-            ["a acme portal 2.0 sp1 pro en cloud linux x64 misc", r"a cobalt net\:\:probe 0.9 * * * * perl * *"],
+            [
+                "a acme portal 2.0 sp1 pro en cloud linux x64 misc",
+                r"a cobalt net\:\:probe 0.9 * * * * perl * *",
+            ],
             (5, 6, 4, 3, 4, 3, 3, 3),
         ),
     ],
@@ -100,7 +106,9 @@ def test_load_and_worksheet(warehouse, folders, dialect, telling_rows, counts):
     assert len(listed) == 6
     assert set(telling_rows) <= set(listed)
     assert warehouse.read("tbl_cpe_from_cve").count() == 8
-    assert tuple(row.cnt for row in run_worksheet(warehouse, stored_names(warehouse)).collect()) == counts
+    assert tuple(
+        row.cnt for row in run_worksheet(warehouse, stored_names(warehouse)).collect()
+    ) == counts
 
 
 def test_stat_goes_on_from_stored_tables_and_writes_exact_reports(spark, warehouse, folders):
@@ -139,7 +147,11 @@ def test_odd_shapes_and_missing_years_are_reported(warehouse, folders, caplog):
 
 
 def test_faults_are_quarantined_with_file_and_reason(warehouse, tmp_path):
-    put_archive(tmp_path / "in/cut", DICTIONARY_FILE, dictionary_xml(name("kept"), "short", name("lost"))[:-30])
+    put_archive(
+        tmp_path / "in/cut",
+        DICTIONARY_FILE,
+        dictionary_xml(name("kept"), "short", name("lost"))[:-30],
+    )
     put_archive(tmp_path / "in/page", DICTIONARY_FILE, "")
     (tmp_path / f"in/page/{DICTIONARY_FILE}.zip").write_text("<html>Not found</html>")
     load_feeds(warehouse, {"dict": tmp_path / "in"})
@@ -162,7 +174,9 @@ def test_faults_are_quarantined_with_file_and_reason(warehouse, tmp_path):
         ("cve", feed_file(2002), feed_json(leaf(7)), "uri_not_string"),
     ],
 )
-def test_strict_load_names_the_file_and_publishes_nothing(warehouse, folders, feed, member, document, reason):
+def test_strict_load_names_the_file_and_publishes_nothing(
+    warehouse, folders, feed, member, document, reason
+):
     put_archive(folders[feed] / "bad", member, document)
     with pytest.raises(FeedError, match=f"bad/{member}.zip: {reason}"):
         load_feeds(warehouse, folders, OPTIONS, strict=True)
@@ -196,11 +210,15 @@ def test_command_line(warehouse, folders, capsys):
         assert main([command, warehouse.root.uri, *map(str, arguments)]) == 0
         return capsys.readouterr().out.replace(" ", "")
 
-    assert "|cve|loaded|3|8|0|" in run("put", "--dictionary", folders["dict"], "--feeds", folders["cve"])
+    assert "|cve|loaded|3|8|0|" in run(
+        "put", "--dictionary", folders["dict"], "--feeds", folders["cve"]
+    )
     assert "group_by_part.csv" in run("stat", "--feed", "dict", "--single-file")
     assert report_text(warehouse.output("group_by_part.csv")) == "a,3\nh,1\no,1\n"
     assert "|cve_rows_in_dict|5|" in run("compare")
-    assert "|Relay|" in run("sql", "SELECT * FROM tbl_cpe_cve WHERE product NOT IN (SELECT product FROM tbl_cpe)")
+    assert "|Relay|" in run(
+        "sql", "SELECT * FROM tbl_cpe_cve WHERE product NOT IN (SELECT product FROM tbl_cpe)"
+    )
     assert len(run("superseded").splitlines()) == 2
 
 

@@ -13,7 +13,8 @@ from feedtally.operators.joins import join_in_tiles
 from feedtally.operators.membership import split_rows
 from feedtally.operators.ordering import SortedRows
 from feedtally.operators.versions import expand_ranges
-from tests.support import configured, leaf, name, query, rows
+from feedtally.session import overridden
+from tests.support import leaf, name, query, rows
 
 # Makes Spark plan small tables as it would plan large ones.
 AS_IF_LARGE = {
@@ -38,7 +39,7 @@ def largest_task_share(table):
 
 @pytest.fixture
 def as_if_large(spark):
-    with configured(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         yield
 
 
@@ -63,9 +64,13 @@ def test_keys_that_do_not_fit_are_shuffled_and_the_hot_one_is_split(as_if_large,
 
 
 def test_the_pairs_of_one_large_key_are_shared_among_tasks(spark):
-    left = spark.range(2000).selectExpr("id DIV 2000 AS key", "id AS a", "2000 AS left_rows", "2000 AS right_rows")
+    left = spark.range(2000).selectExpr(
+        "id DIV 2000 AS key", "id AS a", "2000 AS left_rows", "2000 AS right_rows"
+    )
     pairs = join_in_tiles(left, left.withColumnRenamed("a", "b"), ["key"])
-    assert rows(pairs.agg(F.count("*"), F.sum(F.col("a") * F.col("b")))) == [(2000**2, sum(range(2000)) ** 2)]
+    assert rows(pairs.agg(F.count("*"), F.sum(F.col("a") * F.col("b")))) == [
+        (2000**2, sum(range(2000)) ** 2)
+    ]
     assert largest_task_share(pairs) < 1
 
 
@@ -74,7 +79,9 @@ def test_running_totals_continue_across_partitions(spark, as_if_large):
     descending = range(2999, -1, -1)
     assert largest_task_share(ordered.rows) < 0.2
     assert rows(ordered.numbered("n")) == rows(zip(descending, range(1, 3001)))
-    assert rows(ordered.running_totals(total=F.col("id"))) == rows(zip(descending, accumulate(descending)))
+    assert rows(ordered.running_totals(total=F.col("id"))) == rows(
+        zip(descending, accumulate(descending))
+    )
 
 
 def test_a_very_wide_vulnerability_costs_no_pairs_that_meet_only_there(spark):
@@ -96,7 +103,9 @@ def test_the_links_of_a_huge_root_are_shared_among_tasks(spark):
 
 def test_ranges_of_a_popular_product_do_not_meet_all_its_versions(spark, as_if_large):
     # Testing every range against every version would take ten billion comparisons.
-    product = spark.range(100_000).selectExpr("id", "'a' AS part", "'acme' AS vendor", "'kernel' AS product")
+    product = spark.range(100_000).selectExpr(
+        "id", "'a' AS part", "'acme' AS vendor", "'kernel' AS product"
+    )
     ranges = product.selectExpr(
         "*",
         "string(id) AS cve_id",
@@ -106,7 +115,9 @@ def test_ranges_of_a_popular_product_do_not_meet_all_its_versions(spark, as_if_l
         "string(null) AS start_excluding",
         "string(null) AS end_including",
     )
-    assert expand_ranges(ranges, product.selectExpr("*", "'1.' || id AS version")).count() == 199_999
+    assert expand_ranges(
+        ranges, product.selectExpr("*", "'1.' || id AS version")
+    ).count() == 199_999
 
 
 @pytest.mark.parametrize(
@@ -124,11 +135,15 @@ def test_ranges_of_a_popular_product_do_not_meet_all_its_versions(spark, as_if_l
 )
 def test_analyses_stay_in_the_jvm_and_join_on_keys(spark, sample_dir, as_if_large, query_name):
     text = plan(query(query_name)(spark, sample_dir))
-    assert not [word for word in ("Python", "Arrow", "Cartesian", "NestedLoop", "Broadcast") if word in text]
+    assert not [
+        word for word in ("Python", "Arrow", "Cartesian", "NestedLoop", "Broadcast") if word in text
+    ]
 
 
 def test_only_the_product_column_of_the_other_feed_is_read(spark, sample_dir):
-    assert "ReadSchema: struct<product:string>" in plan(query("dict_rows_in_cve")(spark, sample_dir))
+    assert "ReadSchema: struct<product:string>" in plan(
+        query("dict_rows_in_cve")(spark, sample_dir)
+    )
 
 
 def test_the_top_vendors_are_cut_before_their_shuffle(spark, sample_dir):

@@ -19,7 +19,9 @@ def close_names(seed):
 SOUGHT, LISTED = close_names(1), close_names(2)
 
 
-@pytest.mark.parametrize(("max_edits", "crowded"), [(1, CROWDED), (2, 10**9), (2, 0), (2, 16), (3, CROWDED)])
+@pytest.mark.parametrize(
+    ("max_edits", "crowded"), [(1, CROWDED), (2, 10**9), (2, 0), (2, 16), (3, CROWDED)]
+)
 def test_all_names_within_the_edit_distance_are_found(spark, max_edits, crowded):
     sought = spark.createDataFrame(product(["acme"], SOUGHT), "vendor string, product string")
     listed = spark.createDataFrame(product(["acme", "other"], LISTED), sought.schema)
@@ -34,6 +36,10 @@ def test_all_names_with_enough_shared_trigrams_are_found(spark, least, crowded):
         one, other = ({text.lower()[at : at + 3] for at in range(len(text) - 2)} for text in pair)
         return len(one & other) / max(len(one | other), 1)
 
-    sought, listed = (spark.createDataFrame(zip(names), "product string") for names in (SOUGHT, LISTED))
-    expected = [(*pair, similarity(*pair)) for pair in product(SOUGHT, LISTED) if similarity(*pair) >= least]
+    sought, listed = (
+        spark.createDataFrame(zip(names), "product string") for names in (SOUGHT, LISTED)
+    )
+    expected = [
+        (*pair, similarity(*pair)) for pair in product(SOUGHT, LISTED) if similarity(*pair) >= least
+    ]
     assert_same_rows(sharing_trigrams(sought, listed, least, crowded), expected)

@@ -10,7 +10,9 @@ STATEMENTS = statements()
 
 
 def layout(table):
-    return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
+    return [
+        (f.name, "timestamp" if pa.types.is_timestamp(f.type) else f.type) for f in table.schema
+    ]
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

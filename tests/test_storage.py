@@ -9,18 +9,24 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from feedtally.session import overridden
 from feedtally.sinks.dictionary_xml import read_dictionary, write_dictionary
 from feedtally.sinks.reports import ReportFormat, read_quoted_report, write_report
-from feedtally.storage.scratch import scratch_folder, staged
+from feedtally.storage.scratch import materialize, scratch_folder, scratch_scope, staged
 from feedtally.storage.warehouse import Delivery
-from tests.support import configured, local_path, report_text, rows
+from tests.support import local_path, report_text, rows
 
-AWKWARD_TEXT = ["", " padded ", "a,b", 'q"t', "back\\", "a\nb", "a\r\nb", "\t", "#", "<&>'", "\U0001f600"]
+AWKWARD_TEXT = [
+    *("", " padded ", "a,b", 'q"t', "back\\", "a\nb", "a\r\nb", "\t", "#", "\U0001f600"),
+    *("<&>'", "a/>b", "]]>", "<!--", "</cpe23-item>"),
+]
 
 
 def test_a_failed_write_leaves_every_table_as_it_was(spark, warehouse):
     warehouse.replace_all({"one": spark.range(1), "other": spark.range(2)})
-    failing = spark.range(100).where(F.when(F.col("id") < 99, True).otherwise(F.raise_error("stop")))
+    failing = spark.range(100).where(
+        F.when(F.col("id") < 99, True).otherwise(F.raise_error("stop"))
+    )
     with pytest.raises(SparkRuntimeException):
         warehouse.replace_all({"one": spark.range(10), "other": failing})
     assert [warehouse.read(table).count() for table in ("one", "other")] == [1, 2]
@@ -52,7 +58,9 @@ def test_the_last_of_many_versions_is_current(spark, warehouse):
 
 
 def test_a_recreated_table_is_empty_and_takes_rows_by_column_name(spark, warehouse):
-    table, pair = warehouse.table("pairs"), spark.createDataFrame([("a", "b")], "left string, right string")
+    table, pair = warehouse.table("pairs"), spark.createDataFrame(
+        [("a", "b")], "left string, right string"
+    )
     table.replace(pair)
     table.recreate(pair.schema)
     assert rows(table.read()) == []
@@ -68,6 +76,10 @@ def test_a_delivery_is_written_once(spark, warehouse):
         table.append(spark.range(1), Delivery(*delivery))
     assert table.read().count() == 3
 
+    table.compact()
+    table.append(spark.range(1), Delivery("a", 1))
+    assert (table.read().count(), len(table.paths())) == (3, 1)
+
 
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     with staged(spark.range(5)) as stored:
@@ -76,6 +88,13 @@ def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     assert not path.exists()
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    outside = materialize(spark.range(5))
+    with scratch_scope():
+        inside = materialize(spark.range(5))
+    assert [local_path(one.inputFiles()[0]).exists() for one in (outside, inside)] == [True, False]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -85,8 +104,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 @pytest.mark.parametrize("single_file", [False, True])
 def test_the_parts_of_a_report_follow_each_other_in_order(spark, warehouse, single_file):
     report = warehouse.output("numbers.csv")
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        lines = write_report(spark.range(5000), [F.desc("id")], report, ReportFormat(single_file=single_file))
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        lines = write_report(
+            spark.range(5000), [F.desc("id")], report, ReportFormat(single_file=single_file)
+        )
     expected = [str(number) for number in reversed(range(5000))]
     assert rows(lines) == list(enumerate(expected, 1))
     assert report_text(report).splitlines() == expected
@@ -95,7 +116,9 @@ def test_the_parts_of_a_report_follow_each_other_in_order(spark, warehouse, sing
 
 def test_a_quoted_report_gives_its_values_back(spark, warehouse):
     values, report = [(text, text) for text in sorted(AWKWARD_TEXT)], warehouse.output("values.csv")
-    write_report(spark.createDataFrame(values, "a string, b string"), ["a"], report, ReportFormat(quote=True))
+    write_report(
+        spark.createDataFrame(values, "a string, b string"), ["a"], report, ReportFormat(quote=True)
+    )
     assert list(map(tuple, csv.reader(io.StringIO(report_text(report), newline="")))) == values
     assert rows(read_quoted_report(report, ["a", "b"])) == values
 
@@ -113,5 +136,7 @@ def test_exported_names_survive_any_xml_parser(spark, tmp_path):
 
 def test_an_export_without_names_is_still_well_formed(spark, tmp_path):
     write_dictionary(spark.createDataFrame([], "uri string"), str(tmp_path / "out"))
-    assert all(len(ElementTree.parse(path).getroot()) == 0 for path in (tmp_path / "out").rglob("*.xml"))
+    assert all(
+        len(ElementTree.parse(path).getroot()) == 0 for path in (tmp_path / "out").rglob("*.xml")
+    )
     assert rows(read_dictionary(spark, str(tmp_path / "out"))) == []

@@ -30,7 +30,9 @@ def in_thirds(spark, data_dir, table, inbox):
     """Yield a stream three times, each time after an arbitrary third of the table has arrived."""
     source = read_table(spark, data_dir, table)
     for third in range(3):
-        source.where(F.monotonically_increasing_id() % 3 == third).write.parquet(str(inbox), "append")
+        source.where(
+            F.monotonically_increasing_id() % 3 == third
+        ).write.parquet(str(inbox), "append")
         yield third, spark.readStream.schema(source.schema).parquet(str(inbox))
 
 
@@ -49,7 +51,9 @@ def forget_last_commit(warehouse):
         (names.pair_listings, names.LISTING_PAIRS, "stream_listing_match"),
     ],
 )
-def test_a_batch_that_is_replayed_counts_once(spark, warehouse, awkward_dir, tmp_path, job, table, statement):
+def test_a_batch_that_is_replayed_counts_once(
+    spark, warehouse, awkward_dir, tmp_path, job, table, statement
+):
     for third, stream in in_thirds(spark, awkward_dir, "cpe_names", tmp_path / "inbox"):
         await_all(job(stream, warehouse))
         if third == 1:
@@ -67,7 +71,9 @@ def test_late_and_undated_names_go_to_the_side_table_once(spark, warehouse, awkw
         and (not row["seen_at"] or row["received_at"] - row["seen_at"] > timedelta(days=30))
     }
     assert_same_rows(warehouse.read(names.UNTIMELY_NAMES).select("name_id", "reason"), expected)
-    assert_same_rows(warehouse.read(names.WEEKLY_ACTIVITY), expected_rows(awkward_dir, "stream_weekly_activity"))
+    assert_same_rows(
+        warehouse.read(names.WEEKLY_ACTIVITY), expected_rows(awkward_dir, "stream_weekly_activity")
+    )
 
 
 def run_with_a_failure(job, thirds, failing_table):
@@ -78,17 +84,30 @@ def run_with_a_failure(job, thirds, failing_table):
         await_all(job(stream))
 
 
-def test_live_counts_survive_a_failure_between_their_tables(spark, warehouse, awkward_dir, tmp_path):
+def test_live_counts_survive_a_failure_between_their_tables(
+    spark, warehouse, awkward_dir, tmp_path
+):
     thirds = in_thirds(spark, awkward_dir, "cve_records", tmp_path / "inbox")
-    run_with_a_failure(partial(records.count_current, warehouse=warehouse), thirds, "live_revisions")
-    assert_same_rows(warehouse.read(records.VENDOR_COUNTS), expected_rows(awkward_dir, "stream_current_cve_counts"))
-
-
-def test_alerts_survive_a_failure_after_the_state_has_seen_them(spark, warehouse, awkward_dir, tmp_path):
+    run_with_a_failure(
+        partial(records.count_current, warehouse=warehouse), thirds, "live_revisions"
+    )
+    assert_same_rows(
+        warehouse.read(records.VENDOR_COUNTS),
+        expected_rows(awkward_dir, "stream_current_cve_counts"),
+    )
+
+
+def test_alerts_survive_a_failure_after_the_state_has_seen_them(
+    spark, warehouse, awkward_dir, tmp_path
+):
     dictionary = read_table(spark, awkward_dir, "cpe_dictionary")
     job = partial(records.alert_on_unlisted, warehouse=warehouse, dictionary=dictionary)
-    run_with_a_failure(job, in_thirds(spark, awkward_dir, "cve_records", tmp_path / "inbox"), records.ALERTS)
-    assert_same_rows(warehouse.read(records.ALERTS), expected_rows(awkward_dir, "stream_unlisted_mentions"))
+    run_with_a_failure(
+        job, in_thirds(spark, awkward_dir, "cve_records", tmp_path / "inbox"), records.ALERTS
+    )
+    assert_same_rows(
+        warehouse.read(records.ALERTS), expected_rows(awkward_dir, "stream_unlisted_mentions")
+    )
 
 
 def test_archives_load_and_are_quarantined_once(warehouse, tmp_path):
@@ -103,6 +122,9 @@ def test_archives_load_and_are_quarantined_once(warehouse, tmp_path):
     for _ in range(2):
         await_all(load())
         archives.quarantine_empty_files(str(inbox), warehouse)
-    assert rows(warehouse.read(archives.MENTIONS).select("uri")) == [(name("first"),), (name("second"),)]
+    assert rows(warehouse.read(archives.MENTIONS).select("uri")) == [
+        (name("first"),),
+        (name("second"),),
+    ]
     faults = warehouse.read(archives.QUARANTINE).select("feed_year", "reason")
     assert rows(faults) == [(2002, "short_name"), (2004, "unreadable")]

@@ -3,13 +3,16 @@
 import json
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from feedtally.operators.configurations import leaf_matches, satisfiable_roots, tree_leaves
 from tests.support import leaf, name, rows
 
 
 def record(spark, *root_texts):
-    return spark.createDataFrame([("CVE-1", list(root_texts))], "cve_id string, nodes array<string>")
+    return spark.createDataFrame(
+        [("CVE-1", list(root_texts))], "cve_id string, nodes array<string>"
+    )
 
 
 def nested(levels, innermost):
@@ -42,3 +45,19 @@ def test_deep_trees_are_walked_and_evaluated(spark, levels):
 def test_the_tersest_tree_is_walked_to_its_end(spark):
     texts = ['{"children":[' * levels + "0" + "]}" * levels for levels in range(40)]
     assert rows(tree_leaves(record(spark, *texts)).select("depth")) == list(zip(range(40)))
+
+
+def test_a_tree_too_deep_to_parse_fails_instead_of_vanishing(spark):
+    text = nested(600, leaf(name("portal")))
+    assert tree_leaves(record(spark, text[:-1], json.dumps(text) + "x")).isEmpty()
+    with pytest.raises(SparkRuntimeException, match="nested brackets"):
+        tree_leaves(record(spark, text)).collect()
+
+
+def test_a_very_wide_tree_is_evaluated(spark):
+    children = [{"children": [leaf(name(number))], "negate": True} for number in range(30_000)]
+    wide = record(
+        spark, *(json.dumps({"operator": op, "children": children}) for op in ("AND", "OR"))
+    )
+    dictionary = spark.createDataFrame([("7",)], "product string")
+    assert rows(satisfiable_roots(wide, dictionary)) == [("CVE-1", 2, 1, True)]
