@@ -14,6 +14,7 @@ from feedtally.functions.names import is_usable, triple_fields, triple_key
 from feedtally.functions.text import jaccard, normal_form, trigrams
 from feedtally.models.training import as_vectors, class_probabilities, with_blank_examples
 from feedtally.operators.graphs import connected_components
+from feedtally.operators.joins import join_lookup
 from feedtally.operators.membership import rows_not_in
 from feedtally.operators.revisions import current_entries
 from feedtally.operators.spelling import within_edits
@@ -94,8 +95,11 @@ def link_unlisted(dictionary: DataFrame, mentions: DataFrame, model: Output) ->
 
 
 def _candidates(sought: DataFrame, listed: DataFrame) -> DataFrame:
-    near = within_edits(sought, listed, MAX_EDITS).where(F.col("distance") > 0)
-    return near.withColumn("inputs", F.array(*_features()))
+    near = materialize(within_edits(sought, listed, MAX_EDITS).where(F.col("distance") > 0))
+    rivalry = near.groupBy(*_PAIR).agg(
+        F.count("*").alias("candidates"), F.min("distance").alias("nearest")
+    )
+    return join_lookup(near, rivalry, _PAIR).withColumn("inputs", F.array(*_features()))
 
 
 def _features() -> list[Column]:
@@ -113,5 +117,8 @@ def _features() -> list[Column]:
         F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, "")),
         same_without("[0-9]"),
         same_without("[^0-9]"),
+        # Being close means less where many names are as close, or where another one is closer.
+        F.log("candidates"),
+        F.col("distance") - F.col("nearest"),
     ]
     return [sign.cast("double") for sign in signs]
