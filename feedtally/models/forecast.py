@@ -12,7 +12,7 @@ from feedtally.models.training import as_vectors, class_probabilities, with_blan
 from feedtally.operators.configurations import mentioned_products
 from feedtally.operators.joins import join_lookup
 from feedtally.schemas import PARTS, TRIPLE
-from feedtally.storage.scratch import staged
+from feedtally.storage.scratch import materialize, scratch_scope
 from feedtally.storage.warehouse import Output
 
 
@@ -23,16 +23,17 @@ def yearly_counts(revisions: DataFrame) -> DataFrame:
     return mentioned_products(dated).groupBy(*TRIPLE, "year").agg(F.count("*").alias("cves"))
 
 
+@scratch_scope()
 def train_forecast(counts: DataFrame, year: int, model: Output, rehearsals: int = 4) -> None:
     """Store a model for `year` that learns by predicting each of the few years before it."""
     rehearsed = F.explode(F.sequence(F.lit(year - rehearsals), F.lit(year - 1)))
     histories = _histories(counts.where(F.col("year") < year).withColumn("coming", rehearsed))
     examples = histories.withColumnRenamed("mentioned_next", "label")
     blank = F.array_repeat(F.lit(0.0), len(_features()))
-    with staged(with_blank_examples(examples, [0, 1], blank)) as training:
-        model.replace_files(
-            LogisticRegression(regParam=0.01, maxIter=20).fit(as_vectors(training)).save
-        )
+    training = materialize(with_blank_examples(examples, [0, 1], blank))
+    model.replace_files(
+        LogisticRegression(regParam=0.01, maxIter=20).fit(as_vectors(training)).save
+    )
 
 
 def forecast(counts: DataFrame, year: int, model: Output) -> DataFrame:

@@ -8,10 +8,11 @@ from feedtally.functions.text import trigrams, words
 from feedtally.models.training import class_probabilities, hash_terms, with_blank_examples
 from feedtally.operators.products import distinct_products
 from feedtally.schemas import PARTS
-from feedtally.storage.scratch import staged
+from feedtally.storage.scratch import materialize, scratch_scope
 from feedtally.storage.warehouse import Output
 
 
+@scratch_scope()
 def train_part_model(dictionary: DataFrame, model: Output) -> None:
     """Fit a logistic regression to the dictionary's distinct products and store it."""
     label = F.array_position(F.lit(list(PARTS)), F.col("part")) - 1
@@ -20,8 +21,8 @@ def train_part_model(dictionary: DataFrame, model: Output) -> None:
     learner = LogisticRegression(
         family="multinomial", regParam=3e-4, standardization=False, maxIter=25
     )
-    with staged(with_blank_examples(examples, range(len(PARTS)), F.array())) as training:
-        model.replace_files(learner.fit(hash_terms(training)).save)
+    training = materialize(with_blank_examples(examples, range(len(PARTS)), F.array()))
+    model.replace_files(learner.fit(hash_terms(training)).save)
 
 
 def predict_parts(products: DataFrame, model: Output) -> DataFrame:

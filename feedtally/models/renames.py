@@ -18,7 +18,7 @@ from feedtally.operators.joins import join_lookup
 from feedtally.operators.membership import rows_not_in
 from feedtally.operators.revisions import current_entries
 from feedtally.operators.spelling import within_edits
-from feedtally.storage.scratch import materialize, staged
+from feedtally.storage.scratch import materialize, scratch_scope
 from feedtally.storage.warehouse import Output
 
 MAX_EDITS = 3
@@ -41,6 +41,7 @@ def corrections(entries: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def train_rename_model(corrected: DataFrame, dictionary: DataFrame, model: Output) -> None:
     """Fit a classifier to the `corrections` and their near neighbours in the dictionary; store it.
 
@@ -63,10 +64,10 @@ def train_rename_model(corrected: DataFrame, dictionary: DataFrame, model: Outpu
         .withColumn("label", F.col("component").eqNullSafe(F.col("dict_component")))
     )
     blank = F.array_repeat(F.lit(0.0), len(_features()))
-    with staged(with_blank_examples(examples, [0, 1], blank)) as training:
-        model.replace_files(
-            LogisticRegression(regParam=0.01, maxIter=20).fit(as_vectors(training)).save
-        )
+    training = materialize(with_blank_examples(examples, [0, 1], blank))
+    model.replace_files(
+        LogisticRegression(regParam=0.01, maxIter=20).fit(as_vectors(training)).save
+    )
 
 
 def link_names(

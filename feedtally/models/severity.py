@@ -6,19 +6,20 @@ from pyspark.sql import functions as F
 
 from feedtally.functions.text import words
 from feedtally.models.training import hash_terms, with_blank_examples
-from feedtally.storage.scratch import staged
+from feedtally.storage.scratch import materialize, scratch_scope
 from feedtally.storage.warehouse import Output
 
 _LOWEST_SCORE, _HIGHEST_SCORE = 0.0, 10.0
 
 
+@scratch_scope()
 def train_severity_model(scored: DataFrame, model: Output) -> None:
     """Fit a ridge regression of `base_score` on `description` and `weaknesses` and store it."""
     examples = _with_terms(scored).withColumnRenamed("base_score", "label")
     middle = (_LOWEST_SCORE + _HIGHEST_SCORE) / 2
     learner = LinearRegression(regParam=0.02, standardization=False, maxIter=25)
-    with staged(with_blank_examples(examples, [middle], F.array())) as training:
-        model.replace_files(learner.fit(hash_terms(training)).save)
+    training = materialize(with_blank_examples(examples, [middle], F.array()))
+    model.replace_files(learner.fit(hash_terms(training)).save)
 
 
 def predict_severity(vulnerabilities: DataFrame, model: Output) -> DataFrame:

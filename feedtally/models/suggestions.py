@@ -13,7 +13,7 @@ from feedtally.functions.arrays import flat_map, let
 from feedtally.functions.text import words_and_pairs
 from feedtally.operators.configurations import with_mentioned_triples
 from feedtally.operators.joins import join_lookup
-from feedtally.storage.scratch import staged
+from feedtally.storage.scratch import materialize, scratch_scope
 from feedtally.storage.warehouse import Table
 
 _PAIR = ("vendor", "product")
@@ -25,6 +25,7 @@ _ANY_TEXT = ""
 _GUESS_WEIGHT = 1.0
 
 
+@scratch_scope()
 def train_suggestions(
     dictionary: DataFrame, history: DataFrame, model: Table, places: int = 3
 ) -> None:
@@ -48,24 +49,25 @@ def train_suggestions(
     evidence = described.select(F.inline(F.array(let(_terms(F.col("description")), confirmed))))
     name_terms = F.explode(_terms(F.concat_ws(":", *_PAIR))).alias("term")
     names = dictionary.select(*_PAIR).distinct().select(*_PAIR, name_terms)
-    with staged(evidence) as past, staged(names) as listed:
-        uses = past.select(F.explode("said").alias("term"), F.lit(True).alias("in_prose"))
-        term_counts = (
-            uses.union(listed.select("term", F.lit(False)))
-            .groupBy("term")
-            .agg(
-                F.count_if("in_prose").alias("uses"),
-                F.count_if(~F.col("in_prose")).alias("products"),
-            )
-        )
-        halves = [F.split("pair", ":")[at].alias(field) for at, field in enumerate(_PAIR)]
-        hits = past.select(F.inline("confirmed")).groupBy("term", *halves).count()
-        guess = _GUESS_WEIGHT / F.col("products")
-        score = (F.coalesce("count", F.lit(0)) + guess) / (F.col("uses") + _GUESS_WEIGHT)
-        scored = join_lookup(listed, term_counts, ["term"]).join(hits, ["term", *_PAIR], "left")
-        model.replace(
-            _best(scored.select("term", *_PAIR, score.alias("score")), "term", places).drop("place")
+    past = materialize(evidence)
+    listed = materialize(names)
+    uses = past.select(F.explode("said").alias("term"), F.lit(True).alias("in_prose"))
+    term_counts = (
+        uses.union(listed.select("term", F.lit(False)))
+        .groupBy("term")
+        .agg(
+            F.count_if("in_prose").alias("uses"),
+            F.count_if(~F.col("in_prose")).alias("products"),
         )
+    )
+    halves = [F.split("pair", ":")[at].alias(field) for at, field in enumerate(_PAIR)]
+    hits = past.select(F.inline("confirmed")).groupBy("term", *halves).count()
+    guess = _GUESS_WEIGHT / F.col("products")
+    score = (F.coalesce("count", F.lit(0)) + guess) / (F.col("uses") + _GUESS_WEIGHT)
+    scored = join_lookup(listed, term_counts, ["term"]).join(hits, ["term", *_PAIR], "left")
+    model.replace(
+        _best(scored.select("term", *_PAIR, score.alias("score")), "term", places).drop("place")
+    )
 
 
 def suggest(vulnerabilities: DataFrame, model: Table, places: int = 3) -> DataFrame:

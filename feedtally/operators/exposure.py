@@ -18,7 +18,7 @@ from feedtally.operators.configurations import (
 )
 from feedtally.operators.joins import TILE_ROWS, join_in_tiles, join_lookup
 from feedtally.schemas import TRIPLE
-from feedtally.session import parallelism
+from feedtally.session import spread
 from feedtally.storage.scratch import materialize
 
 
@@ -88,7 +88,7 @@ def runs_on(revisions: DataFrame) -> DataFrame:
 
     nodes = parse_tree(F.col("root_text"), F.col("root_pos"))
     roots = root_texts(revisions).select("cve_id", F.inline(let(nodes, sides_of_and_root)))
-    tiles = multiply(roots).repartition(parallelism(roots.sparkSession), *roots.columns)
+    tiles = spread(multiply(roots), *roots.columns)
     return multiply(tiles).where(F.col("software") != F.col("platform"))
 
 

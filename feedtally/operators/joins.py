@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.session import parallelism, require_settings
+from feedtally.session import require_settings, spread
 
 # The side of a square of pairs that one task forms without being split further.
 TILE_ROWS = 512
@@ -40,18 +40,16 @@ def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
     def tiles(count: str) -> Column:
         return F.ceil(F.col(count) / TILE_ROWS)
 
-    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_tile = F.pmod(F.xxhash64(*side.columns), tiles(f"{own}_rows"))
+        other_tiles = F.sequence(F.lit(0), tiles(f"{other}_rows") - 1)
+        copies = (
             side.where((F.col("left_rows") > 0) & (F.col("right_rows") > 0))
-            .withColumn(f"{own}_tile", F.pmod(F.xxhash64(*side.columns), tiles(f"{own}_rows")))
-            .withColumn(
-                f"{other}_tile", F.explode(F.sequence(F.lit(0), tiles(f"{other}_rows") - 1))
-            )
-            .drop("left_rows", "right_rows")
-            # A fixed count, because Spark would merge tiles by the size of their small inputs.
-            .repartition(parallelism(side.sparkSession), *keys)
+            .withColumn(f"{own}_tile", own_tile)
+            .withColumn(f"{other}_tile", F.explode(other_tiles))
         )
+        return spread(copies.drop("left_rows", "right_rows"), *keys)
 
     keys = [*on, "left_tile", "right_tile"]
-    pairs = spread(left, "left", "right").join(spread(right, "right", "left").hint("merge"), keys)
+    pairs = tiled(left, "left", "right").join(tiled(right, "right", "left").hint("merge"), keys)
     return pairs.drop("left_tile", "right_tile")

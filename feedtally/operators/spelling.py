@@ -16,7 +16,7 @@ from feedtally.functions.text import jaccard, normal_form, trigram_codes
 from feedtally.operators.joins import join_in_tiles, join_lookup
 from feedtally.operators.membership import rows_not_in
 from feedtally.operators.unions import labelled_union, stack
-from feedtally.session import parallelism
+from feedtally.session import spread
 from feedtally.storage.scratch import materialize, materialize_measuring
 
 # A block is crowded if both of its sides have more names than this.
@@ -85,7 +85,7 @@ def within_edits(
     on = ["vendor", "block"]
     pairs = join_in_tiles(*_apart(blocks.where(~is_crowded).drop("listed_length"), "product"), on)
     if seen["crowded"]:
-        names = _spread(blocks.where(is_crowded).select(*_PAIR, "is_listed").distinct())
+        names = spread(blocks.where(is_crowded).select(*_PAIR, "is_listed").distinct(), *_PAIR)
         remains = reduce(
             _delete_one, range(max_edits), names.withColumns({"rest": name, "at": F.lit(1)})
         )
@@ -113,7 +113,7 @@ def sharing_trigrams(
     grams = materialize(grams)
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
     entries = materialize(
-        _spread(join_lookup(grams, grams.groupBy("gram").count(), ["gram"], "left"))
+        spread(join_lookup(grams, grams.groupBy("gram").count(), ["gram"], "left"), "product")
         .groupBy("product", "is_listed")
         .agg(by_rarity.alias("grams"), F.lit(0).cast("long").alias("block"), F.lit(0).alias("used"))
     )
@@ -149,14 +149,7 @@ def sharing_trigrams(
 
 
 def _sides(sought: DataFrame, listed: DataFrame) -> DataFrame:
-    return _spread(labelled_union({False: sought, True: listed}, "is_listed"))
-
-
-def _spread(names: DataFrame) -> DataFrame:
-    # Names are small but give many keys each, so Spark would leave them to too few tasks.
-    return names.repartition(
-        parallelism(names.sparkSession), *(c for c in _PAIR if c in names.columns)
-    )
+    return spread(labelled_union({False: sought, True: listed}, "is_listed"), *sought.columns)
 
 
 def _apart(entries: DataFrame, *own: str) -> tuple[DataFrame, DataFrame]:

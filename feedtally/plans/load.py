@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.operators.findings import (
@@ -27,8 +27,7 @@ from feedtally.schemas import CVE, NAME_TABLES
 from feedtally.session import run_together
 from feedtally.sources.archives import LOADED
 from feedtally.sources.files import list_files
-from feedtally.storage.folders import Location
-from feedtally.storage.scratch import materialize_measuring, temporary_folder
+from feedtally.storage.scratch import materialize_measuring, scratch_scope
 from feedtally.storage.warehouse import Warehouse
 
 MISSING_YEAR = "missing_year"
@@ -42,6 +41,7 @@ class FeedError(Exception):
     """A strict run met faulty or missing input."""
 
 
+@scratch_scope()
 def load_feeds(
     warehouse: Warehouse,
     folders: Mapping[str, str],
@@ -55,16 +55,16 @@ def load_feeds(
     dictionary raises `FeedError` instead. No table changes before all of them are written.
     """
     spark = warehouse.spark
-    with temporary_folder(spark, "findings") as staging:
-        scans = [
-            partial(_feed_tables, feed, folder, staging / feed, options, strict)
-            for feed, folder in folders.items()
-        ]
-        per_feed = run_together(spark, scans)
-        warehouse.replace_all({name: rows for tables in per_feed for name, rows in tables.items()})
+    scans = [
+        partial(_feed_tables, spark, feed, folder, options, strict)
+        for feed, folder in folders.items()
+    ]
+    per_feed = run_together(spark, scans)
+    warehouse.replace_all({name: rows for tables in per_feed for name, rows in tables.items()})
     return stack(warehouse.read(f"{feed}_load_log") for feed in folders)
 
 
+@scratch_scope()
 def validate_feeds(
     warehouse: Warehouse,
     folders: Mapping[str, str],
@@ -87,14 +87,12 @@ def validate_feeds(
 
 
 def _feed_tables(
-    feed: str, folder: str, staging: Location, options: ScanOptions, strict: bool
+    spark: SparkSession, feed: str, folder: str, options: ScanOptions, strict: bool
 ) -> dict[str, DataFrame]:
-    """Scan one feed into `staging` and describe the tables that follow from it."""
-    spark = staging.spark
+    """Scan one feed once and describe the tables that follow from it."""
     is_loaded = F.col("status") == LOADED
     findings, seen = materialize_measuring(
         scan_feed(feed, list_files(spark, folder), options),
-        staging,
         faults=F.count_if(F.col("kind").isin(*FAULTS)),
         files=F.count_if(is_loaded),
         years=F.collect_set(F.when(is_loaded, F.col("feed_year"))),

@@ -20,7 +20,7 @@ from feedtally.plans.keyed import KeyedTable
 from feedtally.schemas import CVE, DICT, TRIPLE
 from feedtally.session import run_together
 from feedtally.sources.entries import parse_entries
-from feedtally.storage.scratch import staged
+from feedtally.storage.scratch import materialize, scratch_scope
 from feedtally.storage.warehouse import Delivery, Warehouse
 
 # How the description of a withdrawn vulnerability begins.
@@ -51,20 +51,21 @@ def stored_vulnerabilities(warehouse: Warehouse) -> DataFrame:
     return _vulnerabilities(warehouse).read().where(~is_withdrawn)
 
 
+@scratch_scope()
 def merge_entries(warehouse: Warehouse, entries: DataFrame) -> None:
     """Parse dictionary entries, merge them by name, and quarantine those without a name once."""
     quarantine = warehouse.table(ENTRY_QUARANTINE)
     columns = ("uri", "entry_id", "modified_at", "title", "deprecated", "reference_count")
     parsed = parse_entries(entries.select(*ENTRY_ORDER, "entry_xml")).select(*columns, "fault")
-    with staged(parsed) as batch:
-        rejected = batch.dropna(subset="fault").select("entry_id", F.col("fault").alias("reason"))
-        if quarantine.exists():
-            rejected = rows_not_in(rejected, quarantine.read(), ["entry_id"])
-        writes = [
-            partial(quarantine.append, rejected.distinct()),
-            partial(_entries(warehouse).merge, batch.dropna(subset="uri").select(*columns)),
-        ]
-        run_together(warehouse.spark, writes)
+    batch = materialize(parsed)
+    rejected = batch.dropna(subset="fault").select("entry_id", F.col("fault").alias("reason"))
+    if quarantine.exists():
+        rejected = rows_not_in(rejected, quarantine.read(), ["entry_id"])
+    writes = [
+        partial(quarantine.append, rejected.distinct()),
+        partial(_entries(warehouse).merge, batch.dropna(subset="uri").select(*columns)),
+    ]
+    run_together(warehouse.spark, writes)
 
 
 def stored_entries(warehouse: Warehouse) -> DataFrame:
@@ -78,6 +79,7 @@ def start_mentions(warehouse: Warehouse, records: DataFrame) -> None:
     _mentions(warehouse).table.replace(with_mentioned_names(current))
 
 
+@scratch_scope()
 def merge_mentions(warehouse: Warehouse, records: DataFrame, delivery: Delivery) -> DataFrame:
     """Merge revisions into the stored mentions, log how the counts change, and return that log.
 
@@ -89,17 +91,17 @@ def merge_mentions(warehouse: Warehouse, records: DataFrame, delivery: Delivery)
     label = f"{delivery.source}/{delivery.number}"
     old_count, new_count = F.col("old_count"), F.col("new_count")
     change = F.when(old_count == 0, "insert").when(new_count == 0, "delete").otherwise("update")
-    with staged(state.winners(batch)) as new:
-        changes = (
-            labelled_union({"old": state.lookup(new), "new": new}, "side")
-            .select("side", "cve_id", F.explode("uris").alias("uri"))
-            .groupBy("cve_id", "uri")
-            .agg(*(F.count_if(F.col("side") == s).alias(f"{s}_count") for s in ("old", "new")))
-            .where(old_count != new_count)
-            .select("cve_id", "uri", change.alias("change_type"), old_count, new_count)
-        )
-        log.append(changes.withColumn("delivery", F.lit(label)), delivery)
-        state.store(new)
+    new = materialize(state.winners(batch))
+    changes = (
+        labelled_union({"old": state.lookup(new), "new": new}, "side")
+        .select("side", "cve_id", F.explode("uris").alias("uri"))
+        .groupBy("cve_id", "uri")
+        .agg(*(F.count_if(F.col("side") == s).alias(f"{s}_count") for s in ("old", "new")))
+        .where(old_count != new_count)
+        .select("cve_id", "uri", change.alias("change_type"), old_count, new_count)
+    )
+    log.append(changes.withColumn("delivery", F.lit(label)), delivery)
+    state.store(new)
     return log.read().where(F.col("delivery") == label).drop("delivery")
 
 
@@ -119,6 +121,7 @@ def start_product_counts(warehouse: Warehouse, names: Mapping[str, DataFrame]) -
     warehouse.table(PRODUCT_COUNTS).replace(counts, "feed")
 
 
+@scratch_scope()
 def merge_names(warehouse: Warehouse, names: DataFrame, delivery: Delivery) -> DataFrame:
     """Count logged names into the stored products and return those, with this merge's `outcome`.
 
@@ -135,16 +138,16 @@ def merge_names(warehouse: Warehouse, names: DataFrame, delivery: Delivery) -> D
     outcome = F.when(F.bool_and(is_new), "inserted").when(
         F.bool_or(is_new), "updated"
     ).otherwise("kept")
-    with staged(rows_not_in(named.distinct(), merged.read(), ["name_id"])) as fresh:
-        additions = fresh.select("feed", *TRIPLE, F.lit(1).alias("row_count"))
-        counts = (
-            products.read()
-            .unionByName(additions, allowMissingColumns=True)
-            .groupBy("feed", *TRIPLE)
-            .agg(F.sum("row_count").alias("row_count"), outcome.alias("outcome"))
-        )
-        products.replace(counts, "feed", delivery)
-        merged.append(fresh.select("name_id"), delivery)
+    fresh = materialize(rows_not_in(named.distinct(), merged.read(), ["name_id"]))
+    additions = fresh.select("feed", *TRIPLE, F.lit(1).alias("row_count"))
+    counts = (
+        products.read()
+        .unionByName(additions, allowMissingColumns=True)
+        .groupBy("feed", *TRIPLE)
+        .agg(F.sum("row_count").alias("row_count"), outcome.alias("outcome"))
+    )
+    products.replace(counts, "feed", delivery)
+    merged.append(fresh.select("name_id"), delivery)
     return products.read()
 
 

@@ -22,7 +22,7 @@ from feedtally.operators.findings import (
 )
 from feedtally.session import run_together
 from feedtally.sources.files import list_files
-from feedtally.storage.scratch import materialize, materialize_measuring, staged
+from feedtally.storage.scratch import materialize, materialize_measuring, scratch_scope
 from feedtally.storage.warehouse import Delivery, Table, Warehouse
 
 
@@ -41,6 +41,7 @@ class WrittenLoad:
             self.ledger.append(self.log, self.delivery)
 
 
+@scratch_scope()
 def load_new_archives(
     warehouse: Warehouse, folders: Mapping[str, str], options: ScanOptions = ScanOptions()
 ) -> int:
@@ -74,13 +75,13 @@ def _write_feed(warehouse: Warehouse, feed: str, folder: str, options: ScanOptio
         numbered = rows.withColumn("load_no", F.lit(delivery.number))
         warehouse.table(table).replace_partitions(numbered, "load_no", clear=[delivery.number])
 
-    with staged(scan_feed(feed, files, options)) as findings:
-        steps = [
-            partial(materialize, load_log(findings)),
-            partial(
-                write, f"{feed}_archive_rows", name_rows(findings, options.dialect, "archive_id")
-            ),
-            partial(write, f"{feed}_archive_quarantine", with_reasons(findings, FAULTS)),
-        ]
-        log, *_ = run_together(warehouse.spark, steps)
+    findings = materialize(scan_feed(feed, files, options))
+    steps = [
+        partial(materialize, load_log(findings)),
+        partial(
+            write, f"{feed}_archive_rows", name_rows(findings, options.dialect, "archive_id")
+        ),
+        partial(write, f"{feed}_archive_quarantine", with_reasons(findings, FAULTS)),
+    ]
+    log, *_ = run_together(warehouse.spark, steps)
     return WrittenLoad(ledger, delivery, seen["archives"], log)

@@ -7,12 +7,14 @@ from feedtally.schemas import CVE
 from feedtally.sources.archives import ANY_CONTAINER
 from feedtally.sources.cve_feed import scan_items, typed_items
 from feedtally.sources.files import list_files
+from feedtally.storage.scratch import scratch_scope
 from feedtally.storage.warehouse import Warehouse
 
 ITEMS_TABLE = "cve_items"
 MENTIONS_TABLE = "cve_mentions_by_year"
 
 
+@scratch_scope()
 def load_items(
     warehouse: Warehouse, folder: str, options: ScanOptions = ScanOptions(containers=ANY_CONTAINER)
 ) -> DataFrame:
@@ -22,6 +24,7 @@ def load_items(
     return warehouse.read(ITEMS_TABLE)
 
 
+@scratch_scope()
 def refresh_years(
     warehouse: Warehouse, folder: str, options: ScanOptions = ScanOptions()
 ) -> list[int]:

@@ -10,7 +10,7 @@ from feedtally.operators.membership import rows_not_in
 from feedtally.operators.products import distinct_products
 from feedtally.queries.inputs import revisions
 from feedtally.sources.tables import read_name_tables, read_table
-from feedtally.storage.scratch import materialize, staged
+from feedtally.storage.scratch import materialize
 from feedtally.storage.warehouse import Warehouse
 
 # Text models learn from the vulnerabilities published before this moment.
@@ -61,8 +61,8 @@ def rename_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlisted mentioned products linked to the listed product that they most likely respell."""
     dictionary, mentions = read_name_tables(spark, data_dir)
     model = Warehouse.scratch(spark).output("rename_model")
-    with staged(renames.corrections(read_table(spark, data_dir, "dict_entries"))) as corrected:
-        renames.train_rename_model(corrected, dictionary, model)
+    corrected = materialize(renames.corrections(read_table(spark, data_dir, "dict_entries")))
+    renames.train_rename_model(corrected, dictionary, model)
     return renames.link_unlisted(dictionary, mentions, model)
 
 

@@ -3,10 +3,11 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -72,11 +73,17 @@ def parallelism(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle small rows that each stand for much work, and keep Spark from merging their tasks."""
+    return rows.repartition(parallelism(rows.sparkSession), *key)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs at once and return their results in order.
 
     All jobs have ended when this returns or raises.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        targets = [inheritable_thread_target(spark)(job) for job in jobs]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

@@ -1,7 +1,6 @@
 """Unpacking feed documents from ZIP, gzip and plain files inside tasks.
 
-Spark has no ZIP reader, so this is where Python touches the feeds. Documents stream through in
-chunks and leave as bounded Arrow batches; memory does not grow with the size of a file.
+Spark has no ZIP reader. Documents stream through in chunks, so memory does not grow with a file.
 """
 
 import gzip
@@ -11,18 +10,15 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import batched
+from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from feedtally.session import parallelism
+from feedtally.session import spread
+from feedtally.sources.expanding import expand_rows
 from feedtally.sources.files import FileSystems
 
 # What a file's name ends in after the name of its document.
@@ -37,14 +33,10 @@ NO_MEMBER = "no_member"
 BAD_DOCUMENT = "bad_document"
 STATUSES = (LOADED, SKIPPED, UNREADABLE, NO_MEMBER, BAD_DOCUMENT)
 
-# The rows of files above this size are spread over the cluster before further work on them.
-LARGE_FILE_BYTES = 2 << 20
-
 # Documents up to this size are held in memory while they are parsed.
 KEPT_BYTES = 32 << 20
 
 _CHUNK_BYTES = 1 << 20
-_BATCH_ROWS = 2048
 
 # The errors by which the standard library's unpackers reject damaged or unsupported content.
 _DAMAGE = (
@@ -72,88 +64,35 @@ class StorageError(Exception):
     """The storage failed to deliver bytes. The task fails, and Spark tries it again."""
 
 
+def unpack(stores: FileSystems, path: str, file_name: str) -> Iterator[bytes]:
+    """The chunks of a file's document. Damage raises `BadFile`, possibly after the last of them."""
+    filesystem, path = stores.resolve(path)
+    with filesystem.open_input_file(path) as stored:
+        try:
+            document = _open_document(io.BufferedReader(_StoredFile(stored)), file_name)
+            while chunk := document.read(_CHUNK_BYTES):
+                yield chunk
+        except _DAMAGE as error:
+            raise BadFile(UNREADABLE, error) from error
+
+
 class Document:
-    """The unpacked bytes of a feed file, as chunks that can be iterated repeatedly.
+    """The chunks of an undamaged document, which can be iterated repeatedly.
 
     A checksum is known only at the end, so the file is read through once on creation. Small
     documents are kept from that pass and large ones are unpacked again when they are needed.
     """
 
     def __init__(self, stores: FileSystems, path: str, file_name: str):
-        self._stores, self._path, self._file_name = stores, path, file_name
-        self._kept = []
-        self.size = 0
-        for chunk in self._unpack():
-            self.size += len(chunk)
-            if self.is_small:
+        self._file = stores, path, file_name
+        self._kept, self._size = [], 0
+        for chunk in unpack(*self._file):
+            self._size += len(chunk)
+            if self._size <= KEPT_BYTES:
                 self._kept.append(chunk)
 
-    @property
-    def is_small(self) -> bool:
-        return self.size <= KEPT_BYTES
-
     def __iter__(self) -> Iterator[bytes]:
-        return iter(self._kept) if self.is_small else self._unpack()
-
-    def _unpack(self) -> Iterator[bytes]:
-        filesystem, path = self._stores.resolve(self._path)
-        with filesystem.open_input_file(path) as stored:
-            try:
-                document = _open_document(io.BufferedReader(_StoredFile(stored)), self._file_name)
-                while chunk := document.read(_CHUNK_BYTES):
-                    yield chunk
-            except _DAMAGE as error:
-                raise BadFile(UNREADABLE, error) from error
-
-
-Parser = Callable[[Document], Iterator[tuple]]
-
-
-def scan_documents(files: DataFrame, wanted: Column, parse: Parser, columns: str) -> DataFrame:
-    """Run `parse` on the document of each wanted file.
-
-    Every tuple that `parse` yields becomes a row with the file's columns and `columns`, a schema
-    string. Each file, wanted or not, also gives exactly one closing row, the only one in which
-    `status` is set; `detail` then describes any fault.
-
-    Deflate cannot be split, so one task unpacks a whole file. The rows of large files are shuffled
-    straight afterwards, which keeps that task from doing the rest of their work as well.
-    """
-    tasks = parallelism(files.sparkSession)
-    added = StructType.fromDDL(f"status string, detail string, row_no bigint, {columns}")
-    layout = to_arrow_schema(added)
-    blanks = (None,) * (len(added) - 3)
-
-    def rows_of(stores: FileSystems, file: dict) -> Iterator[tuple]:
-        status, detail = SKIPPED, None
-        if file["wanted"]:
-            try:
-                document = Document(stores, file["path"], file["file_name"])
-                for row_no, values in enumerate(parse(document)):
-                    yield None, None, row_no, *values
-                status = LOADED
-            except BadFile as fault:
-                status, detail = fault.status, str(fault)
-        yield status, detail, None, *blanks
-
-    def scan(large: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stores = FileSystems()
-        for mixed in batches:
-            # Chosen here, because a filter in the plan would make each branch list the folder.
-            batch = mixed.filter((mixed["size"].to_numpy() > LARGE_FILE_BYTES) == large)
-            listed = enumerate(batch.to_pylist())
-            rows = ((at, *row) for at, file in listed for row in rows_of(stores, file))
-            for some in batched(rows, _BATCH_ROWS):
-                origins, *values = zip(*some)
-                arrays = [pa.array(column, kind) for column, kind in zip(values, layout.types)]
-                repeated = batch.take(pa.array(origins))
-                yield pa.record_batch(repeated.columns + arrays, batch.schema.names + layout.names)
-
-    marked = files.withColumn("wanted", wanted).repartition(tasks, "path")
-    schema = StructType(marked.schema.fields + added.fields)
-    small, large = (marked.mapInArrow(partial(scan, flag), schema) for flag in (False, True))
-    spread = large.repartition(tasks, "path", "row_no")
-    return small.unionByName(spread).drop("wanted", "size", "row_no")
+        return iter(self._kept) if self._size <= KEPT_BYTES else unpack(*self._file)
 
 
 def scan_members(files: DataFrame) -> DataFrame:
@@ -161,21 +100,21 @@ def scan_members(files: DataFrame) -> DataFrame:
 
     The status is 'ok', 'unreadable' or 'no_member'. The member's text is not looked at.
     """
+    stores = FileSystems()
+
+    def measure(file: dict) -> Iterator[tuple]:
+        member, size, digest = file["file_name"].removesuffix(".zip"), 0, hashlib.sha256()
+        try:
+            for chunk in unpack(stores, file["path"], file["file_name"]):
+                size += len(chunk)
+                digest.update(chunk)
+            yield member, "ok", size, digest.hexdigest()
+        except BadFile as fault:
+            yield member, fault.status, None, None
+
     zips = files.where(F.col("file_name").endswith(".zip"))
-    rows = scan_documents(zips, F.lit(True), _digest, "member_bytes bigint, member_sha256 string")
-    return rows.where(~F.col("status").eqNullSafe(LOADED)).withColumns(
-        {
-            "member": F.regexp_replace("file_name", r"\.zip\z", ""),
-            "status": F.coalesce("status", F.lit("ok")),
-        }
-    )
-
-
-def _digest(document: Document) -> Iterator[tuple]:
-    digest = hashlib.sha256()
-    for chunk in document:
-        digest.update(chunk)
-    yield document.size, digest.hexdigest()
+    columns = "member string, status string, member_bytes bigint, member_sha256 string"
+    return expand_rows(spread(zips, "path"), measure, columns)
 
 
 def _open_document(stream: BinaryIO, file_name: str) -> BinaryIO:

@@ -1,7 +1,7 @@
 """Reading the items out of downloaded yearly vulnerability feeds."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from feedtally.functions.times import parse_feed_time
 from feedtally.functions.variants import json_array, json_number, json_string
 from feedtally.session import require_settings
-from feedtally.sources.archives import BAD_DOCUMENT, ZIP_ONLY, BadFile, Document, scan_documents
+from feedtally.sources.archives import BAD_DOCUMENT, KEPT_BYTES, ZIP_ONLY, BadFile
+from feedtally.sources.documents import DocumentFormat, Seam, scan_documents
 from feedtally.sources.json_items import ARRAY_STARTS, NOT_AN_ARRAY, array_elements
 
 # The years that are loaded by default, and the name under which a year is published.
@@ -18,6 +19,7 @@ FEED_YEARS = range(2002, 2023)
 _FEED_DOCUMENT = r"nvdcve-1\.1-([0-9]{4})\.json"
 
 _ITEMS_KEY = "CVE_Items"
+_BETWEEN_ITEMS = re.compile(rb',(?=\s*\{\s*"(?:cve|configurations)"\s*:)')
 
 
 def scan_items(
@@ -33,7 +35,9 @@ def scan_items(
     year = F.regexp_extract("file_name", rf"\A{_FEED_DOCUMENT}(?:{endings})\z", 1).try_cast("int")
     dated = files.withColumn("feed_year", year)
     wanted = F.col("feed_year").isin(list(years))
-    return scan_documents(dated, wanted, _items, "item_pos int, item_json string")
+    scanned = scan_documents(dated, wanted, FEED_FORMAT).withColumnRenamed("text", "item_json")
+    item_pos = F.when(F.col("item_json").isNotNull(), F.col("place").cast("int"))
+    return scanned.withColumn("item_pos", item_pos).drop("place")
 
 
 def item_roots(item: Column) -> Column:
@@ -62,22 +66,29 @@ def root_nodes(scanned: DataFrame) -> DataFrame:
     return scanned.select("archive_id", "feed_year", "item_pos", roots)
 
 
-def _items(document: Document) -> Iterator[tuple]:
+def _items(document: Iterable[bytes]) -> Iterator[str | None]:
     # No item may leave before the whole document has proved valid, and of a repeated key the last
     # counts. Small documents wait in memory; large ones are read a second time.
-    kept, last_key, first_item = [], NOT_AN_ARRAY, 0
+    kept, size, last_key, first_item = [], 0, NOT_AN_ARRAY, 0
     try:
         for count, element in enumerate(array_elements(document, _ITEMS_KEY), start=1):
             if element in (ARRAY_STARTS, NOT_AN_ARRAY):
-                kept, last_key, first_item = [], element, count
-            elif document.is_small:
+                kept, size, last_key, first_item = [], 0, element, count
+            elif (size := size + len(element)) <= KEPT_BYTES:
                 kept.append(element)
     except (ValueError, RecursionError) as error:
         raise BadFile(BAD_DOCUMENT, error) from error
 
     if last_key == NOT_AN_ARRAY:
-        yield None, None
-    elif document.is_small:
-        yield from enumerate(kept)
+        yield None
+    elif size <= KEPT_BYTES:
+        yield from kept
     else:
-        yield from enumerate(islice(array_elements(document, _ITEMS_KEY), first_item, None))
+        yield from islice(array_elements(document, _ITEMS_KEY), first_item, None)
+
+
+def _seam(_head: bytes, mark: str) -> Seam:
+    return Seam(_BETWEEN_ITEMS, f",{mark}]}}".encode(), f'{{"{_ITEMS_KEY}":[{mark},'.encode())
+
+
+FEED_FORMAT = DocumentFormat(_items, _seam)

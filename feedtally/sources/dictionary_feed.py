@@ -1,16 +1,19 @@
 """Reading the names out of downloaded product dictionaries.
 
 Spark's XML source neither opens ZIP files, nor reports a cut-off document, nor sees attributes
-that its schema does not declare. So the task that unpacks a document also streams it through expat.
+that its schema does not declare. So tasks stream the documents through expat.
 """
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from xml.parsers import expat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.sources.archives import BAD_DOCUMENT, ZIP_ONLY, BadFile, Document, scan_documents
+from feedtally.sources.archives import BAD_DOCUMENT, ZIP_ONLY, BadFile
+from feedtally.sources.documents import DocumentFormat, Seam, scan_documents
 
 # The name under which the dictionary is published, and the element that holds its names.
 DICTIONARY_DOCUMENT = "official-cpe-dictionary_v2.3.xml"
@@ -19,6 +22,11 @@ NAME_ELEMENT = "cpe23-item"
 # Stands between namespace and local name. XML forbids it, so it occurs in neither.
 _SEPARATOR = "\x01"
 
+# Broken markup, and declared encodings that the parser cannot read.
+_XML_ERRORS = (expat.ExpatError, LookupError, ValueError)
+
+_BEFORE_ENTRY = re.compile(rb"(?=<(?:[\w.-]+:)?cpe-item[\s>])")
+
 
 def scan_dictionary(files: DataFrame, containers: Sequence[str] = ZIP_ONLY) -> DataFrame:
     """One row with `uri` per dictionary name, and the closing rows of `scan_documents`.
@@ -27,10 +35,11 @@ def scan_dictionary(files: DataFrame, containers: Sequence[str] = ZIP_ONLY) -> D
     The names before an XML error are kept and the file ends as a bad document.
     """
     wanted = F.col("file_name").isin([DICTIONARY_DOCUMENT + ending for ending in containers])
-    return scan_documents(files, wanted, _names, "uri string")
+    scanned = scan_documents(files, wanted, DICTIONARY_FORMAT)
+    return scanned.drop("place").withColumnRenamed("text", "uri")
 
 
-def _names(document: Document) -> Iterator[tuple]:
+def _names(document: Iterable[bytes]) -> Iterator[str]:
     found = []
 
     def on_start(tag: str, attributes: dict) -> None:
@@ -42,10 +51,27 @@ def _names(document: Document) -> Iterator[tuple]:
     try:
         for chunk in document:
             parser.Parse(chunk, False)
-            yield from zip(found)
+            yield from found
             found.clear()
         parser.Parse(b"", True)
-    except (expat.ExpatError, LookupError, ValueError) as error:
-        yield from zip(found)
+    except _XML_ERRORS as error:
+        yield from found
         raise BadFile(BAD_DOCUMENT, error) from error
-    yield from zip(found)
+    yield from found
+
+
+def _seam(head: bytes, mark: str) -> Seam | None:
+    """Cut before an entry. Every piece repeats what stands before the root's first child."""
+    starts = []
+    parser = expat.ParserCreate()
+    parser.StartElementHandler = lambda tag, _: starts.append((tag, parser.CurrentByteIndex))
+    with suppress(*_XML_ERRORS):
+        parser.Parse(head, False)
+    if len(starts) < 2:
+        return None
+    (root, _), (_, first_child) = starts[:2]
+    marker = f'<{NAME_ELEMENT} name="{mark}"/>'.encode()
+    return Seam(_BEFORE_ENTRY, marker + f"</{root}>".encode(), head[:first_child] + marker)
+
+
+DICTIONARY_FORMAT = DocumentFormat(_names, _seam)

@@ -4,22 +4,24 @@ Spark's `xpath` fails the whole job on one ill-formed text, so entries are parse
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
 from xml.etree import ElementTree
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from feedtally.sources.dictionary_feed import NAME_ELEMENT
+from feedtally.sources.expanding import expand_rows
 
 _XML_LANG = "{http://www.w3.org/XML/1998/namespace}lang"
 
-_ENTRY_FIELDS = (
-    "uri string, title string, deprecated boolean, reference_count int, "
-    "names array<string>, replacements array<string>, fault string"
-)
+_ENTRY_FIELDS = {
+    "uri": "string",
+    "title": "string",
+    "deprecated": "boolean",
+    "reference_count": "int",
+    "names": "array<string>",
+    "replacements": "array<string>",
+    "fault": "string",
+}
 
 
 def parse_entries(entries: DataFrame) -> DataFrame:
@@ -35,18 +37,13 @@ def parse_entries(entries: DataFrame) -> DataFrame:
 
     Null or ill-formed XML fills nothing but `fault`.
     """
-    added = StructType.fromDDL(_ENTRY_FIELDS)
-    layout = to_arrow_schema(added)
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            facts = [_read_entry(text) for text in batch["entry_xml"].to_pylist()]
-            parsed = pa.RecordBatch.from_pylist(facts, layout)
-            kept = batch.drop_columns("entry_xml")
-            yield pa.record_batch(kept.columns + parsed.columns, kept.schema.names + layout.names)
+    def parse(row: dict) -> list[tuple]:
+        facts = _read_entry(row["entry_xml"])
+        return [tuple(map(facts.get, _ENTRY_FIELDS))]
 
-    schema = StructType(entries.drop("entry_xml").schema.fields + added.fields)
-    return entries.mapInArrow(parse, schema)
+    columns = ", ".join(f"{name} {kind}" for name, kind in _ENTRY_FIELDS.items())
+    return expand_rows(entries, parse, columns, ["entry_xml"])
 
 
 def _read_entry(text: str | None) -> dict:

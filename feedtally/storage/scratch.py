@@ -9,6 +9,7 @@ import tempfile
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -17,62 +18,48 @@ from feedtally.storage.folders import Location, OwnFolder
 
 _SETTING = "spark.checkpoint.dir"
 _setup = threading.Lock()
-_scopes: list[list[OwnFolder]] = []
+_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+def scratch_folder(spark: SparkSession, label: str) -> Location:
     """A fresh folder that every executor can reach. It lasts as long as the `scratch_scope`."""
-    folder = _new_folder(spark, label)
-    if _scopes:
-        _scopes[-1].append(folder)
+    folder = OwnFolder(Location(spark, _shared_root(spark)), f"feedtally-{label}")
+    _scope.get([]).append(folder)
     return folder
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that this process makes during a block when the block ends.
+    """Remove the scratch folders made in a block, or in a decorated function, when it ends.
 
-    Results are lazy and may read those folders, so write or collect them inside the block.
+    Results are lazy and may read those folders, so write or collect them before that.
     """
-    _scopes.append([])
+    folders = []
+    outer = _scope.set(folders)
     try:
         yield
     finally:
-        for folder in _scopes.pop():
+        _scope.reset(outer)
+        for folder in folders:
             folder.remove()
 
 
-def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
-    """Compute `rows` once, as Parquet, and return a scan with a cut lineage and a true size."""
-    folder = folder or scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder.uri)
-    return folder.spark.read.schema(rows.schema).parquet(folder.uri)
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once, as Parquet, and return a scan with a cut lineage and a true size.
+
+    With `spark`, the scan belongs to that session.
+    """
+    spark = spark or rows.sparkSession
+    path = scratch_folder(spark, "stage").uri
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(
-    rows: DataFrame, folder: Location | None = None, **aggregates: Column
-) -> tuple[DataFrame, dict]:
+def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, and compute the named aggregates of the rows on the way."""
     seen = Observation()
     observed = rows.observe(seen, *(value.alias(name) for name, value in aggregates.items()))
-    return materialize(observed, folder), seen.get
-
-
-@contextmanager
-def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
-    """`materialize` rows for the length of a block. With `spark`, they move to that session."""
-    with temporary_folder(spark or rows.sparkSession, "stage") as folder:
-        yield materialize(rows, folder)
-
-
-@contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[Location]:
-    """A scratch folder that is removed when the block ends."""
-    folder = _new_folder(spark, label)
-    try:
-        yield folder
-    finally:
-        folder.remove()
+    return materialize(observed), seen.get
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -81,10 +68,6 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
-    return OwnFolder(Location(spark, _shared_root(spark)), f"feedtally-{label}")
-
-
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _setup:

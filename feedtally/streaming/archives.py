@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from feedtally.operators.findings import FAULTS, ScanOptions, scan_feed, usable_names, with_reasons
 from feedtally.operators.membership import rows_not_in
 from feedtally.schemas import CVE
 from feedtally.sources.files import describe_files, list_files
-from feedtally.storage.scratch import staged
+from feedtally.storage.scratch import materialize
 from feedtally.storage.warehouse import Delivery, Warehouse
 from feedtally.streaming.runner import AVAILABLE_NOW, Trigger, start
 
 MENTIONS = "streamed_mentions"
 QUARANTINE = "streamed_quarantine"
 
-_ORIGIN = ("archive_id", "feed_year")
+_MENTION = "archive_id bigint, feed_year int, uri string"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -32,15 +33,14 @@ def load_arriving_archives(
     """
     source = warehouse.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     files = source.load(folder, recursiveFileLookup=True).selectExpr("path", "length AS size")
-    scanned = scan_feed(CVE, describe_files(files), options)
-    mentions = warehouse.table(MENTIONS).ensure(usable_names(scanned, *_ORIGIN).schema)
+    mentions = warehouse.table(MENTIONS).ensure(StructType.fromDDL(_MENTION))
 
     def write(batch: DataFrame, delivery: Delivery) -> None:
-        with staged(batch) as findings:
-            warehouse.table(QUARANTINE).append(with_reasons(findings, FAULTS), delivery)
-            mentions.append(usable_names(findings, *_ORIGIN), delivery)
+        findings = materialize(scan_feed(CVE, batch, options))
+        warehouse.table(QUARANTINE).append(with_reasons(findings, FAULTS), delivery)
+        mentions.append(usable_names(findings, "archive_id", "feed_year"), delivery)
 
-    return [start(scanned, warehouse, MENTIONS, write, trigger)]
+    return [start(describe_files(files), warehouse, MENTIONS, write, trigger)]
 
 
 def quarantine_empty_files(

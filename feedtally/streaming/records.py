@@ -11,7 +11,7 @@ from feedtally.operators.revisions import REVISION_ORDER
 from feedtally.operators.unions import labelled_union
 from feedtally.plans.keyed import KeyedTable
 from feedtally.schemas import TRIPLE
-from feedtally.storage.scratch import staged
+from feedtally.storage.scratch import materialize
 from feedtally.storage.warehouse import Delivery, Warehouse
 from feedtally.streaming.runner import AVAILABLE_NOW, Trigger, first_arrivals, start
 
@@ -36,8 +36,8 @@ def alert_on_unlisted(
     alerts = warehouse.table(ALERTS).ensure(named.schema)
 
     def write(batch: DataFrame, delivery: Delivery) -> None:
-        with staged(batch, warehouse.spark) as new:
-            alerts.append(rows_not_in(new, dictionary), delivery)
+        new = materialize(batch, warehouse.spark)
+        alerts.append(rows_not_in(new, dictionary), delivery)
 
     return [start(named, warehouse, ALERTS, write, trigger)]
 
@@ -55,15 +55,16 @@ def count_current(
     support = warehouse.table(_SUPPORT)
 
     def write(batch: DataFrame, delivery: Delivery) -> None:
-        with staged(batch, warehouse.spark) as arrived, staged(revisions.winners(arrived)) as new:
-            counts = _differences(revisions.lookup(new), new)
-            if support.exists():
-                counts = counts.unionByName(support.read())
-            totals = counts.groupBy(*TRIPLE).agg(F.sum("cves").alias("cves"))
-            support.replace(totals.where(F.col("cves") > 0), delivery=delivery)
-            warehouse.table(VENDOR_COUNTS).replace(_per_vendor(support.read()))
-            # Last, so that a replayed batch still finds the revisions that it replaces.
-            revisions.store(new, delivery)
+        arrived = materialize(batch, warehouse.spark)
+        new = materialize(revisions.winners(arrived))
+        counts = _differences(revisions.lookup(new), new)
+        if support.exists():
+            counts = counts.unionByName(support.read())
+        totals = counts.groupBy(*TRIPLE).agg(F.sum("cves").alias("cves"))
+        support.replace(totals.where(F.col("cves") > 0), delivery=delivery)
+        warehouse.table(VENDOR_COUNTS).replace(_per_vendor(support.read()))
+        # Last, so that a replayed batch still finds the revisions that it replaces.
+        revisions.store(new, delivery)
 
     parsed = with_mentioned_triples(records.select("cve_id", *REVISION_ORDER, "nodes"))
     return [start(parsed, warehouse, _REVISIONS, write, trigger)]

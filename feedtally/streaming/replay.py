@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtally.functions.times import periods
-from feedtally.storage.scratch import temporary_folder
+from feedtally.storage.scratch import scratch_folder, scratch_scope
 
 
+@scratch_scope()
 def replay(
     rows: DataFrame, cuts: Sequence[datetime], job: Callable[[DataFrame], Iterable[StreamingQuery]]
 ) -> None:
@@ -20,12 +21,12 @@ def replay(
     first resumes from the job's checkpoint, as a scheduled run would.
     """
     spark = rows.sparkSession
-    with temporary_folder(spark, "inbox") as inbox:
-        inbox.make_folder()
-        stream = spark.readStream.schema(rows.schema).parquet(inbox.uri)
-        for arrived in periods(F.col("received_at"), cuts):
-            rows.where(arrived).write.parquet(inbox.uri, mode="append")
-            await_all(job(stream))
+    inbox = scratch_folder(spark, "inbox")
+    inbox.make_folder()
+    stream = spark.readStream.schema(rows.schema).parquet(inbox.uri)
+    for arrived in periods(F.col("received_at"), cuts):
+        rows.where(arrived).write.parquet(inbox.uri, mode="append")
+        await_all(job(stream))
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:

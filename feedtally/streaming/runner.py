@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedtally.operators.revisions import latest
 from feedtally.operators.unions import labelled_union
 from feedtally.session import overridden, parallelism
+from feedtally.storage.scratch import scratch_scope
 from feedtally.storage.warehouse import Delivery, Warehouse
 
 # Keyword arguments for `DataStreamWriter.trigger`. The default takes what has arrived and ends;
@@ -37,6 +38,7 @@ def start(
 ) -> StreamingQuery:
     """Run `write` on each batch. It must end by writing `table` under the given delivery."""
 
+    @scratch_scope()
     def on_batch(batch: DataFrame, number: int) -> None:
         delivery = Delivery(table, number)
         if warehouse.table(table).has(delivery):

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from feedtally.sources import archives
 from feedtally.sources.archives import BadFile, Document, StorageError
-from feedtally.sources.cve_feed import scan_items
-from feedtally.sources.dictionary_feed import scan_dictionary
+from feedtally.sources.cve_feed import FEED_FORMAT, scan_items
+from feedtally.sources.dictionary_feed import DICTIONARY_FORMAT, scan_dictionary
+from feedtally.sources.documents import UNCUT_FILE_BYTES, cut_pieces, piece_records
 from feedtally.sources.files import FileSystems, list_files
 from feedtally.sources.json_items import ARRAY_STARTS, array_elements
 from tests.brute_force import INVALID, parse_json
@@ -100,7 +101,8 @@ def test_a_large_feed_is_streamed_whole_and_shared_among_tasks(spark, tmp_path):
     items = json.dumps([{"n": n, "text": "é" * 2000} for n in range(9000)], ensure_ascii=False)
     document = f'{{"CVE_Items": [0], "CVE_Items": {items}}}'.encode()
     assert len(document) > archives.KEPT_BYTES
-    for year, content in ((2020, document), (2021, document[:-1])):
+    with_seams = document.replace(b'{"n"', b'{"cve": 0, "n"')
+    for year, content in ((2019, with_seams), (2020, document), (2021, document[:-1])):
         (tmp_path / f"{feed_file(year)}.zip").write_bytes(
             zipped({feed_file(year): content}, zipfile.ZIP_STORED)
         )
@@ -111,19 +113,70 @@ def test_a_large_feed_is_streamed_whole_and_shared_among_tasks(spark, tmp_path):
         F.max("status"), F.count("item_pos"), F.count_if(in_place), F.count_distinct("task") > 1
     )
     assert rows(summary) == [
+        (2019, "loaded", 9000, 9000, True),
         (2020, "loaded", 9000, 9000, True),
         (2021, "bad_document", 0, 0, False),
     ]
 
 
-def test_a_dictionary_of_many_chunks_keeps_all_names_before_its_error(spark, tmp_path):
-    document = dictionary_xml(*map(name, range(60_000)))[:-30]
-    (tmp_path / f"{DICTIONARY_FILE}.zip").write_bytes(
-        zipped({DICTIONARY_FILE: document}, zipfile.ZIP_STORED)
-    )
+@pytest.mark.parametrize(
+    ("cut_off", "expected"),
+    [(None, ("loaded", 60_000, 60_000)), (-30, ("bad_document", 59_999, 59_999))],
+)
+def test_a_large_dictionary_keeps_all_names_before_any_error(spark, tmp_path, cut_off, expected):
+    document = dictionary_xml(*map(name, range(60_000)))[:cut_off]
+    content = zipped({DICTIONARY_FILE: document}, zipfile.ZIP_STORED)
+    assert len(content) > UNCUT_FILE_BYTES
+    (tmp_path / f"{DICTIONARY_FILE}.zip").write_bytes(content)
     scanned = scan_dictionary(list_files(spark, tmp_path))
     summary = scanned.agg(F.max("status"), F.count("uri"), F.count_distinct("uri"))
-    assert rows(summary) == [("bad_document", 59_999, 59_999)]
+    assert rows(summary) == [expected]
+
+
+def records_by_pieces(text, form, piece_bytes):
+    """The number of pieces, and their records unless one of them is refused."""
+    pieces = enumerate(cut_pieces(iter([text.encode()]), form, piece_bytes))
+    parsed = [
+        piece_records(piece, number == 0, is_last, form) for number, (piece, is_last) in pieces
+    ]
+    return len(parsed), None if None in parsed else sum(parsed, [])
+
+
+ENTRY = '<cpe-item><x:cpe23-item name="é"/></cpe-item>'
+XML_HEAD = '<?xml version="1.0"?><x:cpe-list xmlns:x="urn:x"><generator/>'
+XML_TRAPS = [
+    *("<!--", "-->", "<![CDATA[", "]]>", "<a>", "</a>", "&", "</x:cpe-list>"),
+    *(f"<!--{ENTRY}-->", f"<![CDATA[{ENTRY}]]>", f"<x:cpe-list>{ENTRY}</x:cpe-list>"),
+]
+ITEM = ', {"cve": "é"}'
+JSON_HEAD = '{"CVE_Items": [0'
+JSON_TRAPS = [
+    *(", [0", "]", ",", '], "other": [1', '], "CVE_Items": [2', '], "CVE_Items": 3, "x": [4'),
+    *(f", [5{ITEM}]", f', {{"inner": [6{ITEM}]}}'),
+]
+FORMATS = [
+    (DICTIONARY_FORMAT, XML_HEAD, ENTRY, XML_TRAPS, "</x:cpe-list>"),
+    (FEED_FORMAT, JSON_HEAD, ITEM, JSON_TRAPS, "]}"),
+]
+
+
+@pytest.mark.parametrize("case", FORMATS, ids=["xml", "json"])
+def test_an_ordinary_document_is_read_in_pieces(case):
+    form, head, record, _, tail = case
+    text = head + record * 100 + tail
+    pieces, found = records_by_pieces(text, form, 100)
+    assert pieces > 10
+    assert found == list(form.records([text.encode()]))
+
+
+@settings(deadline=None, database=None, max_examples=2000)
+@given(st.sampled_from(FORMATS), st.integers(1, 120), st.data())
+def test_pieces_are_refused_or_give_the_records_of_the_whole(case, piece_bytes, data):
+    form, head, record, traps, tail = case
+    middle = data.draw(st.lists(st.just(record) | st.sampled_from(traps), max_size=10))
+    text = head + "".join(middle) + tail
+    _, found = records_by_pieces(text, form, piece_bytes)
+    assert found is None or found == list(form.records([text.encode()]))
 
 
 def test_listing_has_empty_files_but_no_work_in_progress(spark, tmp_path):

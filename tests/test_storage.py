@@ -9,10 +9,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from feedtally.session import overridden
+from feedtally.session import overridden, run_together
 from feedtally.sinks.dictionary_xml import read_dictionary, write_dictionary
 from feedtally.sinks.reports import ReportFormat, read_quoted_report, write_report
-from feedtally.storage.scratch import materialize, scratch_folder, scratch_scope, staged
+from feedtally.storage.scratch import materialize, scratch_folder, scratch_scope
 from feedtally.storage.warehouse import Delivery
 from tests.support import local_path, report_text, rows
 
@@ -82,7 +82,8 @@ def test_a_delivery_is_written_once(spark, warehouse):
 
 
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
-    with staged(spark.range(5)) as stored:
+    with scratch_scope():
+        (stored,) = run_together(spark, [lambda: materialize(spark.range(5))])
         path = local_path(stored.inputFiles()[0])
         assert path.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not path.exists()
