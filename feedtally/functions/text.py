@@ -36,9 +36,8 @@ def trigram_codes(name: Column) -> Column:
 
     def runs(points: Column) -> Column:
         def code(first: Column, at: Column) -> Column:
-            return F.shiftleft(first, 42) + F.shiftleft(
-                F.get(points, at + 1), 21
-            ) + F.get(points, at + 2)
+            second, third = F.get(points, at + 1), F.get(points, at + 2)
+            return F.shiftleft(first, 42) + F.shiftleft(second, 21) + third
 
         return F.array_distinct(F.array_compact(F.transform(points, code)))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedtally.functions.arrays import flat_map, let
 from feedtally.functions.names import is_usable, triple_key
-from feedtally.functions.variants import MAX_NESTING, json_string, parse_one_value
+from feedtally.functions.variants import MAX_NESTING, json_boolean, json_string, parse_one_value
 
 _NODE_BODY = (
     "struct<operator: string, negate: variant, children: array<variant>, cpe_match: array<variant>>"
@@ -75,6 +75,11 @@ def node_matches(node: Column) -> Column:
     )
 
 
+def is_vulnerable(match: Column) -> Column:
+    """A VARIANT match's flag: false for a mere platform, null unless it is a JSON boolean."""
+    return json_boolean(match, "$.vulnerable")
+
+
 def tree_mentions(nodes: Column) -> Column:
     """The mentions among walked nodes: the matches of leaves that carry a usable name."""
     matches = flat_map(F.filter(nodes, is_leaf), node_matches)

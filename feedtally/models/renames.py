@@ -13,18 +13,17 @@ from pyspark.sql import functions as F
 from feedtally.functions.names import is_usable, triple_fields, triple_key
 from feedtally.functions.text import jaccard, normal_form, trigrams
 from feedtally.models.training import as_vectors, class_probabilities, with_blank_examples
+from feedtally.operators.edit_search import within_edits
 from feedtally.operators.graphs import connected_components
 from feedtally.operators.joins import join_lookup
 from feedtally.operators.membership import rows_not_in
 from feedtally.operators.revisions import current_entries
-from feedtally.operators.spelling import within_edits
+from feedtally.schemas import VENDOR_PRODUCT
 from feedtally.storage.scratch import materialize, scratch_scope
 from feedtally.storage.warehouse import Output
 
 MAX_EDITS = 3
 
-_PAIR = ("vendor", "product")
-
 
 def corrections(entries: DataFrame) -> DataFrame:
     """The distinct `vendor`, `product` and `dict_product` of deprecations within a vendor."""
@@ -56,10 +55,10 @@ def train_rename_model(corrected: DataFrame, dictionary: DataFrame, model: Outpu
     edges = small.select(node("product").alias("src"), node("dict_product").alias("dst"))
     spellings = materialize(connected_components(edges).select("node.*", "component"))
     others = spellings.toDF("vendor", "dict_product", "dict_component")
-    listed = dictionary.select(*_PAIR).union(spellings.select(*_PAIR)).distinct()
+    listed = dictionary.select(*VENDOR_PRODUCT).union(spellings.select(*VENDOR_PRODUCT)).distinct()
     examples = (
-        _candidates(spellings.select(*_PAIR), listed)
-        .join(spellings, list(_PAIR))
+        _candidates(spellings.select(*VENDOR_PRODUCT), listed)
+        .join(spellings, list(VENDOR_PRODUCT))
         .join(others, ["vendor", "dict_product"], "left")
         .withColumn("label", F.col("component").eqNullSafe(F.col("dict_component")))
     )
@@ -83,24 +82,26 @@ def link_names(
         stored.transform(as_vectors(_candidates(sought, listed)))
         .withColumn("probability", class_probabilities()[1])
         .where(probability >= least)
-        .groupBy(*_PAIR)
+        .groupBy(*VENDOR_PRODUCT)
         .agg(likeliest.alias("link"))
-        .select(*_PAIR, "link.*")
+        .select(*VENDOR_PRODUCT, "link.*")
     )
 
 
 def link_unlisted(dictionary: DataFrame, mentions: DataFrame, model: Output) -> DataFrame:
     """`link_names` for the mentioned products whose name the dictionary lacks."""
-    listed = dictionary.select(*_PAIR).distinct()
-    return link_names(rows_not_in(mentions.select(*_PAIR).distinct(), listed), listed, model)
+    listed = dictionary.select(*VENDOR_PRODUCT).distinct()
+    return link_names(
+        rows_not_in(mentions.select(*VENDOR_PRODUCT).distinct(), listed), listed, model
+    )
 
 
 def _candidates(sought: DataFrame, listed: DataFrame) -> DataFrame:
     near = materialize(within_edits(sought, listed, MAX_EDITS).where(F.col("distance") > 0))
-    rivalry = near.groupBy(*_PAIR).agg(
+    rivalry = near.groupBy(*VENDOR_PRODUCT).agg(
         F.count("*").alias("candidates"), F.min("distance").alias("nearest")
     )
-    return join_lookup(near, rivalry, _PAIR).withColumn("inputs", F.array(*_features()))
+    return join_lookup(near, rivalry, VENDOR_PRODUCT).withColumn("inputs", F.array(*_features()))
 
 
 def _features() -> list[Column]:

@@ -9,15 +9,14 @@ words like 'backup' that are common in prose, and favours products that are ofte
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtally.functions.arrays import flat_map, let
+from feedtally.functions.arrays import flat_map, once
 from feedtally.functions.text import words_and_pairs
 from feedtally.operators.configurations import with_mentioned_triples
 from feedtally.operators.joins import join_lookup
+from feedtally.schemas import VENDOR_PRODUCT
 from feedtally.storage.scratch import materialize, scratch_scope
 from feedtally.storage.warehouse import Table
 
-_PAIR = ("vendor", "product")
-
 # Every text has this term, so that a description without a known word gets the usual suspects.
 _ANY_TEXT = ""
 
@@ -34,49 +33,53 @@ def train_suggestions(
     A product's score is that of its best term. So the best `places` products of each term are all
     that the best `places` suggestions can need, and keeping only those loses nothing.
     """
-
-    def confirmed(said: Column) -> Column:
-        def of_pair(pair: Column) -> Column:
-            terms = F.array_intersect(_terms(pair), said)
-            return F.transform(terms, lambda term: F.struct(term.alias("term"), pair.alias("pair")))
-
-        pairs = F.array_distinct(
-            F.transform("triples", lambda key: F.substring_index(key, ":", -2))
-        )
-        return F.struct(said.alias("said"), flat_map(pairs, of_pair).alias("confirmed"))
-
-    described = with_mentioned_triples(history.dropna(subset="description"))
-    evidence = described.select(F.inline(F.array(let(_terms(F.col("description")), confirmed))))
-    name_terms = F.explode(_terms(F.concat_ws(":", *_PAIR))).alias("term")
-    names = dictionary.select(*_PAIR).distinct().select(*_PAIR, name_terms)
-    past = materialize(evidence)
-    listed = materialize(names)
-    uses = past.select(F.explode("said").alias("term"), F.lit(True).alias("in_prose"))
+    past = materialize(_evidence(history))
+    name_terms = F.explode(_terms(F.concat_ws(":", *VENDOR_PRODUCT)))
+    listed = materialize(
+        dictionary.select(*VENDOR_PRODUCT).distinct().withColumn("term", name_terms)
+    )
     term_counts = (
-        uses.union(listed.select("term", F.lit(False)))
+        past.selectExpr("explode(said) AS term", "1 AS uses", "0 AS products")
+        .unionByName(listed.selectExpr("term", "0 AS uses", "1 AS products"))
         .groupBy("term")
-        .agg(
-            F.count_if("in_prose").alias("uses"),
-            F.count_if(~F.col("in_prose")).alias("products"),
-        )
+        .agg(F.sum("uses").alias("uses"), F.sum("products").alias("products"))
     )
-    halves = [F.split("pair", ":")[at].alias(field) for at, field in enumerate(_PAIR)]
-    hits = past.select(F.inline("confirmed")).groupBy("term", *halves).count()
+    hits = past.select(F.inline("confirmed")).groupBy("term", *VENDOR_PRODUCT).count()
+
     guess = _GUESS_WEIGHT / F.col("products")
     score = (F.coalesce("count", F.lit(0)) + guess) / (F.col("uses") + _GUESS_WEIGHT)
-    scored = join_lookup(listed, term_counts, ["term"]).join(hits, ["term", *_PAIR], "left")
-    model.replace(
-        _best(scored.select("term", *_PAIR, score.alias("score")), "term", places).drop("place")
+    scored = (
+        join_lookup(listed, term_counts, ["term"])
+        .join(hits, ["term", *VENDOR_PRODUCT], "left")
+        .select("term", *VENDOR_PRODUCT, score.alias("score"))
     )
+    model.replace(_best(scored, "term", places).drop("place"))
 
 
 def suggest(vulnerabilities: DataFrame, model: Table, places: int = 3) -> DataFrame:
     """Per `cve_id` with a description, the likeliest listed products by `place`, with a `score`."""
     described = vulnerabilities.dropna(subset="description")
     said = described.select("cve_id", F.explode(_terms(F.col("description"))).alias("term"))
-    scored = join_lookup(said, model.read(), ["term"]).groupBy("cve_id", *_PAIR)
+    scored = join_lookup(said, model.read(), ["term"]).groupBy("cve_id", *VENDOR_PRODUCT)
     best = _best(scored.agg(F.max("score").alias("score")), "cve_id", places)
-    return best.select("cve_id", "place", *_PAIR, "score")
+    return best.select("cve_id", "place", *VENDOR_PRODUCT, "score")
+
+
+def _evidence(history: DataFrame) -> DataFrame:
+    """Per description, the terms `said`, and those `confirmed` by a mentioned name."""
+
+    def confirmed_by(pair: Column) -> Column:
+        vendor, product = F.substring_index(pair, ":", 1), F.substring_index(pair, ":", -1)
+        named = F.struct(vendor.alias("vendor"), product.alias("product"))
+        terms = F.array_intersect(_terms(pair), "said")
+        return F.transform(terms, lambda term: named.withField("term", term))
+
+    pairs = F.array_distinct(F.transform("triples", lambda key: F.substring_index(key, ":", -2)))
+    return (
+        with_mentioned_triples(history.dropna(subset="description"))
+        .withColumn("said", once(_terms(F.col("description"))))
+        .select("said", flat_map(pairs, confirmed_by).alias("confirmed"))
+    )
 
 
 def _terms(text: Column) -> Column:
@@ -85,5 +88,7 @@ def _terms(text: Column) -> Column:
 
 def _best(scored: DataFrame, group: str, places: int) -> DataFrame:
     # Of equal scores the shorter name wins, since less of it is missing from the text.
-    ranking = Window.partitionBy(group).orderBy(F.desc("score"), F.length("product"), *_PAIR)
+    ranking = Window.partitionBy(group).orderBy(
+        F.desc("score"), F.length("product"), *VENDOR_PRODUCT
+    )
     return scored.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)

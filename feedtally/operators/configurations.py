@@ -7,22 +7,19 @@ What is needed of a node is always computed a step before its matches are explod
 step, Spark would copy the whole node into every match's row.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.functions.arrays import let, once
-from feedtally.functions.names import is_usable, product_of, triple_fields, triple_key
+from feedtally.functions.names import is_usable, triple_fields, triple_key
 from feedtally.functions.trees import (
     is_leaf,
+    is_vulnerable,
     mentioned_triples,
     node_matches,
     parse_tree,
     record_mentions,
 )
-from feedtally.functions.variants import json_boolean, json_string
-from feedtally.operators.membership import mark_listed
+from feedtally.functions.variants import json_string
 from feedtally.session import require_settings
 
 # The column for each bound of a match's version range, and the bound's key in the feed.
@@ -37,9 +34,8 @@ VERSION_BOUNDS = {
 def root_texts(records: DataFrame) -> DataFrame:
     """One row per root, with `root_pos` and `root_text`; one with nulls if there is no root."""
     require_settings(records.sparkSession)
-    return records.select(
-        "*", F.posexplode_outer("nodes").alias("root_pos", "root_text")
-    ).drop("nodes")
+    roots = F.posexplode_outer("nodes").alias("root_pos", "root_text")
+    return records.select("*", roots).drop("nodes")
 
 
 def tree_nodes(records: DataFrame) -> DataFrame:
@@ -73,7 +69,7 @@ def leaf_matches(records: DataFrame) -> DataFrame:
         .withColumn("node_path", node["path"])
         .select("*", F.inline(node_matches(node)))
         .dropna(subset="uri")
-        .withColumns({"vulnerable": json_boolean(match, "$.vulnerable"), **bounds})
+        .withColumns({"vulnerable": is_vulnerable(match), **bounds})
         .drop("node", "match")
     )
 
@@ -123,85 +119,3 @@ def shadowed_names(revisions: DataFrame) -> DataFrame:
         )
         .where(F.col("occurrences") > 0)
     )
-
-
-def satisfiable_roots(revisions: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Per `cve_id`, count the roots that hold when exactly the dictionary's products are true.
-
-    The matches of all leaves are looked up in one join and reduced to a verdict per leaf. The bare
-    nodes of a root, no more than one input cell held, are then gathered and evaluated in one row.
-    """
-    node = F.col("node")
-    products = F.transform(
-        node_matches(node)["uri"], lambda uri: F.when(is_usable(uri), product_of(uri))
-    )
-    bare_node = F.struct(
-        node["path"].alias("path"),
-        node["depth"].alias("depth"),
-        is_leaf(node).alias("is_leaf"),
-        node["body"]["operator"].eqNullSafe("AND").alias("needs_all"),
-        json_boolean(node["body"]["negate"]).eqNullSafe(True).alias("negate"),
-    )
-    inputs = (
-        root_texts(revisions)
-        .withColumn("node", F.explode_outer(parse_tree(F.col("root_text"), F.col("root_pos"))))
-        .select(
-            "cve_id",
-            "root_pos",
-            F.when(node.isNotNull(), bare_node).alias("node"),
-            F.when(is_leaf(node), F.array_distinct(products)).alias("product"),
-        )
-        .withColumn("product", F.explode_outer("product"))
-    )
-    matched = F.when(node["needs_all"], F.bool_and("listed")).otherwise(F.bool_or("listed"))
-    trees = (
-        mark_listed(inputs, dictionary)
-        .groupBy("cve_id", "root_pos", "node")
-        .agg(matched.alias("matched"))
-        .groupBy("cve_id", "root_pos")
-        .agg(F.collect_list(node.withField("matched", F.col("matched"))).alias("nodes"))
-    )
-    return (
-        trees.select("cve_id", once(_root_value(F.col("nodes"))).alias("value"))
-        .groupBy("cve_id")
-        .agg(
-            F.count("value").cast("int").alias("roots"),
-            F.count_if("value").cast("int").alias("true_roots"),
-        )
-        .withColumn("covered", F.col("true_roots") > 0)
-    )
-
-
-def _root_value(nodes: Column) -> Column:
-    """Evaluate bare nodes from the deepest level up; null if there are none.
-
-    A level is settled by set operations on node paths, which stay linear however wide it is.
-    """
-
-    def parents(paths: Column) -> Column:
-        return F.transform(paths, lambda path: F.regexp_replace(path, r"\.[0-9]+$", ""))
-
-    def evaluate_level(below: Column, depth: Column) -> Column:
-        def paths(test: Callable[[Column], Column]) -> Column:
-            return F.filter(nodes, lambda node: (node["depth"] == depth) & test(node))["path"]
-
-        def with_negation(holding: Column) -> Column:
-            plain, negated = paths(lambda node: ~node["negate"]), paths(lambda node: node["negate"])
-            true = F.concat(F.array_intersect(plain, holding), F.array_except(negated, holding))
-            false = F.concat(F.array_except(plain, holding), F.array_intersect(negated, holding))
-            return F.struct(true.alias("true"), false.alias("false"))
-
-        matched_leaves = paths(lambda node: node["matched"])
-        need_all = paths(lambda node: node["needs_all"] & ~node["is_leaf"])
-        need_one = paths(lambda node: ~node["needs_all"])
-        holding = F.concat(
-            matched_leaves,
-            F.array_except(need_all, parents(below["false"])),
-            F.array_intersect(need_one, parents(below["true"])),
-        )
-        return let(holding, with_negation)
-
-    depths = F.sequence(F.array_max(nodes["depth"]), F.lit(0))
-    none = F.array().cast("array<string>")
-    top = F.aggregate(depths, F.struct(none.alias("true"), none.alias("false")), evaluate_level)
-    return F.array_size(top["true"]) > 0

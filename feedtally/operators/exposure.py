@@ -1,25 +1,13 @@
-"""Which products and vendors the current vulnerabilities name, alone and together.
+"""Which products and vendors the current vulnerabilities name.
 
 Every function takes one row per `cve_id`, as `current_revisions` gives them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtally.functions.arrays import let, slices
-from feedtally.functions.names import product_of, triple_fields
-from feedtally.functions.trees import mentioned_triples, parse_tree, tree_mentions
-from feedtally.functions.variants import json_boolean
-from feedtally.operators.configurations import (
-    mentioned_products,
-    mentions,
-    root_texts,
-    with_mentioned_names,
-)
-from feedtally.operators.joins import TILE_ROWS, join_in_tiles, join_lookup
+from feedtally.operators.configurations import mentioned_products, mentions
 from feedtally.schemas import TRIPLE
-from feedtally.session import spread
-from feedtally.storage.scratch import materialize
 
 
 def product_exposure(revisions: DataFrame) -> DataFrame:
@@ -61,90 +49,3 @@ def top_vendors(revisions: DataFrame, places: int = 10) -> DataFrame:
         .where(F.col("place") <= places)
         .select("feed_year", "place", "vendor", "cves", "products", "previous_cves")
     )
-
-
-def runs_on(revisions: DataFrame) -> DataFrame:
-    """Rows of `cve_id`, `software` and `platform`, as triple keys, per link of an AND root.
-
-    Such a root links what it marks vulnerable to what it marks not vulnerable. Both lists are cut
-    into slices and shuffled before they are multiplied, so a huge root is shared among tasks.
-    """
-
-    def sides(found: Column) -> Column:
-        def marked(flag: bool) -> Column:
-            chosen = F.filter(found, lambda m: json_boolean(m["match"], "$.vulnerable") == flag)
-            return let(mentioned_triples(chosen), lambda triples: slices(triples, TILE_ROWS))
-
-        return F.array(F.struct(marked(True).alias("software"), marked(False).alias("platform")))
-
-    def sides_of_and_root(nodes: Column) -> Column:
-        return F.when(
-            F.get(nodes, 0)["body"]["operator"] == "AND", let(tree_mentions(nodes), sides)
-        )
-
-    def multiply(rows: DataFrame) -> DataFrame:
-        with_platform = rows.withColumn("platform", F.explode("platform"))
-        return with_platform.withColumn("software", F.explode("software"))
-
-    nodes = parse_tree(F.col("root_text"), F.col("root_pos"))
-    roots = root_texts(revisions).select("cve_id", F.inline(let(nodes, sides_of_and_root)))
-    tiles = spread(multiply(roots), *roots.columns)
-    return multiply(tiles).where(F.col("software") != F.col("platform"))
-
-
-def platform_links(revisions: DataFrame) -> DataFrame:
-    """One row per vulnerable product and platform, with the number of `cves` that link them."""
-    links = runs_on(revisions).groupBy("software", "platform")
-    return links.agg(F.count_distinct("cve_id").alias("cves")).select(
-        *triple_fields(F.col("software")), *triple_fields(F.col("platform"), "platform_"), "cves"
-    )
-
-
-def co_mentions(revisions: DataFrame) -> DataFrame:
-    """The pairs of product names that at least two vulnerabilities mention together. Exact.
-
-    Pairing all products of each vulnerability would be quadratic in the widest ones, mostly for
-    pairs that never meet again. So each product sits out the widest of its vulnerabilities. A pair
-    that shares two still meets in the narrower one, and can have missed only one meeting: the
-    narrower of the two that its products sat out. One lookup settles that.
-    """
-    postings = materialize(
-        with_mentioned_names(revisions)
-        .withColumn("products", F.array_distinct(F.transform("uris", product_of)))
-        .withColumn("cve", F.struct(F.array_size("products").alias("width"), "cve_id"))
-        # A plain explode would have Spark parse the trees twice more, to filter out empty arrays.
-        .select("cve", F.explode_outer("products").alias("product"))
-        .dropna(subset="product")
-    )
-    products = postings.groupBy("product").agg(
-        F.count("*").alias("cves"), F.max("cve").alias("widest")
-    )
-    present = join_lookup(postings, products, ["product"]).where(F.col("cve") != F.col("widest"))
-    sizes = present.groupBy("cve").agg(
-        F.count("*").alias("left_rows"), F.count("*").alias("right_rows")
-    )
-    members = join_lookup(present, sizes.where(F.col("left_rows") > 1), ["cve"])
-    members = materialize(
-        members.select("cve", "left_rows", "right_rows", F.struct(*products.columns).alias("a"))
-    )
-
-    a, b = F.col("a"), F.col("b")
-    a_sat_out_first = a["widest"] <= b["widest"]
-    met = (
-        join_in_tiles(members, members.withColumnRenamed("a", "b"), ["cve"])
-        .where(a["product"] < b["product"])
-        .groupBy(a, b)
-        .count()
-        .withColumn("cve", F.least(a["widest"], b["widest"]))
-        .withColumn("product", F.when(a_sat_out_first, b["product"]).otherwise(a["product"]))
-    )
-    checked = join_lookup(met, postings.withColumn("missed", F.lit(1)), ["cve", "product"], "left")
-    shared = F.col("count") + F.coalesce("missed", F.lit(0))
-    return checked.where(shared >= 2).select(
-        a["product"].alias("product_a"),
-        b["product"].alias("product_b"),
-        shared.alias("shared_cves"),
-        a["cves"].alias("cves_a"),
-        b["cves"].alias("cves_b"),
-        (shared / (a["cves"] + b["cves"] - shared)).alias("jaccard"),
-    )

@@ -4,7 +4,6 @@ Each iteration is a few joins. Its result is written to shared scratch space, wh
 lineage, survives lost executors, and yields the counts that decide when to stop.
 """
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -14,6 +13,8 @@ from feedtally.operators.joins import join_lookup
 from feedtally.operators.unions import stack
 from feedtally.storage.scratch import materialize, materialize_measuring
 
+_ENDS = ("src", "dst")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row per `node` on an edge, with a `component` that is one of the nodes connected to it.
@@ -22,31 +23,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph. Fresh hashes each time shrink even a long path by a constant factor, so the number of
     iterations is logarithmic (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020).
     """
-    both_ways = F.array(
-        F.struct(F.col("src").alias("node"), F.col("dst").alias("other")),
-        F.struct(F.col("dst").alias("node"), F.col("src").alias("other")),
-    )
     contractions = []
     for iteration in count():
-        lowest = F.least(
-            *(
-                F.struct(F.xxhash64(F.lit(iteration), end).alias("hash"), F.col(end).alias("node"))
-                for end in ("node", "other")
-            )
-        )
-        ends = edges.select(F.inline(both_ways))
-        choices = ends.groupBy("node").agg(F.min(lowest)["node"].alias("component"))
+        choices = _lowest_neighbours(edges, seed=iteration)
         contractions.append(choices)
-        merged = _relabel(_relabel(edges, "src", choices), "dst", choices)
-        between = merged.where(F.col("src") != F.col("dst")).select(
-            F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-        )
+        merged = _relabel(_relabel(edges, "src", choices), "dst", choices).where("src != dst")
+        between = merged.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
         edges, seen = materialize_measuring(between.distinct(), edges=F.count("*"))
         if not seen["edges"]:
             break
-    return reduce(
-        lambda later, earlier: _relabel(earlier, "component", later), reversed(contractions)
-    )
+
+    components = contractions.pop()
+    while contractions:
+        components = _relabel(contractions.pop(), "component", components)
+    return components
 
 
 def shortest_ways_out(edges: DataFrame) -> DataFrame:
@@ -56,31 +46,21 @@ def shortest_ways_out(edges: DataFrame) -> DataFrame:
     that its open targets know, and skips an open target that has at most one open target itself.
     Chains therefore halve each time, while open edges never multiply, not even in loops and forks.
     """
-    is_end, hops = F.col("is_end"), F.col("hops")
-    measures = {
-        "open": F.count_if(~is_end),
-        "ends": F.count_if(is_end),
-        "hops": F.sum(F.when(is_end, hops)),
-    }
-    ways, before = edges.select("src", "dst", is_end, F.lit(1).alias("hops")), None
+    is_end = F.col("is_end")
+    ways = edges.selectExpr("src", "dst", "is_end", "1L AS hops")
+    found_before = None
     while True:
-        shortest = ways.where(F.col("src") != F.col("dst")).groupBy("src", "dst", is_end)
-        ways, seen = materialize_measuring(shortest.agg(F.min(hops).alias("hops")), **measures)
-        if not seen.pop("open") or seen == before:
-            return ways.where(is_end).drop("is_end")
-        before = seen
-
-        open_ways = ways.where(~is_end)
-        forks = open_ways.groupBy("src").count().where(F.col("count") > 1).select("src")
-        # A fork is not skipped: whoever reaches it stays there, at no cost.
-        staying = forks.select("src", F.col("src").alias("dst"), F.lit(False), F.lit(0))
-        skipping = join_lookup(open_ways, forks, ["src"], "left_anti")
-        onward = ways.where(is_end).union(skipping).union(staying)
-        extended = open_ways.select("src", F.col("dst").alias("via"), hops.alias("so_far")).join(
-            onward.withColumnRenamed("src", "via"), "via"
+        ways, seen = materialize_measuring(
+            ways.where("src != dst").groupBy("src", "dst", is_end).agg(F.min("hops").alias("hops")),
+            open=F.count_if(~is_end),
+            ends=F.count_if(is_end),
+            hops=F.sum(F.when(is_end, F.col("hops"))),
         )
-        longer = extended.select("src", "dst", is_end, F.col("so_far").cast("long") + hops)
-        ways = ways.where(is_end).union(longer)
+        # Ways to an end only appear or get shorter, so equal totals mean that none has changed.
+        found = seen["ends"], seen["hops"]
+        if not seen["open"] or found == found_before:
+            return ways.where(is_end).drop("is_end")
+        ways, found_before = ways.where(is_end).unionByName(_extended(ways)), found
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -93,10 +73,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     base amounts follow from the flows' totals, because the scores always sum to 1.
     """
     edges = materialize(edges)
-    ends = F.explode(
-        F.create_map(F.lit(False), "src", F.lit(True), "dst")
-    ).alias("incoming", "node")
-    degrees = edges.select(ends).groupBy("node").agg(
+    ends = edges.selectExpr("stack(2, src, false, dst, true) AS (node, incoming)")
+    degrees = ends.groupBy("node").agg(
         F.count_if("incoming").alias("in_degree"),
         F.count_if(~F.col("incoming")).alias("out_degree"),
     )
@@ -119,6 +97,32 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     return nodes.join(scores, "node").drop("out_degree")
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Per `node`, as its `component`, whichever of it and its neighbours has the lowest hash."""
+    hashed = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in _ENDS)
+    ends = edges.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*hashed).alias("lower"))
+    return ends.groupBy("node").agg(F.min("lower")["node"].alias("component"))
+
+
+def _extended(ways: DataFrame) -> DataFrame:
+    """Each open way, continued by the ways that start at its target."""
+    open_ways = ways.where("NOT is_end")
+    forks = open_ways.groupBy("src").count().where("count > 1").select("src")
+    onward = stack(
+        [
+            ways.where("is_end"),
+            join_lookup(open_ways, forks, ["src"], "left_anti"),
+            # A fork is not skipped: whoever reaches it stays there, at no cost.
+            forks.selectExpr("src", "src AS dst", "false AS is_end", "0L AS hops"),
+        ]
+    )
+    return (
+        open_ways.selectExpr("src", "dst AS via", "hops AS so_far")
+        .join(onward.withColumnRenamed("src", "via"), "via")
+        .selectExpr("src", "dst", "is_end", "so_far + hops AS hops")
+    )
+
+
 def _base_amounts(totals: list[float], iterations: int) -> list[float]:
     """What every node starts with, and then gets in each iteration, given the flows' totals."""
     nodes, *later = totals

@@ -29,6 +29,11 @@ def join_lookup(
     return joined.select(*dict.fromkeys(rows.columns + joined.columns[1:]))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side made by exploding, which Spark takes to be as small as its input."""
+    return rows.hint("merge")
+
+
 def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join for keys with many rows on both sides, where the pairs are the wanted result.
 
@@ -51,5 +56,5 @@ def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
         return spread(copies.drop("left_rows", "right_rows"), *keys)
 
     keys = [*on, "left_tile", "right_tile"]
-    pairs = tiled(left, "left", "right").join(tiled(right, "right", "left").hint("merge"), keys)
+    pairs = tiled(left, "left", "right").join(never_broadcast(tiled(right, "right", "left")), keys)
     return pairs.drop("left_tile", "right_tile")

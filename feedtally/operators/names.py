@@ -52,13 +52,12 @@ def entry_names(entries: DataFrame) -> DataFrame:
 def broken_rules(names: DataFrame) -> DataFrame:
     """Repeat each row once per `rule` of the naming standard that its `uri` breaks."""
     uri, tokens = F.col("uri"), F.col("_tokens")
+    part = F.coalesce(F.get(tokens, PREFIX_TOKENS), F.lit(""))
     rules = {
         "null_name": uri.isNull(),
         "prefix": ~uri.startswith(NAME_PREFIX),
         "token_count": F.array_size(tokens) != NAME_TOKENS,
-        "part": (
-            F.array_size(tokens) <= PREFIX_TOKENS
-        ) | ~F.get(tokens, PREFIX_TOKENS).isin(*PARTS),
+        "part": uri.isNotNull() & ~part.isin(*PARTS),
         "empty_field": F.array_contains(tokens, ""),
         "upper_case": uri.rlike("[A-Z]"),
         "white_space": uri.rlike(r"[ \t\r\n]"),

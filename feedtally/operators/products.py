@@ -46,7 +46,5 @@ def vendor_shares(products: DataFrame) -> DataFrame:
         "cnt",
         (F.col("vendors_so_far") - F.col("vendors_before")).alias("place"),
         (F.col("cnt") / F.col("total")).alias("share"),
-        (
-            (F.col("products_so_far") - F.col("products_before")) / F.col("total")
-        ).alias("running_share"),
+        F.expr("(products_so_far - products_before) / total").alias("running_share"),
     )

@@ -74,9 +74,8 @@ def _roll_up(names: DataFrame) -> DataFrame:
         total("version_count"),
     ]
     level = F.when(F.grouping("vendor") == 1, "part").otherwise("vendor").alias("level")
-    groups = vendors.groupingSets(
-        [["part", "vendor"], ["part"]], "part", "vendor"
-    ).agg(level, *measures)
+    levels = vendors.groupingSets([["part", "vendor"], ["part"]], "part", "vendor")
+    groups = levels.agg(level, *measures)
     # A rollup would give no total for an empty table.
     overall = vendors.agg(F.lit("total").alias("level"), *measures)
     return groups.unionByName(overall, allowMissingColumns=True).select(

@@ -1,12 +1,10 @@
-"""Relations between names, vendors and products: replacements, aliases and platforms."""
+"""Names that stand for each other: replacements of deprecated names, and aliases of vendors."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.functions.names import triple_fields
 from feedtally.operators.configurations import mentions
-from feedtally.operators.exposure import runs_on
-from feedtally.operators.graphs import connected_components, page_rank, shortest_ways_out
+from feedtally.operators.graphs import connected_components, shortest_ways_out
 from feedtally.operators.joins import join_lookup
 from feedtally.operators.revisions import current_entries
 from feedtally.storage.scratch import materialize
@@ -68,13 +66,3 @@ def vendor_groups(names: DataFrame, most_vendors: int = 5, least_shared: int = 2
     return join_lookup(members, groups, ["component"]).select(
         F.col("node").alias("vendor"), F.col("count").alias("links"), "group_vendor", "group_size"
     )
-
-
-def platform_scores(revisions: DataFrame) -> DataFrame:
-    """Per triple, the products that run on it directly and its PageRank among all platforms."""
-    links = runs_on(revisions).select(
-        F.col("software").alias("src"), F.col("platform").alias("dst")
-    )
-    return page_rank(links.distinct()).select(
-        *triple_fields(F.col("node")), F.col("in_degree").alias("dependents"), "score"
-    )

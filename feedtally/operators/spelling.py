@@ -1,206 +1,45 @@
-"""Finding the dictionary products that a mentioned name may be another spelling of.
+"""Finding the dictionary products that a mentioned name may be another spelling of."""
 
-All searches are exact, and none compares all names of a vendor. Names get block keys such that
-every true pair shares one, and only names in one block are compared. Common endings like
-'_firmware' crowd some blocks; the names in those get finer keys and are not compared there.
-"""
-
-from functools import reduce
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.functions.arrays import once
-from feedtally.functions.text import jaccard, normal_form, trigram_codes
-from feedtally.operators.joins import join_in_tiles, join_lookup
+from feedtally.functions.text import normal_form
+from feedtally.operators.edit_search import within_edits
 from feedtally.operators.membership import rows_not_in
-from feedtally.operators.unions import labelled_union, stack
-from feedtally.session import spread
-from feedtally.storage.scratch import materialize, materialize_measuring
-
-# A block is crowded if both of its sides have more names than this.
-CROWDED = 64
-
-# Keeps floating-point error from making a filter stricter than it should be.
-_SLACK = 1e-9
-
-_PAIR = ("vendor", "product")
+from feedtally.operators.trigram_search import sharing_trigrams
+from feedtally.schemas import VENDOR_PRODUCT
 
 
 def same_normal_form(dictionary: DataFrame, mentions: DataFrame) -> DataFrame:
     """Match mentioned vendor and product pairs to listed ones that differ only in form."""
-    forms = {f"normal_{field}": normal_form(F.col(field)) for field in _PAIR}
-    listed = dictionary.select(*_PAIR).distinct()
-    mentioned = mentions.groupBy(*_PAIR).agg(F.count("*").alias("mentions"))
-    candidates = listed.withColumns(forms).withColumnsRenamed({f: f"dict_{f}" for f in _PAIR})
+    forms = {f"normal_{field}": normal_form(F.col(field)) for field in VENDOR_PRODUCT}
+    listed = dictionary.select(*VENDOR_PRODUCT).distinct()
+    mentioned = mentions.groupBy(*VENDOR_PRODUCT).agg(F.count("*").alias("mentions"))
+    candidates = listed.withColumns(forms).toDF("dict_vendor", "dict_product", *forms)
     return (
-        rows_not_in(mentioned, listed, _PAIR)
+        rows_not_in(mentioned, listed, VENDOR_PRODUCT)
         .withColumns(forms)
         .where((F.col("normal_vendor") != "") & (F.col("normal_product") != ""))
         .join(candidates, list(forms))
-        .select(*_PAIR, "dict_vendor", "dict_product", "mentions")
+        .select(*VENDOR_PRODUCT, "dict_vendor", "dict_product", "mentions")
     )
 
 
 def nearest_products(dictionary: DataFrame, mentions: DataFrame, max_edits: int = 2) -> DataFrame:
     """Per unlisted vendor and product, the vendor's nearest listed product within `max_edits`."""
-    listed = dictionary.select(*_PAIR).distinct()
-    unlisted = rows_not_in(mentions.select(*_PAIR).distinct(), listed)
+    listed = dictionary.select(*VENDOR_PRODUCT).distinct()
+    unlisted = rows_not_in(mentions.select(*VENDOR_PRODUCT).distinct(), listed)
     nearest = F.min(F.struct("distance", "dict_product")).alias("nearest")
     return (
         within_edits(unlisted, listed, max_edits)
-        .groupBy(*_PAIR)
+        .groupBy(*VENDOR_PRODUCT)
         .agg(nearest, F.count("*").alias("candidates"))
-        .select(*_PAIR, "nearest.dict_product", "nearest.distance", "candidates")
+        .select(*VENDOR_PRODUCT, "nearest.dict_product", "nearest.distance", "candidates")
     )
 
 
 def similar_products(dictionary: DataFrame, mentions: DataFrame, least: float = 0.7) -> DataFrame:
     """Pairs of an unlisted and a listed product with a trigram similarity of `least` or more."""
     listed = dictionary.select("product").distinct()
-    return sharing_trigrams(
-        rows_not_in(mentions.select("product").distinct(), listed), listed, least
-    )
-
-
-def within_edits(
-    sought: DataFrame, listed: DataFrame, max_edits: int, crowded: int = CROWDED
-) -> DataFrame:
-    """Pairs of a sought `product` and a `dict_product` of its `vendor`, with their edit `distance`.
-
-    A listed name is cut into one segment more than there are edits, so one segment survives in
-    the sought name, near its place (Pass-Join: Li, Deng, Wang and Feng, VLDB 2011). Names in
-    crowded blocks are keyed by what is left of them after up to `max_edits` deletions instead,
-    which two names share only if they are close.
-    """
-    name = F.col("product")
-    keys = F.when(F.col("is_listed"), _own_segments(name, max_edits)).otherwise(
-        _sought_segments(name, max_edits)
-    )
-    entries = _sides(sought, listed).select("*", F.inline(keys))
-    # A long name has so many deletions that comparing it stays cheaper, unless the block is huge.
-    is_crowded = _smaller_side() > F.pow(F.col("listed_length") / 8, max_edits) * crowded
-    blocks, seen = materialize_measuring(_with_block_sizes(entries), crowded=F.count_if(is_crowded))
-    on = ["vendor", "block"]
-    pairs = join_in_tiles(*_apart(blocks.where(~is_crowded).drop("listed_length"), "product"), on)
-    if seen["crowded"]:
-        names = spread(blocks.where(is_crowded).select(*_PAIR, "is_listed").distinct(), *_PAIR)
-        remains = reduce(
-            _delete_one, range(max_edits), names.withColumns({"rest": name, "at": F.lit(1)})
-        )
-        fine = remains.select(*names.columns, F.xxhash64("rest").alias("block"))
-        sought_remains, listed_remains = _apart(fine, "product")
-        # Spark takes exploded rows for as few as the names, and would broadcast them.
-        pairs = pairs.unionByName(sought_remains.join(listed_remains.hint("merge"), on[::-1]))
-
-    distance = F.levenshtein(name, "dict_product", max_edits)
-    measured = pairs.select(*_PAIR, "dict_product", distance.alias("distance"))
-    return measured.where(F.col("distance") >= 0).distinct()
-
-
-def sharing_trigrams(
-    sought: DataFrame, listed: DataFrame, least: float, crowded: int = CROWDED
-) -> DataFrame:
-    """Pairs of a sought `product` and a `dict_product` whose `similarity` is `least` or more.
-
-    Similarity is the Jaccard index of the trigrams. With each name's trigrams sorted rarest first,
-    a similar name can lack only a few of them, so the first one they share is among the first few
-    (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006). The same holds for the second and
-    later shared trigrams, and a crowded block is split by adding the next of those to its key.
-    """
-    grams = _sides(sought, listed).withColumn("gram", F.explode(trigram_codes(F.col("product"))))
-    grams = materialize(grams)
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    entries = materialize(
-        spread(join_lookup(grams, grams.groupBy("gram").count(), ["gram"], "left"), "product")
-        .groupBy("product", "is_listed")
-        .agg(by_rarity.alias("grams"), F.lit(0).cast("long").alias("block"), F.lit(0).alias("used"))
-    )
-
-    used, size = F.col("used"), F.size("grams")
-    needed = F.ceil(size * least - _SLACK).cast("int")
-    is_crowded = (_smaller_side() > crowded) & (used <= size)
-    settled = []
-    for shared in count():
-        # One place past the last trigram stands for 'shares nothing more'.
-        next_places = F.sequence(used + 1, F.least(size - needed + shared + 1, size + 1))
-        finer = entries.withColumn("used", F.explode(next_places)).withColumn(
-            "block", F.xxhash64("block", F.lit(shared), F.get("grams", used - 1))
-        )
-        blocks, seen = materialize_measuring(
-            _with_block_sizes(finer), crowded=F.count_if(is_crowded)
-        )
-        settled.append(blocks.where(~is_crowded).withColumn("at_most", size - used + shared + 1))
-        if not seen["crowded"]:
-            break
-        entries = blocks.where(is_crowded).select(*entries.columns)
-
-    sides = _apart(stack(settled).drop("used"), "product", "grams", "at_most")
-    overlap = (size + F.size("dict_grams")) * (least / (1 + least)) - _SLACK
-    similarity = once(jaccard(F.col("grams"), F.col("dict_grams")))
-    return (
-        join_in_tiles(*sides, ["block"])
-        .where(F.least("at_most", "dict_at_most") >= overlap)
-        .select("product", "dict_product", similarity.alias("similarity"))
-        .where(F.col("similarity") >= least)
-        .distinct()
-    )
-
-
-def _sides(sought: DataFrame, listed: DataFrame) -> DataFrame:
-    return spread(labelled_union({False: sought, True: listed}, "is_listed"), *sought.columns)
-
-
-def _apart(entries: DataFrame, *own: str) -> tuple[DataFrame, DataFrame]:
-    """The sought and the listed entries; the latter's columns `own` get the prefix 'dict_'."""
-    listed = entries.where("is_listed").withColumnsRenamed({name: f"dict_{name}" for name in own})
-    return entries.where("NOT is_listed").drop("is_listed"), listed.drop("is_listed")
-
-
-def _with_block_sizes(entries: DataFrame) -> DataFrame:
-    """The entries of blocks that have names on both sides, with the size of each side."""
-    sizes = entries.groupBy("block").agg(
-        F.count_if(~F.col("is_listed")).alias("left_rows"),
-        F.count_if("is_listed").alias("right_rows"),
-    )
-    return join_lookup(entries, sizes.where(_smaller_side() > 0).hint("merge"), ["block"])
-
-
-def _smaller_side() -> Column:
-    return F.least("left_rows", "right_rows")
-
-
-def _segment(name: Column, length: Column, index: Column, shift: Column, segments: int) -> Column:
-    """The block of the part of `name` that lies `shift` beside a segment of a name of `length`."""
-    start, end = ((length * at / segments).cast("int") for at in (index, index + 1))
-    block = F.xxhash64("vendor", length, index, F.substring(name, start + shift + 1, end - start))
-    return F.struct(block.alias("block"), length.alias("listed_length"))
-
-
-def _own_segments(name: Column, max_edits: int) -> Column:
-    indexes = F.sequence(F.lit(0), F.lit(max_edits))
-    return F.transform(
-        indexes, lambda at: _segment(name, F.length(name), at, F.lit(0), max_edits + 1)
-    )
-
-
-def _sought_segments(name: Column, max_edits: int) -> Column:
-    # Some segment survives with at most as many edits before it as there are segments before it,
-    # and likewise after it. Those edits shift the segment and change the length of the name.
-    cases = [
-        [index, before, before + after]
-        for index in range(max_edits + 1)
-        for before in range(-index, index + 1)
-        for after in range(index - max_edits, max_edits - index + 1)
-    ]
-    return F.transform(
-        F.lit(cases),
-        lambda case: _segment(name, F.length(name) - case[2], case[0], case[1], max_edits + 1),
-    )
-
-
-def _delete_one(names: DataFrame, _edit: int) -> DataFrame:
-    """Repeat each row with `rest` as it is, and with each character from `at` on deleted."""
-    places = names.withColumn("at", F.explode(F.sequence("at", F.length("rest") + 1)))
-    return places.withColumn("rest", F.overlay("rest", F.lit(""), "at", 1))
+    unlisted = rows_not_in(mentions.select("product").distinct(), listed)
+    return sharing_trigrams(unlisted, listed, least)

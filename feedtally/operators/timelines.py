@@ -1,6 +1,6 @@
 """How names, products and mentions develop over time."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtally.functions.names import triple_fields
@@ -79,34 +79,10 @@ def mention_runs(records: DataFrame) -> DataFrame:
     dated = records.dropna(subset="modified_at").select("cve_id", *REVISION_ORDER, "nodes")
     revisions = materialize(with_mentioned_triples(dated.distinct()))
     numbered = SortedRows(revisions, ["cve_id", *REVISION_ORDER]).numbered("step")
-
-    def in_role(role: str, step: Column) -> Column:
-        return F.struct(step.alias("step"), F.lit(role).alias("role"))
-
-    def having(role: str, column: str) -> Column:
-        return F.first(F.when(F.col("role") == role, F.col(column)), ignorenulls=True)
-
-    # Each revision meets its successor at the successor's step; the last one meets nobody there.
-    roles = F.array(in_role("new", F.col("step")), in_role("old", F.col("step") + 1))
-    old, new = F.col("old"), F.col("new")
-    came_or_went = F.concat(F.array_except(new, old), F.array_except(old, new))
-    changes = (
-        numbered.select("cve_id", *REVISION_ORDER, "triples", F.inline(roles))
-        .groupBy("cve_id", "step")
-        .agg(
-            *(having("new", column).alias(column) for column in REVISION_ORDER),
-            *(
-                F.coalesce(having(role, "triples"), F.array()).alias(role)
-                for role in ("old", "new")
-            ),
-        )
-        .withColumn("triple", F.explode(came_or_went))
-        .drop("old", "new")
-    )
     runs = (
-        SortedRows(changes, ["cve_id", "triple", "step"])
+        SortedRows(_changes(numbered), ["cve_id", "triple", "step"])
         .numbered("change")
-        .groupBy("cve_id", "triple", F.shiftright(F.col("change") + 1, 1).alias("run"))
+        .groupBy("cve_id", "triple", F.expr("(change + 1) DIV 2"))
         .agg(
             F.min_by("record_id", "step").alias("first_record_id"),
             F.min_by("modified_at", "step").alias("valid_from"),
@@ -116,3 +92,16 @@ def mention_runs(records: DataFrame) -> DataFrame:
     )
     span = ("first_record_id", "valid_from", "valid_to", "revisions")
     return runs.select("cve_id", *triple_fields(F.col("triple")), *span)
+
+
+def _changes(numbered: DataFrame) -> DataFrame:
+    """One row per `triple` that comes or goes at a `step`, with the revision of that step.
+
+    One step after the last revision, where there is none, all remaining triples go.
+    """
+    before = numbered.selectExpr("cve_id", "step + 1 AS step", "triples AS triples_before")
+    old, new = (F.coalesce(column, F.array()) for column in ("triples_before", "triples"))
+    came_or_went = F.concat(F.array_except(new, old), F.array_except(old, new))
+    return numbered.join(before, ["step", "cve_id"], "full").select(
+        "cve_id", "step", *REVISION_ORDER, F.explode(came_or_went).alias("triple")
+    )

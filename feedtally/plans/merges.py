@@ -117,6 +117,7 @@ def start_product_counts(warehouse: Warehouse, names: Mapping[str, DataFrame]) -
     counts = rows.groupBy("feed", *TRIPLE).agg(F.count("*").alias("row_count"))
     counts = counts.withColumn("outcome", F.lit("kept"))
     warehouse.table(_MERGED_NAMES).recreate(StructType.fromDDL("name_id bigint"))
+    # Recreating forgets the deliveries that were merged before.
     warehouse.table(PRODUCT_COUNTS).recreate(counts.schema)
     warehouse.table(PRODUCT_COUNTS).replace(counts, "feed")
 
@@ -135,9 +136,9 @@ def merge_names(warehouse: Warehouse, names: DataFrame, delivery: Delivery) -> D
         "name_id", "feed", *TRIPLE
     )
     is_new = F.col("outcome").isNull()
-    outcome = F.when(F.bool_and(is_new), "inserted").when(
-        F.bool_or(is_new), "updated"
-    ).otherwise("kept")
+    outcome = (
+        F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated").otherwise("kept")
+    )
     fresh = materialize(rows_not_in(named.distinct(), merged.read(), ["name_id"]))
     additions = fresh.select("feed", *TRIPLE, F.lit(1).alias("row_count"))
     counts = (

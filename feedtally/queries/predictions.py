@@ -38,9 +38,8 @@ def severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three listed products per recent or undated vulnerability, from its description."""
-    history = revisions(
-        spark, data_dir, "published_at", "description", "nodes"
-    ).where(_is_history())
+    configured = revisions(spark, data_dir, "published_at", "description", "nodes")
+    history = configured.where(_is_history())
     targets = revisions(spark, data_dir, "published_at", "description").where(~_is_history())
     model = Warehouse.scratch(spark).table("suggestion_model")
     suggestions.train_suggestions(read_table(spark, data_dir, "cpe_dictionary"), history, model)

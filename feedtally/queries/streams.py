@@ -37,24 +37,26 @@ def stream_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product of each feed, announced once when it was first named."""
-    return _replayed(
-        spark, data_dir, "cpe_names", names.announce_products
-    ).read(names.ANNOUNCEMENTS)
+    warehouse = _replayed(spark, data_dir, "cpe_names", names.announce_products)
+    return warehouse.read(names.ANNOUNCEMENTS)
 
 
 def stream_vendor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mentioned products per part and vendor, kept up to date as names arrived."""
-    return _replayed(spark, data_dir, "cpe_names", names.report_vendors).read(names.VENDOR_REPORT)
+    warehouse = _replayed(spark, data_dir, "cpe_names", names.report_vendors)
+    return warehouse.read(names.VENDOR_REPORT)
 
 
 def stream_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and products of each feed per week of publication, and how many came late."""
-    return _replayed(spark, data_dir, "cpe_names", names.count_weeks).read(names.WEEKLY_ACTIVITY)
+    warehouse = _replayed(spark, data_dir, "cpe_names", names.count_weeks)
+    return warehouse.read(names.WEEKLY_ACTIVITY)
 
 
 def stream_listing_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mentions whose name the dictionary listed within thirty days, paired with the listing."""
-    return _replayed(spark, data_dir, "cpe_names", names.pair_listings).read(names.LISTING_PAIRS)
+    warehouse = _replayed(spark, data_dir, "cpe_names", names.pair_listings)
+    return warehouse.read(names.LISTING_PAIRS)
 
 
 def stream_unlisted_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +64,14 @@ def stream_unlisted_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(
         records.alert_on_unlisted, dictionary=read_table(spark, data_dir, "cpe_dictionary")
     )
-    return _replayed(spark, data_dir, "cve_records", job).read(records.ALERTS)
+    warehouse = _replayed(spark, data_dir, "cve_records", job)
+    return warehouse.read(records.ALERTS)
 
 
 def stream_current_cve_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vulnerabilities per vendor, kept live while revisions added and took back mentions."""
-    return _replayed(
-        spark, data_dir, "cve_records", records.count_current
-    ).read(records.VENDOR_COUNTS)
+    warehouse = _replayed(spark, data_dir, "cve_records", records.count_current)
+    return warehouse.read(records.VENDOR_COUNTS)
 
 
 def _replayed(spark: SparkSession, data_dir: str, table: str, job: Callable) -> Warehouse:

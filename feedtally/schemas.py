@@ -15,8 +15,9 @@ NAME_FIELDS = (
     "other",
 )
 
-# The three fields that identify a product.
+# The fields that identify a product, with and without its category.
 TRIPLE = NAME_FIELDS[:3]
+VENDOR_PRODUCT = ("vendor", "product")
 
 # The values of `part`: application, operating system, hardware.
 PARTS = ("a", "o", "h")
@@ -24,7 +25,7 @@ PARTS = ("a", "o", "h")
 # The keys on which the feeds can be matched, from the loosest to the strictest.
 MATCH_KEYS = {
     "product": ("product",),
-    "vendor_product": ("vendor", "product"),
+    "vendor_product": VENDOR_PRODUCT,
     "triple": TRIPLE,
     "version": (*TRIPLE, "version"),
     "name": NAME_FIELDS,

@@ -33,9 +33,8 @@ def build_session(
     builder = SparkSession.builder.appName("feedtally")
     if master:
         builder = builder.master(master)
-    return builder.config(
-        map=_OWN_SESSION_SETTINGS | REQUIRED_SETTINGS | dict(settings or {})
-    ).getOrCreate()
+    chosen = _OWN_SESSION_SETTINGS | REQUIRED_SETTINGS | dict(settings or {})
+    return builder.config(map=chosen).getOrCreate()
 
 
 def require_settings(spark: SparkSession) -> None:

@@ -105,9 +105,8 @@ def pair_listings(
     """
 
     def side(feed: str, role: str) -> DataFrame:
-        rows = names.where(
-            (F.col("feed") == feed) & is_usable(F.col("uri"))
-        ).dropna(subset="seen_at")
+        dated = names.where(F.col("feed") == feed).dropna(subset="seen_at")
+        rows = dated.where(is_usable(F.col("uri")))
         once = first_arrivals(rows.select("name_id", "uri", "seen_at"), ["name_id"])
         return once.toDF(f"{role}_id", "uri", f"{role}_at")
 

@@ -17,16 +17,16 @@ from feedtally.schemas import NAME_FIELDS
 from tests.support import DICTIONARY_FILE, feed_file, name, utc, zipped
 
 PARTS = ["a", "a", "a", "o", "h", "", "A"]
-VENDORS = ["acme"] * 6 + ["Acme", "ac-me", "bolt,co", 'q"t', "", "\U0001f600", "～", "#1", "_"]
+VENDORS = ["acme"] * 6 + ["Acme", "ac-me", "bolt,co", 'q"t', "", "\U0001f600", "\uff5e", "#1", "_"]
 PRODUCTS = [
     *["portal"] * 8,
     *("Portal", "protal", "por_tal", "portals", " portal ", "port", "p", "", "*", "-", "__"),
-    *("net\\", "café", "café", "caf\U0001f600", "r&d<kit>", "two\nlines", "tab\tcr\r"),
+    *("net\\", "café", "cafe\u0301", "caf\U0001f600", "r&d<kit>", "two\nlines", "tab\tcr\r"),
     *("gateway_firmware", "Gateway_firmwares", "gatewax_firmware", "x" * 300, "x" * 299 + "y"),
 ]
 VERSIONS = [
     *("*", "-", "", "0", "0.0", "1", "1.0", "1.0.0", "01.00", "1.0.1", "1.9", "1.10", "2", "10"),
-    *("1.", "1..2", "1.0a", "1\n", "١", "9" * 30, "1" + "0" * 30, "1.0.0.0.7"),
+    *("1.", "1..2", "1.0a", "1\n", "\u0661", "9" * 30, "1" + "0" * 30, "1.0.0.0.7"),
 ]
 ODD_NAMES = [
     *(None, "", ":", ":" * 11, ":" * 12, "cpe:/a:acme:portal", "cpe:2.3:a:acme", "\\"),
@@ -66,7 +66,7 @@ def write_awkward_tables(folder, seed=1):
     make = _Maker(seed)
     tables = {
         "cpe_dictionary": make.split_names(400, PRODUCTS[::2], ["bell\a"]),
-        "cpe_mentions": make.split_names(700, PRODUCTS, ["nul\0", "esc\x1b", "￾", "\x85 "]),
+        "cpe_mentions": make.split_names(700, PRODUCTS, ["nul\0", "esc\x1b", "\ufffe", "\x85\u2028"]),
         "cpe_names": make.with_copies([make.logged_name(n) for n in range(500)]),
         "cve_records": make.with_copies([make.record(n) for n in range(240)]),
         "dict_entries": make.with_copies([make.entry(n) for n in range(150)]),
@@ -169,13 +169,8 @@ class _Maker(random.Random):
             return quoteattr(name(self.choice(PRODUCTS[6:22]), version=self.choice("*12")))
 
         pointers = "".join(self.some(lambda: f"<x:deprecated-by name={linked()}/>", 2))
-        attributes = self.mostly(
-            f"name={linked()}", [
-                "",
-                f"alias={linked()} name={linked()}",
-                'name="short" x:y="short"',
-            ], 0.3
-        )
+        odd_attributes = ["", f"alias={linked()} name={linked()}", 'name="short" x:y="short"']
+        attributes = self.mostly(f"name={linked()}", odd_attributes, 0.3)
         odd_parts = [
             "<!-- <cpe23-item name='comment'/> --><![CDATA[<cpe23-item name='cdata'/>]]>",
             "<title xml:lang='ja'>x</title><x:title xml:lang='en-US'> a &amp; b </x:title>",

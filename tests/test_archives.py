@@ -20,10 +20,9 @@ from feedtally.sources.json_items import ARRAY_STARTS, array_elements
 from tests.brute_force import INVALID, parse_json
 from tests.support import DICTIONARY_FILE, dictionary_xml, feed_file, name, rows, zipped
 
+FINITE = st.floats(allow_nan=False, allow_infinity=False)
 JSON_VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(
-        allow_nan=False, allow_infinity=False
-    ) | st.text(),
+    st.none() | st.booleans() | st.integers() | FINITE | st.text(),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(
         st.text(max_size=3), inner, max_size=3
     ),

@@ -70,7 +70,5 @@ def test_ways_out_of_long_chains_loops_and_forks(spark, iterations):
     "edges", [path(3), path(30) + random_edges(30, 60)], ids=["short", "cyclic"]
 )
 def test_page_rank_equals_twenty_plain_iterations(spark, edges):
-    scores = graphs.page_rank(
-        spark.createDataFrame(edges, "src int, dst int")
-    ).select("node", "score")
+    scores = graphs.page_rank(spark.createDataFrame(edges, "src int, dst int")).drop("in_degree")
     assert_same_rows(scores, brute_force.page_rank(edges).items())

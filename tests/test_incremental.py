@@ -65,9 +65,8 @@ def test_a_refresh_rewrites_only_the_years_that_have_new_rows(warehouse, tmp_pat
     untouched = {path for path in table.paths() if not path.endswith("2018")}
 
     for _ in range(2):
-        assert refresh_years(
-            warehouse, tmp_path / "new", ScanOptions(range(2018, 2023))
-        ) == [2018, 2020]
+        refreshed = refresh_years(warehouse, tmp_path / "new", ScanOptions(range(2018, 2023)))
+        assert refreshed == [2018, 2020]
         stored = rows(table.read().select("feed_year", "product"))
         assert stored == [(2017, "old"), (2018, "new"), (2019, "old"), (2020, "new")]
         assert untouched < set(table.paths())

@@ -106,9 +106,8 @@ def test_load_and_worksheet(warehouse, folders, dialect, telling_rows, counts):
     assert len(listed) == 6
     assert set(telling_rows) <= set(listed)
     assert warehouse.read("tbl_cpe_from_cve").count() == 8
-    assert tuple(
-        row.cnt for row in run_worksheet(warehouse, stored_names(warehouse)).collect()
-    ) == counts
+    worksheet = run_worksheet(warehouse, stored_names(warehouse))
+    assert tuple(row.cnt for row in worksheet.collect()) == counts
 
 
 def test_stat_goes_on_from_stored_tables_and_writes_exact_reports(spark, warehouse, folders):

@@ -8,10 +8,11 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from feedtally.operators.exposure import co_mentions, runs_on
+from feedtally.operators.co_mentions import co_mentions
 from feedtally.operators.joins import join_in_tiles
 from feedtally.operators.membership import split_rows
 from feedtally.operators.ordering import SortedRows
+from feedtally.operators.platforms import runs_on
 from feedtally.operators.versions import expand_ranges
 from feedtally.session import overridden
 from tests.support import leaf, name, query, rows
@@ -115,9 +116,8 @@ def test_ranges_of_a_popular_product_do_not_meet_all_its_versions(spark, as_if_l
         "string(null) AS start_excluding",
         "string(null) AS end_including",
     )
-    assert expand_ranges(
-        ranges, product.selectExpr("*", "'1.' || id AS version")
-    ).count() == 199_999
+    dictionary = product.selectExpr("*", "'1.' || id AS version")
+    assert expand_ranges(ranges, dictionary).count() == 199_999
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,9 @@ from itertools import product
 
 import pytest
 
-from feedtally.operators.spelling import CROWDED, sharing_trigrams, within_edits
+from feedtally.operators.blocks import CROWDED
+from feedtally.operators.edit_search import within_edits
+from feedtally.operators.trigram_search import sharing_trigrams
 from tests.brute_force import edit_distance
 from tests.support import assert_same_rows
 

@@ -30,9 +30,8 @@ def in_thirds(spark, data_dir, table, inbox):
     """Yield a stream three times, each time after an arbitrary third of the table has arrived."""
     source = read_table(spark, data_dir, table)
     for third in range(3):
-        source.where(
-            F.monotonically_increasing_id() % 3 == third
-        ).write.parquet(str(inbox), "append")
+        arrived = source.where(F.monotonically_increasing_id() % 3 == third)
+        arrived.write.parquet(str(inbox), "append")
         yield third, spark.readStream.schema(source.schema).parquet(str(inbox))
 
 

@@ -5,7 +5,8 @@ import json
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from feedtally.operators.configurations import leaf_matches, satisfiable_roots, tree_leaves
+from feedtally.operators.configurations import leaf_matches, tree_leaves
+from feedtally.operators.satisfiability import satisfiable_roots
 from tests.support import leaf, name, rows
 
 
@@ -22,7 +23,7 @@ def nested(levels, innermost):
 def test_only_exactly_one_strictly_valid_value_is_a_root(spark):
     invalid = [
         *("", " ", "{} x", "{}{}", "{},{}", "1 2", "{}]", '{},"0"]', "[{}", "NaN", "01", "1."),
-        *('{"a":1,}', "{'a':1}", "{a:1}", '"a\tb"', "{} // note", "﻿{}", '"open', "tru"),
+        *('{"a":1,}', "{'a':1}", "{a:1}", '"a\tb"', "{} // note", "\ufeff{}", '"open', "tru"),
     ]
     valid = ["{}", " {}\r\n", "null", "7", '"text"', "[{}]", "1e999"]
     found = tree_leaves(record(spark, *valid, *invalid)).select("node_path")
