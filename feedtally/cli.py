@@ -12,6 +12,7 @@ from feedtally.operators.findings import ScanOptions
 from feedtally.plans.load import FeedError, load_feeds
 from feedtally.plans.statistics import REPORTS, run_statistics, stored_names
 from feedtally.plans.worksheet import register_views, run_worksheet
+from feedtally.queries.catalog import named_queries
 from feedtally.schemas import CVE, DICT
 from feedtally.session import build_session
 from feedtally.sinks.reports import ReportFormat
@@ -66,6 +67,17 @@ def _sql(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
         warehouse.spark.sql(statement).show(arguments.show, truncate=False)
 
 
+def _query(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    table = warehouse.table(arguments.name)
+    table.replace(named_queries()[arguments.name](warehouse.spark, arguments.data_dir))
+    print(*table.paths())
+
+
+def _compact(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    for name in arguments.tables:
+        warehouse.table(name).compact()
+
+
 def _superseded(warehouse: Warehouse, _arguments: argparse.Namespace) -> None:
     for folder in warehouse.superseded():
         print(folder)
@@ -113,5 +125,17 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statements", nargs="+", metavar="statement")
     sql.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print")
 
+    query = command("query", _query, "run a named query and store its result under that name")
+    queries = named_queries()
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    query.add_argument("data_dir", help="folder that holds the delivered tables")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(
+        f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in queries.items()
+    )
+
+    compact = command("compact", _compact, "merge the small files of tables that grow by appends")
+    compact.add_argument("tables", nargs="+", metavar="table")
+
     command("superseded", _superseded, "list the folders that no table or report uses any more")
     return parser

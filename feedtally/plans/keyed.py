@@ -27,7 +27,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._current(self.table.read())
+        return latest(self.table.read(), self.key, self.order)
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the new keys of `batch` and update those for which it has a newer row."""
@@ -45,14 +45,10 @@ class KeyedTable:
         """The current rows for the keys in `rows`, which has the columns of the table."""
         if not self.table.exists():
             return rows.limit(0)
-        return self._current(rows_in(self.table.read(), rows, self.key))
+        return latest(rows_in(self.table.read(), rows, self.key), self.key, self.order)
 
     def store(self, winners: DataFrame, delivery: Delivery | None = None) -> None:
         """Write rows that `winners` returned."""
         self.table.append(winners, delivery)
         if len(self.table.paths()) > self.max_appends:
             self.table.replace(self.read())
-
-    def _current(self, stored: DataFrame) -> DataFrame:
-        # A single write holds no key twice.
-        return stored if len(self.table.paths()) == 1 else latest(stored, self.key, self.order)

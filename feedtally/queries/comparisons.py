@@ -60,7 +60,7 @@ def dict_products_not_in_cve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sizes of the six results above, from one pass over each table."""
+    """How many rows and products are in one feed only or in both, from one pass over each."""
     return coverage.overlap_counts(*read_name_tables(spark, data_dir))
 
 

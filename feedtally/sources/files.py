@@ -122,5 +122,5 @@ def _stored_name(file_name: str) -> str:
 
 
 def _original_name(stored_name: Column) -> Column:
-    encoded = F.replace(F.rtrim(stored_name, F.lit("%")), F.lit("+"), F.lit("%2B"))
+    encoded = F.replace(F.regexp_replace(stored_name, "%$", ""), F.lit("+"), F.lit("%2B"))
     return F.try_url_decode(encoded)

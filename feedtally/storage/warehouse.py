@@ -13,7 +13,6 @@ Each output takes one writer at a time.
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -26,6 +25,7 @@ from feedtally.session import run_together
 from feedtally.storage.folders import Location
 from feedtally.storage.scratch import scratch_folder
 
+# Named like a partition, so that Spark reads the folders of several writes in one scan.
 _WRITE_PREFIX = "write=w"
 
 
@@ -79,15 +79,13 @@ class Output:
 
     def _current(self) -> _Version:
         # Versions have no gaps, so a search finds the last without listing a long history.
-        beyond = 1
-        while self._pointer(beyond).exists():
-            beyond *= 2
-        missing = bisect_left(
-            range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self._pointer(n).exists()
-        )
-        if missing == 1:
-            return _Version()
-        return _Version(**json.loads(self._pointer(missing - 1).read_text()))
+        last, step = 0, 1
+        while step:
+            if self._pointer(last + step).exists():
+                last, step = last + step, step * 2
+            else:
+                step //= 2
+        return _Version(**json.loads(self._pointer(last).read_text())) if last else _Version()
 
     def _existing(self) -> _Version:
         version = self._current()
@@ -114,6 +112,8 @@ class Table(Output):
         """The current rows. The DataFrame keeps showing them after the table has changed."""
         version = self._existing()
         schema = StructType.fromJson(version.schema)
+        if not version.folders:
+            return self.root.spark.createDataFrame([], schema).limit(0)
         reader = self.root.spark.read.schema(schema).option("basePath", self.root.uri)
         paths = [f"{self.root.uri}/{folder}" for folder in version.folders]
         return reader.parquet(*paths).select(*schema.names)

@@ -56,9 +56,8 @@ def start_appending(
     stream: DataFrame, warehouse: Warehouse, table: str, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Append every row of `stream` to `table`, once."""
-    return start(
-        stream, warehouse, table, warehouse.table(table).ensure(stream.schema).append, trigger
-    )
+    target = warehouse.table(table).ensure(stream.schema)
+    return start(stream, warehouse, table, target.append, trigger)
 
 
 def start_updating(

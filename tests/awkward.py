@@ -66,7 +66,9 @@ def write_awkward_tables(folder, seed=1):
     make = _Maker(seed)
     tables = {
         "cpe_dictionary": make.split_names(400, PRODUCTS[::2], ["bell\a"]),
-        "cpe_mentions": make.split_names(700, PRODUCTS, ["nul\0", "esc\x1b", "\ufffe", "\x85\u2028"]),
+        "cpe_mentions": make.split_names(
+            700, PRODUCTS, ["nul\0", "esc\x1b", "\ufffe", "\x85\u2028"]
+        ),
         "cpe_names": make.with_copies([make.logged_name(n) for n in range(500)]),
         "cve_records": make.with_copies([make.record(n) for n in range(240)]),
         "dict_entries": make.with_copies([make.entry(n) for n in range(150)]),

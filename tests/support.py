@@ -2,10 +2,8 @@
 
 import io
 import json
-import pkgutil
 import zipfile
 from datetime import UTC, datetime
-from importlib import import_module
 from pathlib import Path
 from unittest import mock
 
@@ -15,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from feedtally import queries
+from feedtally.queries.catalog import named_queries
 from feedtally.queries.statements import statements
 from feedtally.sources.tables import TABLE_SCHEMAS
 from feedtally.storage.warehouse import Table
@@ -24,16 +22,7 @@ DICTIONARY_FILE = "official-cpe-dictionary_v2.3.xml"
 
 
 def query(name):
-    """The function of the named query."""
-    modules = (
-        import_module(f"{queries.__name__}.{m.name}")
-        for m in pkgutil.iter_modules(queries.__path__)
-    )
-    return next(
-        found
-        for module in modules
-        if (found := getattr(module, name, None)) and found.__module__ == module.__name__
-    )
+    return named_queries()[name]
 
 
 def name(product, vendor="acme", version="*", part="a"):

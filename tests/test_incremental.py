@@ -81,6 +81,10 @@ def test_a_keyed_table_writes_only_winners_and_compacts_itself(spark, warehouse)
     assert rows(keyed.read()) == [(1, 0), (2, 6), (3, 1)]
     assert stored == [2, 3, 3]
 
+    keyed.merge(spark.createDataFrame([(3, 2)], "key int, rank int"))
+    keyed.table.compact()
+    assert rows(keyed.read()) == [(1, 0), (2, 6), (3, 2)]
+
 
 def thirds_out_of_order_and_one_again(table, id_column):
     return [table.where(F.pmod(id_column, F.lit(3)) == third) for third in (2, 0, 1, 0)]

@@ -20,6 +20,7 @@ from feedtally.storage.warehouse import Warehouse
 from tests.support import (
     DICTIONARY_FILE,
     dictionary_xml,
+    expected_rows,
     feed_file,
     feed_json,
     leaf,
@@ -69,6 +70,7 @@ FEEDS = {
     2004: '{"CVE_data_type": "CVE"}',
 }
 OPTIONS = ScanOptions(years=list(FEEDS))
+TOO_DEEP = '{"CVE_Items": ' + "[" * 1100 + "]" * 1100 + "}"
 
 
 @pytest.fixture
@@ -171,6 +173,7 @@ def test_faults_are_quarantined_with_file_and_reason(warehouse, tmp_path):
         ("cve", feed_file(2002), '{"CVE_Items": [', "invalid_json"),
         ("cve", feed_file(2002), '{"CVE_Items": [{}]}', "nodes_not_array"),
         ("cve", feed_file(2002), feed_json(leaf(7)), "uri_not_string"),
+        pytest.param("cve", feed_file(2002), TOO_DEEP, "item_too_large", id="too deep"),
     ],
 )
 def test_strict_load_names_the_file_and_publishes_nothing(
@@ -221,6 +224,13 @@ def test_command_line(warehouse, folders, capsys):
     assert len(run("superseded").splitlines()) == 2
 
 
+def test_command_line_stores_a_named_query_beyond_its_scratch_space(warehouse, awkward_dir):
+    assert main(["query", warehouse.root.uri, "build_product_tables", awkward_dir]) == 0
+    assert main(["compact", warehouse.root.uri, "build_product_tables"]) == 0
+    stored = warehouse.read("build_product_tables")
+    assert rows(stored) == rows(expected_rows(awkward_dir, "build_product_tables"))
+
+
 def test_command_line_failures(warehouse, folders):
     for arguments in (["fetch", warehouse.root.uri], [], ["put", warehouse.root.uri]):
         with pytest.raises(SystemExit) as ended:
