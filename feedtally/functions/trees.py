@@ -4,16 +4,33 @@ A node is JSON `{operator, negate, children: [node], cpe_match: [match]}`. Spark
 types, so children stay VARIANT and a fold opens one level per step. The walk needs no shuffle, no
 Python and no loop of jobs, and works the same on streams.
 
-A walked node is a struct of `path` ('1.0.2': the root's position, then each child position),
-`depth` and `body`, whose `children` and `cpe_match` are null unless they are JSON arrays.
+A walked node is a struct of `path` ('1.0.2': the root's position, then each child position), its
+`parent`'s path, `depth` and `body`, whose `children` and `cpe_match` are null unless they are JSON
+arrays. A tree that is beyond Spark's JSON parser arrives with its nodes listed already; its inner
+nodes have a short name in place of a path.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedtally.functions.arrays import flat_map, let
 from feedtally.functions.names import is_usable, triple_key
-from feedtally.functions.variants import MAX_NESTING, json_boolean, json_string, parse_one_value
+from feedtally.functions.variants import MAX_NESTING, json_boolean, json_string
+
+# The column for each bound of a match's version range, and the bound's key in the feed.
+VERSION_BOUNDS = {
+    "start_including": "versionStartIncluding",
+    "start_excluding": "versionStartExcluding",
+    "end_including": "versionEndIncluding",
+    "end_excluding": "versionEndExcluding",
+}
+MATCH_FIELDS = ("cpe23Uri", "vulnerable", *VERSION_BOUNDS.values())
+
+# The key under which a root lists its nodes. It is random, so that no feed can contain it.
+WALKED_NODES = f"walked{uuid.uuid4().hex}"
+_WALKED = "array<struct<path: string, parent: string, depth: int, body: variant>>"
 
 _NODE_BODY = (
     "struct<operator: string, negate: variant, children: array<variant>, cpe_match: array<variant>>"
@@ -25,11 +42,13 @@ _STRIDES = [1, 16, MAX_NESTING // 2]
 
 
 def walk_tree(root: Column, root_pos: Column) -> Column:
-    """All nodes of the VARIANT `root`, level by level."""
+    """All nodes of the VARIANT `root`, beginning with itself; null if it is null."""
+    top_path = root_pos.cast("string")
 
     def children_of(parent: Column) -> Column:
         def child_node(child: Column, at: Column) -> Column:
-            return _node(child, F.concat_ws(".", parent["path"], at), parent["depth"] + 1)
+            path = F.concat_ws(".", parent["path"], at)
+            return _node(child, path, parent["path"], parent["depth"] + 1)
 
         return F.transform(parent["body"]["children"], child_node)
 
@@ -48,14 +67,13 @@ def walk_tree(root: Column, root_pos: Column) -> Column:
         levels = F.aggregate(F.lit(_STRIDES), F.array(F.array(top)), stride)
         return F.when(is_leaf(top), F.array(top)).otherwise(F.flatten(levels))
 
-    return let(_node(root, root_pos.cast("string"), F.lit(0)), below_and_including)
+    def listed_node(node: Column) -> Column:
+        path, parent = (F.concat(top_path, node[field]) for field in ("path", "parent"))
+        return _node(node["body"], path, parent, node["depth"])
 
-
-def parse_tree(text: Column, root_pos: Column) -> Column:
-    """All nodes of the tree in a JSON text; null if the text is null or unparsable."""
-    return let(
-        parse_one_value(text), lambda root: F.when(root.isNotNull(), walk_tree(root, root_pos))
-    )
+    listed = F.transform(F.try_variant_get(root, f"$.{WALKED_NODES}", _WALKED), listed_node)
+    top = _node(root, top_path, F.lit(None).cast("string"), F.lit(0))
+    return F.coalesce(listed, F.when(root.isNotNull(), let(top, below_and_including)))
 
 
 def is_leaf(node: Column) -> Column:
@@ -86,9 +104,9 @@ def tree_mentions(nodes: Column) -> Column:
     return F.filter(matches, lambda match: is_usable(match["uri"]))
 
 
-def record_mentions(root_texts: Column) -> Column:
-    """The mentions in an array of root texts, repeats included."""
-    return tree_mentions(flat_map(root_texts, parse_tree))
+def record_mentions(roots: Column) -> Column:
+    """The mentions in an array of VARIANT roots, repeats included."""
+    return tree_mentions(flat_map(roots, walk_tree))
 
 
 def mentioned_triples(mentions: Column) -> Column:
@@ -96,6 +114,6 @@ def mentioned_triples(mentions: Column) -> Column:
     return F.array_distinct(F.transform(mentions["uri"], triple_key))
 
 
-def _node(value: Column, path: Column, depth: Column) -> Column:
-    body = F.try_variant_get(value, "$", _NODE_BODY)
-    return F.struct(path.alias("path"), depth.alias("depth"), body.alias("body"))
+def _node(value: Column, path: Column, parent: Column, depth: Column) -> Column:
+    body = F.try_variant_get(value, "$", _NODE_BODY).alias("body")
+    return F.struct(path.alias("path"), parent.alias("parent"), depth.alias("depth"), body)

@@ -12,23 +12,19 @@ from feedtally.functions.arrays import let
 # The nested brackets that Spark's JSON parser reads. A configuration tree takes two per level.
 MAX_NESTING = 1000
 
-_ALL_BUT_BRACKETS = r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++'
-
 
 def parse_one_value(text: Column) -> Column:
     """Parse text that is exactly one JSON value; null for anything else.
 
     `try_parse_json` stops after the first value and ignores what follows. So the text is parsed
     inside an array, followed by its own hash: only a single clean value leaves that hash second.
-    Text that is nested too deeply to be checked fails the job rather than pass for invalid.
+    Valid text beyond the parser's limits is null too; `sources.oversized_json` reads that.
     """
     seal = F.xxhash64(text).cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
 
     def unwrap(pair: Column) -> Column:
-        value = F.when(F.try_variant_get(pair, "$[1]", "string") == seal, _at(pair, "$[0]"))
-        refusal = F.raise_error(f"JSON with {MAX_NESTING} or more nested brackets cannot be read")
-        return value.when(_is_too_deep(text), refusal)
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == seal, _at(pair, "$[0]"))
 
     return let(wrapped, unwrap)
 
@@ -61,19 +57,3 @@ def _at(value: Column, path: str) -> Column:
 
 def _type_at(value: Column, path: str) -> Column:
     return F.schema_of_variant(_at(value, path))
-
-
-def _is_too_deep(text: Column) -> Column:
-    """Whether the brackets outside strings are balanced and reach `MAX_NESTING`."""
-
-    def deepen(depth: Column, change: Column) -> Column:
-        return F.when(depth < MAX_NESTING, depth + change).otherwise(depth)
-
-    def check(changes: Column) -> Column:
-        is_balanced = F.size(F.array_remove(changes, 1)) * 2 == F.size(changes)
-        return is_balanced & (F.aggregate(changes, F.lit(0), deepen) == MAX_NESTING)
-
-    brackets = F.split(F.regexp_replace(text, _ALL_BUT_BRACKETS, ""), "")
-    return let(
-        F.transform(brackets, lambda one: F.when(one.isin("[", "{"), 1).otherwise(-1)), check
-    )

@@ -7,41 +7,56 @@ What is needed of a node is always computed a step before its matches are explod
 step, Spark would copy the whole node into every match's row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedtally.functions.arrays import once
 from feedtally.functions.names import is_usable, triple_fields, triple_key
 from feedtally.functions.trees import (
+    VERSION_BOUNDS,
     is_leaf,
     is_vulnerable,
     mentioned_triples,
     node_matches,
-    parse_tree,
     record_mentions,
+    walk_tree,
 )
-from feedtally.functions.variants import json_string
+from feedtally.functions.variants import json_string, parse_one_value
 from feedtally.session import require_settings
+from feedtally.sources.oversized_json import SAFE_CHARS, restate_roots
 
-# The column for each bound of a match's version range, and the bound's key in the feed.
-VERSION_BOUNDS = {
-    "start_including": "versionStartIncluding",
-    "start_excluding": "versionStartExcluding",
-    "end_including": "versionEndIncluding",
-    "end_excluding": "versionEndExcluding",
-}
 
+def parse_roots(records: DataFrame) -> DataFrame:
+    """Turn the texts in `nodes` into VARIANT roots, with a null for each that is not valid JSON.
+
+    Texts are parsed in the JVM. Only long ones that it refuses get a second look in Python.
+    """
+
+    def if_refused(text: Column, root: Column) -> Column:
+        return F.when(root.isNull() & (F.octet_length(text) > SAFE_CHARS), text)
 
-def root_texts(records: DataFrame) -> DataFrame:
-    """One row per root, with `root_pos` and `root_text`; one with nulls if there is no root."""
     require_settings(records.sparkSession)
-    roots = F.posexplode_outer("nodes").alias("root_pos", "root_text")
-    return records.select("*", roots).drop("nodes")
+    refused = F.zip_with("nodes", "_parsed", if_refused)
+    restated = restate_roots(F.when(F.exists(refused, lambda text: text.isNotNull()), refused))
+    roots = F.zip_with(
+        "_parsed",
+        F.coalesce(restated, F.array()),
+        lambda root, text: F.coalesce(root, F.parse_json(text)),
+    )
+    parsed = records.withColumn("_parsed", once(F.transform("nodes", parse_one_value)))
+    return parsed.withColumn("nodes", roots).drop("_parsed")
+
+
+def tree_roots(records: DataFrame) -> DataFrame:
+    """One row per root, with `root_pos` and the VARIANT `root`; one with nulls if there is none."""
+    roots = F.posexplode_outer("nodes").alias("root_pos", "root")
+    return parse_roots(records).select("*", roots).drop("nodes")
 
 
 def tree_nodes(records: DataFrame) -> DataFrame:
     """One row per root or descendant, as the struct `node` that `functions.trees` describes."""
-    nodes = F.explode(parse_tree(F.col("root_text"), F.col("root_pos")))
-    return root_texts(records).withColumn("node", nodes).drop("root_pos", "root_text")
+    nodes = F.explode(walk_tree(F.col("root"), F.col("root_pos")))
+    return tree_roots(records).withColumn("node", nodes).drop("root_pos", "root")
 
 
 def tree_leaves(records: DataFrame) -> DataFrame:
@@ -82,22 +97,20 @@ def mentions(records: DataFrame) -> DataFrame:
 
 def with_mentioned_names(records: DataFrame) -> DataFrame:
     """Replace `nodes` by `uris`, the array of the names that the record mentions, with repeats."""
-    require_settings(records.sparkSession)
-    return records.withColumn("uris", record_mentions(F.col("nodes"))["uri"]).drop("nodes")
+    uris = record_mentions(F.col("nodes"))["uri"]
+    return parse_roots(records).withColumn("uris", uris).drop("nodes")
 
 
 def with_mentioned_triples(records: DataFrame) -> DataFrame:
     """Replace `nodes` by `triples`, the `triple_key` of each product that the record mentions."""
-    require_settings(records.sparkSession)
     triples = mentioned_triples(record_mentions(F.col("nodes")))
-    return records.withColumn("triples", F.coalesce(triples, F.array())).drop("nodes")
+    return parse_roots(records).withColumn("triples", F.coalesce(triples, F.array())).drop("nodes")
 
 
 def mentioned_products(records: DataFrame) -> DataFrame:
     """One row per record and distinct part, vendor and product that it mentions. No shuffle."""
-    require_settings(records.sparkSession)
     triples = mentioned_triples(record_mentions(F.col("nodes")))
-    exploded = records.withColumn("triple", F.explode(triples))
+    exploded = parse_roots(records).withColumn("triple", F.explode(triples))
     return exploded.select("*", *triple_fields(F.col("triple"))).drop("nodes", "triple")
 
 

@@ -25,12 +25,11 @@ NAME = "name"
 # Faults cost data. They go to the quarantine, and a strict load fails on them.
 XML_ERROR = "xml_error"
 INVALID_JSON = "invalid_json"
-ITEM_TOO_LARGE = "item_too_large"
 NODES_NOT_ARRAY = "nodes_not_array"
 URI_NOT_STRING = "uri_not_string"
 SHORT_NAME = "short_name"
 NAME_FAULTS = (URI_NOT_STRING, SHORT_NAME)
-CONTENT_FAULTS = (XML_ERROR, INVALID_JSON, ITEM_TOO_LARGE, NODES_NOT_ARRAY, *NAME_FAULTS)
+CONTENT_FAULTS = (XML_ERROR, INVALID_JSON, NODES_NOT_ARRAY, *NAME_FAULTS)
 FAULTS = (UNREADABLE, NO_MEMBER, *CONTENT_FAULTS)
 
 # Notices describe odd but harmless shapes.
@@ -102,12 +101,10 @@ def _in_dictionary(files: DataFrame, options: ScanOptions) -> DataFrame:
 
 
 def _in_yearly_feeds(files: DataFrame, options: ScanOptions) -> DataFrame:
-    item, roots, above_roots = F.col("item"), F.col("roots"), F.col("above_roots")
+    roots, above_roots = F.col("roots"), F.col("above_roots")
     kind_above_roots = (
         F.when(F.col("status").isNotNull(), _outcome(INVALID_JSON))
         .when(F.col("item_pos").isNull(), FEED_WITHOUT_ITEMS)
-        # The item is valid JSON, but beyond the size or nesting that a VARIANT can hold.
-        .when(item.isNull(), ITEM_TOO_LARGE)
         .when(roots.isNull(), NODES_NOT_ARRAY)
     )
     nodes = walk_tree(F.col("root"), F.col("root_pos"))
@@ -117,8 +114,7 @@ def _in_yearly_feeds(files: DataFrame, options: ScanOptions) -> DataFrame:
     )
     return (
         scan_items(files, options.years, options.containers)
-        .withColumn("item", F.try_parse_json("item_json"))
-        .withColumn("roots", item_roots(item))
+        .withColumn("roots", item_roots(F.parse_json("item_json")))
         .withColumn("above_roots", kind_above_roots)
         .select("*", F.posexplode_outer(roots).alias("root_pos", "root"))
         .select("*", F.inline(found))

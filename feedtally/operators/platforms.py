@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from feedtally.functions.arrays import let, slices
 from feedtally.functions.names import triple_fields
-from feedtally.functions.trees import is_vulnerable, mentioned_triples, parse_tree, tree_mentions
-from feedtally.operators.configurations import root_texts
+from feedtally.functions.trees import is_vulnerable, mentioned_triples, tree_mentions, walk_tree
+from feedtally.operators.configurations import tree_roots
 from feedtally.operators.graphs import page_rank
 from feedtally.operators.joins import TILE_ROWS
 from feedtally.session import spread
@@ -21,8 +21,8 @@ def runs_on(revisions: DataFrame) -> DataFrame:
     The two lists of a root are cut into slices, and the pairs of slices are shuffled before their
     products are paired. So the links of a huge root are made by many tasks.
     """
-    nodes = parse_tree(F.col("root_text"), F.col("root_pos"))
-    roots = root_texts(revisions).select("cve_id", F.inline(let(nodes, _sliced_sides)))
+    nodes = walk_tree(F.col("root"), F.col("root_pos"))
+    roots = tree_roots(revisions).select("cve_id", F.inline(let(nodes, _sliced_sides)))
     tiles = spread(_combine(roots), *roots.columns)
     return _combine(tiles).where(F.col("software") != F.col("platform"))
 

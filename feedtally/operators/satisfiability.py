@@ -4,16 +4,14 @@ The matches of all leaves are looked up in one join and reduced to a verdict per
 nodes of a root, no more than one input cell held, are then gathered and evaluated in one row.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.functions.arrays import let, once
+from feedtally.functions.arrays import let, once, positions
 from feedtally.functions.names import is_usable, product_of
-from feedtally.functions.trees import is_leaf, node_matches, parse_tree
+from feedtally.functions.trees import is_leaf, node_matches, walk_tree
 from feedtally.functions.variants import json_boolean
-from feedtally.operators.configurations import root_texts
+from feedtally.operators.configurations import tree_roots
 from feedtally.operators.membership import mark_listed
 
 
@@ -44,15 +42,14 @@ def _node_products(revisions: DataFrame) -> DataFrame:
         node_matches(node)["uri"], lambda uri: F.when(is_usable(uri), product_of(uri))
     )
     bare_node = F.struct(
-        node["path"].alias("path"),
-        node["depth"].alias("depth"),
+        *(node[field].alias(field) for field in ("depth", "path", "parent")),
         is_leaf(node).alias("is_leaf"),
         node["body"]["operator"].eqNullSafe("AND").alias("needs_all"),
         json_boolean(node["body"]["negate"]).eqNullSafe(True).alias("negate"),
     )
     return (
-        root_texts(revisions)
-        .withColumn("node", F.explode_outer(parse_tree(F.col("root_text"), F.col("root_pos"))))
+        tree_roots(revisions)
+        .withColumn("node", F.explode_outer(walk_tree(F.col("root"), F.col("root_pos"))))
         .select(
             "cve_id",
             "root_pos",
@@ -66,33 +63,42 @@ def _node_products(revisions: DataFrame) -> DataFrame:
 def _root_value(nodes: Column) -> Column:
     """Evaluate bare nodes from the deepest level up; null if there are none.
 
-    A level is settled by set operations on node paths, which stay linear however wide it is.
+    Nodes meet their children's values through maps, so the work is linear in depth and in width.
     """
 
-    def parents(paths: Column) -> Column:
-        return F.transform(paths, lambda path: F.regexp_replace(path, r"\.[0-9]+$", ""))
-
-    def evaluate_level(below: Column, depth: Column) -> Column:
-        def paths(test: Callable[[Column], Column]) -> Column:
-            return F.filter(nodes, lambda node: (node["depth"] == depth) & test(node))["path"]
-
-        def with_negation(holding: Column) -> Column:
-            plain, negated = paths(lambda node: ~node["negate"]), paths(lambda node: node["negate"])
-            true = F.concat(F.array_intersect(plain, holding), F.array_except(negated, holding))
-            false = F.concat(F.array_except(plain, holding), F.array_intersect(negated, holding))
-            return F.struct(true.alias("true"), false.alias("false"))
-
-        matched_leaves = paths(lambda node: node["matched"])
-        need_all = paths(lambda node: node["needs_all"] & ~node["is_leaf"])
-        need_one = paths(lambda node: ~node["needs_all"])
-        holding = F.concat(
-            matched_leaves,
-            F.array_except(need_all, parents(below["false"])),
-            F.array_intersect(need_one, parents(below["true"])),
-        )
-        return let(holding, with_negation)
+    def parents_with(below: Column, value: bool) -> Column:
+        parents = F.array_distinct(F.filter(below, lambda one: one["value"] == value)["parent"])
+        return F.map_from_entries(F.transform(parents, lambda path: F.struct(path, F.lit(True))))
+
+    def summary(_: Column, has_true: Column, has_false: Column) -> Column:
+        return F.struct(has_true.isNotNull().alias("any"), has_false.isNull().alias("all"))
+
+    def evaluate(_: Column, node: Column, children: Column) -> Column:
+        inner = F.when(node["needs_all"], children["all"]).otherwise(children["any"])
+        holds = F.when(node["is_leaf"], node["matched"]).otherwise(inner)
+        return F.struct(node["parent"].alias("parent"), (holds != node["negate"]).alias("value"))
+
+    def evaluate_level(below: Column, level: Column) -> Column:
+        children = F.map_zip_with(parents_with(below, True), parents_with(below, False), summary)
+        by_path = F.map_from_arrays(level["path"], level)
+        return F.map_values(F.map_zip_with(by_path, children, evaluate))
+
+    none = F.array().cast("array<struct<parent: string, value: boolean>>")
+    levels = let(F.sort_array(nodes, asc=False), _levels)
+    return F.get(F.aggregate(levels, none, evaluate_level), 0)["value"]
+
+
+def _levels(nodes: Column) -> Column:
+    """Cut nodes that are sorted by depth into one array per depth."""
+
+    def ends_level(count: Column) -> Column:
+        return ~F.get(nodes, count - 1)["depth"].eqNullSafe(F.get(nodes, count)["depth"])
+
+    def cut(ends: Column) -> Column:
+        def level(end: Column, at: Column) -> Column:
+            before = F.coalesce(F.get(ends, at - 1), F.lit(0))
+            return F.slice(nodes, before + 1, end - before)
+
+        return F.transform(ends, level)
 
-    depths = F.sequence(F.array_max(nodes["depth"]), F.lit(0))
-    none = F.array().cast("array<string>")
-    top = F.aggregate(depths, F.struct(none.alias("true"), none.alias("false")), evaluate_level)
-    return F.array_size(top["true"]) > 0
+    return let(F.filter(positions(F.size(nodes)), ends_level), cut)

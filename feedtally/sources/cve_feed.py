@@ -13,6 +13,7 @@ from feedtally.session import require_settings
 from feedtally.sources.archives import BAD_DOCUMENT, KEPT_BYTES, ZIP_ONLY, BadFile
 from feedtally.sources.documents import DocumentFormat, Seam, scan_documents
 from feedtally.sources.json_items import ARRAY_STARTS, NOT_AN_ARRAY, array_elements
+from feedtally.sources.oversized_json import ITEM_FACTS, ITEM_ROOTS, restate_item
 
 # The years that are loaded by default, and the name under which a year is published.
 FEED_YEARS = range(2002, 2023)
@@ -27,8 +28,9 @@ def scan_items(
 ) -> DataFrame:
     """One row per item, and the closing rows of `scan_documents`; all carry `feed_year`.
 
-    An item has its `item_pos` from 0 and its JSON text `item_json`. A valid document without an
-    array of items gives one row in which both are null. Invalid JSON gives no items at all.
+    An item has its `item_pos` from 0 and its JSON text `item_json`, restated where Spark could
+    not parse it. A valid document without an array of items gives one row in which both are null.
+    Invalid JSON gives no items at all.
     """
     require_settings(files.sparkSession)
     endings = "|".join(re.escape(ending) for ending in containers)
@@ -42,27 +44,27 @@ def scan_items(
 
 def item_roots(item: Column) -> Column:
     """The roots of a VARIANT item's configuration; null if it has no array of them."""
-    return json_array(item, "$.configurations.nodes")
+    return json_array(item, f"$.{ITEM_ROOTS}")
 
 
 def typed_items(scanned: DataFrame) -> DataFrame:
     """The main facts of each scanned item. A missing or mistyped value is null."""
-    item = F.col("item")
-    parsed = scanned.dropna(subset="item_pos").withColumn("item", F.try_parse_json("item_json"))
+    item, paths = F.col("item"), {column: f"$.{path}" for column, path in ITEM_FACTS.items()}
+    parsed = scanned.dropna(subset="item_pos").withColumn("item", F.parse_json("item_json"))
     return parsed.select(
         "archive_id",
         "item_pos",
         "feed_year",
-        json_string(item, "$.cve.CVE_data_meta.ID").alias("cve_id"),
-        parse_feed_time(json_string(item, "$.publishedDate")).alias("published_at"),
-        json_number(item, "$.impact.baseMetricV3.cvssV3.baseScore").alias("base_score"),
+        json_string(item, paths["cve_id"]).alias("cve_id"),
+        parse_feed_time(json_string(item, paths["published_at"])).alias("published_at"),
+        json_number(item, paths["base_score"]).alias("base_score"),
         F.array_size(item_roots(item)).alias("roots"),
     )
 
 
 def root_nodes(scanned: DataFrame) -> DataFrame:
     """One row per configuration root of the scanned items, with `root_pos` and VARIANT `root`."""
-    roots = F.posexplode(item_roots(F.try_parse_json("item_json"))).alias("root_pos", "root")
+    roots = F.posexplode(item_roots(F.parse_json("item_json"))).alias("root_pos", "root")
     return scanned.select("archive_id", "feed_year", "item_pos", roots)
 
 
@@ -76,15 +78,15 @@ def _items(document: Iterable[bytes]) -> Iterator[str | None]:
                 kept, size, last_key, first_item = [], 0, element, count
             elif (size := size + len(element)) <= KEPT_BYTES:
                 kept.append(element)
-    except (ValueError, RecursionError) as error:
+    except ValueError as error:
         raise BadFile(BAD_DOCUMENT, error) from error
 
     if last_key == NOT_AN_ARRAY:
         yield None
     elif size <= KEPT_BYTES:
-        yield from kept
+        yield from map(restate_item, kept)
     else:
-        yield from islice(array_elements(document, _ITEMS_KEY), first_item, None)
+        yield from map(restate_item, islice(array_elements(document, _ITEMS_KEY), first_item, None))
 
 
 def _seam(_head: bytes, mark: str) -> Seam:

@@ -7,9 +7,12 @@ decoder finds where each element ends and checks it; the elements' text then goe
 import codecs
 import json
 import re
+from collections import deque
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 
 _WHITE_SPACE = re.compile(r"[ \t\n\r]*")
+_CLOSING = {"[": "]", "{": "}"}
 
 # A token that ends or fails this close to the end of the buffer may merely be cut by it.
 _LONGEST_CUT_TOKEN = 16
@@ -27,22 +30,35 @@ def array_elements(chunks: Iterable[bytes], key: str) -> Iterator[str | int]:
     """
     text = _Text(chunks)
     if text.peek() != "{":
-        text.value()
+        text.skip()
     else:
         for _ in text.members("{", "}"):
-            if text.peek() != '"':
-                raise ValueError("a key is no string")
-            is_sought = json.loads(text.value()) == key
-            text.expect(":")
+            is_sought = json.loads(text.key()) == key
             is_array = text.peek() == "["
             if is_sought:
                 yield ARRAY_STARTS if is_array else NOT_AN_ARRAY
             if is_sought and is_array:
                 yield from (text.value() for _ in text.members("[", "]"))
             else:
-                text.value()
-    if text.peek():
-        raise ValueError("text follows the document")
+                text.skip()
+    text.expect("")
+
+
+def load_json(text: str) -> object:
+    """The one strictly valid JSON value of a text, however deep. All numbers become floats."""
+    with suppress(RecursionError):
+        return json.loads(text, parse_constant=_refuse_constant, parse_int=float)
+    reader, open_values = _Text([text.encode()]), [[]]
+    for token in reader.tokens():
+        if token in _CLOSING:
+            open_values.append([])
+        elif token in _CLOSING.values():
+            parts = open_values.pop()
+            open_values[-1].append(parts if token == "]" else dict(zip(parts[::2], parts[1::2])))
+        elif token not in (",", ":"):
+            open_values[-1].append(json.loads(token, parse_int=float))
+    reader.expect("")
+    return open_values[0][0]
 
 
 def _refuse_constant(name: str) -> None:
@@ -65,6 +81,7 @@ class _Text:
                 return self._buffer[self._at : self._at + 1]
 
     def expect(self, mark: str) -> None:
+        """Step over a character; '' stands for the end of the text."""
         if self.peek() != mark:
             raise ValueError(f"expected {mark!r} but found {self.peek()!r}")
         self._at += 1
@@ -79,6 +96,39 @@ class _Text:
                 yield
         self.expect(closing)
 
+    def key(self) -> str:
+        """Step over a member's key and its colon, and return the key's text."""
+        if self.peek() != '"':
+            raise ValueError("a key is no string")
+        key = self.value()
+        self.expect(":")
+        return key
+
+    def tokens(self) -> Iterator[str]:
+        """Step over the next value token by token, without recursion and without holding it."""
+        closing = []
+        while True:
+            if closing[-1:] == ["}"]:
+                yield from (self.key(), ":")
+            if (opening := self.peek()) in _CLOSING:
+                self.expect(opening)
+                closing.append(_CLOSING[opening])
+                yield opening
+                if self.peek() != closing[-1]:
+                    continue
+            else:
+                yield self.value()
+            while closing and self.peek() != ",":
+                self.expect(closing[-1])
+                yield closing.pop()
+            if not closing:
+                return
+            self.expect(",")
+            yield ","
+
+    def skip(self) -> None:
+        deque(self.tokens(), maxlen=0)
+
     def value(self) -> str:
         """Step over the next value and return its text."""
         self.peek()
@@ -86,6 +136,8 @@ class _Text:
             safe = len(self._buffer) - _LONGEST_CUT_TOKEN
             try:
                 _, end = self._decoder.raw_decode(self._buffer, self._at)
+            except RecursionError:
+                return "".join(self.tokens())
             except json.JSONDecodeError as error:
                 may_be_cut = error.pos >= safe or error.msg.startswith("Unterminated")
                 if not (may_be_cut and self._extend()):

@@ -3,6 +3,8 @@
 import io
 import json
 import zipfile
+from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest import mock
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from feedtally.queries.catalog import named_queries
 from feedtally.queries.statements import statements
 from feedtally.sources.tables import TABLE_SCHEMAS
-from feedtally.storage.warehouse import Table
+from feedtally.storage.outputs import Output
 
 DICTIONARY_FILE = "official-cpe-dictionary_v2.3.xml"
 
@@ -37,6 +39,23 @@ def leaf(*uris, **match_fields):
     return {"children": [], "cpe_match": [{"cpe23Uri": uri, **match_fields} for uri in uris]}
 
 
+def nested(levels, innermost):
+    """The text of a root with `levels` negating nodes above `innermost`."""
+    return '{"negate":true,"children":[' * levels + json.dumps(innermost) + "]}" * levels
+
+
+def oversized_roots():
+    """Valid roots that are beyond Spark's JSON parser, by the one product that each mentions."""
+    extras = {
+        "long_number": '"n":' + "9" * 1001,
+        "longer_number": '"n":-0.' + "9" * 5000,
+        "long_key": f'"{"k" * 50_001}":0',
+        "deep_field": '"n":' + "[" * 1100 + "]" * 1100,
+    }
+    roots = {key: f"{{{extra},{json.dumps(leaf(name(key)))[1:]}" for key, extra in extras.items()}
+    return roots | {f"deep_{n}": nested(n, leaf(name(f"deep_{n}"))) for n in (600, 20_000)}
+
+
 def feed_file(year):
     return f"nvdcve-1.1-{year}.json"
 
@@ -84,17 +103,22 @@ def local_path(uri):
 
 
 def report_text(output):
-    parts = sorted(local_path(*output.paths()).glob("part-*"))
+    parts = sorted(local_path(output.path()).glob("part-*"))
     return b"".join(part.read_bytes() for part in parts).decode()
 
 
-def rows(result):
-    """The rows of a DataFrame, an Arrow table or an iterable, as sorted tuples."""
+def rows_in_order(result):
+    """The rows of a DataFrame, an Arrow table or an iterable, as tuples."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
         result = zip(*(column.to_pylist() for column in result.columns))
-    return sorted(map(tuple, result), key=lambda row: [(value is not None, value) for value in row])
+    return list(map(tuple, result))
+
+
+def rows(result):
+    """The same rows, sorted."""
+    return sorted(rows_in_order(result), key=lambda row: [(v is not None, v) for v in row])
 
 
 def assert_same_rows(actual, expected):
@@ -110,13 +134,26 @@ class Interrupted(Exception):
     """Stands for the death of a job."""
 
 
-def interrupt_append(table_name):
-    """A context in which any job dies just before it appends to the named table."""
-    append = Table.append
+def interrupt_write(table_name):
+    """A context in which any job dies just before it publishes to the named table."""
+    publish = Output.publish
 
-    def failing(table, *arguments):
-        if table.root.uri.endswith(f"/{table_name}"):
+    def failing(table, *arguments, **changes):
+        if table.root.uri.endswith(f"/{table_name}") and table.exists():
             raise Interrupted
-        append(table, *arguments)
-
-    return mock.patch.object(Table, "append", failing)
+        publish(table, *arguments, **changes)
+
+    return mock.patch.object(Output, "publish", failing)
+
+
+@contextmanager
+def counted_rows(spark):
+    """Count the rows that the jobs of a block `read` from files and have `written` to files."""
+    context, counts = spark.sparkContext._jsc.sc(), Counter()
+    first_stage = context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for stage_id in range(first_stage, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(stage_id):
+            stage = context.statusStore().lastStageAttempt(stage_id)
+            counts.update(read=stage.inputRecords(), written=stage.outputRecords())

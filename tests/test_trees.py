@@ -3,11 +3,19 @@
 import json
 
 import pytest
-from pyspark.errors import SparkRuntimeException
-
-from feedtally.operators.configurations import leaf_matches, tree_leaves
+from pyspark.sql import functions as F
+
+from feedtally.operators.configurations import (
+    leaf_matches,
+    mentioned_products,
+    shadowed_names,
+    tree_leaves,
+)
+from feedtally.operators.platforms import platform_links
 from feedtally.operators.satisfiability import satisfiable_roots
-from tests.support import leaf, name, rows
+from feedtally.queries.inputs import revisions
+from feedtally.sources.tables import read_table
+from tests.support import leaf, name, nested, oversized_roots, rows
 
 
 def record(spark, *root_texts):
@@ -16,10 +24,6 @@ def record(spark, *root_texts):
     )
 
 
-def nested(levels, innermost):
-    return '{"negate":true,"children":[' * levels + json.dumps(innermost) + "]}" * levels
-
-
 def test_only_exactly_one_strictly_valid_value_is_a_root(spark):
     invalid = [
         *("", " ", "{} x", "{}{}", "{},{}", "1 2", "{}]", '{},"0"]', "[{}", "NaN", "01", "1."),
@@ -35,7 +39,7 @@ def test_of_repeated_keys_the_last_counts(spark):
     assert rows(leaf_matches(record(spark, text)).select("node_path", "uri")) == [("0", "last")]
 
 
-@pytest.mark.parametrize("levels", [1, 50, 497])
+@pytest.mark.parametrize("levels", [1, 50, 497, 498, 499, 600, 20_000])
 def test_deep_trees_are_walked_and_evaluated(spark, levels):
     deep = record(spark, nested(levels, leaf(name("portal"))))
     assert rows(tree_leaves(deep)) == [("CVE-1", "0" + ".0" * levels, levels, 1)]
@@ -48,11 +52,29 @@ def test_the_tersest_tree_is_walked_to_its_end(spark):
     assert rows(tree_leaves(record(spark, *texts)).select("depth")) == list(zip(range(40)))
 
 
-def test_a_tree_too_deep_to_parse_fails_instead_of_vanishing(spark):
-    text = nested(600, leaf(name("portal")))
-    assert tree_leaves(record(spark, text[:-1], json.dumps(text) + "x")).isEmpty()
-    with pytest.raises(SparkRuntimeException, match="nested brackets"):
-        tree_leaves(record(spark, text)).collect()
+def test_valid_roots_beyond_the_limits_of_the_json_parser_are_read(spark):
+    roots = oversized_roots() | {"plain": json.dumps(leaf(name("plain")))}
+    found = mentioned_products(record(spark, *roots.values()))
+    assert rows(found.select("product")) == rows(zip(roots))
+
+
+def test_damaged_roots_of_that_size_are_not(spark):
+    damaged = [bad for text in oversized_roots().values() for bad in (text[:-1], text + "]")]
+    assert tree_leaves(record(spark, *damaged, nested(20_000, 0).replace("0", "NaN"))).isEmpty()
+
+
+def test_restated_trees_give_the_rows_of_parsed_ones(spark, awkward_dir):
+    def analyses(records):
+        dictionary = read_table(spark, awkward_dir, "cpe_dictionary")
+        jobs = tree_leaves, leaf_matches, shadowed_names, platform_links
+        return [rows(job(records)) for job in jobs], rows(satisfiable_roots(records, dictionary))
+
+    def with_long_number(text):
+        return F.regexp_replace(text, r'^\{"', '{"n":' + "9" * 1001 + ',"')
+
+    plain = revisions(spark, awkward_dir, "nodes")
+    oversized = plain.withColumn("nodes", F.transform("nodes", with_long_number))
+    assert analyses(oversized) == analyses(plain)
 
 
 def test_a_very_wide_tree_is_evaluated(spark):
