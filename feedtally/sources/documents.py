@@ -6,12 +6,15 @@ and wraps each piece up as a small document, and the pieces are parsed everywher
 
 The cuts are guesses, and each is checked: a mark on both sides of it must come out of the parser
 as a record. If every piece passes, the document is sound and has exactly the pieces' records.
-Otherwise it is read again in one piece, so a wrong guess or a fault never changes the result.
+Otherwise one task reads on from the first piece that failed. The pieces before it count if that
+reading still begins with the mark, as it does before an XML error but not in invalid JSON. So a
+wrong guess or a fault never changes the result, and nothing before it is parsed twice.
 """
 
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple
 
@@ -27,10 +30,12 @@ from feedtally.storage.scratch import materialize, materialize_measuring
 # Files up to this size are parsed sooner than they could be cut and shuffled.
 UNCUT_FILE_BYTES = 2 << 20
 
+# The record on both sides of every cut. It is random, so that no document can contain it.
+MARK = str(uuid.uuid4().int)
+
 _PIECE_BYTES = 1 << 20
 _PIECE = ["path", "piece_no"]
 _UNSOUND = -1
-_MARK = str(uuid.uuid4().int)
 
 
 class Seam(NamedTuple):
@@ -60,44 +65,69 @@ def scan_documents(files: DataFrame, wanted: Column, form: DocumentFormat) -> Da
     set; `detail` then describes any fault. The list of files is fixed when this is called.
     """
     size = F.when(F.col("wanted"), F.col("size")).otherwise(0)
+    # Files are dealt to the tasks in turn, largest first, which evens out the bytes per task.
+    by_size = files.withColumn("wanted", wanted).sortWithinPartitions(size.desc())
+    turn = F.monotonically_increasing_id() % (1 << 30) + F.spark_partition_id()
     files, seen = materialize_measuring(
-        files.withColumn("wanted", wanted), total=F.sum(size), largest=F.max(size)
+        by_size.withColumn("turn", turn.cast("int")), total=F.sum(size), largest=F.max(size)
     )
 
     # Only a file that would hold up the other tasks is worth a shuffle.
     limit = max(UNCUT_FILE_BYTES, (seen["total"] or 0) // (2 * parallelism(files.sparkSession)))
-    rows = _read_whole(files.where(size <= limit), form)
+    rows = _read_on(files.where(size <= limit), form)
     if (seen["largest"] or 0) > limit:
-        rows = rows.unionByName(_read_in_pieces(files.where(size > limit), form))
-    return rows.drop("wanted", "size")
+        large = _read_in_pieces(files.where(size > limit), form)
+        rows = rows.unionByName(large, allowMissingColumns=True)
+    return rows.drop("wanted", "size", "turn", "continues")
 
 
 def cut_pieces(
     chunks: Iterator[bytes], form: DocumentFormat, piece_bytes: int = _PIECE_BYTES
-) -> Iterator[tuple[bytes, bool]]:
-    """Yield each piece and whether it is the last. The last is empty if cutting had to stop."""
-    beginning, rest = b"", b""
+) -> Iterator[tuple[int, bytes, bool]]:
+    """Yield where each piece starts, the piece, and whether it is the last.
+
+    The last is empty if cutting had to stop.
+    """
+    start, beginning, rest = 0, b"", b""
     try:
         head = next(chunks, b"")
-        seam = form.seam(head, _MARK)
+        seam = form.seam(head, MARK)
         for chunk in chain([head], chunks):
             rest += chunk
             while seam and (found := seam.between.search(rest, piece_bytes)):
-                yield beginning + rest[: found.start()] + seam.ending, False
-                beginning, rest = seam.beginning, rest[found.end() :]
+                yield start, beginning + rest[: found.start()] + seam.ending, False
+                start, beginning, rest = start + found.end(), seam.beginning, rest[found.end() :]
             if len(rest) > KEPT_BYTES:
-                yield b"", True
+                yield start, b"", True
                 return
-        yield beginning + rest, True
+        yield start, beginning + rest, True
     except BadFile:
-        yield b"", True
+        yield start, b"", True
+
+
+@dataclass(frozen=True)
+class Remainder:
+    """A document from the piece at `start` on, as the chunks of one that begins with a mark."""
+
+    document: Iterable[bytes]
+    start: int
+    form: DocumentFormat
+
+    def __iter__(self) -> Iterator[bytes]:
+        chunks, skipped = iter(self.document), self.start
+        head = next(chunks)
+        yield self.form.seam(head, MARK).beginning
+        for chunk in chain([head], chunks):
+            if skipped < len(chunk):
+                yield chunk[skipped:]
+            skipped = max(skipped - len(chunk), 0)
 
 
 def piece_records(
     piece: bytes, is_first: bool, is_last: bool, form: DocumentFormat
 ) -> list[str | None] | None:
     """The records of a piece without its marks; None if the piece is faulty or was cut wrongly."""
-    before, after = [] if is_first else [_MARK], [] if is_last else [_MARK]
+    before, after = [] if is_first else [MARK], [] if is_last else [MARK]
     try:
         found = list(form.records([piece]))
     except BadFile:
@@ -106,44 +136,60 @@ def piece_records(
     return own if found == before + own + after else None
 
 
-def _read_whole(files: DataFrame, form: DocumentFormat) -> DataFrame:
+def _dealt(files: DataFrame) -> DataFrame:
+    return files.repartitionById(parallelism(files.sparkSession), "turn")
+
+
+def _read_on(files: DataFrame, form: DocumentFormat, resumes: bool = False) -> DataFrame:
+    """Read each file in one task: whole, or if it `resumes`, from `start`, after `before` records.
+
+    The closing row tells whether the reading `continues` those earlier records.
+    """
     stores = FileSystems()
 
     def read(file: dict) -> Iterator[tuple]:
-        status, detail = SKIPPED, None
+        status, detail, place, continues = SKIPPED, None, 0, False
+        start = file["start"] if resumes else 0
         if file["wanted"]:
             try:
                 document = Document(stores, file["path"], file["file_name"])
-                for place, text in enumerate(form.records(document)):
-                    yield place, text, None, None
+                for text in form.records(Remainder(document, start, form) if start else document):
+                    if text == MARK:
+                        place, continues = file["before"], True
+                    else:
+                        yield place, text, None, None, None
+                        place += 1
                 status = LOADED
             except BadFile as fault:
-                status, detail = fault.status, str(fault)
-        yield None, None, status, detail
+                origin = f" (counted from byte {start})" if start else ""
+                status, detail = fault.status, f"{fault}{origin}"
+        yield None, None, status, detail, continues
 
-    columns = "place bigint, text string, status string, detail string"
-    return expand_rows(spread(files, "path"), read, columns)
+    columns = "place bigint, text string, status string, detail string, continues boolean"
+    return expand_rows(_dealt(files), read, columns, ["start", "before"] if resumes else [])
 
 
 def _read_in_pieces(files: DataFrame, form: DocumentFormat) -> DataFrame:
     parsed = materialize(_parse_pieces(files, form))
-    # These windows see one small row per piece.
-    in_file, records = Window.partitionBy("path"), F.col("records")
-    sound_pieces = materialize(
+    # This window sees one small row per piece.
+    in_file, records = Window.partitionBy("path").orderBy("piece_no"), F.col("records")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    until_failure = materialize(
         parsed.dropna(subset="records")
-        .withColumn("before", F.sum(records).over(in_file.orderBy("piece_no")) - records)
-        .withColumn("fewest", F.min(records).over(in_file))
-        .where(F.col("fewest") != _UNSOUND)
-        .select(*_PIECE, "before")
+        .withColumn("before", F.coalesce(F.sum(records).over(earlier), F.lit(0)))
+        .withColumn("failures", F.count_if(records == _UNSOUND).over(earlier))
+        .where(F.col("failures") == 0)
     )
-    rows = parsed.dropna(subset="place").join(sound_pieces, _PIECE)
-    rows = rows.select(*files.columns, (F.col("before") + F.col("place")).alias("place"), "text")
+    failed = until_failure.where(records == _UNSOUND).select(*files.columns, "start", "before")
+    rests = materialize(_read_on(failed, form, resumes=True))
 
-    sound_files = sound_pieces.where(F.col("piece_no") == 0).select("path")
-    closing = files.join(sound_files, "path", "left_semi").withColumn("status", F.lit(LOADED))
-    again = _read_whole(files.join(sound_files, "path", "left_anti"), form)
+    void_files = rests.where(~F.col("continues")).select("path")
+    sound = until_failure.where(records != _UNSOUND).join(void_files, "path", "left_anti")
+    rows = parsed.dropna(subset="place").join(sound.select(*_PIECE, "before"), _PIECE)
+    rows = rows.select(*files.columns, (F.col("before") + F.col("place")).alias("place"), "text")
+    closing = sound.where("is_last").select(*files.columns, F.lit(LOADED).alias("status"))
     return (
-        spread(again, "path", "place")
+        spread(rests, "path", "place")
         .unionByName(rows, allowMissingColumns=True)
         .unionByName(closing, allowMissingColumns=True)
     )
@@ -162,9 +208,8 @@ def _parse_pieces(files: DataFrame, form: DocumentFormat) -> DataFrame:
         yield from ((place, text, None) for place, text in enumerate(texts or ()))
         yield None, None, _UNSOUND if texts is None else len(texts)
 
-    pieces = expand_rows(
-        spread(files, "path"), cut, "piece_no int, piece binary, is_last boolean", batch_rows=8
-    )
+    columns = "piece_no int, start bigint, piece binary, is_last boolean"
+    pieces = expand_rows(_dealt(files), cut, columns, batch_rows=8)
     return expand_rows(
         spread(pieces, *_PIECE), parse, "place bigint, text string, records bigint", ["piece"]
     )

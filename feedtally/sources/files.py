@@ -6,7 +6,7 @@ in memory, refuse those over 2 GiB and pass over empty ones, which a load must a
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import batched
 from urllib.parse import quote
 
@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedtally.functions.times import utc_date
+from feedtally.session import spread
 from feedtally.storage.folders import Location
 
 _URI = re.compile(r"(?P<scheme>[^:/]+):(?P<authority>//[^/]*)?(?P<path>/.*)", re.DOTALL)
@@ -23,6 +25,7 @@ _URI = re.compile(r"(?P<scheme>[^:/]+):(?P<authority>//[^/]*)?(?P<path>/.*)", re
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_ENTRY = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_ns": pa.int64()})
 _LISTING_BATCH = 10_000
 
 
@@ -41,38 +44,42 @@ class FileSystems:
         return filesystem, root.rstrip("/") + path
 
     def entries(self, uri: str, recursive: bool) -> Iterator[dict]:
-        """The path and size of everything in a folder. Folders have no size."""
+        """The path, size and modification time of everything in a folder. Folders have no size."""
         filesystem, path = self.resolve(uri)
         for info in filesystem.get_file_info(arrow_fs.FileSelector(path, recursive=recursive)):
-            size = info.size if info.is_file else None
-            yield {"path": uri + info.path.removeprefix(path), "size": size}
+            yield {
+                "path": uri + info.path.removeprefix(path),
+                "size": info.size if info.is_file else None,
+                "modified_ns": info.mtime_ns,
+            }
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below `folder`, at any depth, as `describe_files` gives it.
+    """One row per file below `folder`, at any depth: `modified_ns` and what `describe_files` gives.
 
-    Subfolders are listed by tasks. Those at the top whose name starts with '_' or '.' hold work in
-    progress and are left out.
+    One task lists the top level, and many tasks its subfolders. Those whose name starts with '_' or
+    '.' hold work in progress and are left out.
     """
-    root = Location(spark, folder).uri
-    layout = pa.schema([("path", pa.string()), ("size", pa.int64())])
-    top = [
-        entry
-        for entry in FileSystems().entries(root, recursive=False)
-        if entry["size"] is not None or not entry["path"].startswith((f"{root}/_", f"{root}/."))
-    ]
+    location = Location(spark, folder)
+    if not location.exists():
+        raise FileNotFoundError(f"there is no folder {location.uri}")
+    root = location.uri
+
+    def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _in_batches(FileSystems().entries(root, recursive=False))
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stores = FileSystems()
         for batch in batches:
             yield batch
             folders = batch.filter(batch["size"].is_null())["path"].to_pylist()
-            below = (entry for path in folders for entry in stores.entries(path, recursive=True))
-            for entries in batched(below, _LISTING_BATCH):
-                yield pa.RecordBatch.from_pylist(list(entries), batch.schema)
+            yield from _in_batches(one for path in folders for one in stores.entries(path, True))
 
-    entries = spark.createDataFrame(pa.Table.from_pylist(top, layout))
-    return describe_files(entries.mapInArrow(descend, entries.schema).dropna(subset="size"))
+    path = F.col("path")
+    is_hidden = path.startswith(f"{root}/_") | path.startswith(f"{root}/.")
+    top = spark.range(1, numPartitions=1).mapInArrow(list_top, from_arrow_schema(_ENTRY))
+    shown = spread(top.where(F.col("size").isNotNull() | ~is_hidden), "path")
+    return describe_files(shown.mapInArrow(descend, top.schema).dropna(subset="size"))
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -116,6 +123,11 @@ def land_archives(archives: DataFrame, folder: str) -> None:
     files.mapInArrow(write, "archive_id bigint").write.format("noop").mode("append").save()
 
 
+def _in_batches(entries: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    for some in batched(entries, _LISTING_BATCH):
+        yield pa.RecordBatch.from_pylist(list(some), _ENTRY)
+
+
 def _stored_name(file_name: str) -> str:
     """A name that cannot leave its folder: percent-encoded, with '%' after '', '.' and '..'."""
     return quote(file_name, safe="") + ("" if file_name.strip(".") else "%")

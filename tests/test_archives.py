@@ -2,8 +2,10 @@
 
 import io
 import json
+import tracemalloc
+import uuid
 import zipfile
-from itertools import batched
+from itertools import batched, chain, repeat
 
 import pytest
 from hypothesis import given, settings
@@ -14,9 +16,16 @@ from feedtally.sources import archives
 from feedtally.sources.archives import BadFile, Document, StorageError
 from feedtally.sources.cve_feed import FEED_FORMAT, scan_items
 from feedtally.sources.dictionary_feed import DICTIONARY_FORMAT, scan_dictionary
-from feedtally.sources.documents import UNCUT_FILE_BYTES, cut_pieces, piece_records
+from feedtally.sources.documents import (
+    MARK,
+    UNCUT_FILE_BYTES,
+    Remainder,
+    cut_pieces,
+    piece_records,
+    scan_documents,
+)
 from feedtally.sources.files import FileSystems, list_files
-from feedtally.sources.json_items import ARRAY_STARTS, array_elements
+from feedtally.sources.json_items import ARRAY_STARTS, array_elements, load_json
 from tests.brute_force import INVALID, parse_json
 from tests.support import DICTIONARY_FILE, dictionary_xml, feed_file, name, rows, zipped
 
@@ -58,6 +67,25 @@ def test_a_document_is_refused_exactly_if_it_is_invalid(items, chunk_size, data)
         elements(text, chunk_size)
 
 
+@settings(deadline=None, database=None, max_examples=20)
+@given(JSON_VALUES)
+def test_a_value_is_loaded_at_any_depth(value):
+    text, depth = json.dumps(value), 15_000
+    loaded = load_json('[{"a":' * depth + text + "}]" * depth)
+    for _ in range(depth):
+        loaded = loaded[0]["a"]
+    assert loaded == json.loads(text, parse_int=float)
+
+
+def test_an_array_under_another_key_is_not_held_in_memory():
+    chunks = chain([b'{"other": ['], repeat(b'"' + b"x" * 100_000 + b'",', 500), [b"0]}"])
+    tracemalloc.start()
+    assert list(array_elements(chunks, "items")) == []
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 5_000_000
+
+
 def test_an_early_error_does_not_pull_in_the_rest():
     chunks = iter([b'{"items": [{"a": oops}, ', *[b"1, " * 100] * 1000])
     with pytest.raises(ValueError):
@@ -132,11 +160,31 @@ def test_a_large_dictionary_keeps_all_names_before_any_error(spark, tmp_path, cu
     assert rows(summary) == [expected]
 
 
+@pytest.mark.parametrize(("form", "kept"), [(DICTIONARY_FORMAT, 99_999), (FEED_FORMAT, 0)])
+def test_no_task_parses_most_of_a_large_document_that_is_cut_off(spark, tmp_path, form, kept):
+    uris, log = list(map(name, range(100_000))), tmp_path / "_parsed"
+    feed = json.dumps({"CVE_Items": [{"cve": uri} for uri in uris]})
+    document = (dictionary_xml(*uris) if kept else feed)[:-30]
+    (tmp_path / "document").write_text(document)
+    log.mkdir()
+
+    def logging_records(chunks):
+        (log / f"{sum(map(len, chunks))}.{uuid.uuid4().hex}").touch()
+        return form.records(chunks)
+
+    logged = form._replace(records=logging_records)
+    scanned = scan_documents(list_files(spark, tmp_path), F.lit(True), logged)
+    summary = scanned.agg(F.collect_list("status"), F.count("text"), F.count_distinct("place"))
+    assert rows(summary) == [(["bad_document"], kept, kept)]
+    sizes = [int(path.stem) for path in log.iterdir()]
+    assert max(sizes) < len(document) / 4 and sum(sizes) < 1.25 * len(document)
+
+
 def records_by_pieces(text, form, piece_bytes):
     """The number of pieces, and their records unless one of them is refused."""
     pieces = enumerate(cut_pieces(iter([text.encode()]), form, piece_bytes))
     parsed = [
-        piece_records(piece, number == 0, is_last, form) for number, (piece, is_last) in pieces
+        piece_records(piece, number == 0, is_last, form) for number, (_, piece, is_last) in pieces
     ]
     return len(parsed), None if None in parsed else sum(parsed, [])
 
@@ -178,6 +226,32 @@ def test_pieces_are_refused_or_give_the_records_of_the_whole(case, piece_bytes,
     assert found is None or found == list(form.records([text.encode()]))
 
 
+def records_and_soundness(chunks, form):
+    found = []
+    try:
+        found.extend(form.records(chunks))
+    except BadFile:
+        return found, False
+    return found, True
+
+
+@settings(deadline=None, database=None, max_examples=2000)
+@given(st.sampled_from(FORMATS), st.integers(1, 120), st.data())
+def test_reading_on_from_a_refused_piece_gives_the_outcome_of_the_whole(case, piece_bytes, data):
+    form, head, record, traps, tail = case
+    middle = data.draw(st.lists(st.just(record) | st.sampled_from(traps), max_size=10))
+    chunks = list(map(bytes, batched((head + record * 3 + "".join(middle) + tail).encode(), 80)))
+    earlier, rest, is_sound = [], [MARK], True
+    for start, piece, is_last in cut_pieces(iter(chunks), form, piece_bytes):
+        if (own := piece_records(piece, start == 0, is_last, form)) is None:
+            remainder = Remainder(chunks, start, form) if start else chunks
+            rest, is_sound = records_and_soundness(remainder, form)
+            break
+        earlier += own
+    found = earlier + rest[1:] if rest[:1] == [MARK] else rest
+    assert (found, is_sound) == records_and_soundness(chunks, form)
+
+
 def test_listing_has_empty_files_but_no_work_in_progress(spark, tmp_path):
     for path in ("top", "a/b/archive_id=7/deep", "_incoming/half"):
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
