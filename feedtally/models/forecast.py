@@ -12,8 +12,8 @@ from feedtally.models.training import as_vectors, class_probabilities, with_blan
 from feedtally.operators.configurations import mentioned_products
 from feedtally.operators.joins import join_lookup
 from feedtally.schemas import PARTS, TRIPLE
+from feedtally.storage.outputs import Output
 from feedtally.storage.scratch import materialize, scratch_scope
-from feedtally.storage.warehouse import Output
 
 
 def yearly_counts(revisions: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def forecast(counts: DataFrame, year: int, model: Output) -> DataFrame:
 
     `mentioned_next` tells what happened, as far as `counts` knows; it is no input.
     """
-    stored = LogisticRegressionModel.load(*model.paths())
+    stored = LogisticRegressionModel.load(model.path())
     predicted = stored.transform(as_vectors(_histories(counts.withColumn("coming", F.lit(year)))))
     return predicted.select(
         *TRIPLE, "past_cves", "mentioned_next", class_probabilities()[1].alias("probability")

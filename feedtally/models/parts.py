@@ -8,8 +8,8 @@ from feedtally.functions.text import trigrams, words
 from feedtally.models.training import class_probabilities, hash_terms, with_blank_examples
 from feedtally.operators.products import distinct_products
 from feedtally.schemas import PARTS
+from feedtally.storage.outputs import Output
 from feedtally.storage.scratch import materialize, scratch_scope
-from feedtally.storage.warehouse import Output
 
 
 @scratch_scope()
@@ -27,7 +27,7 @@ def train_part_model(dictionary: DataFrame, model: Output) -> None:
 
 def predict_parts(products: DataFrame, model: Output) -> DataFrame:
     """Add `predicted_part` and its `confidence`, from `vendor` and `product` alone."""
-    stored = LogisticRegressionModel.load(*model.paths())
+    stored = LogisticRegressionModel.load(model.path())
     return stored.transform(hash_terms(products.withColumn("inputs", _terms()))).select(
         *products.columns,
         F.get(F.lit(list(PARTS)), F.col("prediction").cast("int")).alias("predicted_part"),

@@ -19,8 +19,8 @@ from feedtally.operators.joins import join_lookup
 from feedtally.operators.membership import rows_not_in
 from feedtally.operators.revisions import current_entries
 from feedtally.schemas import VENDOR_PRODUCT
+from feedtally.storage.outputs import Output
 from feedtally.storage.scratch import materialize, scratch_scope
-from feedtally.storage.warehouse import Output
 
 MAX_EDITS = 3
 
@@ -73,7 +73,7 @@ def link_names(
     sought: DataFrame, listed: DataFrame, model: Output, least: float = 0.5
 ) -> DataFrame:
     """Per sought product, the likeliest `dict_product` with a `probability` of `least` or more."""
-    stored = LogisticRegressionModel.load(*model.paths())
+    stored = LogisticRegressionModel.load(model.path())
     probability = F.col("probability")
     likeliest = F.min_by(
         F.struct("dict_product", "distance", probability), F.struct(-probability, "dict_product")

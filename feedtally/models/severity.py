@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from feedtally.functions.text import words
 from feedtally.models.training import hash_terms, with_blank_examples
+from feedtally.storage.outputs import Output
 from feedtally.storage.scratch import materialize, scratch_scope
-from feedtally.storage.warehouse import Output
 
 _LOWEST_SCORE, _HIGHEST_SCORE = 0.0, 10.0
 
@@ -24,7 +24,7 @@ def train_severity_model(scored: DataFrame, model: Output) -> None:
 
 def predict_severity(vulnerabilities: DataFrame, model: Output) -> DataFrame:
     """Add `predicted_score`, from `description` and `weaknesses` alone."""
-    stored = LinearRegressionModel.load(*model.paths())
+    stored = LinearRegressionModel.load(model.path())
     score = F.least(F.greatest("prediction", F.lit(_LOWEST_SCORE)), F.lit(_HIGHEST_SCORE))
     predicted = stored.transform(hash_terms(_with_terms(vulnerabilities)))
     return predicted.select(*vulnerabilities.columns, score.alias("predicted_score"))

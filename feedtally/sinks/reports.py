@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.operators.ordering import SortedRows
-from feedtally.storage.warehouse import Output
+from feedtally.storage.outputs import Output
+from feedtally.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -38,11 +39,23 @@ def write_report(
     return ordered.numbered("line_no").select("line_no", line)
 
 
+def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The `line_no` and `line` that anyone finds who reads the files at `path` in name order."""
+    place = {
+        "file": F.col("_metadata.file_name"),
+        "block": F.col("_metadata.file_block_start"),
+        "row": F.monotonically_increasing_id(),
+    }
+    lines = spark.read.text(path, lineSep="\n").select("value", *place.values())
+    in_order = SortedRows(materialize(lines.toDF("line", *place)), list(place))
+    return in_order.numbered("line_no").select("line_no", "line")
+
+
 def read_quoted_report(output: Output, columns: Sequence[str]) -> DataFrame:
     """The values of a report that was written with `quote`, as text."""
     schema = ", ".join(f"{column} string" for column in columns)
     reader = output.root.spark.read.schema(schema).options(multiLine=True, escape='"', lineSep="\n")
-    return reader.csv(output.paths()).fillna("")
+    return reader.csv(output.path()).fillna("")
 
 
 def _quoted(value: Column) -> Column:

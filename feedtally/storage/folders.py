@@ -1,22 +1,32 @@
 """Small file operations on any storage that the Spark session can reach."""
 
+import threading
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+_LOCKS = [threading.RLock() for _ in range(64)]
+
 
 class Location:
     """A path on one of the session's Hadoop file systems, for folders and small metadata files."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: "Location | None" = None):
         self.spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(given)
+        if parent:
+            self._to_path, self._fs = parent._to_path, parent._fs
+            self._path = self._to_path(path)
+        else:
+            self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+            given = self._to_path(str(path))
+            self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+            self._path = self._fs.makeQualified(given)
         self.uri: str = self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.uri}/{name}")
+        """The path `name` below this one; this one itself for an empty name."""
+        return Location(self.spark, f"{self.uri}/{name}", self)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -32,6 +42,7 @@ class Location:
 
     def move_to(self, target: "Location") -> None:
         """Rename this path. An existing target is an error and is never replaced."""
+        self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self.uri} to {target.uri}")
 
@@ -44,7 +55,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create this file in one step: readers see all of it or nothing."""
-        draft = Location(self.spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
+        draft = Location(self.spark, f"{self.uri}.{uuid.uuid4().hex}.draft", self)
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -54,10 +65,17 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A new, uniquely named folder. It is the only kind of path that the library removes."""
+    """A folder that this run has made. It is the only kind of path that the library removes."""
 
-    def __init__(self, parent: Location, label: str):
-        super().__init__(parent.spark, f"{parent.uri}/{label}-{uuid.uuid4().hex}")
+    @classmethod
+    def below(cls, parent: Location, label: str) -> "OwnFolder":
+        """A new, uniquely named folder."""
+        return cls(parent.spark, f"{parent.uri}/{label}-{uuid.uuid4().hex}", parent)
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+
+
+def exclusive(location: Location) -> AbstractContextManager:
+    """A lock that keeps the threads of this process, such as a stream and its reader, apart."""
+    return _LOCKS[hash(location.uri) % len(_LOCKS)]

@@ -23,7 +23,7 @@ _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
     """A fresh folder that every executor can reach. It lasts as long as the `scratch_scope`."""
-    folder = OwnFolder(Location(spark, _shared_root(spark)), f"feedtally-{label}")
+    folder = OwnFolder.below(Location(spark, _shared_root(spark)), f"feedtally-{label}")
     _scope.get([]).append(folder)
     return folder
 
@@ -55,17 +55,25 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_measuring(
+    rows: DataFrame, spark: SparkSession | None = None, /, **aggregates: Column
+) -> tuple[DataFrame, dict]:
     """Like `materialize`, and compute the named aggregates of the rows on the way."""
     seen = Observation()
     observed = rows.observe(seen, *(value.alias(name) for name, value in aggregates.items()))
-    return materialize(observed), seen.get
+    return materialize(observed, spark), seen.get
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Checkpoint `rows`, so that their partitions and their order stay exactly as they are."""
+    """Checkpoint `rows`, so that their partitions and their order stay exactly as they are.
+
+    The checkpoint lasts as long as the `scratch_scope`.
+    """
     _shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    pinned = rows.checkpoint()
+    written = pinned._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    _scope.get([]).append(OwnFolder(rows.sparkSession, written))
+    return pinned
 
 
 def _shared_root(spark: SparkSession) -> str:

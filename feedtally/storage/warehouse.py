@@ -1,32 +1,19 @@
-"""A folder of named outputs that are replaced in one step.
+"""A folder of Parquet tables and other outputs, each of which changes in whole steps."""
 
-Spark's overwrite mode deletes a table before it writes the new one, so a failed job leaves
-nothing. Here every write goes to a folder of its own, and a small pointer file then names the
-folders that are current:
-
-    tbl_cpe/write=w3f9c.../part-00000.parquet
-    tbl_cpe/_versions/2.json
-
-Readers never see half a write, a job may read the table it replaces, and nothing is deleted.
-Each output takes one writer at a time.
-"""
-
-import json
-import uuid
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedtally.session import run_together
-from feedtally.storage.folders import Location
+from feedtally.session import no_rows, run_together
+from feedtally.storage.folders import Location, OwnFolder
+from feedtally.storage.outputs import HISTORY, Output, Version
 from feedtally.storage.scratch import scratch_folder
 
-# Named like a partition, so that Spark reads the folders of several writes in one scan.
-_WRITE_PREFIX = "write=w"
+# The partition column of tables that are divided by a hash of their key. `Table.read` hides it.
+BUCKET = "key_bucket"
 
 
 class Delivery(NamedTuple):
@@ -36,114 +23,49 @@ class Delivery(NamedTuple):
     number: int = 0
 
 
-@dataclass
-class _Version:
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    schema: dict | None = None
-    deliveries: dict[str, int] = field(default_factory=dict)
-
-
-class Output:
-    """A named set of files, such as a report or a model, of which one version is current."""
-
-    def __init__(self, root: Location):
-        self.root = root
-
-    def exists(self) -> bool:
-        return self._pointer(1).exists()
-
-    def paths(self) -> list[str]:
-        """The folders that hold the current version."""
-        return [f"{self.root.uri}/{folder}" for folder in self._existing().folders]
-
-    def replace_files(self, write: Callable[[str], None]) -> str:
-        """Let `write` fill a new folder, make that folder current and return its path."""
-        folder = self._fill(write)
-        self._publish(self._current(), [folder])
-        return f"{self.root.uri}/{folder}"
+class Table(Output):
+    """An output that holds rows, as a plain Parquet folder that any tool can read."""
 
-    def superseded(self) -> list[str]:
-        """The folders that the current version does not use, those of running writes included."""
-        used = {folder.split("/")[0] for folder in self._current().folders}
-        written = (name for name in self.root.children() if name.startswith(_WRITE_PREFIX))
-        return [f"{self.root.uri}/{name}" for name in written if name not in used]
-
-    def _fill(self, write: Callable[[str], None]) -> str:
-        folder = _WRITE_PREFIX + uuid.uuid4().hex
-        write(f"{self.root.uri}/{folder}")
-        return folder
-
-    def _pointer(self, number: int) -> Location:
-        return self.root / f"_versions/{number}.json"
-
-    def _current(self) -> _Version:
-        # Versions have no gaps, so a search finds the last without listing a long history.
-        last, step = 0, 1
-        while step:
-            if self._pointer(last + step).exists():
-                last, step = last + step, step * 2
-            else:
-                step //= 2
-        return _Version(**json.loads(self._pointer(last).read_text())) if last else _Version()
-
-    def _existing(self) -> _Version:
-        version = self._current()
-        if not version.number:
-            raise FileNotFoundError(f"nothing has been published at {self.root.uri}")
-        return version
-
-    def _publish(
-        self,
-        before: _Version,
-        folders: list[str],
-        schema: dict | None = None,
-        delivery: Delivery | None = None,
-    ) -> None:
-        deliveries = before.deliveries | dict([delivery] if delivery else [])
-        version = _Version(before.number + 1, folders, schema, deliveries)
-        self._pointer(version.number).create_text(json.dumps(asdict(version)))
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The current rows, or those of some `partitions` without listing the others.
 
+        The DataFrame may feed the table's own replacement, but cannot be computed after that.
+        """
+        version, folders = self._existing(), [self.root]
+        if partitions is not None:
+            folders = [self.root / f"{version.partition_by}={value}" for value in partitions]
+        return self._scan(version, folders).drop(BUCKET)
 
-class Table(Output):
-    """An output that holds rows, as Parquet."""
-
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame keeps showing them after the table has changed."""
-        version = self._existing()
-        schema = StructType.fromJson(version.schema)
-        if not version.folders:
-            return self.root.spark.createDataFrame([], schema).limit(0)
-        reader = self.root.spark.read.schema(schema).option("basePath", self.root.uri)
-        paths = [f"{self.root.uri}/{folder}" for folder in version.folders]
-        return reader.parquet(*paths).select(*schema.names)
+    def properties(self) -> dict[str, int]:
+        """What the last write has noted about the table's layout."""
+        return self._current().properties
 
     def has(self, delivery: Delivery | None) -> bool:
         """Whether this delivery has been written already."""
-        return delivery is not None and delivery < self.next_delivery(delivery.source)
+        if delivery is None:
+            return False
+        return delivery.number <= self._current().deliveries.get(delivery.source, -1)
 
-    def next_delivery(self, source: str) -> Delivery:
-        """The first delivery from `source` that has not been written."""
-        return Delivery(source, self._current().deliveries.get(source, -1) + 1)
+    def stage(
+        self, rows: DataFrame, partition_by: str | None = None, delivery: Delivery | None = None
+    ) -> "StagedRows":
+        """Write rows that stay invisible until they are published in one of three ways."""
+        before = self._current()
+        folder = self._stage(lambda path: rows.write.parquet(path, partitionBy=partition_by))
+        return StagedRows(self, before, folder, rows.schema, partition_by, delivery)
 
     def replace(
         self, rows: DataFrame, partition_by: str | None = None, delivery: Delivery | None = None
     ) -> None:
         """Make `rows` the whole table."""
         if not self.has(delivery):
-            self.prepare(rows, partition_by, delivery)()
-
-    def prepare(
-        self, rows: DataFrame, partition_by: str | None = None, delivery: Delivery | None = None
-    ) -> Callable[[], None]:
-        """Write a replacement that stays invisible until the returned function is called."""
-        before = self._current()
-        folders = self._write(rows, partition_by)
-        return partial(self._publish, before, folders, rows.schema.jsonValue(), delivery)
+            self.stage(rows, partition_by, delivery).replace_table()
 
     def recreate(self, schema: StructType) -> None:
-        """Make the table an empty one with these columns."""
-        self._publish(_Version(self._current().number), [], schema.jsonValue())
+        """Make the table an empty one with these columns, and forget its deliveries."""
+        before = Version(self._current().number)
+        empty = self._stage(lambda path: Location(self.root.spark, path).make_folder())
+        StagedRows(self, before, empty, schema).replace_table()
 
     def ensure(self, schema: StructType) -> "Table":
         """Create the table empty unless it exists, and return it."""
@@ -163,37 +85,71 @@ class Table(Output):
                     f"the rows and {self.root.uri} differ in the columns {sorted(odd)}"
                 )
             rows = rows.to(schema)
-        self._publish(before, before.folders + self._write(rows), rows.schema.jsonValue(), delivery)
+        self.stage(rows, before.partition_by, delivery).append()
+
+    def compact(self) -> None:
+        """Rewrite a table that has grown by appends, as a stream's does, into few files."""
+        before = self._existing()
+        division = [before.partition_by] if before.partition_by else []
+        rows = self._scan(before, [self.root]).hint("rebalance", *division)
+        self.stage(rows, *division).replace_table(**before.properties)
+
+    def _scan(self, version: Version, folders: list[Location]) -> DataFrame:
+        spark, schema = self.root.spark, StructType.fromJson(version.schema)
+        if not (paths := [folder.uri for folder in folders if folder.exists()]):
+            return no_rows(spark, schema)
+        reader = spark.read.schema(schema).option("basePath", self.root.uri)
+        return reader.parquet(*paths).select(*schema.names)
+
 
-    def replace_partitions(
-        self, rows: DataFrame, partition_by: str, clear: Iterable[object] = ()
-    ) -> list[str]:
-        """Replace the partitions that occur in `rows` and return their values.
+class StagedRows(NamedTuple):
+    """Rows that are written but not published. Each way to publish takes the new `properties`."""
+
+    table: Table
+    before: Version
+    folder: OwnFolder
+    schema: StructType
+    partition_by: str | None = None
+    delivery: Delivery | None = None
+
+    def replace_table(self, **properties: int) -> None:
+        self._publish(self.table.swap_moves(self.before, self.folder), properties)
+
+    def replace_partitions(self, clear: Iterable[object] = (), **properties: int) -> list[str]:
+        """Replace the partitions that occur in the rows and return their values.
 
         Other partitions are not rewritten. They stay, unless their value is in `clear`.
         """
-        before = self._current()
-        if not all(f"/{partition_by}=" in folder for folder in before.folders):
-            raise ValueError(f"{self.root.uri} is not divided by {partition_by}")
-        written = self._write(rows, partition_by)
-        values = [folder.rpartition("=")[2] for folder in written]
-        gone = {*values, *map(str, clear)}
-        kept = [folder for folder in before.folders if folder.rpartition("=")[2] not in gone]
-        self._publish(before, kept + written, rows.schema.jsonValue())
+        if self.before.number and self.before.partition_by != self.partition_by:
+            raise ValueError(f"{self.table.root.uri} is not divided by {self.partition_by}")
+        values = [name.partition("=")[2] for name in self._partitions()]
+        parts = (f"{self.partition_by}={value}" for value in {*values, *map(str, clear)})
+        swaps = (self.table.swap_moves(self.before, self.folder, part) for part in parts)
+        self._publish([move for swap in swaps for move in swap], properties)
         return values
 
-    def compact(self) -> None:
-        """Rewrite a table that has grown by appends, as a stream's does, into few files."""
-        folders = self._existing().folders
-        if len(folders) > 1 and "/" not in folders[0]:
-            self.replace(self.read().hint("rebalance"))
-
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> list[str]:
-        folder = self._fill(lambda path: rows.write.parquet(path, partitionBy=partition_by))
-        if partition_by is None:
-            return [folder]
-        names = (self.root / folder).children()
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{partition_by}=")]
+    def append(self, **properties: int) -> None:
+        moves = [
+            self.table.move(self.folder / part / name, self.table.root / part / name)
+            for part in (self._partitions() if self.partition_by else [""])
+            for name in (self.folder / part).children()
+            if name.endswith(".parquet")
+        ]
+        self._publish(moves, properties)
+
+    def _partitions(self) -> list[str]:
+        return [name for name in self.folder.children() if name.startswith(f"{self.partition_by}=")]
+
+    def _publish(self, moves: list[tuple[str, str]], properties: dict[str, int]) -> None:
+        self.table.publish(
+            self.before,
+            moves,
+            schema=self.schema.jsonValue(),
+            partition_by=self.partition_by,
+            properties=properties,
+            deliveries=self.before.deliveries | dict([self.delivery] if self.delivery else []),
+        )
+        self.folder.remove()
 
 
 class Warehouse:
@@ -209,20 +165,24 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse").uri)
 
     def table(self, name: str) -> Table:
-        return Table(self.root / name)
+        return Table(self.root, name)
 
     def output(self, name: str) -> Output:
-        return Output(self.root / name)
+        return Output(self.root, name)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def names(self) -> list[str]:
+        """The outputs that have been written, or begun."""
+        return (self.root / HISTORY).children()
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several tables side by side and publish them only when all are written."""
-        writes = [partial(self.table(name).prepare, rows) for name, rows in tables.items()]
-        for publish in run_together(self.spark, writes):
-            publish()
+        writes = [partial(self.table(name).stage, rows) for name, rows in tables.items()]
+        for staged in run_together(self.spark, writes):
+            staged.replace_table()
 
     def superseded(self) -> list[str]:
         """The folders of all outputs that a retention job may delete while nothing is running."""
-        return [path for name in self.root.children() for path in self.output(name).superseded()]
+        return [path for name in self.names() for path in self.output(name).superseded()]

@@ -3,6 +3,7 @@
 import csv
 import io
 from types import SimpleNamespace
+from unittest import mock
 from xml.etree import ElementTree
 
 import pytest
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from feedtally.session import overridden, run_together
 from feedtally.sinks.dictionary_xml import read_dictionary, write_dictionary
 from feedtally.sinks.reports import ReportFormat, read_quoted_report, write_report
-from feedtally.storage.scratch import materialize, scratch_folder, scratch_scope
+from feedtally.storage.folders import Location
+from feedtally.storage.scratch import materialize, pin, scratch_folder, scratch_scope
 from feedtally.storage.warehouse import Delivery
-from tests.support import local_path, report_text, rows
+from tests.support import Interrupted, local_path, report_text, rows
 
 AWKWARD_TEXT = [
     *("", " padded ", "a,b", 'q"t', "back\\", "a\nb", "a\r\nb", "\t", "#", "\U0001f600"),
@@ -32,24 +34,47 @@ def test_a_failed_write_leaves_every_table_as_it_was(spark, warehouse):
     assert [warehouse.read(table).count() for table in ("one", "other")] == [1, 2]
 
 
-def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_rows(spark, warehouse):
+def test_a_table_can_be_replaced_from_itself_and_its_old_rows_are_kept_aside(spark, warehouse):
     table = warehouse.table("numbers")
     table.replace(spark.range(3))
-    before, old_paths = table.read(), table.paths()
-    table.replace(before.where("id > 0"))
-    assert (before.count(), table.read().count()) == (3, 2)
-    assert warehouse.superseded() == old_paths
+    table.replace(table.read().where("id > 0"))
+    folders = [table.path(), *warehouse.superseded()]
+    assert [spark.read.parquet(folder).count() for folder in folders] == [2, 3]
 
 
 def test_of_two_overlapping_writers_the_later_fails(spark, warehouse):
     table = warehouse.table("numbers")
-    first, second = table.prepare(spark.range(1)), table.prepare(spark.range(2))
-    first()
+    first, second = table.stage(spark.range(1)), table.stage(spark.range(2))
+    first.replace_table()
     with pytest.raises(FileExistsError):
-        second()
+        second.replace_table()
     assert table.read().count() == 1
 
 
+@pytest.mark.parametrize(("renames", "count"), [(0, 1), (1, 2), (2, 2), (3, 2)])
+def test_a_job_that_dies_while_publishing_leaves_a_whole_table(spark, warehouse, renames, count):
+    table, move_to, allowed = warehouse.table("numbers"), Location.move_to, iter(range(renames))
+    table.replace(spark.range(1))
+
+    def failing(source, target):
+        if next(allowed, None) is None:
+            raise Interrupted
+        move_to(source, target)
+
+    with mock.patch.object(Location, "move_to", failing), pytest.raises(Interrupted):
+        table.replace(spark.range(2))
+    assert spark.read.parquet(table.path()).count() == count
+
+
+def test_a_folder_of_someone_else_is_never_replaced(spark, warehouse):
+    theirs = local_path(warehouse.root.uri) / "numbers/theirs.txt"
+    theirs.parent.mkdir(parents=True)
+    theirs.touch()
+    with pytest.raises(FileExistsError, match="not written by this library"):
+        warehouse.table("numbers").replace(spark.range(1))
+    assert list(theirs.parent.iterdir()) == [theirs]
+
+
 def test_the_last_of_many_versions_is_current(spark, warehouse):
     table = warehouse.table("numbers")
     for number in range(20):
@@ -78,7 +103,8 @@ def test_a_delivery_is_written_once(spark, warehouse):
 
     table.compact()
     table.append(spark.range(1), Delivery("a", 1))
-    assert (table.read().count(), len(table.paths())) == (3, 1)
+    plain = spark.read.parquet(table.path())
+    assert (plain.count(), len(plain.inputFiles())) == (3, 1)
 
 
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
@@ -96,6 +122,17 @@ def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
     assert [local_path(one.inputFiles()[0]).exists() for one in (outside, inside)] == [True, False]
 
 
+def test_a_scope_removes_its_checkpoints_too(spark):
+    def checkpoints():
+        return set(local_path(spark.sparkContext.getCheckpointDir()).iterdir())
+
+    before = checkpoints()
+    with scratch_scope():
+        pinned = pin(spark.range(5))
+        assert pinned.count() == 5 and checkpoints() - before
+    assert not checkpoints() - before
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -112,7 +149,7 @@ def test_the_parts_of_a_report_follow_each_other_in_order(spark, warehouse, sing
     expected = [str(number) for number in reversed(range(5000))]
     assert rows(lines) == list(enumerate(expected, 1))
     assert report_text(report).splitlines() == expected
-    assert (len(list(local_path(*report.paths()).glob("part-*"))) == 1) == single_file
+    assert (len(list(local_path(report.path()).glob("part-*"))) == 1) == single_file
 
 
 def test_a_quoted_report_gives_its_values_back(spark, warehouse):
