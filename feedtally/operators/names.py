@@ -44,9 +44,13 @@ def with_triples(names: DataFrame) -> DataFrame:
 
 
 def entry_names(entries: DataFrame) -> DataFrame:
-    """One row of `entry_id` and `uri` per attribute of a `cpe23-item` in well-formed entries."""
-    once = entries.select("entry_id", "entry_xml").distinct()
-    return parse_entries(once).select("entry_id", F.explode("names").alias("uri"))
+    """One row of `entry_id` and `uri` per attribute of a `cpe23-item` in well-formed entries.
+
+    Entries are parsed where they are read; only their names are shuffled to drop the copies.
+    """
+    parsed = parse_entries(entries.select("entry_id", "entry_xml"), "names")
+    placed = parsed.select("entry_id", F.posexplode("names").alias("place", "uri"))
+    return placed.distinct().drop("place")
 
 
 def broken_rules(names: DataFrame) -> DataFrame:

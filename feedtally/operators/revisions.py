@@ -31,6 +31,5 @@ def current_revisions(records: DataFrame, *columns: str) -> DataFrame:
 
 def current_entries(entries: DataFrame, *columns: str) -> DataFrame:
     """One row per entry name `uri` with the given `parse_entries` columns of its current entry."""
-    parsed = parse_entries(entries.select(*ENTRY_ORDER, "entry_xml")).dropna(subset="uri")
-    winners = latest(parsed.select("uri", *ENTRY_ORDER, *columns), ["uri"], ENTRY_ORDER)
-    return winners.drop(*ENTRY_ORDER)
+    parsed = parse_entries(entries.select(*ENTRY_ORDER, "entry_xml"), "uri", *columns)
+    return latest(parsed.dropna(subset="uri"), ["uri"], ENTRY_ORDER).drop(*ENTRY_ORDER)

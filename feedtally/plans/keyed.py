@@ -1,54 +1,41 @@
 """A stored table with one current row per key, into which newer rows are merged."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.operators.membership import rows_in
 from feedtally.operators.revisions import latest
+from feedtally.storage.buckets import TouchedBuckets
 from feedtally.storage.warehouse import Delivery, Table
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """Keeps per `key` the row that is greatest in `order`, whenever and however often rows arrive.
+class Upsert:
+    """A batch for a table that keeps per `key` the row that is greatest in `order`.
 
-    A merge writes only the rows that win, so what it writes follows the batch and not the table.
-    Reading hides the rows that they replace, and after `max_appends` merges the table is rewritten
-    without those.
+    Rows may arrive at any time and any number of times. Only the buckets of the batch's keys are
+    read and rewritten.
     """
 
-    table: Table
-    key: Sequence[str]
-    order: Sequence[str]
-    max_appends: int = 8
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return latest(self.table.read(), self.key, self.order)
-
-    def merge(self, batch: DataFrame) -> None:
-        """Insert the new keys of `batch` and update those for which it has a newer row."""
-        self.store(self.winners(batch))
-
-    def winners(self, batch: DataFrame) -> DataFrame:
-        """The rows that `batch` would insert or update, one per key."""
-        best = latest(batch, self.key, self.order)
-        rank, to_beat = F.struct(*self.order), F.col("_to_beat")
-        stored = self.lookup(batch).select(*self.key, rank.alias("_to_beat"))
-        contests = best.join(stored, list(self.key), "left")
-        return contests.where(to_beat.isNull() | (rank > to_beat)).select(*batch.columns)
-
-    def lookup(self, rows: DataFrame) -> DataFrame:
-        """The current rows for the keys in `rows`, which has the columns of the table."""
-        if not self.table.exists():
-            return rows.limit(0)
-        return latest(rows_in(self.table.read(), rows, self.key), self.key, self.order)
-
-    def store(self, winners: DataFrame, delivery: Delivery | None = None) -> None:
-        """Write rows that `winners` returned."""
-        self.table.append(winners, delivery)
-        if len(self.table.paths()) > self.max_appends:
-            self.table.replace(self.read())
+    def __init__(self, table: Table, key: Sequence[str], order: Sequence[str], batch: DataFrame):
+        self._key, self._order = list(key), order
+        self._touched = TouchedBuckets(table, key, latest(batch, key, order))
+
+    def changes(self) -> DataFrame:
+        """The rows that the batch adds, with a `sign` of 1, and those they replace, with -1.
+
+        They must be computed before `store`.
+        """
+        batch, stored = self._touched.batch, self._touched.stored
+        row, rank = F.struct(*batch.columns), F.struct(*self._order)
+        contests = batch.select(*self._key, row.alias("new"), rank.alias("rank")).join(
+            stored.select(*self._key, row.alias("old"), rank.alias("to_beat")), self._key, "left"
+        )
+        won = contests.where("to_beat IS NULL OR rank > to_beat")
+        signed = won.selectExpr("stack(2, 1, new, -1, old) AS (sign, row)")
+        return signed.where("row IS NOT NULL").select("sign", "row.*")
+
+    def store(self, delivery: Delivery | None = None) -> None:
+        """Insert the batch's new keys and update those for which it has a newer row."""
+        both = self._touched.stored.unionByName(self._touched.batch)
+        self._touched.replace(latest(both, self._key, self._order), delivery)

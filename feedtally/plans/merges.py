@@ -1,37 +1,42 @@
 """Jobs that merge a batch of deliveries into stored tables instead of rebuilding them.
 
-Each reads only its batch and the stored tables, and each can be given the same batch again without
-effect.
+Each reads and rewrites only the buckets that hold its batch's keys, and each can be given the same
+batch again without effect.
 """
 
 from collections.abc import Mapping
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedtally.operators.configurations import with_mentioned_names
-from feedtally.operators.membership import rows_not_in
 from feedtally.operators.names import with_triples
 from feedtally.operators.revisions import ENTRY_ORDER, REVISION_ORDER, current_revisions
 from feedtally.operators.unions import labelled_union
-from feedtally.plans.keyed import KeyedTable
+from feedtally.plans.keyed import Upsert
 from feedtally.schemas import CVE, DICT, TRIPLE
 from feedtally.session import run_together
 from feedtally.sources.entries import parse_entries
+from feedtally.storage.buckets import TouchedBuckets
 from feedtally.storage.scratch import materialize, scratch_scope
 from feedtally.storage.warehouse import Delivery, Warehouse
 
 # How the description of a withdrawn vulnerability begins.
 WITHDRAWN = "** REJECT **"
 
+VULNERABILITIES = "vulnerabilities"
+ENTRIES = "dictionary_entries"
+MENTIONS = "current_mentions"
 ENTRY_QUARANTINE = "entry_quarantine"
 MENTION_CHANGES = "mention_changes"
 PRODUCT_COUNTS = "product_counts"
 _MERGED_NAMES = "product_counts_merged_names"
 
+_FEED_PRODUCT = ("feed", *TRIPLE)
 
+
+@scratch_scope()
 def merge_records(warehouse: Warehouse, records: DataFrame) -> None:
     """Merge revisions of vulnerabilities, which may come late, twice or as withdrawals."""
     columns = (
@@ -42,41 +47,46 @@ def merge_records(warehouse: Warehouse, records: DataFrame) -> None:
         "description",
         "impact.base_score",
     )
-    _vulnerabilities(warehouse).merge(records.select(*columns))
+    _revisions(warehouse, VULNERABILITIES, records.select(*columns)).store()
 
 
 def stored_vulnerabilities(warehouse: Warehouse) -> DataFrame:
     """The merged vulnerabilities. Withdrawals stay stored, unseen, to fend off older rows."""
     is_withdrawn = F.col("description").startswith(WITHDRAWN).eqNullSafe(True)
-    return _vulnerabilities(warehouse).read().where(~is_withdrawn)
+    return warehouse.read(VULNERABILITIES).where(~is_withdrawn)
 
 
 @scratch_scope()
 def merge_entries(warehouse: Warehouse, entries: DataFrame) -> None:
     """Parse dictionary entries, merge them by name, and quarantine those without a name once."""
-    quarantine = warehouse.table(ENTRY_QUARANTINE)
-    columns = ("uri", "entry_id", "modified_at", "title", "deprecated", "reference_count")
-    parsed = parse_entries(entries.select(*ENTRY_ORDER, "entry_xml")).select(*columns, "fault")
-    batch = materialize(parsed)
-    rejected = batch.dropna(subset="fault").select("entry_id", F.col("fault").alias("reason"))
-    if quarantine.exists():
-        rejected = rows_not_in(rejected, quarantine.read(), ["entry_id"])
-    writes = [
-        partial(quarantine.append, rejected.distinct()),
-        partial(_entries(warehouse).merge, batch.dropna(subset="uri").select(*columns)),
-    ]
-    run_together(warehouse.spark, writes)
+    facts = ("title", "deprecated", "reference_count")
+    texts = entries.select(*ENTRY_ORDER, "entry_xml")
+    batch = materialize(parse_entries(texts, "uri", *facts, "fault"))
+
+    def merge() -> None:
+        named = batch.dropna(subset="uri").select("uri", "entry_id", "modified_at", *facts)
+        Upsert(warehouse.table(ENTRIES), ["uri"], ENTRY_ORDER, named).store()
+
+    def quarantine() -> None:
+        rejected = batch.dropna(subset="fault").select("entry_id", F.col("fault").alias("reason"))
+        table = warehouse.table(ENTRY_QUARANTINE)
+        touched = TouchedBuckets(table, ["entry_id"], rejected.distinct())
+        touched.append(touched.unseen())
+
+    run_together(warehouse.spark, [merge, quarantine])
 
 
 def stored_entries(warehouse: Warehouse) -> DataFrame:
     """The merged dictionary, one row per name."""
-    return _entries(warehouse).read()
+    return warehouse.read(ENTRIES)
 
 
+@scratch_scope()
 def start_mentions(warehouse: Warehouse, records: DataFrame) -> None:
     """Store the mentions of the current revisions, as the start for `merge_mentions`."""
-    current = current_revisions(records, *REVISION_ORDER, "nodes")
-    _mentions(warehouse).table.replace(with_mentioned_names(current))
+    current = with_mentioned_names(current_revisions(records, *REVISION_ORDER, "nodes"))
+    warehouse.table(MENTIONS).recreate(current.schema)
+    _revisions(warehouse, MENTIONS, current).store()
 
 
 @scratch_scope()
@@ -86,40 +96,40 @@ def merge_mentions(warehouse: Warehouse, records: DataFrame, delivery: Delivery)
     The log is written first and under `delivery`, so a merge that is repeated after a failure
     logs its changes exactly once.
     """
-    state, log = _mentions(warehouse), warehouse.table(MENTION_CHANGES)
+    log, label = warehouse.table(MENTION_CHANGES), _label(delivery)
     batch = with_mentioned_names(records.select("cve_id", *REVISION_ORDER, "nodes"))
-    label = f"{delivery.source}/{delivery.number}"
-    old_count, new_count = F.col("old_count"), F.col("new_count")
+    upsert = _revisions(warehouse, MENTIONS, batch)
+    sign, old_count, new_count = F.col("sign"), F.col("old_count"), F.col("new_count")
     change = F.when(old_count == 0, "insert").when(new_count == 0, "delete").otherwise("update")
-    new = materialize(state.winners(batch))
     changes = (
-        labelled_union({"old": state.lookup(new), "new": new}, "side")
-        .select("side", "cve_id", F.explode("uris").alias("uri"))
+        upsert.changes()
+        .select(sign, "cve_id", F.explode("uris").alias("uri"))
         .groupBy("cve_id", "uri")
-        .agg(*(F.count_if(F.col("side") == s).alias(f"{s}_count") for s in ("old", "new")))
+        .agg(F.count_if(sign < 0).alias("old_count"), F.count_if(sign > 0).alias("new_count"))
         .where(old_count != new_count)
         .select("cve_id", "uri", change.alias("change_type"), old_count, new_count)
     )
-    log.append(changes.withColumn("delivery", F.lit(label)), delivery)
-    state.store(new)
+    log.append(changes.withColumn("delivery", label), delivery)
+    upsert.store()
     return log.read().where(F.col("delivery") == label).drop("delivery")
 
 
 def stored_mentions(warehouse: Warehouse) -> DataFrame:
     """The merged `mentions` per `cve_id` and `uri`."""
-    rows = _mentions(warehouse).read().select("cve_id", F.explode("uris").alias("uri"))
+    rows = warehouse.read(MENTIONS).select("cve_id", F.explode("uris").alias("uri"))
     return rows.groupBy("cve_id", "uri").agg(F.count("*").alias("mentions"))
 
 
+@scratch_scope()
 def start_product_counts(warehouse: Warehouse, names: Mapping[str, DataFrame]) -> None:
     """Store each feed's products with their `row_count`, as the start for `merge_names`."""
     rows = labelled_union({feed: table.select(*TRIPLE) for feed, table in names.items()}, "feed")
-    counts = rows.groupBy("feed", *TRIPLE).agg(F.count("*").alias("row_count"))
-    counts = counts.withColumn("outcome", F.lit("kept"))
-    warehouse.table(_MERGED_NAMES).recreate(StructType.fromDDL("name_id bigint"))
+    counts, products = _product_counts(rows, F.lit("")), warehouse.table(PRODUCT_COUNTS)
     # Recreating forgets the deliveries that were merged before.
-    warehouse.table(PRODUCT_COUNTS).recreate(counts.schema)
-    warehouse.table(PRODUCT_COUNTS).replace(counts, "feed")
+    warehouse.table(_MERGED_NAMES).recreate(StructType.fromDDL("name_id bigint"))
+    products.recreate(counts.schema)
+    touched = TouchedBuckets(products, _FEED_PRODUCT, counts)
+    touched.append(touched.batch)
 
 
 @scratch_scope()
@@ -129,36 +139,44 @@ def merge_names(warehouse: Warehouse, names: DataFrame, delivery: Delivery) -> D
     Each `name_id` counts once, also if it comes again in a later delivery.
     """
     products, merged = warehouse.table(PRODUCT_COUNTS), warehouse.table(_MERGED_NAMES)
-    if merged.has(delivery):
-        return products.read()
+    label = _label(delivery)
+    if not merged.has(delivery):
+        usable = with_triples(names.where(F.col("feed").isin(DICT, CVE)))
+        once = usable.select("name_id", *_FEED_PRODUCT).distinct()
+        ids = TouchedBuckets(merged, ["name_id"], once)
+        fresh = materialize(ids.unseen())
+        touched = TouchedBuckets(products, _FEED_PRODUCT, _product_counts(fresh, label))
+        both = labelled_union({False: touched.stored, True: touched.batch}, "is_new")
+        counts = both.groupBy(*_FEED_PRODUCT).agg(
+            F.sum("row_count").alias("row_count"),
+            F.min_by("first_delivery", "is_new").alias("first_delivery"),
+            F.max_by("last_delivery", "is_new").alias("last_delivery"),
+        )
+        touched.replace(counts, delivery)
+        ids.append(fresh.select("name_id"), delivery)
 
-    named = with_triples(names.where(F.col("feed").isin(DICT, CVE))).select(
-        "name_id", "feed", *TRIPLE
-    )
-    is_new = F.col("outcome").isNull()
     outcome = (
-        F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated").otherwise("kept")
+        F.when(F.col("first_delivery") == label, "inserted")
+        .when(F.col("last_delivery") == label, "updated")
+        .otherwise("kept")
     )
-    fresh = materialize(rows_not_in(named.distinct(), merged.read(), ["name_id"]))
-    additions = fresh.select("feed", *TRIPLE, F.lit(1).alias("row_count"))
-    counts = (
-        products.read()
-        .unionByName(additions, allowMissingColumns=True)
-        .groupBy("feed", *TRIPLE)
-        .agg(F.sum("row_count").alias("row_count"), outcome.alias("outcome"))
-    )
-    products.replace(counts, "feed", delivery)
-    merged.append(fresh.select("name_id"), delivery)
-    return products.read()
+    return products.read().select(*_FEED_PRODUCT, "row_count", outcome.alias("outcome"))
+
+
+def stored_products(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Per feed, its merged products."""
+    products = warehouse.read(PRODUCT_COUNTS)
+    return {feed: products.where(F.col("feed") == feed).select(*TRIPLE) for feed in (DICT, CVE)}
 
 
-def _vulnerabilities(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse.table("vulnerabilities"), ["cve_id"], REVISION_ORDER)
+def _product_counts(names: DataFrame, label: Column) -> DataFrame:
+    counts = names.groupBy(*_FEED_PRODUCT).agg(F.count("*").alias("row_count"))
+    return counts.withColumns({"first_delivery": label, "last_delivery": label})
 
 
-def _entries(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse.table("dictionary_entries"), ["uri"], ENTRY_ORDER)
+def _revisions(warehouse: Warehouse, table: str, batch: DataFrame) -> Upsert:
+    return Upsert(warehouse.table(table), ["cve_id"], REVISION_ORDER, batch)
 
 
-def _mentions(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse.table("current_mentions"), ["cve_id"], REVISION_ORDER)
+def _label(delivery: Delivery) -> Column:
+    return F.lit(f"{delivery.source}/{delivery.number}")

@@ -61,10 +61,10 @@ def stream_listing_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unlisted_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised when arriving vulnerabilities named products that the dictionary lacks."""
-    job = partial(
-        records.alert_on_unlisted, dictionary=read_table(spark, data_dir, "cpe_dictionary")
-    )
-    warehouse = _replayed(spark, data_dir, "cve_records", job)
+    warehouse = Warehouse.scratch(spark)
+    records.store_listed_products(warehouse, read_table(spark, data_dir, "cpe_dictionary"))
+    job = partial(records.alert_on_unlisted, warehouse=warehouse)
+    replay(read_table(spark, data_dir, "cve_records"), BATCH_CUTS, job)
     return warehouse.read(records.ALERTS)
 
 

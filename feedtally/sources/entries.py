@@ -13,7 +13,7 @@ from feedtally.sources.expanding import expand_rows
 
 _XML_LANG = "{http://www.w3.org/XML/1998/namespace}lang"
 
-_ENTRY_FIELDS = {
+_FIELD_TYPES = {
     "uri": "string",
     "title": "string",
     "deprecated": "boolean",
@@ -24,8 +24,8 @@ _ENTRY_FIELDS = {
 }
 
 
-def parse_entries(entries: DataFrame) -> DataFrame:
-    """Replace the column `entry_xml` by what the entry says. Elements go by local name.
+def parse_entries(entries: DataFrame, *fields: str) -> DataFrame:
+    """Replace the column `entry_xml` by the chosen `fields`. Elements go by local name.
 
     - `uri`: the `name` attribute of the first `cpe23-item`
     - `title`: the text of the first American English title
@@ -39,34 +39,49 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     """
 
     def parse(row: dict) -> list[tuple]:
-        facts = _read_entry(row["entry_xml"])
-        return [tuple(map(facts.get, _ENTRY_FIELDS))]
+        return [_read_entry(row["entry_xml"], fields)]
 
-    columns = ", ".join(f"{name} {kind}" for name, kind in _ENTRY_FIELDS.items())
+    columns = ", ".join(f"{field} {_FIELD_TYPES[field]}" for field in fields)
     return expand_rows(entries, parse, columns, ["entry_xml"])
 
 
-def _read_entry(text: str | None) -> dict:
-    if text is None:
-        return {"fault": "null_xml"}
+def _read_entry(text: str | None, fields: tuple[str, ...]) -> tuple:
     try:
-        root = ElementTree.fromstring(text)
+        entry = _Entry(text or "")
     except ElementTree.ParseError:
-        return {"fault": "xml_error"}
-
-    elements = defaultdict(list)
-    for element in root.iter():
-        elements[element.tag.rpartition("}")[2]].append(element)
-    items = elements[NAME_ELEMENT]
-    uri = items[0].get("name") if items else None
-    titles = (title for title in elements["title"] if title.get(_XML_LANG) == "en-US")
-    replacements = (element.get("name") for element in elements["deprecated-by"])
-    return {
-        "uri": uri,
-        "title": next(("".join(title.itertext()) for title in titles), None),
-        "deprecated": root.get("deprecated") == "true",
-        "reference_count": len(elements["reference"]),
-        "names": [value for item in items for value in item.attrib.values()],
-        "replacements": [name for name in replacements if name is not None],
-        "fault": "no_name" if uri is None else None,
-    }
+        fault = "null_xml" if text is None else "xml_error"
+        return tuple(fault if field == "fault" else None for field in fields)
+    return tuple(getattr(entry, field)() for field in fields)
+
+
+class _Entry:
+    """A well-formed entry, with one method for each field."""
+
+    def __init__(self, text: str):
+        self._root = ElementTree.fromstring(text)
+        self._elements = defaultdict(list)
+        for element in self._root.iter():
+            self._elements[element.tag.rpartition("}")[2]].append(element)
+
+    def uri(self) -> str | None:
+        return next((item.get("name") for item in self._elements[NAME_ELEMENT]), None)
+
+    def title(self) -> str | None:
+        titles = (title for title in self._elements["title"] if title.get(_XML_LANG) == "en-US")
+        return next(("".join(title.itertext()) for title in titles), None)
+
+    def deprecated(self) -> bool:
+        return self._root.get("deprecated") == "true"
+
+    def reference_count(self) -> int:
+        return len(self._elements["reference"])
+
+    def names(self) -> list[str]:
+        return [value for item in self._elements[NAME_ELEMENT] for value in item.attrib.values()]
+
+    def replacements(self) -> list[str]:
+        named = (element.get("name") for element in self._elements["deprecated-by"])
+        return [name for name in named if name is not None]
+
+    def fault(self) -> str | None:
+        return "no_name" if self.uri() is None else None

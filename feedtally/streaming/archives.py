@@ -19,6 +19,9 @@ QUARANTINE = "streamed_quarantine"
 _MENTION = "archive_id bigint, feed_year int, uri string"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Copied files keep their old times, and by default Spark skips those a week behind the newest.
+_ANY_AGE = "3650000d"
+
 
 def load_arriving_archives(
     folder: str,
@@ -32,7 +35,8 @@ def load_arriving_archives(
     downloads that have just begun; `quarantine_empty_files` accounts for those that stay empty.
     """
     source = warehouse.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    files = source.load(folder, recursiveFileLookup=True).selectExpr("path", "length AS size")
+    found = source.load(folder, recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+    files = found.selectExpr("path", "length AS size")
     mentions = warehouse.table(MENTIONS).ensure(StructType.fromDDL(_MENTION))
 
     def write(batch: DataFrame, delivery: Delivery) -> None:

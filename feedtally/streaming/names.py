@@ -4,6 +4,7 @@ Rows may come in any order, years late and more than once, and the tables end up
 """
 
 from datetime import timedelta
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from feedtally.streaming.runner import (
     first_arrivals,
     start_appending,
     start_updating,
+    state_partitions,
 )
 
 ANNOUNCEMENTS = "product_announcements"
@@ -96,13 +98,15 @@ def pair_listings(
     warehouse: Warehouse,
     trigger: Trigger = AVAILABLE_NOW,
     within: timedelta = timedelta(days=30),
-    salts: int = 4,
 ) -> list[StreamingQuery]:
     """Append each pair of a mention and a listing of the same name that follows it `within` time.
 
     The streams are joined on the name and a period of that length, so a popular name meets only
-    rows that are near in time. Its mentions are further divided among `salts` copies of a listing.
+    rows that are near in time. Its mentions are further divided among copies of each listing. More
+    copies spread a hot name better but enlarge the state, so their number follows the square root
+    of the state partitions.
     """
+    salts = isqrt(2 * state_partitions(warehouse, LISTING_PAIRS))
 
     def side(feed: str, role: str) -> DataFrame:
         dated = names.where(F.col("feed") == feed).dropna(subset="seen_at")

@@ -6,38 +6,51 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedtally.functions.names import triple_fields
 from feedtally.operators.configurations import mentioned_products, with_mentioned_triples
-from feedtally.operators.membership import rows_not_in
+from feedtally.operators.membership import PRODUCT, rows_in
 from feedtally.operators.revisions import REVISION_ORDER
-from feedtally.operators.unions import labelled_union
-from feedtally.plans.keyed import KeyedTable
+from feedtally.plans.keyed import Upsert
 from feedtally.schemas import TRIPLE
-from feedtally.storage.scratch import materialize
+from feedtally.storage.buckets import TouchedBuckets
+from feedtally.storage.scratch import materialize, scratch_scope
 from feedtally.storage.warehouse import Delivery, Warehouse
-from feedtally.streaming.runner import AVAILABLE_NOW, Trigger, first_arrivals, start
+from feedtally.streaming.runner import AVAILABLE_NOW, Trigger, start
 
 ALERTS = "unlisted_alerts"
 VENDOR_COUNTS = "live_vendor_counts"
+_LISTED = "listed_products"
 _SUPPORT = "live_product_counts"
 _REVISIONS = "live_revisions"
 
+_VENDOR = ("part", "vendor")
+
+
+@scratch_scope()
+def store_listed_products(warehouse: Warehouse, dictionary: DataFrame) -> None:
+    """Store the dictionary's distinct products for `alert_on_unlisted`, while it is not running."""
+    table, products = warehouse.table(_LISTED), dictionary.select(*PRODUCT).distinct()
+    table.recreate(products.schema)
+    touched = TouchedBuckets(table, PRODUCT, products)
+    touched.append(touched.batch)
+
 
 def alert_on_unlisted(
-    records: DataFrame,
-    warehouse: Warehouse,
-    dictionary: DataFrame,
-    trigger: Trigger = AVAILABLE_NOW,
+    records: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW
 ) -> list[StreamingQuery]:
-    """Append one alert per vulnerability and triple whose product the static `dictionary` lacks.
+    """Append one alert per vulnerability and triple whose product `store_listed_products` lacked.
 
-    The dictionary is joined batch by batch, where Spark can split a hot product; within a stateful
-    stream it cannot.
+    Listed mentions are dropped first, and the table of alerts is all that the job remembers.
     """
-    named = first_arrivals(mentioned_products(records.select("cve_id", "nodes")))
+    listed = warehouse.table(_LISTED)
+    if not listed.exists():
+        raise FileNotFoundError("call store_listed_products before starting the alerts")
+    named = mentioned_products(records.select("cve_id", "nodes"))
     alerts = warehouse.table(ALERTS).ensure(named.schema)
 
     def write(batch: DataFrame, delivery: Delivery) -> None:
-        new = materialize(batch, warehouse.spark)
-        alerts.append(rows_not_in(new, dictionary), delivery)
+        mentions = materialize(batch, warehouse.spark)
+        unlisted = TouchedBuckets(listed, PRODUCT, mentions.select(*PRODUCT).distinct()).unseen()
+        raised = TouchedBuckets(alerts, named.columns, rows_in(mentions, unlisted).distinct())
+        raised.append(raised.unseen(), delivery)
 
     return [start(named, warehouse, ALERTS, write, trigger)]
 
@@ -51,35 +64,36 @@ def count_current(
     number of vulnerabilities per product and per vendor, and what falls to zero is deleted.
     Unchanged vulnerabilities are never counted again.
     """
-    revisions = KeyedTable(warehouse.table(_REVISIONS), ["cve_id"], REVISION_ORDER)
-    support = warehouse.table(_SUPPORT)
 
     def write(batch: DataFrame, delivery: Delivery) -> None:
-        arrived = materialize(batch, warehouse.spark)
-        new = materialize(revisions.winners(arrived))
-        counts = _differences(revisions.lookup(new), new)
-        if support.exists():
-            counts = counts.unionByName(support.read())
-        totals = counts.groupBy(*TRIPLE).agg(F.sum("cves").alias("cves"))
-        support.replace(totals.where(F.col("cves") > 0), delivery=delivery)
-        warehouse.table(VENDOR_COUNTS).replace(_per_vendor(support.read()))
-        # Last, so that a replayed batch still finds the revisions that it replaces.
-        revisions.store(new, delivery)
+        revisions = Upsert(warehouse.table(_REVISIONS), ["cve_id"], REVISION_ORDER, batch)
+        differences = materialize(_differences(revisions.changes()))
+        of_products = differences.dropna(subset="product")
+        support = TouchedBuckets(warehouse.table(_SUPPORT), TRIPLE, of_products)
+        of_vendors = _vendor_differences(differences.where("product IS NULL"), support)
+        # Each table is written after those that depend on its old rows, so a batch can be replayed.
+        TouchedBuckets(warehouse.table(VENDOR_COUNTS), _VENDOR, of_vendors).add(delivery)
+        support.add(delivery)
+        revisions.store(delivery)
 
     parsed = with_mentioned_triples(records.select("cve_id", *REVISION_ORDER, "nodes"))
     return [start(parsed, warehouse, _REVISIONS, write, trigger)]
 
 
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Rows with `cves` of -1 or 1 per revision and triple, and per vendor with a null product."""
+def _differences(changes: DataFrame) -> DataFrame:
+    """The change in `cves` per triple, and per vendor with a null product."""
     vendors = F.transform("triples", lambda triple: F.substring_index(triple, ":", 2))
-    signed = labelled_union({-1: old, 1: new}, "cves")
-    keys = signed.select("cves", F.explode(F.array_union("triples", vendors)).alias("key"))
-    return keys.select(*triple_fields(F.col("key")), "cves")
+    keys = changes.select("sign", F.explode(F.array_union("triples", vendors)).alias("key"))
+    sums = keys.groupBy("key").agg(F.sum("sign").alias("cves")).where("cves != 0")
+    return sums.select(*triple_fields(F.col("key")), "cves")
 
 
-def _per_vendor(support: DataFrame) -> DataFrame:
-    of_vendor = F.when(F.col("product").isNull(), F.col("cves"))
-    return support.groupBy("part", "vendor").agg(
-        F.max(of_vendor).alias("cves"), F.count("product").alias("products")
+def _vendor_differences(of_vendors: DataFrame, support: TouchedBuckets) -> DataFrame:
+    """Per vendor the change in `cves`, and in the `products` that have any."""
+    before = support.stored.withColumnRenamed("cves", "before")
+    change = F.when(F.col("before").isNull(), 1).when(F.expr("before + cves = 0"), -1).otherwise(0)
+    of_products = support.batch.join(before, list(TRIPLE), "left").select(
+        *_VENDOR, F.lit(0).alias("cves"), change.alias("products")
     )
+    both = of_products.union(of_vendors.select(*_VENDOR, "cves", F.lit(0))).groupBy(*_VENDOR)
+    return both.agg(F.sum("cves").alias("cves"), F.sum("products").alias("products"))

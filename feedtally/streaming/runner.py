@@ -10,9 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtally.operators.revisions import latest
-from feedtally.operators.unions import labelled_union
 from feedtally.session import overridden, parallelism
+from feedtally.storage.buckets import TouchedBuckets
 from feedtally.storage.scratch import scratch_scope
 from feedtally.storage.warehouse import Delivery, Warehouse
 
@@ -67,12 +66,13 @@ def start_updating(
     key: Sequence[str],
     trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
-    """Keep `table` equal to `totals`, a streaming aggregation by `key`."""
+    """Keep `table` equal to `totals`, a streaming aggregation by a `key` that is never null."""
     report = warehouse.table(table).ensure(totals.schema)
 
     def update(changed: DataFrame, delivery: Delivery) -> None:
-        both = labelled_union({False: report.read(), True: changed}, "_is_new")
-        report.replace(latest(both, key, ["_is_new"]).drop("_is_new"), delivery=delivery)
+        touched = TouchedBuckets(report, key, changed)
+        unchanged = touched.stored.join(touched.batch, list(key), "left_anti")
+        touched.replace(touched.batch.unionByName(unchanged), delivery)
 
     return start(totals, warehouse, table, update, trigger, output_mode="update")
 
@@ -94,6 +94,14 @@ def first_arrivals(stream: DataFrame, key: Sequence[str] | None = None) -> DataF
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
 
 
+def state_partitions(warehouse: Warehouse, table: str) -> int:
+    """Among how many partitions the stream of `table` divides its state, fixed at its start."""
+    note = warehouse.root / f"_streams/{table}.partitions"
+    if not note.exists():
+        note.create_text(str(parallelism(warehouse.spark)))
+    return int(note.read_text())
+
+
 def _state_settings(spark: SparkSession) -> dict[str, object]:
     """The settings that a stream fixes for good when it first starts."""
     settings = {"spark.sql.shuffle.partitions": parallelism(spark)}

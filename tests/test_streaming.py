@@ -1,5 +1,7 @@
 """Streaming jobs that fail in the middle of a batch end with the same tables after a restart."""
 
+import os
+import time
 from datetime import timedelta
 from functools import partial
 
@@ -8,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feedtally.sources.tables import read_table
-from feedtally.streaming import archives, names, records
+from feedtally.streaming import archives, names, records, runner
 from feedtally.streaming.replay import await_all
 from tests import brute_force
 from tests.support import (
@@ -16,7 +18,7 @@ from tests.support import (
     expected_rows,
     feed_file,
     feed_json,
-    interrupt_append,
+    interrupt_write,
     leaf,
     local_path,
     name,
@@ -78,7 +80,7 @@ def test_late_and_undated_names_go_to_the_side_table_once(spark, warehouse, awkw
 def run_with_a_failure(job, thirds, failing_table):
     for third, stream in thirds:
         if third == 1:
-            with interrupt_append(failing_table), pytest.raises(StreamingQueryException):
+            with interrupt_write(failing_table), pytest.raises(StreamingQueryException):
                 await_all(job(stream))
         await_all(job(stream))
 
@@ -96,24 +98,25 @@ def test_live_counts_survive_a_failure_between_their_tables(
     )
 
 
-def test_alerts_survive_a_failure_after_the_state_has_seen_them(
+def test_alerts_survive_a_failure_and_are_all_that_is_remembered(
     spark, warehouse, awkward_dir, tmp_path
 ):
-    dictionary = read_table(spark, awkward_dir, "cpe_dictionary")
-    job = partial(records.alert_on_unlisted, warehouse=warehouse, dictionary=dictionary)
+    records.store_listed_products(warehouse, read_table(spark, awkward_dir, "cpe_dictionary"))
+    job = partial(records.alert_on_unlisted, warehouse=warehouse)
     run_with_a_failure(
         job, in_thirds(spark, awkward_dir, "cve_records", tmp_path / "inbox"), records.ALERTS
     )
     assert_same_rows(
         warehouse.read(records.ALERTS), expected_rows(awkward_dir, "stream_unlisted_mentions")
     )
+    assert not list(local_path(warehouse.root.uri).glob("_streams/*/state"))
 
 
 def test_archives_load_and_are_quarantined_once(warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     load = partial(archives.load_arriving_archives, str(inbox), warehouse)
     put_archive(inbox / "1", feed_file(2002), feed_json(leaf(name("first"), "short")))
-    with interrupt_append(archives.MENTIONS), pytest.raises(StreamingQueryException):
+    with interrupt_write(archives.MENTIONS), pytest.raises(StreamingQueryException):
         await_all(load())
 
     put_archive(inbox / "2", feed_file(2003), feed_json(leaf(name("second"))))
@@ -127,3 +130,25 @@ def test_archives_load_and_are_quarantined_once(warehouse, tmp_path):
     ]
     faults = warehouse.read(archives.QUARANTINE).select("feed_year", "reason")
     assert rows(faults) == [(2002, "short_name"), (2004, "unreadable")]
+
+
+def test_an_archive_that_lands_with_an_old_time_loads_once(warehouse, tmp_path):
+    load = partial(archives.load_arriving_archives, str(tmp_path / "inbox"), warehouse)
+    put_archive(tmp_path / "inbox", feed_file(2022), feed_json(leaf(name("fresh"))))
+    await_all(load())
+    put_archive(tmp_path / "inbox", feed_file(2002), feed_json(leaf(name("old"))))
+    a_year_ago = time.time() - timedelta(days=365).total_seconds()
+    os.utime(tmp_path / f"inbox/{feed_file(2002)}.zip", (a_year_ago, a_year_ago))
+    for _ in range(2):
+        await_all(load())
+    assert rows(warehouse.read(archives.MENTIONS).select("feed_year")) == [(2002,), (2022,)]
+
+
+def test_pairs_are_complete_when_the_cluster_changes_between_runs(
+    spark, warehouse, awkward_dir, tmp_path, monkeypatch
+):
+    for third, stream in in_thirds(spark, awkward_dir, "cpe_names", tmp_path / "inbox"):
+        monkeypatch.setattr(runner, "parallelism", lambda _, cores=2 + 20 * third: cores)
+        await_all(names.pair_listings(stream, warehouse))
+    expected = expected_rows(awkward_dir, "stream_listing_match")
+    assert_same_rows(warehouse.read(names.LISTING_PAIRS), expected)
