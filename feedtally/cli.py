@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from feedtally.functions.names import Dialect
 from feedtally.operators.findings import ScanOptions
+from feedtally.plans import merges, yearly
 from feedtally.plans.load import FeedError, load_feeds
+from feedtally.plans.resume import sync_downloads
 from feedtally.plans.statistics import REPORTS, run_statistics, stored_names
 from feedtally.plans.worksheet import register_views, run_worksheet
 from feedtally.queries.catalog import named_queries
@@ -21,40 +23,60 @@ from feedtally.sources.cve_feed import FEED_YEARS
 from feedtally.storage.scratch import scratch_scope
 from feedtally.storage.warehouse import Warehouse
 
+# The stored tables from which the reports can be made.
+_STAT_INPUTS = {
+    "names": stored_names,
+    "years": lambda warehouse: stored_names(warehouse, {CVE: yearly.MENTIONS_TABLE}),
+    "merged": merges.stored_products,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     parser = _parser()
     arguments = parser.parse_args(argv)
-    if arguments.run is _put and not (arguments.dictionary or arguments.feeds):
-        parser.error("put needs --dictionary, --feeds or both")
+    if arguments.run in (_put, _sync) and not _folders(arguments):
+        parser.error(f"{arguments.command} needs --dictionary, --feeds or both")
+    if arguments.run is _stat and (arguments.input, arguments.feed) == ("years", DICT):
+        parser.error("the dictionary has no years")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         with scratch_scope():
             arguments.run(Warehouse(build_session(), arguments.warehouse), arguments)
-    except (FeedError, FileNotFoundError) as error:
+    except (FeedError, FileExistsError, FileNotFoundError) as error:
         print(f"feedtally: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _put(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+def _folders(arguments: argparse.Namespace) -> dict[str, str]:
     given = {DICT: arguments.dictionary, CVE: arguments.feeds}
-    folders = {feed: folder for feed, folder in given.items() if folder}
+    return {feed: folder for feed, folder in given.items() if folder}
+
+
+def _scan_options(arguments: argparse.Namespace) -> ScanOptions:
     first, last = arguments.years
     containers = ANY_CONTAINER if arguments.any_container else ZIP_ONLY
-    options = ScanOptions(range(first, last + 1), containers, arguments.dialect)
-    log = load_feeds(warehouse, folders, options, arguments.strict)
+    return ScanOptions(range(first, last + 1), containers, arguments.dialect)
+
+
+def _put(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    log = load_feeds(warehouse, _folders(arguments), _scan_options(arguments), arguments.strict)
     totals = [F.sum(column).alias(column) for column in ("rows_loaded", "names_rejected")]
     summary = log.groupBy("feed", "status").agg(F.count("*").alias("files"), *totals)
     summary.orderBy("feed", "status").show()
 
 
+def _sync(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    changed = sync_downloads(warehouse, _folders(arguments), _scan_options(arguments))
+    print(f"{changed} archives were new, changed or gone")
+
+
 def _stat(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     form = ReportFormat(arguments.quote, arguments.single_file)
-    run_statistics(warehouse, report_on=arguments.feed, form=form)
+    run_statistics(warehouse, _STAT_INPUTS[arguments.input](warehouse), arguments.feed, form)
     for report in REPORTS:
-        print(*warehouse.output(f"{report}.csv").paths())
+        print(warehouse.output(f"{report}.csv").path())
 
 
 def _compare(warehouse: Warehouse, _arguments: argparse.Namespace) -> None:
@@ -70,7 +92,7 @@ def _sql(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
 def _query(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     table = warehouse.table(arguments.name)
     table.replace(named_queries()[arguments.name](warehouse.spark, arguments.data_dir))
-    print(*table.paths())
+    print(table.path())
 
 
 def _compact(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
@@ -94,28 +116,20 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     put = command("put", _put, "load downloaded feeds into the name tables")
-    put.add_argument("--dictionary", metavar="FOLDER", help="folder with dictionary archives")
-    put.add_argument("--feeds", metavar="FOLDER", help="folder with yearly vulnerability archives")
-    put.add_argument(
-        "--years",
-        nargs=2,
-        type=int,
-        default=(FEED_YEARS[0], FEED_YEARS[-1]),
-        metavar=("FIRST", "LAST"),
-        help="the yearly feeds to load (default: %(default)s)",
-    )
-    put.add_argument(
-        "--dialect",
-        type=Dialect,
-        choices=list(Dialect),
-        default=Dialect.COMPAT,
-        help="how names are split (default: %(default)s)",
-    )
-    put.add_argument("--any-container", action="store_true", help="also read gzip and plain files")
+    _add_feed_arguments(put)
     put.add_argument("--strict", action="store_true", help="fail on any fault or missing year")
 
+    sync = command("sync", _sync, "load only new and changed downloads, and renew the reports")
+    _add_feed_arguments(sync)
+
     stat = command("stat", _stat, "rebuild the product tables and write the three reports")
     stat.add_argument("--feed", choices=(CVE, DICT), default=CVE, help="the feed to report on")
+    stat.add_argument(
+        "--input",
+        choices=_STAT_INPUTS,
+        default="names",
+        help="the name tables, the refreshed years or the merged products (default: %(default)s)",
+    )
     stat.add_argument("--quote", action="store_true", help="quote values as CSV demands")
     stat.add_argument("--single-file", action="store_true", help="write one file per report")
 
@@ -139,3 +153,24 @@ def _parser() -> argparse.ArgumentParser:
 
     command("superseded", _superseded, "list the folders that no table or report uses any more")
     return parser
+
+
+def _add_feed_arguments(load: argparse.ArgumentParser) -> None:
+    load.add_argument("--dictionary", metavar="FOLDER", help="folder with dictionary archives")
+    load.add_argument("--feeds", metavar="FOLDER", help="folder with yearly vulnerability archives")
+    load.add_argument(
+        "--years",
+        nargs=2,
+        type=int,
+        default=(FEED_YEARS[0], FEED_YEARS[-1]),
+        metavar=("FIRST", "LAST"),
+        help="the yearly feeds to load (default: %(default)s)",
+    )
+    load.add_argument(
+        "--dialect",
+        type=Dialect,
+        choices=list(Dialect),
+        default=Dialect.COMPAT,
+        help="how names are split (default: %(default)s)",
+    )
+    load.add_argument("--any-container", action="store_true", help="also read gzip and plain files")

@@ -4,7 +4,7 @@ Most measures start from `tally`, which counts both feeds in one aggregation. A
 third of all rows is a single row per task before the first shuffle, and no raw row is ever joined.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from feedtally.functions.names import product_of
 from feedtally.functions.trees import record_mentions
 from feedtally.functions.versions import ANY, is_concrete
+from feedtally.operators.configurations import parse_roots
 from feedtally.operators.joins import join_lookup
 from feedtally.operators.membership import PRODUCT, mark_listed, rows_not_in
 from feedtally.operators.unions import labelled_union
 from feedtally.schemas import CVE, DICT, MATCH_KEYS, NAME_FIELDS, TRIPLE
-from feedtally.session import require_settings
 
 
 def tally(dictionary: DataFrame, mentions: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -42,13 +42,33 @@ def product_status(dictionary: DataFrame, mentions: DataFrame) -> DataFrame:
     return join_lookup(triples, statuses, PRODUCT, "left")
 
 
-def overlap_counts(dictionary: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Six rows of `metric` and `cnt`: the rows and products in one feed only or in both."""
-    products = (
-        tally(dictionary, mentions, TRIPLE)
-        .groupBy(*PRODUCT)
-        .agg(*_row_sums(), F.count("*").alias("triples"))
-    )
+def rows_per_product(names: Mapping[str, DataFrame]) -> DataFrame:
+    """Per `feed` and triple, its number of `rows` in that feed's name table."""
+    triples = labelled_union({feed: rows.select(*TRIPLE) for feed, rows in names.items()}, "feed")
+    return triples.groupBy("feed", *TRIPLE).agg(F.count("*").alias("rows"))
+
+
+def coverage_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two results of `rows_per_product` side by side, as `old_rows` and `new_rows`, 0 if absent.
+
+    `old_matched` and `new_matched` tell whether the other feed had the product at that time.
+    """
+    key, states = ["feed", *TRIPLE], {"old": old, "new": new}
+    counts = (_sum_if(F.col("state") == state, "rows").alias(f"{state}_rows") for state in states)
+    changes = labelled_union(states, "state").groupBy(*key).agg(*counts)
+    other_feed = F.when(F.col("feed") == DICT, CVE).otherwise(DICT).alias("feed")
+    for state, rows in states.items():
+        matches = rows.select(other_feed, *PRODUCT, F.lit(True).alias(f"{state}_matched"))
+        changes = join_lookup(changes, matches.distinct(), ["feed", *PRODUCT], "left")
+    return changes.fillna(False)
+
+
+def overlap_counts(triples: DataFrame) -> DataFrame:
+    """Six rows of `metric` and `cnt`: the rows and products in one feed only or in both.
+
+    The rows of `triples` give their `product` some `dict_rows`, `cve_rows` and `triples`.
+    """
+    products = triples.groupBy(*PRODUCT).agg(*_row_sums(), F.sum("triples").alias("triples"))
     listed, mentioned = F.col("dict_rows") > 0, F.col("cve_rows") > 0
     totals = products.agg(
         _sum_if(~listed, "cve_rows").alias("cve_rows_not_in_dict"),
@@ -109,10 +129,10 @@ def match_key_coverage(dictionary: DataFrame, mentions: DataFrame) -> DataFrame:
 
 def year_coverage(revisions: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per `feed_year`, the vulnerabilities whose mentions are all, partly or never listed."""
-    require_settings(revisions.sparkSession)
     products = F.transform(record_mentions(F.col("nodes"))["uri"], product_of)
     per_product = (
-        revisions.select("cve_id", "feed_year", F.explode_outer(products).alias("product"))
+        parse_roots(revisions)
+        .select("cve_id", "feed_year", F.explode_outer(products).alias("product"))
         .groupBy("cve_id", "feed_year", "product")
         .agg(F.count("product").alias("total"))
     )

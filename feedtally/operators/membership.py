@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.operators.joins import join_lookup
+from feedtally.storage.scratch import materialize_measuring
 
 # The feeds are matched on the product name alone unless a stricter key is asked for.
 PRODUCT = ("product",)
@@ -40,11 +41,12 @@ def split_rows(
     """`rows_in` and `rows_not_in` for a table so large that shuffling it is the main cost.
 
     Adaptive execution would learn that the keys are few only after it had begun to shuffle `rows`.
-    So the keys are measured first: they are broadcast if they fit, and shuffled if they do not.
+    So the keys are stored and measured first, in one pass over `other`: they are broadcast if they
+    fit, and shuffled if they do not.
     """
-    keys = other.select(*on).distinct()
     key_bytes = F.octet_length(F.concat_ws("", *on)) + _OVERHEAD_BYTES_PER_KEY
-    if (keys.select(F.sum(key_bytes)).first()[0] or 0) <= broadcast_bytes:
+    keys, seen = materialize_measuring(other.select(*on).distinct(), size=F.sum(key_bytes))
+    if (seen["size"] or 0) <= broadcast_bytes:
         keys = F.broadcast(keys)
     return Split(*(join_lookup(rows, keys, on, how) for how in ("left_semi", "left_anti")))
 

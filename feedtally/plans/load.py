@@ -31,6 +31,7 @@ from feedtally.storage.scratch import materialize_measuring, scratch_scope
 from feedtally.storage.warehouse import Warehouse
 
 MISSING_YEAR = "missing_year"
+NOTICES_TABLE = "cve_notices"
 VALIDATION_TABLE = "validation_quarantine"
 
 _FAULTS_SHOWN = 5
@@ -56,7 +57,7 @@ def load_feeds(
     """
     spark = warehouse.spark
     scans = [
-        partial(_feed_tables, spark, feed, folder, options, strict)
+        partial(_scan_whole_feed, spark, feed, folder, options, strict)
         for feed, folder in folders.items()
     ]
     per_feed = run_together(spark, scans)
@@ -86,10 +87,20 @@ def validate_feeds(
     return faults
 
 
-def _feed_tables(
+def feed_tables(feed: str, findings: DataFrame, options: ScanOptions) -> dict[str, DataFrame]:
+    """The tables that follow from the findings of one feed, by name."""
+    tables = {
+        NAME_TABLES[feed]: name_rows(findings, options.dialect, "archive_id"),
+        f"{feed}_load_log": load_log(findings),
+        f"{feed}_quarantine": with_reasons(findings, FAULTS),
+    }
+    return tables | {NOTICES_TABLE: with_reasons(findings, NOTICES)} if feed == CVE else tables
+
+
+def _scan_whole_feed(
     spark: SparkSession, feed: str, folder: str, options: ScanOptions, strict: bool
 ) -> dict[str, DataFrame]:
-    """Scan one feed once and describe the tables that follow from it."""
+    """Scan one feed once, check that it is complete, and describe its tables."""
     is_loaded = F.col("status") == LOADED
     findings, seen = materialize_measuring(
         scan_feed(feed, list_files(spark, folder), options),
@@ -97,23 +108,19 @@ def _feed_tables(
         files=F.count_if(is_loaded),
         years=F.collect_set(F.when(is_loaded, F.col("feed_year"))),
     )
-    faults = with_reasons(findings, FAULTS)
+    tables = feed_tables(feed, findings, options)
+    tables[NAME_TABLES[feed]] = tables[NAME_TABLES[feed]].drop("archive_id")
     if seen["faults"]:
         if strict:
-            _refuse(faults)
+            _refuse(tables[f"{feed}_quarantine"])
         _log.warning("%d faults in %s go to %s_quarantine", seen["faults"], folder, feed)
 
-    tables = {
-        NAME_TABLES[feed]: name_rows(findings, options.dialect),
-        f"{feed}_load_log": load_log(findings),
-        f"{feed}_quarantine": faults,
-    }
     if feed == CVE:
         missing = sorted(set(options.years) - set(seen["years"]))
         if missing:
             _complain(f"no usable archive in {folder} for the years {missing}", strict)
         gaps = spark.createDataFrame(pa.table({"feed_year": pa.array(missing, pa.int32())}))
-        tables["cve_notices"] = with_reasons(findings, NOTICES).unionByName(
+        tables[NOTICES_TABLE] = tables[NOTICES_TABLE].unionByName(
             gaps.withColumns({"feed": F.lit(CVE), "reason": F.lit(MISSING_YEAR)}),
             allowMissingColumns=True,
         )

@@ -1,87 +1,126 @@
-"""A load that can be stopped at any moment and run again, and that reads each archive once.
+"""A load that reads only new and changed archives, and can be stopped at any moment and run again.
 
-Every run takes the archives that `<feed>_finished_archives` does not list, and writes their rows
-and faults as one partition, `load_no`. The number advances only when the archives are recorded as
-finished. So a run that follows an interrupted one replaces whatever that one had written.
+It fills the same tables as a full load, with the `archive_id` beside each row, so the reports and
+comparisons can follow it. `<feed>_load_log` records the size and the time of each finished file. A
+run first strikes the archives that it is going to read from that log, then replaces their rows, and
+enters them again last. Whatever an interrupted run has written is therefore replaced by the next.
+
+A full load keeps no such record, so the first run after one reads every file again.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.operators.findings import (
-    FAULTS,
-    ScanOptions,
-    load_log,
-    name_rows,
-    scan_feed,
-    with_reasons,
-)
+from feedtally.operators.findings import ScanOptions, scan_feed
+from feedtally.operators.membership import rows_in, rows_not_in
+from feedtally.plans.load import feed_tables
+from feedtally.plans.statistics import build_products, stored_names, write_reports
+from feedtally.schemas import CVE, NAME_TABLES, PRODUCT_TABLES
 from feedtally.session import run_together
 from feedtally.sources.files import list_files
+from feedtally.storage.buckets import TouchedBuckets
 from feedtally.storage.scratch import materialize, materialize_measuring, scratch_scope
-from feedtally.storage.warehouse import Delivery, Table, Warehouse
+from feedtally.storage.warehouse import Table, Warehouse
 
+_ARCHIVE = ["archive_id"]
+_FILE_VERSION = [*_ARCHIVE, "path", "size", "modified_ns"]
 
-@dataclass(frozen=True)
-class WrittenLoad:
-    """Archives of one feed whose rows are stored, but that do not count as finished yet."""
 
-    ledger: Table
-    delivery: Delivery
-    archives: int = 0
-    log: DataFrame | None = None
+class WrittenLoad(NamedTuple):
+    """How many `archives` of a feed are stored. They count as finished once `record` is called."""
 
-    def record(self) -> None:
-        """Enter the archives in the ledger, so that no later run reads them."""
-        if self.log is not None:
-            self.ledger.append(self.log, self.delivery)
+    archives: int = 0
+    record: Callable[[], None] = lambda: None
 
 
 @scratch_scope()
 def load_new_archives(
-    warehouse: Warehouse, folders: Mapping[str, str], options: ScanOptions = ScanOptions()
+    warehouse: Warehouse,
+    folders: Mapping[str, str],
+    options: ScanOptions = ScanOptions(),
+    forget_missing: bool = False,
 ) -> int:
-    """Load the unfinished archives of each feed in `folders` and return how many there were."""
-    loads = write_new_archives(warehouse, folders, options).values()
+    """Load the new and changed archives of each feed in `folders`; return how many there were.
+
+    The rows of a file that has left the folder stay, unless `forget_missing` is set.
+    """
+    loads = write_new_archives(warehouse, folders, options, forget_missing).values()
     run_together(warehouse.spark, [load.record for load in loads])
     return sum(load.archives for load in loads)
 
 
-def write_new_archives(
+@scratch_scope()
+def sync_downloads(
     warehouse: Warehouse, folders: Mapping[str, str], options: ScanOptions = ScanOptions()
+) -> int:
+    """Make the tables and reports agree with the files now in `folders`; return how many changed.
+
+    The product tables and reports are always rebuilt, since an earlier run may have died before it
+    got to them.
+    """
+    changed = load_new_archives(warehouse, folders, options, forget_missing=True)
+    tables = {feed: NAME_TABLES[feed] for feed in folders}
+    build_products(warehouse, stored_names(warehouse, tables))
+    if CVE in folders:
+        write_reports(warehouse, warehouse.read(PRODUCT_TABLES[CVE]))
+    return changed
+
+
+def write_new_archives(
+    warehouse: Warehouse,
+    folders: Mapping[str, str],
+    options: ScanOptions = ScanOptions(),
+    forget_missing: bool = False,
 ) -> dict[str, WrittenLoad]:
-    """The first half of a run: fill each feed's `_archive_rows` and `_archive_quarantine`."""
+    """The first half of a run: store the names, faults and notices of each feed."""
     writes = [
-        partial(_write_feed, warehouse, feed, folder, options) for feed, folder in folders.items()
+        partial(_write_feed, warehouse, feed, folder, options, forget_missing)
+        for feed, folder in folders.items()
     ]
     return dict(zip(folders, run_together(warehouse.spark, writes)))
 
 
-def _write_feed(warehouse: Warehouse, feed: str, folder: str, options: ScanOptions) -> WrittenLoad:
-    ledger = warehouse.table(f"{feed}_finished_archives")
-    delivery = ledger.next_delivery("load")
-    files = list_files(warehouse.spark, folder)
-    if ledger.exists():
-        files = files.join(ledger.read().select("archive_id"), "archive_id", "left_anti")
-    files, seen = materialize_measuring(files, archives=F.count("*"))
-    if ledger.exists() and not seen["archives"]:
-        return WrittenLoad(ledger, delivery)
-
-    def write(table: str, rows: DataFrame) -> None:
-        numbered = rows.withColumn("load_no", F.lit(delivery.number))
-        warehouse.table(table).replace_partitions(numbered, "load_no", clear=[delivery.number])
-
-    findings = materialize(scan_feed(feed, files, options))
-    steps = [
-        partial(materialize, load_log(findings)),
-        partial(
-            write, f"{feed}_archive_rows", name_rows(findings, options.dialect, "archive_id")
-        ),
-        partial(write, f"{feed}_archive_quarantine", with_reasons(findings, FAULTS)),
+def _write_feed(
+    warehouse: Warehouse, feed: str, folder: str, options: ScanOptions, forget_missing: bool
+) -> WrittenLoad:
+    ledger = warehouse.table(f"{feed}_load_log")
+    is_resumed = bool(ledger.properties())
+    stale = files = materialize(list_files(warehouse.spark, folder))
+    if is_resumed:
+        stale = _outdated(ledger.read(), files, forget_missing)
+    stale, seen = materialize_measuring(stale.select(*_ARCHIVE).distinct(), archives=F.count("*"))
+    if is_resumed and not seen["archives"]:
+        return WrittenLoad()
+
+    findings = materialize(scan_feed(feed, rows_in(files, stale, _ARCHIVE), options))
+    tables = feed_tables(feed, findings, options)
+    log = tables.pop(f"{feed}_load_log").join(files.select(*_FILE_VERSION), [*_ARCHIVE, "path"])
+    _replace_archives(ledger, stale, log.limit(0).unionByName(stale, allowMissingColumns=True))
+    writes = [
+        partial(_replace_archives, warehouse.table(name), stale, rows)
+        for name, rows in tables.items()
     ]
-    log, *_ = run_together(warehouse.spark, steps)
-    return WrittenLoad(ledger, delivery, seen["archives"], log)
+    run_together(warehouse.spark, writes)
+    return WrittenLoad(seen["archives"], partial(_replace_archives, ledger, stale, log))
+
+
+def _outdated(log: DataFrame, files: DataFrame, forget_missing: bool) -> DataFrame:
+    """The archives that are new, changed or unfinished, and if asked for, those that are gone."""
+    unlogged = files.join(log, _FILE_VERSION, "left_anti")
+    unfinished = log.where(F.col("status").isNull())
+    void = log.join(files, _FILE_VERSION, "left_anti") if forget_missing else unfinished
+    return unlogged.select(*_ARCHIVE).union(void.select(*_ARCHIVE))
+
+
+def _replace_archives(table: Table, archives: DataFrame, rows: DataFrame) -> None:
+    if not table.properties():
+        table.recreate(rows.schema)
+    touched = TouchedBuckets(table, _ARCHIVE, archives)
+    if rows_in(touched.stored, archives, _ARCHIVE).isEmpty():
+        touched.append(rows)
+    else:
+        touched.replace(rows_not_in(touched.stored, archives, _ARCHIVE).unionByName(rows))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from feedtally.operators.products import by_count, count_products, distinct_products
 from feedtally.operators.unions import labelled_union
-from feedtally.schemas import CVE, NAME_TABLES, PRODUCT_TABLES, TRIPLE
+from feedtally.schemas import CVE, NAME_FIELDS, NAME_TABLES, PRODUCT_TABLES, TRIPLE
 from feedtally.session import run_together
 from feedtally.sinks.reports import ReportFormat, write_report
 from feedtally.storage.warehouse import Warehouse
@@ -18,9 +18,11 @@ LISTING_REPORT = "part_vendor_product"
 REPORTS = (*COUNT_REPORTS, LISTING_REPORT)
 
 
-def stored_names(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Per feed, the name table that the last load left."""
-    return {feed: warehouse.read(table) for feed, table in NAME_TABLES.items()}
+def stored_names(
+    warehouse: Warehouse, tables: Mapping[str, str] = NAME_TABLES
+) -> dict[str, DataFrame]:
+    """Per feed, the names in its table: by default the one that the last load or sync left."""
+    return {feed: warehouse.read(table).select(*NAME_FIELDS) for feed, table in tables.items()}
 
 
 def build_products(warehouse: Warehouse, names: Mapping[str, DataFrame]) -> None:

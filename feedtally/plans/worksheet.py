@@ -7,22 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.functions.names import Dialect, format_name
-from feedtally.operators.coverage import overlap_counts, product_status
+from feedtally.operators.coverage import overlap_counts, product_status, tally
 from feedtally.operators.membership import rows_not_in
 from feedtally.operators.products import distinct_products
-from feedtally.operators.unions import labelled_union
-from feedtally.schemas import CVE, DICT, NAME_TABLES, PRODUCT_TABLES
+from feedtally.operators.unions import labelled_union, stack
+from feedtally.schemas import CVE, DICT, NAME_TABLES, PRODUCT_TABLES, TRIPLE
 from feedtally.session import run_together
 from feedtally.sinks.dictionary_xml import read_dictionary, write_dictionary
+from feedtally.storage.scratch import materialize
 from feedtally.storage.warehouse import Warehouse
 
 COVERAGE_TABLE = "product_coverage"
 SUPPLEMENT = "dictionary_supplement"
 
 
-def refill_products(warehouse: Warehouse, feed: str, names: DataFrame) -> DataFrame:
-    """Recreate a feed's product table empty, append the distinct products and return the table."""
-    products, table = distinct_products(names), warehouse.table(PRODUCT_TABLES[feed])
+def refill_products(warehouse: Warehouse, feed: str, products: DataFrame) -> DataFrame:
+    """Recreate a feed's product table empty, append the distinct `products` and return it."""
+    table = warehouse.table(PRODUCT_TABLES[feed])
     table.recreate(products.schema)
     table.append(products)
     return table.read()
@@ -37,10 +38,20 @@ def count_product_tables(products: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def run_worksheet(warehouse: Warehouse, names: Mapping[str, DataFrame]) -> DataFrame:
-    """Refill both product tables and return their sizes and the six `overlap_counts`."""
-    refills = [partial(refill_products, warehouse, feed, rows) for feed, rows in names.items()]
+    """Refill both product tables and return their sizes and the six `overlap_counts`.
+
+    The name tables are read once, into a tally that fills the tables and gives the row counts.
+    Products are counted in the filled tables.
+    """
+    tallied = materialize(tally(names[DICT], names[CVE], TRIPLE))
+    refills = [
+        partial(refill_products, warehouse, feed, tallied.where(f"{feed}_rows > 0").select(*TRIPLE))
+        for feed in names
+    ]
     products = dict(zip(names, run_together(warehouse.spark, refills)))
-    return count_product_tables(products).unionByName(overlap_counts(names[DICT], names[CVE]))
+    filled = stack(products.values()).withColumn("triples", F.lit(1))
+    overlaps = overlap_counts(tallied.unionByName(filled, allowMissingColumns=True))
+    return count_product_tables(products).unionByName(overlaps)
 
 
 def store_coverage(warehouse: Warehouse, names: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,17 +1,25 @@
 """Tables of the vulnerability feeds that are divided by `feed_year`."""
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedtally.operators.findings import ScanOptions, name_rows, scan_feed
+from feedtally.operators.findings import FAULTS, ScanOptions, name_rows, scan_feed, with_reasons
 from feedtally.schemas import CVE
-from feedtally.sources.archives import ANY_CONTAINER
+from feedtally.session import run_together
+from feedtally.sources.archives import ANY_CONTAINER, SKIPPED
 from feedtally.sources.cve_feed import scan_items, typed_items
 from feedtally.sources.files import list_files
-from feedtally.storage.scratch import scratch_scope
+from feedtally.storage.scratch import materialize_measuring, scratch_scope
 from feedtally.storage.warehouse import Warehouse
 
 ITEMS_TABLE = "cve_items"
 MENTIONS_TABLE = "cve_mentions_by_year"
+QUARANTINE_TABLE = "cve_quarantine_by_year"
+
+_log = logging.getLogger(__name__)
 
 
 @scratch_scope()
@@ -30,11 +38,28 @@ def refresh_years(
 ) -> list[int]:
     """Replace each of `options.years` for which `folder` has mentions, and return those years.
 
-    All other years keep their rows and their files. The first call creates the table.
+    All other years keep their rows and their files. The first call creates the table. The faults
+    of every year that was read, replaced or not, take the place of that year's earlier faults.
     """
-    findings = scan_feed(CVE, list_files(warehouse.spark, folder), options)
-    mentions = _by_year(name_rows(findings, options.dialect, "feed_year"))
-    years = warehouse.table(MENTIONS_TABLE).replace_partitions(mentions, "feed_year")
+    year, is_read = F.col("feed_year"), F.col("status") != SKIPPED
+    findings, seen = materialize_measuring(
+        scan_feed(CVE, list_files(warehouse.spark, folder), options),
+        years=F.collect_set(F.when(is_read, year)),
+        faults=F.count_if(F.col("kind").isin(*FAULTS)),
+    )
+    if seen["faults"]:
+        _log.warning("%d faults in %s go to %s", seen["faults"], folder, QUARANTINE_TABLE)
+    tables = {
+        QUARANTINE_TABLE: with_reasons(findings, FAULTS),
+        MENTIONS_TABLE: name_rows(findings, options.dialect, "feed_year"),
+    }
+    writes = [
+        partial(warehouse.table(name).stage, _by_year(rows), "feed_year")
+        for name, rows in tables.items()
+    ]
+    faults, mentions = run_together(warehouse.spark, writes)
+    faults.replace_partitions(clear=seen["years"])
+    years = mentions.replace_partitions()
     return sorted(map(int, years))
 
 

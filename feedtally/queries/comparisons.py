@@ -11,7 +11,7 @@ from feedtally.plans import worksheet
 from feedtally.plans.load import load_feeds
 from feedtally.plans.statistics import stored_names
 from feedtally.queries.inputs import landed, names_by_feed
-from feedtally.schemas import CVE, DICT
+from feedtally.schemas import CVE, DICT, TRIPLE
 from feedtally.sources.tables import read_name_tables
 from feedtally.storage.warehouse import Warehouse
 
@@ -61,7 +61,8 @@ def dict_products_not_in_cve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows and products are in one feed only or in both, from one pass over each."""
-    return coverage.overlap_counts(*read_name_tables(spark, data_dir))
+    tallied = coverage.tally(*read_name_tables(spark, data_dir), TRIPLE)
+    return coverage.overlap_counts(tallied.selectExpr("*", "1 AS triples"))
 
 
 def coverage_worksheet(spark: SparkSession, data_dir: str) -> DataFrame:

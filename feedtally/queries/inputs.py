@@ -16,6 +16,9 @@ from feedtally.storage.scratch import scratch_folder
 # Jobs that take deliveries batch by batch get three, cut at these moments of arrival.
 BATCH_CUTS = (datetime(2015, 1, 1, tzinfo=UTC), datetime(2020, 1, 1, tzinfo=UTC))
 
+# Downloads before this moment are the first delivery, and the others the second.
+SECOND_DELIVERY = datetime(2023, 2, 15, tzinfo=UTC)
+
 
 def names_by_feed(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The stored name table of each feed."""

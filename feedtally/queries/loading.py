@@ -1,7 +1,5 @@
 """From downloaded archives to tables: scans, loads, audits and reloads."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from feedtally.operators.unions import labelled_union
 from feedtally.plans.load import load_feeds, validate_feeds
 from feedtally.plans.resume import load_new_archives, write_new_archives
 from feedtally.plans.yearly import MENTIONS_TABLE, load_items, refresh_years
-from feedtally.queries.inputs import land, landed, landed_files, landing_folders
+from feedtally.queries.inputs import SECOND_DELIVERY, land, landed, landed_files, landing_folders
 from feedtally.schemas import CVE, DICT, NAME_TABLES, TRIPLE
 from feedtally.sources.archives import ANY_CONTAINER
 from feedtally.sources.cve_feed import root_nodes, scan_items
@@ -27,8 +25,6 @@ from feedtally.sources.dictionary_feed import scan_dictionary
 from feedtally.sources.files import list_files
 from feedtally.storage.warehouse import Warehouse
 
-# Downloads before this moment are the first delivery, and the others the second.
-_SECOND_DELIVERY = datetime(2023, 2, 15, tzinfo=UTC)
 _RECENT_YEARS = range(2018, 2023)
 
 
@@ -58,7 +54,7 @@ def resume_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     The first run sees the first delivery and ends before it has recorded the yearly feeds.
     """
     warehouse, folders = Warehouse.scratch(spark), landing_folders(spark, DICT, CVE)
-    is_first = F.col("fetched_at") < _SECOND_DELIVERY
+    is_first = F.col("fetched_at") < SECOND_DELIVERY
     land(spark, data_dir, folders, is_first)
     write_new_archives(warehouse, folders)[DICT].record()
 
@@ -66,9 +62,7 @@ def resume_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load_new_archives(warehouse, folders)
     load_new_archives(warehouse, folders)
 
-    rows = labelled_union(
-        {feed: warehouse.read(f"{feed}_archive_rows") for feed in folders}, "feed"
-    )
+    rows = labelled_union({feed: warehouse.read(NAME_TABLES[feed]) for feed in folders}, "feed")
     return rows.groupBy("feed", "archive_id", *TRIPLE).agg(F.count("*").alias("row_count"))
 
 
@@ -76,7 +70,7 @@ def reload_feed_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mentions per year and product after a second delivery has refreshed recent years."""
     warehouse = Warehouse.scratch(spark)
     first, second = landing_folders(spark, CVE), landing_folders(spark, CVE)
-    is_first = F.col("fetched_at") < _SECOND_DELIVERY
+    is_first = F.col("fetched_at") < SECOND_DELIVERY
     land(spark, data_dir, first, is_first)
     refresh_years(warehouse, first[CVE])
     land(spark, data_dir, second, ~is_first)

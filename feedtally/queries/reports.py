@@ -1,6 +1,7 @@
 """Product tables, the counts on them and the written reports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedtally.operators.products import by_count, count_products, distinct_products, vendor_shares
 from feedtally.operators.profiles import profile_fields, roll_up_catalog
@@ -8,9 +9,14 @@ from feedtally.operators.unions import labelled_union
 from feedtally.plans import statistics
 from feedtally.plans.load import load_feeds
 from feedtally.plans.worksheet import count_product_tables, refill_products
-from feedtally.queries.inputs import landed, names_by_feed
+from feedtally.queries.inputs import SECOND_DELIVERY, land, landed, landing_folders, names_by_feed
 from feedtally.schemas import CVE, DICT, NAME_TABLES, PRODUCT_TABLES, TRIPLE
-from feedtally.sinks.reports import ReportFormat, read_quoted_report, write_report
+from feedtally.sinks.reports import (
+    ReportFormat,
+    read_quoted_report,
+    read_report_lines,
+    write_report,
+)
 from feedtally.sources.tables import read_name_tables, read_table
 from feedtally.storage.warehouse import Warehouse
 
@@ -68,17 +74,17 @@ def catalog_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take stored dictionary names over into a warehouse as `tbl_cpe`, and return that table."""
+    """Store the hardware names as `tbl_cpe`, replace them by all names, and read the folder."""
     table = Warehouse.scratch(spark).table(NAME_TABLES[DICT])
-    table.replace(read_table(spark, data_dir, "cpe_dictionary"))
-    return table.read()
+    names = read_table(spark, data_dir, "cpe_dictionary")
+    table.replace(names.where("part = 'h'"))
+    table.replace(names)
+    return spark.read.parquet(table.path())
 
 
 def table_insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreate `tbl_cpe_cve` empty, append the mentioned products by column name and return it."""
-    return refill_products(
-        Warehouse.scratch(spark), CVE, read_table(spark, data_dir, "cpe_mentions")
-    )
+    return refill_products(Warehouse.scratch(spark), CVE, cve_products(spark, data_dir))
 
 
 def build_product_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +127,24 @@ def feeds_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     load_feeds(warehouse, landed(spark, data_dir, DICT, CVE))
     return statistics.run_statistics(warehouse)
+
+
+def republish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run 'put' and 'stat' on two deliveries in turn; return what is then at the fixed paths.
+
+    A table gives its number of rows as line 0, and a report its lines.
+    """
+    warehouse, is_first = Warehouse.scratch(spark), F.col("fetched_at") < SECOND_DELIVERY
+    for delivered in (is_first, ~is_first):
+        folders = landing_folders(spark, DICT, CVE)
+        land(spark, data_dir, folders, delivered)
+        load_feeds(warehouse, folders)
+        statistics.run_statistics(warehouse)
+
+    root, found = warehouse.root.uri, {}
+    for table in (*NAME_TABLES.values(), *PRODUCT_TABLES.values()):
+        rows = spark.read.parquet(f"{root}/{table}")
+        found[table] = rows.selectExpr("0L AS line_no", "string(count(*)) AS line")
+    for report in statistics.REPORTS:
+        found[report] = read_report_lines(spark, f"{root}/{report}.csv")
+    return labelled_union(found, "output")

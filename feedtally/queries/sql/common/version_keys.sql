@@ -8,5 +8,7 @@ FROM (
     UNION
     SELECT unnest([start_including, start_excluding, end_including, end_excluding])
     FROM node_matches
+    UNION
+    SELECT split_part(uri, ':', 6) FROM node_matches
 )
 WHERE regexp_full_match(version, '[0-9]+(\.[0-9]+)*')

@@ -177,7 +177,20 @@ def reload_feed_years(data_dir):
 
 
 def feeds_to_reports(data_dir):
-    triples = sorted({row[:3] for row in load_cve_mentions(data_dir)})
+    return report_lines(sorted({row[:3] for row in load_cve_mentions(data_dir)}))
+
+
+def republish_reports(data_dir):
+    tables = {"dict": ("tbl_cpe", "tbl_cpe_dict"), "cve": ("tbl_cpe_from_cve", "tbl_cpe_cve")}
+    for feed, (names, products) in tables.items():
+        found = downloads(data_dir, feed)
+        later = [triple(uri) for d in found if not d.is_early for uri in d.names]
+        yield names, 0, str(len(later))
+        yield products, 0, str(len(set(later)))
+    yield from report_lines(sorted(set(later)))
+
+
+def report_lines(triples):
     reports = {"part_vendor_product": triples}
     for report, width in (("group_by_part", 1), ("group_by_part_vendor", 2)):
         counts = Counter(row[:width] for row in triples)

@@ -12,6 +12,7 @@ QUERIES = [
     "resume_feed_load",
     "reload_feed_years",
     "feeds_to_reports",
+    "republish_reports",
     "feeds_to_coverage",
     "feed_diagnostics",
     "record_validation",

@@ -1,32 +1,39 @@
 """Interrupted, repeated and reordered runs of the incremental batch jobs."""
 
+import os
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from feedtally.cli import main
 from feedtally.operators.configurations import mentions
 from feedtally.operators.findings import ScanOptions
 from feedtally.operators.revisions import current_revisions
-from feedtally.plans import merges
-from feedtally.plans.keyed import KeyedTable
+from feedtally.plans import merges, yearly
+from feedtally.plans.keyed import Upsert
 from feedtally.plans.name_log import QUARANTINE_TABLE, split_name_log
-from feedtally.plans.resume import load_new_archives, write_new_archives
+from feedtally.plans.resume import load_new_archives, sync_downloads, write_new_archives
+from feedtally.plans.statistics import run_statistics
 from feedtally.plans.yearly import MENTIONS_TABLE, refresh_years
 from feedtally.queries.inputs import names_by_feed
 from feedtally.sources.tables import read_table
 from feedtally.storage.warehouse import Delivery
 from tests import brute_force
 from tests.support import (
+    DICTIONARY_FILE,
     Interrupted,
     assert_same_rows,
+    counted_rows,
+    dictionary_xml,
     expected_rows,
     feed_file,
     feed_json,
-    interrupt_append,
+    interrupt_write,
     leaf,
     name,
     put_archive,
+    report_text,
     rows,
 )
 
@@ -41,17 +48,67 @@ def test_a_resumed_load_has_every_row_and_every_fault_once(warehouse, tmp_path):
     assert load_new_archives(warehouse, folders) == 1
 
     # Made-up damage: it would reach the quarantine if the finished archive were read again.
-    (tmp_path / f"in/1/{feed_file(2002)}.zip").write_text("overwritten")
+    finished = tmp_path / f"in/1/{feed_file(2002)}.zip"
+    as_logged = finished.stat()
+    finished.write_bytes(bytes(as_logged.st_size))
+    os.utime(finished, ns=(as_logged.st_atime_ns, as_logged.st_mtime_ns))
     put_feed(tmp_path / "in/2", 2003, "interrupted")
     put_archive(tmp_path / "in/3", feed_file(2004), "{")
     write_new_archives(warehouse, folders)
 
     put_feed(tmp_path / "in/4", 2005, "later")
     assert [load_new_archives(warehouse, folders) for _ in range(2)] == [3, 0]
-    products = rows(warehouse.read("cve_archive_rows").select("product"))
+    products = rows(warehouse.read("tbl_cpe_from_cve").select("product"))
     assert products == [("finished",), ("interrupted",), ("later",)]
-    assert rows(warehouse.read("cve_archive_quarantine").select("reason")) == [("invalid_json",)]
-    assert warehouse.read("cve_finished_archives").count() == 4
+    assert rows(warehouse.read("cve_quarantine").select("reason")) == [("invalid_json",)]
+    assert warehouse.read("cve_load_log").count() == 4
+
+
+def test_a_download_saved_over_another_replaces_it_and_reaches_the_reports(warehouse, tmp_path):
+    folders = {"dict": tmp_path / "dict", "cve": tmp_path / "cve"}
+    put_archive(folders["dict"], DICTIONARY_FILE, dictionary_xml(name("listed")))
+    put_feed(folders["cve"], 2002, "old")
+    # A made-up error page in place of an archive.
+    (folders["cve"] / f"{feed_file(2003)}.zip").write_text("<html>Busy</html>")
+    assert load_new_archives(warehouse, folders) == 3
+
+    put_feed(folders["cve"], 2002, "new")
+    put_feed(folders["cve"], 2003, "mended")
+    assert [load_new_archives(warehouse, folders) for _ in range(2)] == [2, 0]
+    assert warehouse.read("cve_quarantine").isEmpty()
+    assert warehouse.read("tbl_cpe_from_cve").count() == 2
+    run_statistics(warehouse)
+    assert report_text(warehouse.output("part_vendor_product.csv")) == "a,acme,mended\na,acme,new\n"
+
+
+def test_only_a_sync_forgets_finished_files_that_are_gone(warehouse, tmp_path):
+    folders = {"cve": tmp_path / "in"}
+    put_feed(tmp_path / "in", 2002, "stays")
+    put_feed(tmp_path / "in", 2003, "finished")
+    load_new_archives(warehouse, folders)
+    put_feed(tmp_path / "in", 2004, "interrupted")
+    write_new_archives(warehouse, folders)
+    for year in (2003, 2004):
+        (tmp_path / f"in/{feed_file(year)}.zip").unlink()
+
+    for job, expected in ((load_new_archives, ["finished", "stays"]), (sync_downloads, ["stays"])):
+        assert job(warehouse, folders) == 1
+        assert rows(warehouse.read("tbl_cpe_from_cve").select("product")) == rows(zip(expected))
+
+
+def test_a_refresh_stores_its_faults_and_reaches_the_reports(warehouse, tmp_path):
+    def faults_after_refreshing(folder):
+        refresh_years(warehouse, tmp_path / folder)
+        return rows(warehouse.read(yearly.QUARANTINE_TABLE).select("feed_year", "reason"))
+
+    # Made-up damage.
+    put_archive(tmp_path / "first", feed_file(2018), "{")
+    put_archive(tmp_path / "first", feed_file(2019), feed_json(leaf("short")))
+    put_feed(tmp_path / "second", 2018, "mended")
+    assert faults_after_refreshing("first") == [(2018, "invalid_json"), (2019, "short_name")]
+    assert faults_after_refreshing("second") == [(2019, "short_name")]
+    assert main(["stat", warehouse.root.uri, "--input", "years"]) == 0
+    assert report_text(warehouse.output("part_vendor_product.csv")) == "a,acme,mended\n"
 
 
 def test_a_refresh_rewrites_only_the_years_that_have_new_rows(warehouse, tmp_path):
@@ -62,28 +119,45 @@ def test_a_refresh_rewrites_only_the_years_that_have_new_rows(warehouse, tmp_pat
     put_feed(tmp_path / "new", 2019)
     table = warehouse.table(MENTIONS_TABLE)
     refresh_years(warehouse, tmp_path / "old")
-    untouched = {path for path in table.paths() if not path.endswith("2018")}
+    untouched = {path for path in table.read().inputFiles() if "=2018" not in path}
 
     for _ in range(2):
         refreshed = refresh_years(warehouse, tmp_path / "new", ScanOptions(range(2018, 2023)))
         assert refreshed == [2018, 2020]
         stored = rows(table.read().select("feed_year", "product"))
         assert stored == [(2017, "old"), (2018, "new"), (2019, "old"), (2020, "new")]
-        assert untouched < set(table.paths())
+        assert untouched < set(table.read().inputFiles())
 
 
-def test_a_keyed_table_writes_only_winners_and_compacts_itself(spark, warehouse):
-    keyed = KeyedTable(warehouse.table("keyed"), ["key"], ["rank"], max_appends=2)
-    stored = []
+def test_an_upsert_tells_its_changes_and_leaves_only_current_rows(spark, warehouse):
+    table, changes = warehouse.table("keyed"), []
     for batch in ([(1, None), (2, 5), (2, 4)], [(1, 0), (2, 5), (2, None)], [(3, 1), (2, 6)]):
-        keyed.merge(spark.createDataFrame(batch, "key int, rank int"))
-        stored.append(keyed.table.read().count())
-    assert rows(keyed.read()) == [(1, 0), (2, 6), (3, 1)]
-    assert stored == [2, 3, 3]
+        upsert = Upsert(table, ["key"], ["rank"], spark.createDataFrame(batch, "key int, rank int"))
+        changes.append(rows(upsert.changes()))
+        upsert.store()
+    assert changes == [
+        [(1, 1, None), (1, 2, 5)],
+        [(-1, 1, None), (1, 1, 0)],
+        [(-1, 2, 5), (1, 2, 6), (1, 3, 1)],
+    ]
+    assert rows(spark.read.parquet(table.path()).select("key", "rank")) == [(1, 0), (2, 6), (3, 1)]
+
+
+def test_a_small_merge_reads_and_rewrites_a_small_share_of_a_grown_table(spark, warehouse):
+    def merge(keys, rank):
+        batch = spark.range(keys.start, keys.stop, keys.step).withColumn("rank", F.lit(rank))
+        Upsert(table, ["id"], ["rank"], batch).store()
 
-    keyed.merge(spark.createDataFrame([(3, 2)], "key int, rank int"))
-    keyed.table.compact()
-    assert rows(keyed.read()) == [(1, 0), (2, 6), (3, 2)]
+    table, size = warehouse.table("keyed"), 2_000_000
+    merge(range(1000), 0)
+    merge(range(1000, size), 0)
+    table.compact()
+    changed = range(0, size, size // 10)
+    with counted_rows(spark) as counts:
+        merge(changed, 1)
+    assert 0 < counts["read"] < size / 10 and 0 < counts["written"] < size / 10
+    assert table.read().count() == size
+    assert rows(table.read().where("rank = 1").select("id")) == rows(zip(changed))
 
 
 def thirds_out_of_order_and_one_again(table, id_column):
@@ -116,7 +190,7 @@ def test_mention_changes_are_logged_once_despite_a_failure(spark, warehouse, awk
     is_old = F.expr("received_at < TIMESTAMP '2018-01-01 00:00:00Z'")
     merges.start_mentions(warehouse, records.where(is_old))
     merge = partial(merges.merge_mentions, warehouse, records.where(~is_old))
-    with interrupt_append("current_mentions"), pytest.raises(Interrupted):
+    with interrupt_write("current_mentions"), pytest.raises(Interrupted):
         merge(Delivery("feed", 0))
 
     assert_same_rows(
@@ -131,11 +205,14 @@ def test_names_are_counted_once_despite_failures_and_repeats(spark, warehouse, a
     expected = expected_rows(awkward_dir, "merge_new_products")
     merges.start_product_counts(warehouse, names_by_feed(spark, awkward_dir))
     merge = partial(merges.merge_names, warehouse, read_table(spark, awkward_dir, "cpe_names"))
-    with interrupt_append("product_counts_merged_names"), pytest.raises(Interrupted):
+    with interrupt_write("product_counts_merged_names"), pytest.raises(Interrupted):
         merge(Delivery("log", 0))
     for _ in range(2):
         assert_same_rows(merge(Delivery("log", 0)), expected)
     assert_same_rows(merge(Delivery("log", 1)).drop("outcome"), expected.drop_columns("outcome"))
+    assert main(["stat", warehouse.root.uri, "--input", "merged"]) == 0
+    mentioned = [row[1:4] for row in rows(expected) if row[0] == "cve"]
+    assert rows(warehouse.read("tbl_cpe_cve")) == mentioned
 
 
 def test_names_that_cannot_be_split_are_quarantined(spark, warehouse):

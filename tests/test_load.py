@@ -4,6 +4,7 @@ The feeds and their faults are made up for the tests.
 """
 
 import gzip
+import json
 from collections import Counter
 from pathlib import Path
 
@@ -15,6 +16,8 @@ from feedtally.operators.findings import ScanOptions
 from feedtally.plans.load import VALIDATION_TABLE, FeedError, load_feeds, validate_feeds
 from feedtally.plans.statistics import run_statistics, stored_names
 from feedtally.plans.worksheet import run_worksheet
+from feedtally.plans.yearly import load_items
+from feedtally.queries.comparisons import adhoc_feed_sql
 from feedtally.sources.archives import ANY_CONTAINER
 from feedtally.storage.warehouse import Warehouse
 from tests.support import (
@@ -24,10 +27,14 @@ from tests.support import (
     feed_file,
     feed_json,
     leaf,
+    local_path,
     name,
+    oversized_roots,
     put_archive,
     report_text,
     rows,
+    table_rows,
+    utc,
 )
 
 DICTIONARY = rf"""<?xml version="1.0" encoding="UTF-8"?>
@@ -70,7 +77,7 @@ FEEDS = {
     2004: '{"CVE_data_type": "CVE"}',
 }
 OPTIONS = ScanOptions(years=list(FEEDS))
-TOO_DEEP = '{"CVE_Items": ' + "[" * 1100 + "]" * 1100 + "}"
+DEEP_ARRAYS = '{"CVE_Items": ' + "[" * 1100 + "]" * 1100 + "}"
 
 
 @pytest.fixture
@@ -129,11 +136,56 @@ def test_running_again_doubles_nothing(warehouse, folders):
     def run():
         load_feeds(warehouse, folders, OPTIONS)
         run_worksheet(warehouse, stored_names(warehouse))
-        return {table: rows(warehouse.read(table)) for table in warehouse.root.children()}
+        return {table: rows(warehouse.read(table)) for table in warehouse.names()}
 
     assert run() == run()
 
 
+def test_outside_readers_find_only_the_latest_run_at_fixed_paths(spark, warehouse, folders):
+    home = local_path(warehouse.root.uri)
+    home.mkdir()
+    (home / "notes.txt").write_text("not ours")
+    for years in (list(FEEDS), [2002]):
+        load_feeds(warehouse, folders, ScanOptions(years))
+        run_statistics(warehouse)
+    mentions = spark.read.parquet(str(home / "tbl_cpe_from_cve"))
+    assert (mentions.count(), len(mentions.columns)) == (4, 11)
+    parts = sorted((home / "group_by_part.csv").rglob("part-*"))
+    assert "".join(part.read_text() for part in parts) == "a,2\no,1\n"
+    assert {part.parent.name for part in parts} == {"group_by_part.csv"}
+    assert (home / "notes.txt").read_text() == "not ours"
+
+
+def test_valid_items_beyond_the_limits_of_the_json_parser_are_loaded(warehouse, tmp_path):
+    facts = (
+        '"cve":{"CVE_data_meta":{"ID":"CVE-1"}},"publishedDate":"2002-03-04T05:06Z",'
+        '"impact":{"baseMetricV3":{"cvssV3":{"baseScore":7}}}'
+    )
+    roots = oversized_roots()
+    roots["long_text"] = json.dumps(leaf(name("long_text"), n="x" * 21_000_000))
+    plain = json.dumps(leaf(name("plain")))
+    items = (f'{{{facts},"configurations":{{"nodes":[{plain},{one}]}}}}' for one in roots.values())
+    document = f'{{"other":{roots["deep_20000"]},"CVE_Items":[{",".join(items)}]}}'
+    put_archive(tmp_path / "in", feed_file(2002), document)
+
+    load_feeds(warehouse, {"cve": tmp_path / "in"}, ScanOptions([2002]), strict=True)
+    products = rows(warehouse.read("tbl_cpe_from_cve").select("product"))
+    assert products == rows(zip([*roots, *["plain"] * len(roots)]))
+    typed = load_items(warehouse, tmp_path / "in").drop("archive_id", "item_pos")
+    assert rows(typed) == [(2002, "CVE-1", utc(2002, 3, 4, 5, 6), 7.0, 2)] * len(roots)
+
+
+def test_sql_sees_all_four_tables(spark, awkward_dir):
+    views = {
+        "cpe_dictionary": ("tbl_cpe", "tbl_cpe_dict"),
+        "cpe_mentions": ("tbl_cpe_from_cve", "tbl_cpe_cve"),
+    }
+    for table, names in views.items():
+        stored = [tuple(row.values()) for row in table_rows(awkward_dir, table)]
+        found = [rows(adhoc_feed_sql(spark, awkward_dir, f"SELECT * FROM {one}")) for one in names]
+        assert found == [rows(stored), rows({row[:3] for row in stored})]
+
+
 def test_odd_shapes_and_missing_years_are_reported(warehouse, folders, caplog):
     load_feeds(warehouse, {"cve": folders["cve"]}, ScanOptions(years=range(2002, 2007)))
     assert Counter(rows(warehouse.read("cve_notices").select("reason", "feed_year"))) == {
@@ -173,7 +225,7 @@ def test_faults_are_quarantined_with_file_and_reason(warehouse, tmp_path):
         ("cve", feed_file(2002), '{"CVE_Items": [', "invalid_json"),
         ("cve", feed_file(2002), '{"CVE_Items": [{}]}', "nodes_not_array"),
         ("cve", feed_file(2002), feed_json(leaf(7)), "uri_not_string"),
-        pytest.param("cve", feed_file(2002), TOO_DEEP, "item_too_large", id="too deep"),
+        pytest.param("cve", feed_file(2002), DEEP_ARRAYS, "nodes_not_array", id="deep"),
     ],
 )
 def test_strict_load_names_the_file_and_publishes_nothing(
@@ -221,7 +273,9 @@ def test_command_line(warehouse, folders, capsys):
     assert "|Relay|" in run(
         "sql", "SELECT * FROM tbl_cpe_cve WHERE product NOT IN (SELECT product FROM tbl_cpe)"
     )
-    assert len(run("superseded").splitlines()) == 2
+    assert len(run("superseded").splitlines()) == 4
+    assert [run("sync", "--feeds", folders["cve"])[0] for _ in range(2)] == ["3", "0"]
+    assert "|cve_rows_in_dict|5|" in run("compare")
 
 
 def test_command_line_stores_a_named_query_beyond_its_scratch_space(warehouse, awkward_dir):

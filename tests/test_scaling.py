@@ -2,12 +2,15 @@
 
 import io
 import json
+import re
 from contextlib import redirect_stdout
 from itertools import accumulate
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from feedtally.operators import membership
 from feedtally.operators.co_mentions import co_mentions
 from feedtally.operators.joins import join_in_tiles
 from feedtally.operators.membership import split_rows
@@ -15,7 +18,7 @@ from feedtally.operators.ordering import SortedRows
 from feedtally.operators.platforms import runs_on
 from feedtally.operators.versions import expand_ranges
 from feedtally.session import overridden
-from tests.support import leaf, name, query, rows
+from tests.support import counted_rows, leaf, name, query, rows, table_rows
 
 # Makes Spark plan small tables as it would plan large ones.
 AS_IF_LARGE = {
@@ -44,6 +47,11 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def many_cores(monkeypatch):
+    monkeypatch.setattr("feedtally.session.parallelism", lambda _: 64)
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have product 0, and a table that lists the even products."""
@@ -64,7 +72,7 @@ def test_keys_that_do_not_fit_are_shuffled_and_the_hot_one_is_split(as_if_large,
     assert all("skew=true" in plan(side) and "Broadcast" not in plan(side) for side in sides)
 
 
-def test_the_pairs_of_one_large_key_are_shared_among_tasks(spark):
+def test_the_pairs_of_one_large_key_are_shared_among_tasks(spark, many_cores):
     left = spark.range(2000).selectExpr(
         "id DIV 2000 AS key", "id AS a", "2000 AS left_rows", "2000 AS right_rows"
     )
@@ -72,7 +80,7 @@ def test_the_pairs_of_one_large_key_are_shared_among_tasks(spark):
     assert rows(pairs.agg(F.count("*"), F.sum(F.col("a") * F.col("b")))) == [
         (2000**2, sum(range(2000)) ** 2)
     ]
-    assert largest_task_share(pairs) < 1
+    assert largest_task_share(pairs) < 0.25
 
 
 def test_running_totals_continue_across_partitions(spark, as_if_large):
@@ -94,12 +102,12 @@ def test_a_very_wide_vulnerability_costs_no_pairs_that_meet_only_there(spark):
     assert rows(found) == [("p0", "p1", 2, 3, 3, 0.5)]
 
 
-def test_the_links_of_a_huge_root_are_shared_among_tasks(spark):
+def test_the_links_of_a_huge_root_are_shared_among_tasks(spark, many_cores):
     sides = [leaf(*map(name, range(1100)), vulnerable=flag) for flag in (True, False)]
     record = ("CVE-1", [json.dumps({"operator": "AND", "children": sides})])
     links = runs_on(spark.createDataFrame([record], "cve_id string, nodes array<string>"))
     assert links.count() == 1100 * 1099
-    assert largest_task_share(links) < 1
+    assert largest_task_share(links) < 0.5
 
 
 def test_ranges_of_a_popular_product_do_not_meet_all_its_versions(spark, as_if_large):
@@ -134,16 +142,35 @@ def test_ranges_of_a_popular_product_do_not_meet_all_its_versions(spark, as_if_l
     ],
 )
 def test_analyses_stay_in_the_jvm_and_join_on_keys(spark, sample_dir, as_if_large, query_name):
+    # The one Python step is given only those root texts that the JVM has refused.
     text = plan(query(query_name)(spark, sample_dir))
+    text = text.replace("ArrowEvalPython [restate_refused(CASE WHEN exists(", "")
     assert not [
         word for word in ("Python", "Arrow", "Cartesian", "NestedLoop", "Broadcast") if word in text
     ]
 
 
+@pytest.mark.parametrize(
+    ("query_name", "payload"), [("config_tree_leaves", "nodes"), ("xml_entry_names", "entry_xml")]
+)
+def test_texts_are_parsed_before_the_only_shuffle(spark, sample_dir, query_name, payload):
+    after_parsing, parsing = re.split(r"(?<=plan_id)", plan(query(query_name)(spark, sample_dir)))
+    assert f"{payload}#" in parsing and f"{payload}#" not in after_parsing
+
+
+@pytest.mark.parametrize("query_name", ["dict_rows_in_cve", "coverage_worksheet"])
+def test_the_name_tables_are_read_once(spark, sample_dir, query_name):
+    once = sum(len(table_rows(sample_dir, table)) for table in ("cpe_dictionary", "cpe_mentions"))
+    with counted_rows(spark) as counts:
+        query(query_name)(spark, sample_dir).toArrow()
+    assert once <= counts["read"] < 1.2 * once
+
+
 def test_only_the_product_column_of_the_other_feed_is_read(spark, sample_dir):
-    assert "ReadSchema: struct<product:string>" in plan(
+    store = membership.materialize_measuring
+    with mock.patch.object(membership, "materialize_measuring", wraps=store) as stored:
         query("dict_rows_in_cve")(spark, sample_dir)
-    )
+    assert "ReadSchema: struct<product:string>" in plan(stored.call_args.args[0])
 
 
 def test_the_top_vendors_are_cut_before_their_shuffle(spark, sample_dir):

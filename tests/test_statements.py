@@ -1,10 +1,11 @@
 """Every query that has a SQL statement returns what DuckDB makes of that statement."""
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from feedtally.queries.statements import statements
-from tests.support import assert_same_rows, query, run_sql
+from tests.support import assert_same_rows, query, rows_in_order, run_sql
 
 STATEMENTS = statements()
 
@@ -22,3 +23,15 @@ def test_query_matches_its_statement(spark, data_dir, name):
     assert expected.num_rows
     assert layout(actual) == layout(expected)
     assert_same_rows(actual, expected)
+
+
+def test_listings_come_in_byte_order_and_counts_with_their_ties_broken(spark, tmp_path):
+    # UTF-16 would put the character beyond U+FFFF before the full-width letter.
+    vendors = ["", "Zed", "acme", "\uff21", "\U0001f600"]
+    listing = [(part, vendor, "one") for part in "ao" for vendor in vendors]
+    listing.append(("o", vendors[-1], "two"))
+    columns = dict(zip(("part", "vendor", "product"), zip(*reversed(listing * 2))))
+    pq.write_table(pa.table(columns), tmp_path / "cpe_mentions.parquet")
+    assert rows_in_order(query("product_listing")(spark, tmp_path)) == listing
+    ranking = [("o", vendors[-1], 2), *((part, vendor, 1) for part, vendor, _ in listing[:-2])]
+    assert rows_in_order(query("ranked_counts")(spark, tmp_path)) == ranking
