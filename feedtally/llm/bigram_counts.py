@@ -55,7 +55,7 @@ def bigram_ids(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def request(block: int, keys: np.ndarray, in_target: np.ndarray, shards: int) -> pa.RecordBatch:
-    """The `REQUESTS` rows of a block, from the key of each token and whether it is in the target."""
+    """The `REQUESTS` rows of a block, from each token's key and whether it is in the target."""
     distinct, background = np.unique(keys, return_counts=True)
     found, counts = np.unique(keys[in_target], return_counts=True)
     target = np.zeros_like(background)

@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtally.llm.vantage_tree import TreeSearch, VantageTree, build_tree
-from feedtally.session import spread
+from feedtally.session import parallelism, spread
 from feedtally.storage.scratch import materialize, materialize_measuring
 
 _INDEX = "vec_id bigint, vector array<double>, width int, shard int, place int, radius double"
 _FOUND = "query_id bigint, vec_id bigint, score double"
 _QUERIES_AT_ONCE = 2048
+_SMALLEST_SHARD = 1024
 
 
 def build_index(
@@ -30,10 +31,12 @@ def build_index(
 ) -> DataFrame:
     """Every usable row with its `shard`, its `place` in that shard's tree and its `radius`.
 
-    The index is a plain table that can be stored. A shard has about `shard_size` rows.
+    The index is a plain table that can be stored. A shard has about `shard_size` rows, or fewer if
+    cores would stay idle otherwise.
     """
-    rows = _usable(vectors)
-    shards = max(ceil(vectors.count() / shard_size), 1)
+    rows, count = _usable(vectors), vectors.count()
+    busy_cores = min(parallelism(vectors.sparkSession), count // _SMALLEST_SHARD)
+    shards = max(ceil(count / shard_size), busy_cores, 1)
     shard = F.pmod(F.hash(F.lit(seed), "vec_id", "vector"), shards)
 
     def build(members: pa.Table) -> pa.Table:

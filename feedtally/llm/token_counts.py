@@ -1,8 +1,8 @@
 """Token totals by source, language and tokenizer version, maintained from signed changes.
 
 The totals are sums, so a batch of changes is applied by adding it: the corpus is never counted
-again. Totals and the ids of the batches in them are published in one step, which makes it safe to
-send a batch again after a failure.
+again, and only the stored totals near the batch's groups are rewritten. Totals and the ids of the
+batches in them are published in one step, which makes it safe to send a batch again.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedtally.llm.tokenizing import Tokenizer, token_count
+from feedtally.storage.buckets import TouchedBuckets
+from feedtally.storage.scratch import scratch_scope
 from feedtally.storage.warehouse import Delivery, Table
 
 KEYS = ("source", "lang", "tokenizer_version")
@@ -50,6 +52,7 @@ class TokenRollup:
     def __init__(self, table: Table):
         self._table = table.ensure(StructType.fromDDL(_TOTALS))
 
+    @scratch_scope()
     def commit(self, changes: DataFrame, batch: str | Delivery) -> bool:
         """Add a batch of changes, unless it has been added before; return whether it was new.
 
@@ -60,8 +63,7 @@ class TokenRollup:
         if self._table.has(delivery):
             return False
         sums = (F.sum(amount).alias(amount) for amount in ("documents", "tokens"))
-        totals = self.totals().unionByName(changes).groupBy(*KEYS).agg(*sums)
-        self._table.replace(totals.where("documents != 0 OR tokens != 0"), delivery=delivery)
+        TouchedBuckets(self._table, KEYS, changes.groupBy(*KEYS).agg(*sums)).add(delivery)
         return True
 
     def totals(self) -> DataFrame:
