@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,7 @@ def cross_entropy_difference(
     is_target: Column,
     words: int = MAX_WORDS,
     min_count: int = 2,
-    bigram_weight: float = 0.5,
+    prior: float = 2000.0,
     group_tokens: int = 2_000_000,
     max_shards: int = 4096,
 ) -> DataFrame:
@@ -53,15 +54,15 @@ def cross_entropy_difference(
     frequent tokens among those it has `min_count` times, ties in byte order. Any other token is the
     unknown word, and a boundary token ends each text, so a null or empty text is one token.
 
-    A model gives `bigram_weight` to the bigram's relative frequency and the rest to the add-one
-    unigram probability, which stands alone after an unseen word. A document's own counts are taken
-    out before it is scored, so being in the target is no advantage; those of its copies stay.
-    Without target documents the target model is uniform. Other columns are ignored.
+    A model adds `prior` imagined successors to each word, spread like the add-one unigram counts.
+    Rare words thus predict little, and a text does not score by the few copies that it has. Each
+    token is scored with its own occurrence left out, or a model would favour every text that it has
+    seen. Without target documents the target model is uniform. Other columns are ignored.
 
     `group_tokens` and `max_shards` size the tasks and do not change the result.
     """
-    if not (0 <= words <= MAX_WORDS and 0 <= bigram_weight < 1):
-        raise ValueError(f"words must be at most {MAX_WORDS}, and bigram_weight from 0 to below 1")
+    if not (0 <= words <= MAX_WORDS and prior > 0):
+        raise ValueError(f"words must be at most {MAX_WORDS}, and prior positive")
     limit_batches(docs.sparkSession)
     rows = docs.select(
         F.col("doc_id").cast("bigint"),
@@ -71,53 +72,49 @@ def cross_entropy_difference(
     vocabulary = _vocabulary(rows.where("in_target"), words, min_count)
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
     blocks = materialize(numbered.mapInArrow(partial(_encode, vocabulary=vocabulary), _BLOCKS))
-    models = _Models(_word_counts(blocks, _FIRST_WORD + len(vocabulary)), bigram_weight)
-    layout = Layout.for_tokens(models.tokens.max(), group_tokens, max_shards)
+    word_counts = _word_counts(blocks, _FIRST_WORD + len(vocabulary))
+    target, background = (_Model(counts, prior) for counts in word_counts)
+    layout = Layout.for_tokens(background.word_counts.sum(), group_tokens, max_shards)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, ids, in_target in _tokens_by_block(batches):
             yield bigram_counts.request(block, bigram_keys(ids), in_target, layout.shards)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return models.score_block(block, bigram_counts.answered_counts(answers))
+        return _score_block(block, bigram_counts.answered_counts(answers), target, background)
 
     answers = bigram_counts.answer_requests(blocks.mapInArrow(ask, bigram_counts.REQUESTS), layout)
     losses = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-class _Models:
-    """Both models side by side: every array of counts has one column for each."""
-
-    def __init__(self, word_counts: np.ndarray, bigram_weight: float):
-        self._word_counts, self._bigram_weight = word_counts, bigram_weight
-        self.tokens = word_counts.sum(axis=0)
-
-    def score_block(self, block: pa.Table, totals: np.ndarray) -> pa.Table:
-        doc_ids, in_target = block["doc_ids"][0].values, block["in_target"][0].values
-        documents = _documents(block["ids"][0])
-        keys = np.unique(bigram_keys(np.concatenate(documents)), return_counts=True)[0]
-        losses = [
-            self._losses(ids, counted, keys, totals)
-            for ids, counted in zip(documents, in_target.to_pylist())
-        ]
-        columns = {"doc_id": doc_ids, "in_target": in_target, "tokens": list(map(len, documents))}
-        return pa.table(columns | {f"{side}_loss": own for side, own in zip(SIDES, zip(*losses))})
-
-    def _losses(
-        self, ids: np.ndarray, in_target: bool, block_keys: np.ndarray, block_totals: np.ndarray
-    ) -> list[float]:
-        counted = np.array([in_target, 1])
-        keys, repeats = np.unique(bigram_keys(ids), return_counts=True)
-        words, uses = np.unique(ids, return_counts=True)
-        pairs = block_totals[np.searchsorted(block_keys, keys)] - np.outer(repeats, counted)
-        singles = self._word_counts[words] - np.outer(uses, counted)
-        first, second = (singles[np.searchsorted(words, part)] for part in bigram_ids(keys))
-
-        alone = (second + 1) / (self.tokens - len(ids) * counted + len(self._word_counts))
-        weight = self._bigram_weight * (first > 0)
-        probabilities = weight * pairs / np.maximum(first, 1) + (1 - weight) * alone
-        return (repeats @ -np.log2(probabilities) / len(ids)).tolist()
+class _Model(NamedTuple):
+    word_counts: np.ndarray
+    prior: float
+
+    def losses(self, keys: np.ndarray, pair_counts: np.ndarray, left_out: int) -> np.ndarray:
+        """The bits that each bigram's second word costs, with `left_out` occurrences uncounted."""
+        counts = pair_counts, *(self.word_counts[ids] for ids in bigram_ids(keys))
+        pairs, first, second = (np.maximum(count - left_out, 0) for count in counts)
+        alone = (second + 1) / (self.word_counts.sum() - left_out + len(self.word_counts))
+        return -np.log2((pairs + self.prior * alone) / (first + self.prior))
+
+
+def _score_block(block: pa.Table, totals: np.ndarray, target: _Model, overall: _Model) -> pa.Table:
+    doc_ids, in_target = block["doc_ids"][0].values, block["in_target"][0].values
+    documents = _documents(block["ids"][0])
+    lengths = np.array(list(map(len, documents)))
+    keys, places = np.unique(bigram_keys(np.concatenate(documents)), return_inverse=True)
+
+    def per_token(losses: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(losses[places], lengths.cumsum() - lengths) / lengths
+
+    outside, inside = (per_token(target.losses(keys, totals[:, 0], own)) for own in (0, 1))
+    losses = {
+        "target_loss": np.where(in_target, inside, outside),
+        "background_loss": per_token(overall.losses(keys, totals[:, 1], 1)),
+    }
+    return pa.table({"doc_id": doc_ids, "in_target": in_target, "tokens": lengths} | losses)
 
 
 def _vocabulary(target: DataFrame, words: int, min_count: int) -> dict[str, int]:
@@ -173,6 +170,6 @@ def _word_counts(blocks: DataFrame, size: int) -> np.ndarray:
 
     parts = blocks.mapInArrow(count, "word bigint, target bigint, background bigint")
     sums = parts.groupBy("word").agg(*(F.sum(side).alias(side) for side in SIDES)).toArrow()
-    counts = np.zeros((size, len(SIDES)), np.int64)
-    counts[sums["word"].to_numpy()] = np.column_stack([sums[side] for side in SIDES])
+    counts = np.zeros((len(SIDES), size), np.int64)
+    counts[:, sums["word"].to_numpy()] = [sums[side].to_numpy() for side in SIDES]
     return counts

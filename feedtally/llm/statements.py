@@ -20,38 +20,28 @@ WITH good AS (
     UNION ALL
     SELECT doc_id, counted, len(words) + 1, '<boundary>' FROM texts
 ), pairs AS (
-    SELECT doc_id, counted, before, word, count(*) AS own,
-           sum(counted * count(*)) OVER same - counted * count(*) AS target,
-           sum(count(*)) OVER same - count(*) AS background
+    SELECT *, sum(counted) OVER same - counted AS target, count(*) OVER same - 1 AS background
     FROM (
         SELECT *, lag(word, 1, '<boundary>') OVER (PARTITION BY doc_id ORDER BY place) AS before
         FROM tokens
     )
-    GROUP BY doc_id, counted, before, word WINDOW same AS (PARTITION BY before, word)
+    WINDOW same AS (PARTITION BY before, word)
 ), singles AS (
-    SELECT doc_id, word,
-           sum(counted * count(*)) OVER same - counted * count(*) AS target,
-           sum(count(*)) OVER same - count(*) AS background,
-           sum(counted * count(*)) OVER () - sum(counted * count(*)) OVER own AS target_total,
-           sum(count(*)) OVER () - sum(count(*)) OVER own AS background_total,
+    SELECT word, sum(counted) AS target, count(*) AS background,
+           sum(sum(counted)) OVER () AS target_total, sum(count(*)) OVER () AS background_total,
            (SELECT count(*) + 2 FROM vocabulary) AS size
-    FROM tokens GROUP BY doc_id, counted, word
-    WINDOW same AS (PARTITION BY word), own AS (PARTITION BY doc_id)
+    FROM tokens GROUP BY word
 ), chances AS (
-    SELECT p.doc_id, p.counted, p.own,
-           (w.target + 1) / (w.target_total + w.size) AS target_alone,
-           (w.background + 1) / (w.background_total + w.size) AS background_alone,
-           p.target / nullif(b.target, 0) AS target_after,
-           p.background / nullif(b.background, 0) AS background_after
-    FROM pairs p
-    JOIN singles b ON b.doc_id = p.doc_id AND b.word = p.before
-    JOIN singles w ON w.doc_id = p.doc_id AND w.word = p.word
+    SELECT doc_id, counted,
+           (w.target - counted + 1) / (w.target_total - counted + w.size) AS target_alone,
+           w.background / (w.background_total - 1 + w.size) AS background_alone,
+           (p.target + 2000 * target_alone) / (b.target - counted + 2000) AS under_target,
+           (p.background + 2000 * background_alone) / (b.background - 1 + 2000) AS under_background
+    FROM pairs p JOIN singles b ON b.word = p.before JOIN singles w ON w.word = p.word
 ), losses AS (
-    SELECT doc_id, counted = 1 AS in_target, sum(own)::BIGINT AS tokens,
-           -sum(own * log2((coalesce(target_after, target_alone) + target_alone) / 2))
-               / sum(own) AS target_loss,
-           -sum(own * log2((coalesce(background_after, background_alone) + background_alone) / 2))
-               / sum(own) AS background_loss
+    SELECT doc_id, counted = 1 AS in_target, count(*) AS tokens,
+           -favg(log2(under_target)) AS target_loss,
+           -favg(log2(under_background)) AS background_loss
     FROM chances GROUP BY doc_id, counted
 )
 SELECT *, target_loss - background_loss AS score FROM losses

@@ -1,4 +1,4 @@
-"""Cross-entropy differences against models that are counted anew without each document."""
+"""Cross-entropy differences against models that are counted anew without each token."""
 
 import re
 from collections import Counter
@@ -17,15 +17,17 @@ from tests.llm.corpus import ODD_ROWS, WORDS, documents, prose
 from tests.support import assert_same_rows, rows, table_rows
 
 
-def plain_loss(own, others, size):
-    pairs, singles = sum(others, Counter()), Counter()
-    for (_, word), count in pairs.items():
-        singles[word] += count
-    loss = 0
+def plain_loss(own, counted, size):
+    """The loss of one document's bigrams under a model of the `counted` documents."""
+    loss, is_counted = 0, any(own is other for other in counted)
     for (before, word), count in own.items():
-        alone = (singles[word] + 1) / (singles.total() + size)
-        after = pairs[before, word] / singles[before] if singles[before] else alone
-        loss -= count * log2((alone + after) / 2)
+        pairs, firsts, seconds = sum(counted, Counter()), Counter(), Counter()
+        pairs[before, word] -= is_counted
+        for (first, second), times in pairs.items():
+            firsts[first] += times
+            seconds[second] += times
+        alone = (seconds[word] + 1) / (seconds.total() + size)
+        loss -= count * log2((pairs[before, word] + 2000 * alone) / (firsts[before] + 2000))
     return loss / own.total()
 
 
@@ -35,10 +37,9 @@ def plain_scores(docs, words):
     counts = Counter(word for own, doc in zip(tokens, docs) if doc[2] for word in own)
     known = sorted((w for w in counts if counts[w] >= 2), key=lambda w: (-counts[w], w))[:words]
     pairs = [Counter(pairwise([0, *(w if w in known else 1 for w in own), 0])) for own in tokens]
+    target = [own for own, doc in zip(pairs, docs) if doc[2]]
     for own, (doc_id, _, in_target) in zip(pairs, docs):
-        target = [other for other, doc in zip(pairs, docs) if other is not own and doc[2]]
-        everything = [other for other in pairs if other is not own]
-        losses = [plain_loss(own, others, len(known) + 2) for others in (target, everything)]
+        losses = [plain_loss(own, counted, len(known) + 2) for counted in (target, pairs)]
         yield doc_id, in_target, own.total(), *losses, losses[0] - losses[1]
 
 
