@@ -6,6 +6,8 @@ for like unlisted names, and a classifier learns to tell other spellings of the
 from the rest of the names that the search finds.
 """
 
+from math import sqrt
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +22,13 @@ from feedtally.operators.membership import rows_not_in
 from feedtally.operators.revisions import current_entries
 from feedtally.schemas import VENDOR_PRODUCT
 from feedtally.storage.outputs import Output
-from feedtally.storage.scratch import materialize, scratch_scope
+from feedtally.storage.scratch import materialize, scratch_folder, scratch_scope
 
 MAX_EDITS = 3
 
+# The share of links that should be right.
+TARGET_PRECISION = 0.9
+
 
 def corrections(entries: DataFrame) -> DataFrame:
     """The distinct `vendor`, `product` and `dict_product` of deprecations within a vendor."""
@@ -45,7 +50,8 @@ def train_rename_model(corrected: DataFrame, dictionary: DataFrame, model: Outpu
     """Fit a classifier to the `corrections` and their near neighbours in the dictionary; store it.
 
     Spellings mean one product if any chain of small corrections connects them. A replacement by a
-    quite different name is a successor and no respelling.
+    quite different name is a successor and no respelling. The model's threshold is the lowest at
+    which its links for these same names reach `TARGET_PRECISION`.
     """
 
     def node(product: str) -> Column:
@@ -56,60 +62,80 @@ def train_rename_model(corrected: DataFrame, dictionary: DataFrame, model: Outpu
     spellings = materialize(connected_components(edges).select("node.*", "component"))
     others = spellings.toDF("vendor", "dict_product", "dict_component")
     listed = dictionary.select(*VENDOR_PRODUCT).union(spellings.select(*VENDOR_PRODUCT)).distinct()
-    examples = (
+    examples = materialize(
         _candidates(spellings.select(*VENDOR_PRODUCT), listed)
         .join(spellings, list(VENDOR_PRODUCT))
         .join(others, ["vendor", "dict_product"], "left")
         .withColumn("label", F.col("component").eqNullSafe(F.col("dict_component")))
     )
     blank = F.array_repeat(F.lit(0.0), len(_features()))
-    training = materialize(with_blank_examples(examples, [0, 1], blank))
-    model.replace_files(
-        LogisticRegression(regParam=0.01, maxIter=20).fit(as_vectors(training)).save
-    )
+    training = as_vectors(with_blank_examples(examples, [0, 1], blank))
+    # A model that is fresh from fitting holds its session, and cannot be sent to tasks.
+    draft = scratch_folder(corrected.sparkSession, "model").uri
+    LogisticRegression(regParam=0.01, maxIter=20).fit(training).save(draft)
+    fitted = LogisticRegressionModel.load(draft)
+    fitted.setThreshold(_threshold(_best_links(fitted, examples, "label")))
+    model.replace_files(fitted.save)
 
 
-def link_names(
-    sought: DataFrame, listed: DataFrame, model: Output, least: float = 0.5
-) -> DataFrame:
-    """Per sought product, the likeliest `dict_product` with a `probability` of `least` or more."""
+def link_names(sought: DataFrame, listed: DataFrame, model: Output) -> DataFrame:
+    """Per sought product, the likeliest `dict_product` if its `probability` meets the threshold."""
     stored = LogisticRegressionModel.load(model.path())
-    probability = F.col("probability")
-    likeliest = F.min_by(
-        F.struct("dict_product", "distance", probability), F.struct(-probability, "dict_product")
+    links = _best_links(stored, _candidates(sought, listed), "dict_product", "distance")
+    return links.where(F.col("probability") >= stored.getThreshold())
+
+
+def link_unlisted(dictionary: DataFrame, mentions: DataFrame, model: Output) -> DataFrame:
+    """`link_names` for the mentioned products whose name the dictionary lacks."""
+    listed = dictionary.select(*VENDOR_PRODUCT).distinct()
+    return link_names(
+        rows_not_in(mentions.select(*VENDOR_PRODUCT).distinct(), listed), listed, model
     )
+
+
+def _best_links(model: LogisticRegressionModel, candidates: DataFrame, *kept: str) -> DataFrame:
+    probability = F.col("probability")
+    likeliest = F.min_by(F.struct(*kept, probability), F.struct(-probability, "dict_product"))
     return (
-        stored.transform(as_vectors(_candidates(sought, listed)))
+        model.transform(as_vectors(candidates))
         .withColumn("probability", class_probabilities()[1])
-        .where(probability >= least)
         .groupBy(*VENDOR_PRODUCT)
         .agg(likeliest.alias("link"))
         .select(*VENDOR_PRODUCT, "link.*")
     )
 
 
-def link_unlisted(dictionary: DataFrame, mentions: DataFrame, model: Output) -> DataFrame:
-    """`link_names` for the mentioned products whose name the dictionary lacks."""
-    listed = dictionary.select(*VENDOR_PRODUCT).distinct()
-    return link_names(
-        rows_not_in(mentions.select(*VENDOR_PRODUCT).distinct(), listed), listed, model
-    )
+def _threshold(links: DataFrame) -> float:
+    """The least probability, from one half up, that beats the target by two standard errors."""
+    by_percent = links.groupBy(F.floor(F.col("probability") * 100).alias("percent"))
+    steps = by_percent.agg(F.count("*"), F.count_if("label")).where("percent >= 50").collect()
+    least, made, right = 50, 0, 0
+    for percent, more_made, more_right in sorted(steps, reverse=True):
+        made, right = made + more_made, right + more_right
+        precision = right / made
+        if precision - 2 * sqrt(precision * (1 - precision) / made) >= TARGET_PRECISION:
+            least = 50
+        else:
+            least = max(least, percent + 1)
+    return min(least, 100) / 100
 
 
 def _candidates(sought: DataFrame, listed: DataFrame) -> DataFrame:
     near = materialize(within_edits(sought, listed, MAX_EDITS).where(F.col("distance") > 0))
     rivalry = near.groupBy(*VENDOR_PRODUCT).agg(
-        F.count("*").alias("candidates"), F.min("distance").alias("nearest")
+        F.count("*").alias("candidates"),
+        F.count_if(_same_without("[^0-9]")).alias("respellings"),
+        F.min("distance").alias("nearest"),
     )
     return join_lookup(near, rivalry, VENDOR_PRODUCT).withColumn("inputs", F.array(*_features()))
 
 
-def _features() -> list[Column]:
-    one, other = F.col("product"), F.col("dict_product")
+def _same_without(pattern: str) -> Column:
+    return F.regexp_replace("product", pattern, "") == F.regexp_replace("dict_product", pattern, "")
 
-    def same_without(pattern: str) -> Column:
-        return F.regexp_replace(one, pattern, "") == F.regexp_replace(other, pattern, "")
 
+def _features() -> list[Column]:
+    one, other = F.col("product"), F.col("dict_product")
     signs = [
         F.col("distance"),
         F.col("distance") / F.greatest(F.length(one), F.length(other), F.lit(1)),
@@ -117,10 +143,11 @@ def _features() -> list[Column]:
         normal_form(one) == normal_form(other),
         one.startswith(other) | other.startswith(one),
         F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, "")),
-        same_without("[0-9]"),
-        same_without("[^0-9]"),
+        _same_without("[0-9]"),
+        _same_without("[^0-9]"),
         # Being close means less where many names are as close, or where another one is closer.
         F.log("candidates"),
+        F.log1p("respellings"),
         F.col("distance") - F.col("nearest"),
     ]
     return [sign.cast("double") for sign in signs]

@@ -63,7 +63,7 @@ def skewed(spark):
 def test_keys_that_fit_are_broadcast_and_the_rows_stay_in_place(as_if_large, skewed):
     matched = split_rows(*skewed).matched
     assert "BroadcastHashJoin" in plan(matched)
-    assert plan(matched).count("Exchange hashpartitioning") == 1
+    assert "Exchange hashpartitioning" not in plan(matched)
 
 
 def test_keys_that_do_not_fit_are_shuffled_and_the_hot_one_is_split(as_if_large, skewed):
