@@ -2,8 +2,8 @@
 
 It fills the same tables as a full load, with the `archive_id` beside each row, so the reports and
 comparisons can follow it. `<feed>_load_log` records the size and the time of each finished file. A
-run first strikes the archives that it is going to read from that log, then replaces their rows, and
-enters them again last. Whatever an interrupted run has written is therefore replaced by the next.
+run first marks the archives that it is going to read as unfinished, then replaces their rows, and
+logs their outcome last. Whatever an interrupted run has written is therefore replaced by the next.
 
 A full load keeps no such record, so the first run after one reads every file again.
 """
@@ -24,7 +24,7 @@ from feedtally.session import run_together
 from feedtally.sources.files import list_files
 from feedtally.storage.buckets import TouchedBuckets
 from feedtally.storage.scratch import materialize, materialize_measuring, scratch_scope
-from feedtally.storage.warehouse import Table, Warehouse
+from feedtally.storage.warehouse import Warehouse
 
 _ARCHIVE = ["archive_id"]
 _FILE_VERSION = [*_ARCHIVE, "path", "size", "modified_ns"]
@@ -87,40 +87,53 @@ def write_new_archives(
 def _write_feed(
     warehouse: Warehouse, feed: str, folder: str, options: ScanOptions, forget_missing: bool
 ) -> WrittenLoad:
-    ledger = warehouse.table(f"{feed}_load_log")
+    log_name = f"{feed}_load_log"
+    ledger = warehouse.table(log_name)
     is_resumed = bool(ledger.properties())
-    stale = files = materialize(list_files(warehouse.spark, folder))
-    if is_resumed:
-        stale = _outdated(ledger.read(), files, forget_missing)
-    stale, seen = materialize_measuring(stale.select(*_ARCHIVE).distinct(), archives=F.count("*"))
+    files = materialize(list_files(warehouse.spark, folder))
+    stale, seen = materialize_measuring(
+        _outdated(files, ledger.read() if is_resumed else None, forget_missing),
+        archives=F.count("*"),
+        logged=F.count_if("is_logged"),
+    )
     if is_resumed and not seen["archives"]:
         return WrittenLoad()
 
-    findings = materialize(scan_feed(feed, rows_in(files, stale, _ARCHIVE), options))
+    stale = stale.select(*_ARCHIVE)
+    findings, found = materialize_measuring(
+        scan_feed(feed, rows_in(files, stale, _ARCHIVE), options), rows=F.count("*")
+    )
     tables = feed_tables(feed, findings, options)
-    log = tables.pop(f"{feed}_load_log").join(files.select(*_FILE_VERSION), [*_ARCHIVE, "path"])
-    _replace_archives(ledger, stale, log.limit(0).unionByName(stale, allowMissingColumns=True))
-    writes = [
-        partial(_replace_archives, warehouse.table(name), stale, rows)
-        for name, rows in tables.items()
-    ]
-    run_together(warehouse.spark, writes)
-    return WrittenLoad(seen["archives"], partial(_replace_archives, ledger, stale, log))
-
-
-def _outdated(log: DataFrame, files: DataFrame, forget_missing: bool) -> DataFrame:
-    """The archives that are new, changed or unfinished, and if asked for, those that are gone."""
-    unlogged = files.join(log, _FILE_VERSION, "left_anti")
-    unfinished = log.where(F.col("status").isNull())
-    void = log.join(files, _FILE_VERSION, "left_anti") if forget_missing else unfinished
-    return unlogged.select(*_ARCHIVE).union(void.select(*_ARCHIVE))
-
-
-def _replace_archives(table: Table, archives: DataFrame, rows: DataFrame) -> None:
-    if not table.properties():
-        table.recreate(rows.schema)
-    touched = TouchedBuckets(table, _ARCHIVE, archives)
-    if rows_in(touched.stored, archives, _ARCHIVE).isEmpty():
-        touched.append(rows)
-    else:
-        touched.replace(rows_not_in(touched.stored, archives, _ARCHIVE).unionByName(rows))
+    log = tables.pop(log_name).join(files.select(*_FILE_VERSION), [*_ARCHIVE, "path"])
+
+    def write(name: str, rows: DataFrame, has_old_rows: bool = seen["logged"] > 0) -> None:
+        table = warehouse.table(name)
+        if not table.properties():
+            table.recreate(rows.schema)
+        coming_rows = found["rows"] if name == NAME_TABLES[feed] else 0
+        touched = TouchedBuckets(table, _ARCHIVE, stale, coming_rows)
+        if has_old_rows:
+            touched.replace(rows_not_in(touched.stored, stale, _ARCHIVE).unionByName(rows))
+        else:
+            touched.append(rows)
+
+    write(log_name, log.limit(0).unionByName(stale, allowMissingColumns=True))
+    run_together(warehouse.spark, [partial(write, *table) for table in tables.items()])
+    return WrittenLoad(seen["archives"], partial(write, log_name, log, has_old_rows=True))
+
+
+def _outdated(files: DataFrame, log: DataFrame | None, forget_missing: bool) -> DataFrame:
+    """The archives that are new, changed or unfinished, and if asked for, those that are gone.
+
+    Only one that `is_logged` can have rows in the tables.
+    """
+    if log is None:
+        return files.selectExpr(*_ARCHIVE, "false AS is_logged").distinct()
+    entries = files.withColumn("is_present", F.lit(True)).join(
+        log.select(*_FILE_VERSION, "status", F.lit(True).alias("is_logged")), _FILE_VERSION, "full"
+    )
+    is_outdated = F.col("status").isNull() | (F.col("is_present").isNull() & F.lit(forget_missing))
+    archives = entries.groupBy(*_ARCHIVE).agg(
+        F.bool_or(is_outdated).alias("is_outdated"), F.bool_or("is_logged").alias("is_logged")
+    )
+    return archives.where("is_outdated").drop("is_outdated")

@@ -132,7 +132,8 @@ def feeds_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def republish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run 'put' and 'stat' on two deliveries in turn; return what is then at the fixed paths.
 
-    A table gives its number of rows as line 0, and a report its lines.
+    A table gives its number of rows as line 0, and a report its lines. Values are not quoted, so
+    to a reader a line feed inside one ends the line.
     """
     warehouse, is_first = Warehouse.scratch(spark), F.col("fetched_at") < SECOND_DELIVERY
     for delivered in (is_first, ~is_first):

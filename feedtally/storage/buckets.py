@@ -20,10 +20,11 @@ class TouchedBuckets:
     """The part of `table` that holds the keys of a `batch`, for one change.
 
     `batch` is computed once and can be used again. `stored` has the table's rows for its keys, and
-    for whichever keys share their buckets. A new table has the batch's columns.
+    for whichever keys share their buckets. A new table has the batch's columns. If the batch only
+    names the keys, `coming_rows` tells about how many rows will be written for them.
     """
 
-    def __init__(self, table: Table, key: Sequence[str], batch: DataFrame):
+    def __init__(self, table: Table, key: Sequence[str], batch: DataFrame, coming_rows: int = 0):
         self._table, self._key = table, list(key)
         layout = table.properties()
         self._buckets, self._rows = layout.get("buckets", 1), layout.get("rows", 0)
@@ -31,7 +32,7 @@ class TouchedBuckets:
             batch, table.root.spark, rows=F.count("*"), buckets=F.collect_set(self._bucket())
         )
         self._touched = seen["buckets"]
-        wanted = 1 << (isqrt(self._rows + seen["rows"]) // 16).bit_length()
+        wanted = 1 << (isqrt(self._rows + max(seen["rows"], coming_rows)) // 16).bit_length()
         if not layout or wanted > self._buckets:
             self._buckets, self._touched = wanted, None
         if table.exists():

@@ -187,7 +187,11 @@ def republish_reports(data_dir):
         later = [triple(uri) for d in found if not d.is_early for uri in d.names]
         yield names, 0, str(len(later))
         yield products, 0, str(len(set(later)))
-    yield from report_lines(sorted(set(later)))
+    texts = defaultdict(str)
+    for report, _, line in report_lines(sorted(set(later))):
+        texts[report] += f"{line}\n"
+    for report, text in texts.items():
+        yield from ((report, number, line) for number, line in enumerate(text.split("\n")[:-1], 1))
 
 
 def report_lines(triples):
