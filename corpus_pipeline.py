@@ -27,11 +27,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letters or fit no language; fill in a missing `lang`."""
+    """Drop texts that are null, have no letters or fit no language; set `lang` of the others."""
     profiles = fit_profiles(read_corpus_table(spark, sf_dir, "documents"))
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= recipe.MIN_LANGUAGE_SCORE)
     known = identify_languages(docs, profiles).where(is_known)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
+    return known.withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
