@@ -56,6 +56,10 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, crowded: int = 20
 def spanning_forest(members: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
     """Pairs of near members that connect all that is connected, found breadth first."""
     unreached = np.sort(members).view(np.uint64)
+    if len(unreached) ** 2 <= _COMPARISONS_AT_ONCE:
+        # In a large corpus most members share a bucket by chance, and are near nothing.
+        is_near = np.bitwise_count(unreached[:, None] ^ unreached) <= max_distance
+        unreached = unreached[is_near.sum(axis=0) > 1]
     frontier = unreached[:0]
     while len(unreached):
         if not len(frontier):

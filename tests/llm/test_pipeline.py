@@ -12,8 +12,13 @@ from tests.llm.corpus import documents, label_table
 from tests.llm.test_simhash import plain_groups
 from tests.support import rows, table_rows
 
-# Made up for the test: texts without letters, and in a script that the corpus does not have.
-FOREIGN = [(-1, "12345 67890"), (-2, None), (-3, "это совсем другой язык")]
+# Made up for the test: texts without letters, in a script that the corpus lacks, and mislabelled.
+FOREIGN = [
+    (-1, "12345 67890"),
+    (-2, None),
+    (-3, "это совсем другой язык"),
+    (-4, "und die eine ist nicht von der anderen", "fr"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +45,7 @@ def test_toxic_documents_go_and_clean_ones_stay(results, sample_dir):
 
 def test_only_texts_in_no_known_language_go(results):
     assert (ids(results["toxicity"]) - ids(results["language_id"])).keys() == {-1, -2, -3}
+    assert [row.lang for row in results["language_id"] if row.doc_id == -4] == ["de"]
 
 
 def test_the_first_of_each_group_stays(results):
