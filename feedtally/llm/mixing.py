@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from feedtally.operators.joins import join_lookup
 from feedtally.storage.scratch import materialize, materialize_measuring
 
-# The order of an epoch is cut into 2**14 stretches, and only the one where a quota ends is sorted.
-_STRETCH_BITS = 14
+# The end of a quota is narrowed down by this many leading bits of the draws, and only then sorted.
+_STRETCH_BITS = (6, 12, 18)
 
 
 def weights_by(column: str, weights: Mapping[str, float], default: float = 0.0) -> Column:
@@ -140,11 +140,12 @@ def _read_epochs(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
 
 def _prefix_ends(rows: DataFrame) -> DataFrame:
     """Per `path`, the `last_turn` that reaches `rest` tokens, and the `last_tokens` it adds."""
-    rows = rows.withColumn("stretch", F.shiftright("turn.draw", 64 - _STRETCH_BITS))
-    stretches = rows.groupBy("path", "rest", "stretch").agg(F.sum("tokens").alias("tokens"))
-    last = _reaching_rest(stretches, "stretch").select("path", "stretch", "rest")
-    inside = rows.drop("rest").join(last, ["path", "stretch"])
-    ends = _reaching_rest(inside, "turn")
+    for bits in _STRETCH_BITS:
+        rows = rows.withColumn("stretch", F.shiftright("turn.draw", 64 - bits))
+        stretches = rows.groupBy("path", "rest", "stretch").agg(F.sum("tokens").alias("tokens"))
+        last = materialize(_reaching_rest(stretches, "stretch").drop("tokens"))
+        rows = join_lookup(rows.drop("rest"), last, ["path", "stretch"])
+    ends = _reaching_rest(rows, "turn")
     return ends.selectExpr("path", "turn AS last_turn", "rest AS last_tokens")
 
 

@@ -69,7 +69,7 @@ def test_quotas_match_the_plain_sharing(spark, share):
     assert all(abs(found[path] - exact) < 3 for path, exact in plain_shares(leaves, budget).items())
 
 
-@pytest.mark.parametrize("stretch_bits", [2, 14])
+@pytest.mark.parametrize("stretch_bits", [(1, 3), (6, 12, 18)])
 def test_a_leaf_reads_whole_epochs_and_then_a_seeded_prefix(spark, monkeypatch, stretch_bits):
     monkeypatch.setattr(mixing, "_STRETCH_BITS", stretch_bits)
     docs = documents(spark, [(number, "x" * (1 + number % 9)) for number in range(200)])
