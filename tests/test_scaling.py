@@ -16,6 +16,7 @@ from feedtally.operators.joins import join_in_tiles
 from feedtally.operators.membership import split_rows
 from feedtally.operators.ordering import SortedRows
 from feedtally.operators.platforms import runs_on
+from feedtally.operators.upgrades import advise_upgrades
 from feedtally.operators.versions import expand_ranges
 from feedtally.session import overridden
 from tests.support import counted_rows, leaf, name, query, rows, table_rows
@@ -127,6 +128,11 @@ def test_ranges_of_a_popular_product_do_not_meet_all_its_versions(spark, as_if_l
     dictionary = product.selectExpr("*", "'1.' || id AS version")
     assert expand_ranges(ranges, dictionary).count() == 199_999
 
+    # Open at the top, the ranges hold five billion pairs of a vulnerability and a version.
+    facts = {"end_excluding": F.lit(None), "base_score": F.col("id"), "uri": F.lit(name("kernel"))}
+    advice = advise_upgrades(ranges.withColumns(facts), dictionary)
+    assert advice.where("version = '1.' || max_score AND cves = max_score + 1").count() == 100_000
+
 
 @pytest.mark.parametrize(
     "query_name",
