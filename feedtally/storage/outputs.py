@@ -66,11 +66,6 @@ class Output:
         names = (name for name in self._history.children() if name != _VERSIONS)
         return [f"{self._history.uri}/{name}" for name in names]
 
-    def _stage(self, write: Callable[[str], None]) -> OwnFolder:
-        staged = OwnFolder.below(self._history, "staged")
-        write(staged.uri)
-        return staged
-
     def swap_moves(self, before: Version, staged: Location, part: str = "") -> list[Move]:
         """The moves that put `staged` in place of the output, or just its subfolder `part`."""
         old, new = self.root / part, staged / part
@@ -92,6 +87,11 @@ class Output:
             self._pointer(version.number, "pending").create_text(json.dumps(asdict(version)))
             self._complete(version)
 
+    def _stage(self, write: Callable[[str], None]) -> OwnFolder:
+        staged = OwnFolder.below(self._history, "staged")
+        write(staged.uri)
+        return staged
+
     def _complete(self, version: Version) -> None:
         for source, target in version.moves:
             if not (destination := self._warehouse / target).exists():

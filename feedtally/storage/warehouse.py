@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from feedtally.session import no_rows, run_together
 from feedtally.storage.folders import Location, OwnFolder
-from feedtally.storage.outputs import HISTORY, Output, Version
+from feedtally.storage.outputs import HISTORY, Move, Output, Version
 from feedtally.storage.scratch import scratch_folder
 
 # The partition column of tables that are divided by a hash of their key. `Table.read` hides it.
@@ -33,7 +33,8 @@ class Table(Output):
         """
         version, folders = self._existing(), [self.root]
         if partitions is not None:
-            folders = [self.root / f"{version.partition_by}={value}" for value in partitions]
+            named = (self.root / f"{version.partition_by}={value}" for value in partitions)
+            folders = [folder for folder in named if folder.exists()]
         return self._scan(version, folders).drop(BUCKET)
 
     def properties(self) -> dict[str, int]:
@@ -96,10 +97,10 @@ class Table(Output):
 
     def _scan(self, version: Version, folders: list[Location]) -> DataFrame:
         spark, schema = self.root.spark, StructType.fromJson(version.schema)
-        if not (paths := [folder.uri for folder in folders if folder.exists()]):
+        if not folders:
             return no_rows(spark, schema)
         reader = spark.read.schema(schema).option("basePath", self.root.uri)
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*(folder.uri for folder in folders)).select(*schema.names)
 
 
 class StagedRows(NamedTuple):
@@ -140,7 +141,9 @@ class StagedRows(NamedTuple):
     def _partitions(self) -> list[str]:
         return [name for name in self.folder.children() if name.startswith(f"{self.partition_by}=")]
 
-    def _publish(self, moves: list[tuple[str, str]], properties: dict[str, int]) -> None:
+    def _publish(self, moves: list[Move], properties: dict[str, int]) -> None:
+        if not self.before.number:
+            moves = self.table.swap_moves(self.before, self.folder)
         self.table.publish(
             self.before,
             moves,
