@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from feedtally.llm import recipe
 from feedtally.llm.language_id import UNDETERMINED, fit_profiles, identify_languages
 from feedtally.llm.packing import pack_documents
-from feedtally.llm.queries import read_corpus_table
 from feedtally.llm.simhash import drop_near_duplicates
+from feedtally.llm.tables import read_corpus_table
 from feedtally.llm.toxicity import fit_toxicity, score_toxicity
 from feedtally.storage.scratch import materialize
 

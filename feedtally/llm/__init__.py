@@ -3,6 +3,7 @@
 Documents have an integer `doc_id` and a `text`. Unless an operator says otherwise:
 
 - a null text counts as an empty one, and every text is read whole, however long;
+- malformed UTF-8 is read as U+FFFD;
 - a repeated row is handled once per copy, and an empty table gives an empty result;
 - other columns pass through, and one that is named like a result column is replaced by it.
 

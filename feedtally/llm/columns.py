@@ -18,6 +18,12 @@ def limit_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
+def readable(text: Column | str = "text") -> Column:
+    """A column as the `text` that Python is given: malformed UTF-8 becomes U+FFFD."""
+    given = F.col(text) if isinstance(text, str) else text
+    return F.make_valid_utf8(given.cast("string")).alias("text")
+
+
 def texts_of(column: pa.Array) -> Iterator[str]:
     """The texts of an Arrow column, with an empty one for each null."""
     return (text or "" for text in column.to_pylist())
@@ -33,7 +39,7 @@ def per_text(compute: Callable[[str], object], text: Column | str, returns: str)
     def compute_batch(texts: pa.Array) -> pa.Array:
         return pa.array([compute(text) for text in texts_of(texts)], arrow_type)
 
-    return compute_batch((F.col(text) if isinstance(text, str) else text).cast("string"))
+    return compute_batch(readable(text))
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtally.llm.columns import readable
 from feedtally.operators.joins import join_lookup
 from feedtally.storage.scratch import materialize_measuring
 
@@ -20,7 +21,7 @@ def join_labels(docs: DataFrame, labels: DataFrame, column: str, how: str = "inn
     votes, seen = materialize_measuring(
         given.where("label IN (0, 1)").groupBy("doc_id").agg(majority), labels=F.count("*")
     )
-    texts = docs.select("doc_id", F.col("text").cast("string"))
+    texts = docs.select("doc_id", readable())
     if seen["labels"] <= BROADCAST_LABELS:
         return texts.join(F.broadcast(votes), "doc_id", how)
     return join_lookup(texts, votes, ["doc_id"], how)

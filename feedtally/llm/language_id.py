@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtally.llm.columns import limit_batches, per_text, texts_of, with_fields
+from feedtally.llm.columns import limit_batches, per_text, readable, texts_of, with_fields
 from feedtally.llm.ngrams import Tally, code_points, ngram_hashes
 
 UNDETERMINED = "und"
@@ -64,7 +64,7 @@ def fit_profiles(docs: DataFrame, size: int = 4000) -> LanguageProfiles:
     hash. Counts are summed within each batch before the shuffle, and ranked in salted parts first.
     """
     limit_batches(docs.sparkSession)
-    examples = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
+    examples = docs.select(F.col("lang").cast("string"), readable()).dropna()
     ranked = (
         examples.mapInArrow(_count_ngrams, "lang string, gram bigint, count bigint")
         .groupBy("lang", "gram")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from feedtally.llm import bigram_counts
 from feedtally.llm.bigram_counts import SIDES, Layout, bigram_ids, bigram_keys
-from feedtally.llm.columns import limit_batches, texts_of
+from feedtally.llm.columns import limit_batches, readable, texts_of
 from feedtally.storage.scratch import materialize
 
 # A token is a run of ASCII punctuation, or a run of anything else but ASCII white space.
@@ -67,7 +67,7 @@ def cross_entropy_difference(
     rows = docs.select(
         F.col("doc_id").cast("bigint"),
         F.coalesce(is_target, F.lit(False)).alias("in_target"),
-        F.col("text").cast("string"),
+        readable(),
     )
     vocabulary = _vocabulary(rows.where("in_target"), words, min_count)
     numbered = rows.withColumn("row", F.monotonically_increasing_id())

@@ -7,6 +7,7 @@ until its quota is met.
 """
 
 from collections.abc import Mapping
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,9 +45,9 @@ def mix_sources(
     The result adds `tokens` and `tokens_taken`. The two differ only for the last document of a
     leaf, which is returned whole, and `tokens_taken` sums to the budget exactly.
 
-    Null is a value like any other in a level. A node without a positive weight gets nothing, nor
-    does a document without tokens. Repeated rows are documents of their own. Rows that agree in
-    id, null or not, and in size follow each other in the order of the input.
+    Null is a value like any other in a level. A node without a positive, finite weight gets
+    nothing, nor does a document without tokens. Repeated rows are documents of their own. Rows that
+    agree in id, null or not, and in size follow each other in the order of the input.
     """
     if not tree or max_epochs < 1 or min(budget or 0, budget_share) < 0:
         raise ValueError("a mix needs a level, an epoch and a budget that is not negative")
@@ -86,7 +87,7 @@ def allocate(leaves: DataFrame, depth: int, budget: int) -> DataFrame:
     Capacities are summed upwards, and budgets are shared downwards within them. A shortage thus
     reaches an ancestor's siblings only once all of that ancestor's leaves are exhausted.
     """
-    usable = leaves.where(F.forall("weights", lambda weight: (weight > 0) & ~F.isnan(weight)))
+    usable = leaves.where(F.forall("weights", lambda weight: (weight > 0) & (weight < inf)))
     quotas = None
     for level in range(depth):
         nodes = usable.groupBy(F.slice("path", 1, level + 1).alias("path")).agg(

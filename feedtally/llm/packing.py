@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedtally.llm.columns import BATCH_BYTES, limit_batches, texts_of
+from feedtally.llm.columns import BATCH_BYTES, limit_batches, readable, texts_of
 from feedtally.llm.tokenizing import Tokenizer
 
 ID_BYTES = 4
@@ -103,7 +103,7 @@ def pack_documents(
         for rows in batched(sequences(batches), ceil(BATCH_BYTES / ID_BYTES / capacity)):
             yield pa.RecordBatch.from_pylist(list(rows), schema)
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), readable())
     groups = max(ceil(rows.count() / group_size), 1)
     tasks = min(groups, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (

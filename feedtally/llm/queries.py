@@ -1,8 +1,4 @@
-"""The corpus operators as named queries: each takes a session and a folder of Parquet tables.
-
-The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic)
-and `embeddings` (vec_id, embedding).
-"""
+"""The corpus operators as named queries: each takes a session and a folder of Parquet tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +11,10 @@ from feedtally.llm.neighbours import build_index, search
 from feedtally.llm.packing import ID_BYTES, pack_documents
 from feedtally.llm.quality import fit_quality, score_quality
 from feedtally.llm.simhash import near_duplicate_groups
+from feedtally.llm.tables import read_corpus_table
 from feedtally.llm.toxicity import fit_toxicity, score_toxicity
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of the training mix, once per epoch, with the tokens that each contributes."""
     docs = recipe.with_tokens(read_corpus_table(spark, data_dir, "documents"))

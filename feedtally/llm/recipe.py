@@ -10,11 +10,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # The curated sources of each domain. All other sources count as web text.
 DOMAIN_SOURCES = {
-    "reference": ("src1", "src2", "src3"),
+    "wiki": ("src1", "src2", "src3"),
     "books": ("src4", "src5", "src6", "src7"),
     "news": ("src8", "src9", "src10", "src11", "src12"),
 }
-DOMAIN_WEIGHTS = {"web": 0.4, "reference": 0.2, "books": 0.2, "news": 0.2}
+DOMAIN_WEIGHTS = {"web": 0.4, "wiki": 0.2, "books": 0.2, "news": 0.2}
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 OTHER_LANGUAGE_WEIGHT = 0.05
 BUDGET_SHARE = 0.8

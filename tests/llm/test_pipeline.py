@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from feedtally.llm import recipe
-from feedtally.llm.queries import read_corpus_table
+from feedtally.llm.tables import read_corpus_table
 from feedtally.storage.scratch import materialize
 from tests.llm.corpus import documents, label_table
 from tests.llm.test_simhash import plain_groups

@@ -6,11 +6,12 @@ import pytest
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from feedtally.llm.recipe import TOKENIZER_FILE
-from feedtally.llm.tokenizing import load_tokenizer
+from feedtally.llm.tokenizing import load_tokenizer, token_count
 
-TRICKY = [*" \t\n\r\x0b\x1c\x85\xa0᠎ 　'sa1é.", "'ll", "<|endoftext|>", "  ", "the"]
+TRICKY = [*" \t\n\r\x0b\x1c\x85\xa0\u180e\u2028\u3000'sa1é.", "'ll", "<|endoftext|>", "  ", "the"]
 
 
 def library_tokenizer(file=TOKENIZER_FILE):
@@ -39,6 +40,13 @@ def test_a_gap_of_over_a_million_characters(agree, ending):
     assert agree("a" + "\n" * 1_100_000 + ending)
 
 
+def test_malformed_bytes_count_as_replacement_characters(spark):
+    # Made-up damage: FF occurs in no UTF-8 text.
+    tokenizer, damaged = load_tokenizer(TOKENIZER_FILE), F.expr("CAST(x'61FF62' AS STRING)")
+    counted = spark.range(1).select(token_count(damaged, tokenizer)).first()[0]
+    assert counted == len(tokenizer.encode("a\ufffdb"))
+
+
 def test_a_rank_file_gives_the_ids_of_the_same_vocabulary():
     text = "Größe isn't  everything\n\n42"
     from_ranks = load_tokenizer("byte_bpe_50k.tiktoken").encode(text)
