@@ -4,11 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.llm.columns import readable
-from feedtally.operators.joins import join_lookup
-from feedtally.storage.scratch import materialize_measuring
-
-# Up to this many labels are broadcast, which spares the texts a shuffle.
-BROADCAST_LABELS = 1_000_000
+from feedtally.llm.lookups import join_facts
 
 
 def join_labels(docs: DataFrame, labels: DataFrame, column: str, how: str = "inner") -> DataFrame:
@@ -18,10 +14,5 @@ def join_labels(docs: DataFrame, labels: DataFrame, column: str, how: str = "inn
     """
     given = labels.select("doc_id", F.col(column).cast("int").alias("label"))
     majority = (F.avg("label") >= 0.5).cast("int").alias("label")
-    votes, seen = materialize_measuring(
-        given.where("label IN (0, 1)").groupBy("doc_id").agg(majority), labels=F.count("*")
-    )
-    texts = docs.select("doc_id", readable())
-    if seen["labels"] <= BROADCAST_LABELS:
-        return texts.join(F.broadcast(votes), "doc_id", how)
-    return join_lookup(texts, votes, ["doc_id"], how)
+    votes = given.where("label IN (0, 1)").groupBy("doc_id").agg(majority)
+    return join_facts(docs.select("doc_id", readable()), votes, ["doc_id"], how)

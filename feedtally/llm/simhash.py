@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 
 from feedtally.llm.columns import per_text
 from feedtally.llm.hamming import spanning_links
+from feedtally.llm.lookups import join_facts
 from feedtally.llm.ngrams import BLOCK
 from feedtally.operators.graphs import connected_components
 from feedtally.operators.joins import join_lookup
@@ -54,18 +55,24 @@ def drop_near_duplicates(
     """One whole row of each group of `near_duplicate_groups`: that with the least `doc_id`.
 
     Null ids come last. Of rows with the same id, a hash of the text decides, and then the other
-    columns, so a repeated row stays once.
+    columns, so a repeated row stays once. The decision is made on fingerprints alone, and only the
+    keys of rows that go or are repeated are joined back to the texts.
     """
     key = F.struct(
         F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")
     ).alias("key")
     prints = materialize(docs.select(key, simhash("text", shingle_words).alias("fingerprint")))
-    staying = _groups(prints, F.col("key"), max_distance).select(F.col("least").alias("key"))
+    groups = _groups(prints, F.col("key"), max_distance)
+    placed = join_lookup(prints.groupBy("key", "fingerprint").count(), groups, ["fingerprint"])
+    surplus = materialize(placed.where("key != least OR count > 1"))
+
     places = [f"column_{place}" for place in range(len(docs.columns))]
     keyed = docs.select(key, "*").toDF("key", *places)
+    single = join_facts(keyed, surplus.select("key"), ["key"], "left_anti")
+    repeated = join_facts(keyed, surplus.where("key = least").select("key"), ["key"], "left_semi")
     copies = Window.partitionBy("key").orderBy(*(F.col(place).cast("string") for place in places))
-    once = keyed.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
-    return once.join(staying.distinct(), "key", "left_semi").select(*places).toDF(*docs.columns)
+    once = repeated.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    return single.select(*places).union(once.select(*places)).toDF(*docs.columns)
 
 
 def _groups(prints: DataFrame, key: Column, max_distance: int) -> DataFrame:

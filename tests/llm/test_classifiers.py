@@ -8,7 +8,7 @@ from statistics import mean
 import numpy as np
 import pytest
 
-from feedtally.llm import labels, queries
+from feedtally.llm import labels, lookups, queries
 from feedtally.llm.naive_bayes import choose_features, label_texts
 from feedtally.llm.quality import dual_coordinate_descent, fit_quality, score_quality
 from feedtally.llm.toxicity import fit_toxicity, score_toxicity
@@ -79,7 +79,7 @@ def test_without_both_classes_all_texts_score_alike(spark, marks, share):
 
 @pytest.mark.parametrize("broadcast_labels", [0, 100])
 def test_several_labels_of_a_document_vote(spark, monkeypatch, odd_docs, broadcast_labels):
-    monkeypatch.setattr(labels, "BROADCAST_LABELS", broadcast_labels)
+    monkeypatch.setattr(lookups, "BROADCAST_FACTS", broadcast_labels)
     marks = [(1, 0), (1, 0), (1, 1), (2, 0), (2, 1), (3, None), (4, 5), (None, 1), (77, 1)]
     joined = labels.join_labels(odd_docs, label_table(spark, "toxic", marks), "toxic")
     assert rows(joined.select("doc_id", "label")) == [(1, 0), (2, 1), (2, 1)]

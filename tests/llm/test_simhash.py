@@ -5,7 +5,7 @@ import random
 import pytest
 from xxhash import xxh64_intdigest
 
-from feedtally.llm import queries
+from feedtally.llm import lookups, queries
 from feedtally.llm.hamming import spanning_links
 from feedtally.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -84,13 +84,21 @@ def test_odd_documents_match_the_plain_groups(odd_docs):
     assert rows(near_duplicate_groups(odd_docs)) == rows(expected)
 
 
-def test_one_whole_row_of_each_group_stays(odd_docs):
+@pytest.mark.parametrize("broadcast_facts", [0, lookups.BROADCAST_FACTS])
+def test_one_whole_row_of_each_group_stays(odd_docs, monkeypatch, broadcast_facts):
+    monkeypatch.setattr(lookups, "BROADCAST_FACTS", broadcast_facts)
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
     staying = rows(kept.select("doc_id", "text", "lang", "source"))
     assert staying == rows(ODD_ROWS[at] for at in (0, 1, 4, 7, 8, 9, 10))
 
 
+def test_rows_without_an_id_or_with_the_same_id_stay_once_per_group(spark):
+    staying = [(None, prose(1)), (None, prose(2)), (4, prose(3)), (4, prose(4))]
+    docs = documents(spark, [*staying, (None, prose(1)), (None, prose(3)), (4, prose(4), "en")])
+    assert rows(drop_near_duplicates(docs).select("doc_id", "text")) == rows(staying)
+
+
 def test_a_slightly_edited_copy_goes(spark):
     text = prose(1, 3000)
     docs = documents(spark, [(7, text), (3, text.upper() + " more"), (5, prose(2, 30))])
