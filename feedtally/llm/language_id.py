@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtally.llm.columns import limit_batches, per_text, readable, texts_of, with_fields
+from feedtally.llm.lookups import join_facts
 from feedtally.llm.ngrams import Tally, code_points, ngram_hashes
+from feedtally.storage.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 
@@ -24,6 +26,7 @@ MAX_LANGUAGES = 1000
 _GRAM_SIZES = range(1, 5)
 _SPACE = np.uint32(ord(" "))
 _RANKING_SALTS = 256
+_BANDS_PER_DOUBLING = 4
 
 
 class LanguageProfiles:
@@ -57,6 +60,7 @@ class LanguageProfiles:
         return len(profile) * self.size - spared
 
 
+@scratch_scope()
 def fit_profiles(docs: DataFrame, size: int = 4000) -> LanguageProfiles:
     """Learn a profile of `size` n-grams for each `lang` from all the texts that carry it.
 
@@ -65,11 +69,12 @@ def fit_profiles(docs: DataFrame, size: int = 4000) -> LanguageProfiles:
     """
     limit_batches(docs.sparkSession)
     examples = docs.select(F.col("lang").cast("string"), readable()).dropna()
-    ranked = (
+    counts = materialize(
         examples.mapInArrow(_count_ngrams, "lang string, gram bigint, count bigint")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
     )
+    ranked = _contenders(counts, size)
     for group in (["lang", F.col("gram") % _RANKING_SALTS], ["lang"]):
         place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("count"), "gram"))
         ranked = ranked.withColumn("rank", place - 1).where(F.col("rank") < size)
@@ -102,6 +107,16 @@ def letter_ngrams(text: str) -> Iterator[np.ndarray]:
         yield from ngram_hashes(np.where(is_letter, points, _SPACE)[kept], _GRAM_SIZES)
 
 
+def _contenders(counts: DataFrame, size: int) -> DataFrame:
+    """The n-grams that can be among their language's first `size`, by a histogram of the counts."""
+    banded = counts.withColumn("band", F.floor(F.log2("count") * _BANDS_PER_DOUBLING))
+    downwards = Window.partitionBy("lang").orderBy(F.desc("band"))
+    ahead = F.sum("count").over(downwards) - F.col("count")
+    bands = banded.groupBy("lang", "band").count().withColumn("ahead", ahead)
+    reached = bands.where(F.col("ahead") < size).select("lang", "band")
+    return join_facts(banded, reached, reached.columns, "left_semi")
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tallies = defaultdict(Tally)
