@@ -22,6 +22,7 @@ from feedtally.llm.naive_bayes import (
     label_texts,
 )
 from feedtally.llm.ngrams import ngram_hashes
+from feedtally.storage.scratch import scratch_scope
 
 THRESHOLD = 0.7
 
@@ -42,6 +43,7 @@ _SHAPE_OF_BYTE = bytes.maketrans(
 _REPEAT = np.uint64(1 << 32)
 
 
+@scratch_scope()
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,

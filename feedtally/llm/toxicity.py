@@ -24,7 +24,7 @@ from feedtally.llm.naive_bayes import (
     label_texts,
 )
 from feedtally.llm.ngrams import code_points, ngram_hashes
-from feedtally.storage.scratch import materialize
+from feedtally.storage.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.3
 
@@ -35,6 +35,7 @@ _INDICATORS_PER_TASK = 4_000_000
 _NO_EVIDENCE = -4.0
 
 
+@scratch_scope()
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,

@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter
 from math import log
+from pathlib import Path
 from statistics import mean
 
 import numpy as np
@@ -77,6 +78,14 @@ def test_without_both_classes_all_texts_score_alike(spark, marks, share):
     assert predictions(spark, score_toxicity, toxicity, "one", None) == [0, 0]
 
 
+@pytest.mark.parametrize(("fit", "column"), [(fit_toxicity, "toxic"), (fit_quality, "quality")])
+def test_fitting_leaves_no_copy_of_the_labelled_texts(spark, fit, column):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("feedtally-*"))
+    fit(documents(spark, [(1, "one"), (2, "two")]), label_table(spark, column, [(1, 0), (2, 1)]))
+    assert set(shared.glob("feedtally-*")) == before
+
+
 @pytest.mark.parametrize("broadcast_labels", [0, 100])
 def test_several_labels_of_a_document_vote(spark, monkeypatch, odd_docs, broadcast_labels):
     monkeypatch.setattr(lookups, "BROADCAST_FACTS", broadcast_labels)
