@@ -8,15 +8,19 @@ characters therefore share a hash, and its positions point into that passage in
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from feedtally.llm.columns import per_text
+from feedtally.llm.columns import limit_batches, per_text
 from feedtally.llm.ngrams import BLOCK, MULTIPLIER, code_points
 
 GRAM_CHARS = 16
 WINDOW_GRAMS = 16
 
+_MATCHES = pa.list_(pa.struct({"position": pa.int32(), "other_position": pa.int32()}))
+
 
 def winnow(text: Column | str, k: int = GRAM_CHARS, window: int = WINDOW_GRAMS) -> Column:
     """The fingerprint of each text: the kept `hashes` and their `positions`, in code points from 0.
@@ -44,6 +48,22 @@ def resemblance(first: Column, second: Column) -> Column:
     return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
 
+def matches(first: Column, second: Column) -> Column:
+    """Where two texts agree: the `position` of each hash of `first` that `second` has as well.
+
+    `other_position` is the earliest place of that hash in `second`, so repetitive texts give no
+    more matches than `first` has hashes. A null or empty fingerprint matches nothing.
+    """
+    limit_batches(SparkSession.active())
+
+    @F.arrow_udf(from_arrow_type(_MATCHES))
+    def match_batch(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        pairs = zip(firsts, seconds)
+        return pa.array([_matched(one.as_py(), other.as_py()) for one, other in pairs], _MATCHES)
+
+    return match_batch(first, second)
+
+
 def rightmost_minima(values: np.ndarray, window: int) -> np.ndarray:
     """For each full window, the index of its least value, the rightmost of equal ones.
 
@@ -58,6 +78,14 @@ def rightmost_minima(values: np.ndarray, window: int) -> np.ndarray:
     return indexes
 
 
+def _matched(first: dict | None, second: dict | None) -> list[tuple[int, int]]:
+    if first is None or second is None:
+        return []
+    earliest = dict(zip(reversed(second["hashes"]), reversed(second["positions"])))
+    kept = zip(first["hashes"], first["positions"])
+    return [(position, earliest[value]) for value, position in kept if value in earliest]
+
+
 class _Winnower:
     def __init__(self, k: int, window: int):
         self._k, self._window = k, window

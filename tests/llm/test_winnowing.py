@@ -6,7 +6,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedtally.llm.ngrams import MULTIPLIER
-from feedtally.llm.winnowing import fingerprint_documents, resemblance, rightmost_minima, winnow
+from feedtally.llm.winnowing import (
+    fingerprint_documents,
+    matches,
+    resemblance,
+    rightmost_minima,
+    winnow,
+)
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
@@ -70,3 +76,22 @@ def test_resemblance_follows_the_shared_share(spark):
 
 def test_no_documents_give_no_fingerprints(no_docs):
     assert fingerprint_documents(no_docs).collect() == []
+
+
+def test_matches_point_into_a_shared_passage_of_the_guaranteed_length(spark):
+    passage = "thirty-one é\U0001f600 characters, shared"[:31]
+    pairs = [("x" * n + passage + "y" * 40, "z" * (50 - n) + passage + "w" * n) for n in range(40)]
+    table = spark.createDataFrame(pairs, "one string, other string").coalesce(1)
+    for one, other, found in table.select("*", matches(winnow("one"), winnow("other"))).collect():
+        assert found
+        for position, other_position in found:
+            assert position - one.index(passage) == other_position - other.index(passage)
+            assert one[position : position + 16] in passage
+
+
+def test_repeats_match_the_earliest_place_and_nulls_match_nothing(spark):
+    table = spark.range(1).selectExpr("'aaaa' AS text", "'' AS empty").coalesce(1)
+    prints = table.select(winnow("text", 2, 1).alias("some"), winnow("empty").alias("none"))
+    prints = prints.selectExpr("*", "if(false, some, NULL) AS missing")
+    found = prints.select(*(matches(prints["some"], prints[name]) for name in prints.columns))
+    assert tuple(found.first()) == ([(0, 0), (1, 0), (2, 0)], [], [])
