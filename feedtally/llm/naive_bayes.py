@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from feedtally.llm.columns import limit_batches, per_text, texts_of, with_fields
 from feedtally.llm.labels import join_labels
+from feedtally.llm.lookups import join_facts
 from feedtally.llm.ngrams import Tally
-from feedtally.storage.scratch import materialize_measuring
+from feedtally.storage.scratch import materialize, materialize_measuring
 
 SLOT_BITS = 21
 
@@ -95,10 +96,34 @@ def label_texts(docs: DataFrame, labels: DataFrame, label: str) -> Examples:
     return Examples(rows, **seen)
 
 
+def label_distinct_texts(docs: DataFrame, labels: DataFrame, label: str) -> Examples:
+    """Like `label_texts`, with each text once. Its copies vote on the label, and a tie gives 1.
+
+    Copies are found by their digests, so that the texts are not shuffled to be compared.
+    """
+    marks = {
+        "row": F.monotonically_increasing_id(),
+        "digest": F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)),
+    }
+    stored = materialize(join_labels(docs, labels, label).withColumns(marks))
+    majority = (F.avg("label") >= 0.5).cast("int").alias("vote")
+    texts = stored.groupBy("digest").agg(
+        majority, F.min("row").alias("first_row"), F.count("*").alias("copies")
+    )
+    is_positive = F.col("vote") == 1
+    texts, seen = materialize_measuring(
+        texts, negatives=F.count_if(~is_positive), positives=F.count_if(is_positive)
+    )
+    marked = join_facts(stored, texts.where("copies > 1"), ["digest"], "left")
+    kept = marked.where(F.col("row") == F.coalesce("first_row", "row"))
+    rows = kept.select("doc_id", "text", F.coalesce("vote", "label").alias("label"))
+    return Examples(rows, **seen)
+
+
 def choose_features(
-    examples: Examples, featurize: Featurizer, most: int, only_positive: bool = False
+    examples: Examples, featurize: Featurizer, most: int | None = None, only_positive: bool = False
 ) -> Features:
-    """The n-grams that tell the labels apart by a likelihood-ratio test, at most the `most` best.
+    """The n-grams that tell the labels apart by a likelihood-ratio test: all, or the `most` best.
 
     With `only_positive`, just those that speak for label 1. The smoothing count is shared between
     the labels by their size, so that a rare n-gram favours neither.
@@ -121,7 +146,10 @@ def choose_features(
     ).where(F.col("evidence") >= _SIGNIFICANT)
     if only_positive:
         rated = rated.where("ratio > 0")
-    best = rated.orderBy(F.desc("evidence"), "slot").limit(most).toArrow()
+    if most is None:
+        best = rated.select("slot", "ratio", "texts").toArrow().sort_by("slot")
+    else:
+        best = rated.orderBy(F.desc("evidence"), "slot").limit(most).toArrow()
     slots, ratios, texts = (best[name].to_numpy() for name in ("slot", "ratio", "texts"))
     return Features(featurize, slots, ratios, int(texts.sum()))
 

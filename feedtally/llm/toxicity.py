@@ -21,7 +21,7 @@ from feedtally.llm.naive_bayes import (
     Features,
     LinearTextModel,
     choose_features,
-    label_texts,
+    label_distinct_texts,
 )
 from feedtally.llm.ngrams import code_points, ngram_hashes
 from feedtally.storage.scratch import materialize, scratch_scope
@@ -40,17 +40,19 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
-    max_features: int = 16_384,
     penalty: float = 3.0,
     iterations: int = 40,
 ) -> LinearTextModel:
     """Train on all the documents that `labels` marks 0 or 1, spread over the cluster.
 
+    Identical texts count once, with their more frequent label, since a copy is no new evidence.
+    Every n-gram that is significantly toxic becomes a feature; the hash slots bound the model.
+
     `penalty` weighs half the squared weights against the summed loss. Null labels are ignored. If
     the labels show no n-gram to be toxic, as when one class is missing, the model flags nothing.
     """
-    examples = label_texts(docs, labels, label)
-    features = choose_features(examples, character_ngrams, max_features, only_positive=True)
+    examples = label_distinct_texts(docs, labels, label)
+    features = choose_features(examples, character_ngrams, only_positive=True)
     if not len(features.slots):
         return LinearTextModel(features, np.empty(0), _NO_EVIDENCE)
     rows = examples.negatives + examples.positives

@@ -1,9 +1,11 @@
 """The quality and toxicity classifiers. The insults and the junk here are made up for the tests."""
 
+import string
 import zlib
 from collections import Counter
 from math import log
 from pathlib import Path
+from random import Random
 from statistics import mean
 
 import numpy as np
@@ -47,6 +49,38 @@ def test_an_insult_is_found_in_new_forms_and_at_the_end_of_a_long_text(spark, to
     assert predictions(spark, score_toxicity, toxicity_model, *texts) == [1, 1, 0, 0, 0, 0]
 
 
+def gibberish(seed):
+    """A made-up text of random letters with over 20,000 distinct n-grams."""
+    return "".join(Random(seed).choices(string.ascii_lowercase, k=8000))
+
+
+def fit_on(spark, toxic, clean):
+    marks = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    docs = documents(spark, enumerate(toxic + clean))
+    return fit_toxicity(docs, label_table(spark, "toxic", marks))
+
+
+def test_copies_of_a_long_toxic_text_count_once_with_their_more_frequent_label(spark):
+    insults, clean = [f"{prose(n)} you blorgwit" for n in range(50)], [*map(prose, range(50, 150))]
+    copied = f"{gibberish(0)} you blorgwit"
+    once = fit_on(spark, [*insults, copied], clean)
+    often = fit_on(spark, insults + [copied] * 300, [*clean, copied])
+    texts = f"{prose(200)} you blorgwit", prose(200), gibberish(0)
+    assert predictions(spark, score_toxicity, often, *texts) == [1, 0, 0]
+    assert often.features.slots.tolist() == once.features.slots.tolist()
+    assert often.weights == pytest.approx(once.weights, abs=1e-6)
+
+
+def test_edited_copies_of_a_long_toxic_text_do_not_crowd_out_a_rarer_insult(spark):
+    toxic = [f"{gibberish(0)} {n}" for n in range(30)]
+    toxic += [f"{prose(n)} you blorgwit" for n in range(12)]
+    clean = [*map(gibberish, range(1, 61)), *map(prose, range(50, 150))]
+    model = fit_on(spark, toxic, clean)
+    texts = f"{prose(200)} you blorgwit", prose(200)
+    assert predictions(spark, score_toxicity, model, *texts) == [1, 0]
+    assert len(model.features.slots) > 20_000
+
+
 def test_shouting_is_recognised_in_unknown_words(spark, quality_model):
     calm, loud = (
         quality_model.probability(text)
