@@ -24,7 +24,9 @@ MAX_EPOCHS = 2
 MIN_LANGUAGE_SCORE = 0.3
 
 NEIGHBOURS = 20
-RELAXATION = 3.0
+
+# The exact search. A greater factor loses most neighbours once the vectors differ in norm.
+RELAXATION = 1.0
 
 
 def tokenizer() -> Tokenizer:

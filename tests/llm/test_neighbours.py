@@ -76,3 +76,15 @@ def test_the_query_finds_over_nine_in_ten_true_neighbours(spark, large_dir):
     assert [row[:2] for row in found] == rows(row[:2] for row in exact)
     hits = {(query, *rest) for query, _, *rest in found} & {(q, *rest) for q, _, *rest in exact}
     assert len(hits) >= 0.9 * len(exact)
+
+
+@pytest.mark.parametrize(("sigma", "first_norm"), [(0.0, 2.0), (0.2, 1.0)])
+def test_the_query_is_exact_with_uneven_norms(spark, tmp_path, sigma, first_norm):
+    random = np.random.default_rng(5)
+    points = random.normal(size=(600, 64))
+    points *= random.lognormal(0, sigma, (600, 1)) / np.linalg.norm(points, axis=1, keepdims=True)
+    points[0] *= first_norm
+    vectors = list(enumerate(points.tolist()))
+    table(spark, vectors).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = queries.nearest_neighbours(spark, str(tmp_path))
+    assert rows(found) == rows(plain_search(vectors, vectors[::20], 20))
