@@ -2,32 +2,30 @@
 
 A block sends each of its distinct bigrams once, with its counts, to the shard that owns it, and
 gets the totals of all blocks back. However frequent a bigram is, it costs one entry per block.
-Entries travel as one row of arrays per block and shard.
+Entries travel as one packed matrix per block and shard.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.llm.ngrams import sum_by_key
+from feedtally.llm.ngrams import MULTIPLIER, sum_by_key
+from feedtally.llm.packed import pack, unpack
 
 SIDES = ("target", "background")
 
-REQUESTS = "block bigint, shard int, keys array<int>, target array<int>, background array<int>"
+# A key holds the ids of two words side by side, so different bigrams never share one.
+ID_BITS = 32
 
-_COUNTS = "target array<bigint>, background array<bigint>"
-_TOTALS = f"shard int, keys array<int>, {_COUNTS}"
-_ANSWERS = f"block bigint, shard int, {_COUNTS}"
-
-# Multiplying by an odd number permutes the 32-bit keys, so ranges of them are even shards.
-_SCRAMBLE = np.uint32(0x9E3779B1)
-_UNSCRAMBLE = np.uint32(pow(int(_SCRAMBLE), -1, 1 << 32))
+# An entry is a key and its count on each side. Answers leave out the key.
+REQUESTS = "block bigint, shard int, entries binary"
+_TOTALS = "shard int, entries binary"
+_ANSWERS = REQUESTS
 
 
 class Layout(NamedTuple):
@@ -44,14 +42,8 @@ class Layout(NamedTuple):
 
 
 def bigram_keys(ids: np.ndarray) -> np.ndarray:
-    """A key for each 16-bit id and the one before it. The last id precedes the first."""
-    before = np.concatenate([ids[-1:], ids[:-1]]).astype(np.uint32)
-    return (before << np.uint32(16) | ids) * _SCRAMBLE
-
-
-def bigram_ids(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first and the second id of each key."""
-    return np.divmod(keys * _UNSCRAMBLE, np.uint32(1 << 16))
+    """A 64-bit key for each id and the one before it. The last id precedes the first."""
+    return np.roll(ids, 1) << ID_BITS | ids
 
 
 def request(block: int, keys: np.ndarray, in_target: np.ndarray, shards: int) -> pa.RecordBatch:
@@ -60,10 +52,13 @@ def request(block: int, keys: np.ndarray, in_target: np.ndarray, shards: int) ->
     found, counts = np.unique(keys[in_target], return_counts=True)
     target = np.zeros_like(background)
     target[np.searchsorted(distinct, found)] = counts
-    owners, sizes = np.unique(distinct.astype(np.int64) * shards >> 32, return_counts=True)
-    lists = [_lists(values.astype(np.int32), sizes) for values in (distinct, target, background)]
-    columns = [np.full(len(owners), block), owners.astype(np.int32), *lists]
-    return pa.record_batch(columns, ["block", "shard", "keys", *SIDES])
+    owners = _owners(distinct, shards)
+    entries = np.column_stack([distinct, target, background])[np.argsort(owners, kind="stable")]
+    sizes = np.bincount(owners)
+    asked = np.flatnonzero(sizes).astype(np.int32)
+    parts = pa.array(map(pack, np.split(entries, sizes[asked].cumsum()[:-1])), pa.binary())
+    columns = [np.full(len(asked), block), asked, parts]
+    return pa.record_batch(columns, ["block", "shard", "entries"])
 
 
 def answer_requests(requests: DataFrame, layout: Layout) -> DataFrame:
@@ -77,35 +72,34 @@ def answer_requests(requests: DataFrame, layout: Layout) -> DataFrame:
     return by_lane.cogroup(copies.groupBy("shard", "lane")).applyInArrow(_answer, _ANSWERS)
 
 
-def answered_counts(answers: pa.Table) -> np.ndarray:
-    """The two totals for each of a block's distinct keys, in ascending order of the keys."""
-    return _counts(answers.sort_by("shard"))
+def answered_counts(answers: pa.Table, keys: np.ndarray, shards: int) -> np.ndarray:
+    """The two totals for each of a block's distinct `keys`, which are in ascending order."""
+    counts = np.empty((len(keys), len(SIDES)), np.int64)
+    counts[np.argsort(_owners(keys, shards), kind="stable")] = _entries(answers.sort_by("shard"))
+    return counts
+
+
+def _owners(keys: np.ndarray, shards: int) -> np.ndarray:
+    hashes = keys.view(np.uint64) * MULTIPLIER >> 32
+    return (hashes * shards >> 32).astype(np.min_scalar_type(shards))
 
 
 def _total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, counts = np.empty(0, np.int32), np.empty((0, len(SIDES)), np.int64)
+    keys, counts = np.empty(0, np.int64), np.empty((0, len(SIDES)), np.int64)
     for batch in batches:
-        keys, counts = sum_by_key([keys, _flat(batch["keys"])], [counts, _counts(batch)])
-        shard = batch["shard"][:1]
-    lists = [_lists(values, [len(keys)]) for values in (keys, *counts.T)]
-    yield pa.record_batch([shard, *lists], ["shard", "keys", *SIDES])
+        entries, shard = _entries(batch), batch["shard"][:1]
+        keys, counts = sum_by_key([keys, entries[:, 0]], [counts, entries[:, 1:]])
+    totals = pa.array([pack(np.column_stack([keys, counts]))])
+    yield pa.record_batch([shard, totals], ["shard", "entries"])
 
 
 def _answer(requests: pa.Table, known: pa.Table) -> pa.Table:
-    keys, counts = sum_by_key([_flat(known["keys"])], [_counts(known)])
-    places = np.searchsorted(keys, _flat(requests["keys"]))
-    sizes = pc.list_value_length(requests["keys"]).to_numpy()
-    lists = [_lists(side[places], sizes) for side in counts.T]
-    return pa.table([requests["block"], requests["shard"], *lists], ["block", "shard", *SIDES])
-
-
-def _counts(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([_flat(rows[side]) for side in SIDES])
-
-
-def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
+    entries = _entries(known)
+    keys, counts = sum_by_key([entries[:, 0]], [entries[:, 1:]])
+    asked = (unpack(packed)[:, 0] for packed in requests["entries"].to_pylist())
+    totals = pa.array((pack(counts[np.searchsorted(keys, own)]) for own in asked), pa.binary())
+    return pa.table([requests["block"], requests["shard"], totals], ["block", "shard", "entries"])
 
 
-def _lists(values: np.ndarray, sizes: Iterable[int]) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)
+def _entries(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.concatenate([unpack(packed) for packed in rows["entries"].to_pylist()])

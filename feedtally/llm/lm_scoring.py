@@ -4,35 +4,42 @@ Two bigram models with the same vocabulary and smoothing are counted, one on the
 and one on all documents. A document resembles the target to the degree that its tokens cost fewer
 bits under the first than under the second.
 
-The texts are read into blocks of word ids once. Only the vocabulary and its counts, which have a
-fixed bound, reach every task; the bigram counts stay spread over the cluster.
+The texts are read once, into blocks that each list their own words. The vocabulary and all counts
+stay spread over the cluster: a block is told only those of the words and bigrams that it has.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
-from itertools import repeat
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtally.llm import bigram_counts
-from feedtally.llm.bigram_counts import SIDES, Layout, bigram_ids, bigram_keys
+from feedtally.llm.bigram_counts import ID_BITS, SIDES, Layout, bigram_keys
 from feedtally.llm.columns import limit_batches, readable, texts_of
-from feedtally.storage.scratch import materialize
+from feedtally.llm.packed import pack, unpack
+from feedtally.operators.joins import join_lookup, never_broadcast
+from feedtally.storage.scratch import materialize, materialize_measuring
 
 # A token is a run of ASCII punctuation, or a run of anything else but ASCII white space.
 TOKEN_PATTERN = r"[!-/:-@\[-`{-~]+|[^\t-\r !-/:-@\[-`{-~]+"
 
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = range(3)
 
-# Ids have 16 bits.
-MAX_WORDS = (1 << 16) - _FIRST_WORD
+# The vocabulary is numbered in this many independent parts.
+_ID_PARTS = 4096
 
-_BLOCKS = "block bigint, doc_ids array<bigint>, in_target array<boolean>, ids array<binary>"
+# A token is stored as the place of its word in the block's `words`, counted from `_FIRST_WORD`.
+_SIZES = [f"{side}_{unit}" for side in SIDES for unit in ("texts", "tokens")]
+_BLOCKS = (
+    "block bigint, doc_ids array<bigint>, in_target array<boolean>, places binary, "
+    "words array<struct<word: string, place: int, target: bigint, background: bigint>>, "
+) + ", ".join(f"{name} bigint" for name in _SIZES)
 _SCORES = (
     "doc_id bigint, in_target boolean, tokens bigint, target_loss double, background_loss double"
 )
@@ -41,7 +48,7 @@ _SCORES = (
 def cross_entropy_difference(
     docs: DataFrame,
     is_target: Column,
-    words: int = MAX_WORDS,
+    words: int | None = None,
     min_count: int = 2,
     prior: float = 2000.0,
     group_tokens: int = 2_000_000,
@@ -50,9 +57,10 @@ def cross_entropy_difference(
     """Per row its `doc_id`, `in_target`, `tokens`, its losses in bits per token, and their `score`.
 
     `score` is `target_loss` minus `background_loss`: the lower, the more like the documents for
-    which `is_target` holds (null counts as false). The vocabulary is the target's `words` most
-    frequent tokens among those it has `min_count` times, ties in byte order. Any other token is the
-    unknown word, and a boundary token ends each text, so a null or empty text is one token.
+    which `is_target` holds (null counts as false). The vocabulary is every token that the target
+    has `min_count` times or, if `words` is given, that many of the most frequent, ties in byte
+    order. Any other token is the unknown word, and a boundary token ends each text, so a null or
+    empty text is one token.
 
     A model adds `prior` imagined successors to each word, spread like the add-one unigram counts.
     Rare words thus predict little, and a text does not score by the few copies that it has. Each
@@ -61,27 +69,37 @@ def cross_entropy_difference(
 
     `group_tokens` and `max_shards` size the tasks and do not change the result.
     """
-    if not (0 <= words <= MAX_WORDS and prior > 0):
-        raise ValueError(f"words must be at most {MAX_WORDS}, and prior positive")
+    if not ((words is None or words >= 0) and prior > 0):
+        raise ValueError("words must not be negative, and prior must be positive")
     limit_batches(docs.sparkSession)
     rows = docs.select(
         F.col("doc_id").cast("bigint"),
         F.coalesce(is_target, F.lit(False)).alias("in_target"),
         readable(),
     )
-    vocabulary = _vocabulary(rows.where("in_target"), words, min_count)
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    blocks = materialize(numbered.mapInArrow(partial(_encode, vocabulary=vocabulary), _BLOCKS))
-    word_counts = _word_counts(blocks, _FIRST_WORD + len(vocabulary))
-    target, background = (_Model(counts, prior) for counts in word_counts)
-    layout = Layout.for_tokens(background.word_counts.sum(), group_tokens, max_shards)
+    encoded, sizes = materialize_measuring(
+        numbered.mapInArrow(_encode, _BLOCKS), **{name: _sum(name) for name in _SIZES}
+    )
+    uses = encoded.select("block", F.inline("words"))
+    vocabulary, known = _vocabulary(uses, words, min_count)
+    blocks = encoded.drop("words", *_SIZES).join(_lexicons(uses, vocabulary), "block", "left")
+
+    texts, tokens = ([sizes[f"{side}_{unit}"] for side in SIDES] for unit in ("texts", "tokens"))
+    unknown = np.subtract(tokens, texts) - [known[side] for side in SIDES]
+    reserved = np.array([[_BOUNDARY, *texts], [_UNKNOWN, *unknown]])
+    models = [_Model(total, _FIRST_WORD + known["words"], prior) for total in tokens]
+    layout = Layout.for_tokens(sizes["background_tokens"], group_tokens, max_shards)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, ids, in_target in _tokens_by_block(batches):
-            yield bigram_counts.request(block, bigram_keys(ids), in_target, layout.shards)
+        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            places, lengths, lexicon = _decode(block, reserved)
+            in_target = np.repeat(block["in_target"][0].as_py(), lengths)
+            keys = bigram_keys(lexicon[places, 0])
+            yield bigram_counts.request(block["block"][0].as_py(), keys, in_target, layout.shards)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score_block(block, bigram_counts.answered_counts(answers), target, background)
+        return _score_block(block, answers, reserved, layout.shards, *models)
 
     answers = bigram_counts.answer_requests(blocks.mapInArrow(ask, bigram_counts.REQUESTS), layout)
     losses = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
@@ -89,87 +107,128 @@ def cross_entropy_difference(
 
 
 class _Model(NamedTuple):
-    word_counts: np.ndarray
+    tokens: int
+    words: int
     prior: float
 
-    def losses(self, keys: np.ndarray, pair_counts: np.ndarray, left_out: int) -> np.ndarray:
-        """The bits that each bigram's second word costs, with `left_out` occurrences uncounted."""
-        counts = pair_counts, *(self.word_counts[ids] for ids in bigram_ids(keys))
-        pairs, first, second = (np.maximum(count - left_out, 0) for count in counts)
-        alone = (second + 1) / (self.word_counts.sum() - left_out + len(self.word_counts))
+    def losses(self, counts: list[np.ndarray], left_out: int) -> np.ndarray:
+        """The bits that each bigram's second word costs, with `left_out` occurrences uncounted.
+
+        `counts` are those of the bigrams, of their first words and of their second words.
+        """
+        pairs, first, second = (np.maximum(own - left_out, 0) for own in counts)
+        alone = (second + 1) / (self.tokens - left_out + self.words)
         return -np.log2((pairs + self.prior * alone) / (first + self.prior))
 
 
-def _score_block(block: pa.Table, totals: np.ndarray, target: _Model, overall: _Model) -> pa.Table:
+def _score_block(
+    block: pa.Table,
+    answers: pa.Table,
+    reserved: np.ndarray,
+    shards: int,
+    target: _Model,
+    overall: _Model,
+) -> pa.Table:
     doc_ids, in_target = block["doc_ids"][0].values, block["in_target"][0].values
-    documents = _documents(block["ids"][0])
-    lengths = np.array(list(map(len, documents)))
-    keys, places = np.unique(bigram_keys(np.concatenate(documents)), return_inverse=True)
+    places, lengths, lexicon = _decode(block, reserved)
+    keys, bigrams = np.unique(bigram_keys(lexicon[places, 0]), return_inverse=True)
+    firsts, seconds = np.empty((2, len(keys)), np.int32)
+    firsts[bigrams], seconds[bigrams] = np.roll(places, 1), places
+    totals = bigram_counts.answered_counts(answers, keys, shards)
+    target_counts, overall_counts = (
+        [pairs, words[firsts], words[seconds]] for pairs, words in zip(totals.T, lexicon.T[1:])
+    )
 
     def per_token(losses: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(losses[places], lengths.cumsum() - lengths) / lengths
+        return np.add.reduceat(losses[bigrams], lengths.cumsum() - lengths) / lengths
 
-    outside, inside = (per_token(target.losses(keys, totals[:, 0], own)) for own in (0, 1))
+    outside, inside = (per_token(target.losses(target_counts, own)) for own in (0, 1))
     losses = {
         "target_loss": np.where(in_target, inside, outside),
-        "background_loss": per_token(overall.losses(keys, totals[:, 1], 1)),
+        "background_loss": per_token(overall.losses(overall_counts, 1)),
     }
     return pa.table({"doc_id": doc_ids, "in_target": in_target, "tokens": lengths} | losses)
 
 
-def _vocabulary(target: DataFrame, words: int, min_count: int) -> dict[str, int]:
-    tokens = F.explode(F.regexp_extract_all("text", F.lit(TOKEN_PATTERN), 0))
-    counts = target.select(tokens.alias("word")).groupBy("word").count()
-    frequent = counts.where(F.col("count") >= min_count).orderBy(F.desc("count"), "word")
-    chosen = frequent.limit(words).toArrow()["word"].to_pylist()
-    return {word: number for number, word in enumerate(chosen, _FIRST_WORD)}
+def _vocabulary(uses: DataFrame, words: int | None, min_count: int) -> tuple[DataFrame, dict]:
+    """Each known `word` with its `id` and counts; also the number of `words` and their totals."""
+    sums = {side: _sum(side) for side in SIDES}
+    counts = uses.groupBy("word").agg(*(total.alias(side) for side, total in sums.items()))
+    frequent = counts.where(F.col("target") >= max(min_count, 1))
+    if words is not None:
+        frequent = frequent.orderBy(F.desc("target"), "word").limit(words)
+    part = F.pmod(F.xxhash64("word"), _ID_PARTS)
+    before = F.row_number().over(Window.partitionBy(part).orderBy("word")).cast("bigint") - 1
+    numbered = frequent.withColumn("id", _FIRST_WORD + before * _ID_PARTS + part)
+    vocabulary, seen = materialize_measuring(numbered, words=F.count("*"), last=F.max("id"), **sums)
+    if (seen["last"] or 0) >> ID_BITS:
+        raise OverflowError(f"the ids of {seen['words']} words need more than {ID_BITS} bits")
+    return vocabulary, seen
+
+
+def _lexicons(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per `block` that has known words, a packed `lexicon` of their places, ids and counts."""
+    columns = "place", "id", *SIDES
+
+    def gather(found: pa.Table) -> pa.Table:
+        found = found.sort_by("place")
+        matrix = np.column_stack([found[name].to_numpy() for name in columns])
+        return pa.table({"block": found["block"][:1], "lexicon": [pack(matrix)]})
 
+    known = join_lookup(never_broadcast(uses.drop(*SIDES)), vocabulary, ["word"])
+    by_block = known.select("block", *columns).groupBy("block")
+    return materialize(by_block.applyInArrow(gather, "block bigint, lexicon binary"))
 
-def _encode(
-    batches: Iterator[pa.RecordBatch], vocabulary: dict[str, int]
-) -> Iterator[pa.RecordBatch]:
+
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One block per batch, named after its first row."""
     find_tokens = re.compile(TOKEN_PATTERN).findall
+    for batch in filter(len, batches):
+        place_of = defaultdict(count(_FIRST_WORD).__next__)
+        documents = [
+            np.array([*map(place_of.__getitem__, find_tokens(text)), _BOUNDARY], np.int32)
+            for text in texts_of(batch["text"])
+        ]
+        places, end = np.concatenate(documents), _FIRST_WORD + len(place_of)
+        in_target = np.repeat(batch["in_target"].to_pylist(), list(map(len, documents)))
+        words = {
+            "word": pa.array(list(place_of), pa.string()),
+            "place": np.arange(_FIRST_WORD, end, dtype=np.int32),
+        }
+        sizes = {}
+        for side, own in zip(SIDES, (places[in_target], places)):
+            counts = np.bincount(own, minlength=end)
+            words[side] = counts[_FIRST_WORD:]
+            sizes |= {f"{side}_texts": [counts[_BOUNDARY]], f"{side}_tokens": [len(own)]}
+        block = {
+            "block": batch["row"][:1],
+            "doc_ids": _one_list(batch["doc_id"]),
+            "in_target": _one_list(batch["in_target"]),
+            "places": [pack(places[:, None])],
+            "words": _one_list(pa.record_batch(words).to_struct_array()),
+        }
+        yield pa.record_batch(block | sizes)
+
+
+def _decode(
+    block: pa.Table | pa.RecordBatch, reserved: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The place of each token, the length of each text, and per place an id and its two counts.
+
+    `reserved` has the ids and counts of the boundary and of the unknown word.
+    """
+    places = unpack(block["places"][0].as_py())[:, 0]
+    lexicon = np.tile(reserved[_UNKNOWN], (places.max() + 1, 1))
+    lexicon[_BOUNDARY] = reserved[_BOUNDARY]
+    if packed := block["lexicon"][0].as_py():
+        known = unpack(packed)
+        lexicon[known[:, 0]] = known[:, 1:]
+    return places, np.diff(np.flatnonzero(places == _BOUNDARY), prepend=-1), lexicon
 
-    def ids(text: str) -> bytes:
-        numbers = map(vocabulary.get, find_tokens(text), repeat(_UNKNOWN))
-        return np.array([*numbers, _BOUNDARY], "<u2").tobytes()
 
-    for batch in filter(len, batches):
-        encoded = pa.array(map(ids, texts_of(batch["text"])), pa.binary())
-        columns = batch["doc_id"], batch["in_target"], encoded
-        lists = [pa.ListArray.from_arrays([0, len(batch)], column) for column in columns]
-        yield pa.record_batch([batch["row"][:1], *lists], ["block", "doc_ids", "in_target", "ids"])
-
-
-def _documents(ids: pa.ListScalar) -> list[np.ndarray]:
-    return [np.frombuffer(document, "<u2") for document in ids.as_py()]
-
-
-def _tokens_by_block(
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each block's number, all its ids, and for each of them whether it is in the target."""
-    for batch in batches:
-        for block, in_target, ids in zip(batch["block"], batch["in_target"], batch["ids"]):
-            documents = _documents(ids)
-            flags = np.repeat(in_target.as_py(), list(map(len, documents)))
-            yield block.as_py(), np.concatenate(documents), flags
-
-
-def _word_counts(blocks: DataFrame, size: int) -> np.ndarray:
-    """How often each id occurs in the target and in all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, background = np.zeros((2, size), np.int64)
-        for _, ids, in_target in _tokens_by_block(batches):
-            target += np.bincount(ids[in_target], minlength=size)
-            background += np.bincount(ids, minlength=size)
-        used = np.flatnonzero(background)
-        yield pa.record_batch([used, target[used], background[used]], ["word", *SIDES])
-
-    parts = blocks.mapInArrow(count, "word bigint, target bigint, background bigint")
-    sums = parts.groupBy("word").agg(*(F.sum(side).alias(side) for side in SIDES)).toArrow()
-    counts = np.zeros((len(SIDES), size), np.int64)
-    counts[:, sums["word"].to_numpy()] = [sums[side].to_numpy() for side in SIDES]
-    return counts
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def _sum(column: str) -> Column:
+    return F.coalesce(F.sum(column), F.lit(0))

@@ -11,7 +11,7 @@ WITH good AS (
     FROM documents
 ), vocabulary AS (
     SELECT word FROM (SELECT unnest(words) AS word FROM texts WHERE counted = 1)
-    GROUP BY word HAVING count(*) >= 2 ORDER BY count(*) DESC, word LIMIT 65534
+    GROUP BY word HAVING count(*) >= 2
 ), placed AS (
     SELECT doc_id, counted, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), tokens AS (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedtally.llm import columns, queries
 from feedtally.llm.lm_scoring import TOKEN_PATTERN, cross_entropy_difference
 from feedtally.llm.statements import TARGET_LIKENESS
-from tests.llm.corpus import ODD_ROWS, WORDS, documents, prose
+from tests.llm.corpus import ODD_ROWS, WORDS, documents, label_table, prose
 from tests.support import assert_same_rows, rows, table_rows
 
 
@@ -55,6 +55,34 @@ def test_odd_documents_match_the_plain_models(odd_docs, monkeypatch, sizes):
     assert_same_rows(found, plain_scores(marked, 9))
 
 
+def test_odd_documents_match_the_plain_models_with_all_words(odd_docs, monkeypatch):
+    monkeypatch.setattr(columns, "BATCH_BYTES", 400)
+    found = cross_entropy_difference(odd_docs, F.col("source") == "web")
+    marked = [(doc_id, text, source == "web") for doc_id, text, _, source in ODD_ROWS]
+    assert_same_rows(found, plain_scores(marked, None))
+
+
+def test_every_repeated_target_word_is_known_however_many_there_are(spark, tmp_path):
+    size = 70_000
+    text = " ".join(f"w{n:05}" for n in range(size))
+    tables = {
+        "documents": documents(spark, [(1, text), (2, text), (3, "w69998 w69999"), (4, "new")]),
+        "labels": label_table(spark, "quality", [(1, 1), (2, 1)]),
+    }
+    with duckdb.connect() as connection:
+        for name, table in tables.items():
+            table.write.parquet(f"{tmp_path}/{name}.parquet")
+            connection.read_parquet(f"{tmp_path}/{name}.parquet/*.parquet").create_view(name)
+        expected = connection.sql(TARGET_LIKENESS).to_arrow_table()
+    found = queries.target_likeness(spark, str(tmp_path))
+
+    # The target has each word and the boundary twice, and two of the three bigrams of text 3.
+    alone = 3 / (2 * (size + 1) + size + 2)
+    loss = -sum(log2((pairs + 2000 * alone) / 2002) for pairs in (0, 2, 2)) / 3
+    assert found.where("doc_id = 3").first()["target_loss"] == pytest.approx(loss)
+    assert_same_rows(found, expected)
+
+
 def test_unseen_documents_like_the_target_score_lower(spark):
     texts = [(n, prose(n, 80, WORDS[:8] if n < 40 else WORDS[4:])) for n in range(80)]
     scores = dict(
