@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedtally.operators.configurations import mentions
 from feedtally.operators.graphs import connected_components, shortest_ways_out
-from feedtally.operators.joins import join_lookup
+from feedtally.operators.joins import join_lookup, never_broadcast
 from feedtally.operators.revisions import current_entries
 from feedtally.storage.scratch import materialize
 
@@ -13,7 +13,7 @@ from feedtally.storage.scratch import materialize
 def deprecated_mentions(revisions: DataFrame, entries: DataFrame) -> DataFrame:
     """Per `cve_id`, the deprecated names it cites and each stated `replacement`, or null."""
     deprecated = current_entries(entries, "deprecated", "replacements").where("deprecated")
-    cited = mentions(revisions).select("cve_id", "uri").distinct()
+    cited = never_broadcast(mentions(revisions).select("cve_id", "uri").distinct())
     replacement = F.explode_outer(F.array_distinct("replacements")).alias("replacement")
     return join_lookup(cited, deprecated, ["uri"]).select("cve_id", "uri", replacement)
 

@@ -16,6 +16,7 @@ from feedtally.operators.joins import join_in_tiles
 from feedtally.operators.membership import split_rows
 from feedtally.operators.ordering import SortedRows
 from feedtally.operators.platforms import runs_on
+from feedtally.operators.relations import deprecated_mentions
 from feedtally.operators.upgrades import advise_upgrades
 from feedtally.operators.versions import expand_ranges
 from feedtally.session import overridden
@@ -181,3 +182,17 @@ def test_only_the_product_column_of_the_other_feed_is_read(spark, sample_dir):
 
 def test_the_top_vendors_are_cut_before_their_shuffle(spark, sample_dir):
     assert "row_number(), 10, Partial" in plan(query("top_vendors_by_year")(spark, sample_dir))
+
+
+def test_cited_names_are_not_broadcast_however_small_their_records_are_stored(spark, tmp_path):
+    root = json.dumps(leaf(*map(name, range(2000))))
+    records = spark.createDataFrame([("CVE-1", [root])], "cve_id string, nodes array<string>")
+    records.write.parquet(str(tmp_path / "records"))
+    item = f'<cpe23-item name="{name(7)}"><deprecated-by name="{name("new")}"/></cpe23-item>'
+    entries = spark.createDataFrame(
+        [(1, None, f'<cpe-item deprecated="true">{item}</cpe-item>')],
+        "entry_id bigint, modified_at timestamp, entry_xml string",
+    )
+    cited = deprecated_mentions(spark.read.parquet(str(tmp_path / "records")), entries)
+    assert "Broadcast" not in plan(cited)
+    assert rows(cited) == [("CVE-1", name(7), name("new"))]
