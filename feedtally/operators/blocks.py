@@ -21,13 +21,18 @@ def both_sides(sought: DataFrame, listed: DataFrame) -> DataFrame:
     return spread(labelled_union({False: sought, True: listed}, "is_listed"), *sought.columns)
 
 
-def with_block_sizes(entries: DataFrame) -> DataFrame:
-    """The entries of blocks with names on both sides, with the sizes that `join_in_tiles` takes."""
+def block_sizes(entries: DataFrame) -> DataFrame:
+    """Per `block` with names on both sides, its sought `left_rows` and listed `right_rows`."""
     sizes = entries.groupBy("block").agg(
         F.count_if(~F.col("is_listed")).alias("left_rows"),
         F.count_if("is_listed").alias("right_rows"),
     )
-    return join_lookup(entries, never_broadcast(sizes.where(smaller_side() > 0)), ["block"])
+    return sizes.where(smaller_side() > 0)
+
+
+def with_block_sizes(entries: DataFrame) -> DataFrame:
+    """The entries of blocks with names on both sides, with the sizes that `join_in_tiles` takes."""
+    return join_lookup(entries, never_broadcast(block_sizes(entries)), ["block"])
 
 
 def smaller_side() -> Column:

@@ -5,31 +5,39 @@ trigram that the two share is among the first few of both (prefix filtering: Cha
 Kaushik, ICDE 2006), and those few are the block keys. The same holds for the second and later
 shared trigrams, and a crowded block is split by adding the next of those to its key.
 
-An entry carries its name's sorted `grams`, and in `used` the place of the last one in its key.
+Each split multiplies a name's entries. So names are shuffled only under their first keys, and a
+block is split in the task that has received it, where the finer entries take no disk.
+
+An entry carries `hashes`, 16 bits of each sorted trigram, and in `used` the place of the last one
+in its key. Trigrams with equal hashes only add candidates; similarity is computed from the names.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.functions.arrays import once
+from feedtally.functions.arrays import once, positions
 from feedtally.functions.text import jaccard, trigram_codes
-from feedtally.operators.blocks import (
-    CROWDED,
-    both_sides,
-    sides_apart,
-    smaller_side,
-    with_block_sizes,
-)
-from feedtally.operators.joins import join_in_tiles, join_lookup
-from feedtally.operators.unions import stack
-from feedtally.session import spread
+from feedtally.operators.blocks import CROWDED, block_sizes, both_sides
+from feedtally.operators.joins import join_lookup
+from feedtally.session import parallelism, spread
 from feedtally.storage.scratch import materialize, materialize_measuring
 
 # Keeps floating-point error from making a filter stricter than it should be.
 _SLACK = 1e-9
 
+# About how many entries a task takes at a time. A block with more on a side is cut into tiles.
+_GROUP_ENTRIES = 20_000
+_PAIRS_AT_ONCE = 1 << 16
+
+# The work of one more entry, counted in compared pairs.
+_ENTRY_COST = 4
+_SIGNATURE_WORDS = 8
+
 
 def sharing_trigrams(
     sought: DataFrame, listed: DataFrame, least: float, crowded: int = CROWDED
@@ -38,47 +46,143 @@ def sharing_trigrams(
 
     Similarity is the Jaccard index of the two names' trigrams.
     """
-    used, size = F.col("used"), F.size("grams")
-    is_crowded = (smaller_side() > crowded) & (used <= size)
-    entries, settled = _unkeyed_entries(both_sides(sought, listed)), []
-    for key_length in count(1):
-        finer = with_block_sizes(_extend_keys(entries, key_length, least))
-        finer, seen = materialize_measuring(finer, crowded=F.count_if(is_crowded))
-        settled.append(finer.where(~is_crowded).withColumn("can_share", key_length + size - used))
-        if not seen["crowded"]:
-            return _similar_pairs(stack(settled).drop("used"), least)
-        entries = finer.where(is_crowded).select(*entries.columns)
-
-
-def _unkeyed_entries(names: DataFrame) -> DataFrame:
+
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _candidates(pa.concat_batches(list(batches)), least, crowded)
+
+    entries = _first_entries(_rarest_first(both_sides(sought, listed)), least)
+    similarity = once(jaccard(F.col("grams"), F.col("dict_grams")))
+    return (
+        spread(_in_groups(entries), "group")
+        .groupBy("group")
+        .applyInArrow(pair_up, "product string, dict_product string")
+        .withColumn("grams", once(trigram_codes(F.col("product"))))
+        .withColumn("dict_grams", once(trigram_codes(F.col("dict_product"))))
+        .select("product", "dict_product", similarity.alias("similarity"))
+        .where(F.col("similarity") >= least)
+        .distinct()
+    )
+
+
+def _rarest_first(names: DataFrame) -> DataFrame:
+    """Each name that has any trigrams, with its sorted `grams`."""
     grams = materialize(names.withColumn("gram", F.explode(trigram_codes(F.col("product")))))
-    counted = join_lookup(grams, grams.groupBy("gram").count(), ["gram"], "left")
+    # Once they are stored, the counts are known to be few, and the trigrams need no shuffle.
+    counted = join_lookup(grams, materialize(grams.groupBy("gram").count()), ["gram"], "left")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    return materialize(
-        spread(counted, "product")
-        .groupBy("product", "is_listed")
-        .agg(rarest_first.alias("grams"))
-        .withColumns({"block": F.lit(0).cast("long"), "used": F.lit(0)})
-    )
+    return materialize(counted.groupBy("product", "is_listed").agg(rarest_first.alias("grams")))
 
 
-def _extend_keys(entries: DataFrame, key_length: int, least: float) -> DataFrame:
-    """Repeat each entry for every trigram that may be the next one shared with a similar name."""
-    used, size = F.col("used"), F.size("grams")
+def _first_entries(names: DataFrame, least: float) -> DataFrame:
+    """Repeat each name for every trigram that may be the first one shared with a similar name."""
+    size = F.size("grams")
     may_lack = size - F.ceil(size * least - _SLACK).cast("int")
-    # One place past the last trigram stands for 'shares nothing more'.
-    places = F.sequence(used + 1, F.least(may_lack + key_length, size + 1))
-    longer_key = F.xxhash64("block", F.lit(key_length), F.get("grams", used - 1))
-    return entries.withColumn("used", F.explode(places)).withColumn("block", longer_key)
+    hashes = F.transform("grams", lambda gram: F.shiftright(F.xxhash64(gram), 48).cast("short"))
+    return (
+        names.withColumn("hashes", once(hashes))
+        .withColumn("used", F.explode(positions(may_lack + 1)))
+        .withColumn("block", F.xxhash64(F.get("grams", F.col("used") - 1)))
+        .drop("grams")
+    )
 
 
-def _similar_pairs(entries: DataFrame, least: float) -> DataFrame:
-    must_share = (F.size("grams") + F.size("dict_grams")) * (least / (1 + least)) - _SLACK
-    similarity = once(jaccard(F.col("grams"), F.col("dict_grams")))
+def _in_groups(entries: DataFrame) -> DataFrame:
+    """Add `group`, so that every sought entry of a block meets every listed one in some group.
+
+    Small blocks share a group. Each tile of a large one becomes a `block` of its own.
+    """
+    left, right = (F.ceil(F.col(rows) / _GROUP_ENTRIES) for rows in ("left_rows", "right_rows"))
+    copies = F.sum(F.col("left_rows") * right + F.col("right_rows") * left)
+    sizes, seen = materialize_measuring(block_sizes(entries), copies=copies)
+    groups = max(parallelism(entries.sparkSession), (seen["copies"] or 0) // _GROUP_ENTRIES)
+
+    is_listed, other = F.col("is_listed"), F.col("other_tile")
+    own = F.pmod(F.xxhash64("product"), F.when(is_listed, right).otherwise(left))
+    others = F.sequence(F.lit(0), F.when(is_listed, left).otherwise(right) - 1)
+    tile = F.when(is_listed, other * right + own).otherwise(own * right + other)
     return (
-        join_in_tiles(*sides_apart(entries, "product", "grams", "can_share"), ["block"])
-        .where(F.least("can_share", "dict_can_share") >= must_share)
-        .select("product", "dict_product", similarity.alias("similarity"))
-        .where(F.col("similarity") >= least)
-        .distinct()
+        join_lookup(entries, sizes, ["block"], "left")
+        .withColumn("other_tile", F.explode(others))
+        .withColumn("block", F.hash("block", tile))
+        .withColumn("group", F.pmod(F.xxhash64("block"), F.lit(groups)))
+        .select("group", "block", "product", "is_listed", "hashes", "used")
     )
+
+
+def _candidates(entries: pa.RecordBatch, least: float, crowded: int) -> Iterator[pa.RecordBatch]:
+    """The pairs of names in a group that share a block and whose signatures are close enough.
+
+    Each trigram flips one bit of a signature, so two differ in no more bits than their names do
+    in trigrams.
+    """
+    hashes = entries["hashes"].flatten().to_numpy().view(np.uint16).astype(np.int64)
+    size = entries["hashes"].value_lengths().to_numpy().astype(np.int64)
+    signatures = np.zeros((len(size), _SIGNATURE_WORDS), np.uint64)
+    words = np.repeat(np.arange(len(size)), size), hashes // 64 % _SIGNATURE_WORDS
+    np.bitwise_xor.at(signatures, words, 1 << hashes.astype(np.uint64) % 64)
+    folded = np.bitwise_xor.reduce(signatures, axis=1, keepdims=True)
+    may_differ = size * ((1 - least) / (1 + least)) + _SLACK
+
+    for sought, listed in _block_pairs(entries, hashes, size, least, crowded):
+        for bits in (folded, signatures):
+            differing = np.bitwise_count(bits[sought] ^ bits[listed]).sum(axis=1)
+            is_close = differing <= may_differ[sought] + may_differ[listed]
+            sought, listed = sought[is_close], listed[is_close]
+        if len(sought):
+            pairs = np.divmod(np.unique(sought * len(size) + listed), len(size))
+            names = [entries["product"].take(side) for side in pairs]
+            yield pa.record_batch(names, ["product", "dict_product"])
+
+
+def _block_pairs(
+    entries: pa.RecordBatch, hashes: np.ndarray, size: np.ndarray, least: float, crowded: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sought and listed rows that still share a block when the crowded ones have been split.
+
+    A split must halve the work. Names that are nearly all alike would stay together in every part.
+    """
+    is_listed = entries["is_listed"].to_numpy(zero_copy_only=False)
+    may_lack, start = size - np.ceil(size * least - _SLACK).astype(np.int64), size.cumsum() - size
+    row, used = np.arange(len(size)), entries["used"].to_numpy()
+    _, block, left, right = _count_sides(entries["block"].to_numpy(), is_listed)
+    for key_length in count(2):
+        # One place past the last trigram stands for 'shares nothing more'.
+        places = np.minimum(may_lack[row] + key_length, size[row] + 1) - used
+        parent, used = _runs(used + 1, places * (np.minimum(left, right) > crowded)[block])
+        child, pairs = row[parent], left * right
+        shared = np.where(used > size[child], 0, hashes.take(start[child] + used - 1, mode="clip"))
+        keys, finer, left, right = _count_sides(block[parent] << 16 | shared, is_listed[child])
+        work = np.bincount(keys >> 16, left * right + _ENTRY_COST * (left + right), len(pairs))
+        is_split = ((work > 0) & (2 * work <= pairs))[block]
+        yield from _pairs(row[~is_split], block[~is_split], is_listed)
+
+        goes_on = is_split[parent] & (left * right > 0)[finer]
+        if not goes_on.any():
+            return
+        row, used, block = child[goes_on], used[goes_on], finer[goes_on]
+
+
+def _count_sides(keys: np.ndarray, is_listed: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys, each entry's place among them, and their sought and listed counts."""
+    keys, block = np.unique(keys, return_inverse=True)
+    counts = (np.bincount(block[side], minlength=len(keys)) for side in (~is_listed, is_listed))
+    return keys, block, *counts
+
+
+def _pairs(
+    row: np.ndarray, block: np.ndarray, is_listed: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each sought row with each listed row of its block, about `_PAIRS_AT_ONCE` at a time."""
+    order = np.argsort(block)
+    sought, listed = order[~is_listed[row[order]]], order[is_listed[row[order]]]
+    first, end = (np.searchsorted(block[listed], block[sought], side) for side in ("left", "right"))
+    cuts = np.flatnonzero(np.diff((end - first).cumsum() // _PAIRS_AT_ONCE)) + 1
+    for some in np.split(np.arange(len(sought)), cuts):
+        own, other = _runs(first[some], end[some] - first[some])
+        yield row[sought[some]][own], row[listed[other]]
+
+
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of consecutive numbers, the run of each number, and the numbers."""
+    run = np.repeat(np.arange(len(starts)), lengths)
+    return run, np.arange(len(run)) + (starts + lengths - lengths.cumsum())[run]

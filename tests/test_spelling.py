@@ -9,7 +9,7 @@ from feedtally.operators.blocks import CROWDED
 from feedtally.operators.edit_search import within_edits
 from feedtally.operators.trigram_search import sharing_trigrams
 from tests.brute_force import edit_distance
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, counted_rows
 
 
 def close_names(seed):
@@ -45,3 +45,24 @@ def test_all_names_with_enough_shared_trigrams_are_found(spark, least, crowded):
         (*pair, similarity(*pair)) for pair in product(SOUGHT, LISTED) if similarity(*pair) >= least
     ]
     assert_same_rows(sharing_trigrams(sought, listed, least, crowded), expected)
+
+
+def one_family(spark):
+    """Sought and listed names of 24 trigrams that differ in the last one, and all their pairs."""
+    stem = "abcdefghijklmnopqrstuvwxy"
+    sides = [[stem + end for end in ends] for ends in ("01234", "56789")]
+    tables = (spark.createDataFrame(zip(names), "product string") for names in sides)
+    return *tables, [(*pair, 23 / 25) for pair in product(*sides)]
+
+
+def test_crowded_blocks_store_no_further_rows(spark):
+    sought, listed, expected = one_family(spark)
+    with counted_rows(spark) as counts:
+        assert_same_rows(sharing_trigrams(sought, listed, 0.9, crowded=2), expected)
+    assert counts["written"] < 2 * 10 * 24
+
+
+def test_the_tiles_of_a_large_block_hold_all_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr("feedtally.operators.trigram_search._GROUP_ENTRIES", 2)
+    sought, listed, expected = one_family(spark)
+    assert_same_rows(sharing_trigrams(sought, listed, 0.9), expected)
