@@ -1,4 +1,8 @@
-"""Loading yearly feed archives as they land in a folder."""
+"""Loading yearly feed archives as they land in a folder.
+
+Spark's file source would gather the folder's whole listing in one process, at every look. So tasks
+list the folder and append what is new to a table of arrivals, and the stream follows that table.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,18 +10,23 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedtally.operators.findings import FAULTS, ScanOptions, scan_feed, usable_names, with_reasons
+from feedtally.operators.joins import never_broadcast
 from feedtally.operators.membership import rows_not_in
 from feedtally.schemas import CVE
 from feedtally.sources.files import describe_files, list_files
-from feedtally.storage.scratch import materialize
-from feedtally.storage.warehouse import Delivery, Warehouse
+from feedtally.storage.folders import Location
+from feedtally.storage.scratch import materialize, materialize_measuring, scratch_scope
+from feedtally.storage.warehouse import Delivery, Table, Warehouse
 from feedtally.streaming.runner import AVAILABLE_NOW, Trigger, start
 
 MENTIONS = "streamed_mentions"
 QUARANTINE = "streamed_quarantine"
 
 _MENTION = "archive_id bigint, feed_year int, uri string"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_ARRIVAL = "path string, size bigint"
+
+# The names of files and folders that Spark's readers take for work in progress.
+_IN_PROGRESS = r"/(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)(/|\z)"
 
 # Copied files keep their old times, and by default Spark skips those a week behind the newest.
 _ANY_AGE = "3650000d"
@@ -31,20 +40,33 @@ def load_arriving_archives(
 ) -> list[StreamingQuery]:
     """Append the mentions of each archive that lands in `folder` once, and quarantine its faults.
 
-    Spark's file source only tells which files are new. It passes over empty ones, which may be
-    downloads that have just begun; `quarantine_empty_files` accounts for those that stay empty.
+    Empty files are passed over, as they may be downloads that have just begun;
+    `quarantine_empty_files` accounts for those that stay empty. With a trigger that keeps the job
+    running, a second query looks for new files at each interval.
     """
-    source = warehouse.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    found = source.load(folder, recursiveFileLookup=True, maxFileAge=_ANY_AGE)
-    files = found.selectExpr("path", "length AS size")
-    mentions = warehouse.table(MENTIONS).ensure(StructType.fromDDL(_MENTION))
+    spark, mentions = warehouse.spark, warehouse.table(MENTIONS)
+    # Kept apart from the warehouse's tables: if it were compacted, its rows would arrive again.
+    arrivals = Table(warehouse.root / "_streams", f"{MENTIONS}.arrivals")
+    if mentions.exists() and not arrivals.exists():
+        raise FileNotFoundError(f"without {arrivals.root.uri}, archives would be loaded twice")
+    arrivals.ensure(StructType.fromDDL(_ARRIVAL))
+    mentions.ensure(StructType.fromDDL(_MENTION))
+
+    def look(_ticks: DataFrame, _delivery: Delivery) -> None:
+        _note_arrivals(folder, arrivals)
 
     def write(batch: DataFrame, delivery: Delivery) -> None:
         findings = materialize(scan_feed(CVE, batch, options))
         warehouse.table(QUARANTINE).append(with_reasons(findings, FAULTS), delivery)
         mentions.append(usable_names(findings, "archive_id", "feed_year"), delivery)
 
-    return [start(describe_files(files), warehouse, MENTIONS, write, trigger)]
+    _note_arrivals(folder, arrivals)
+    files = spark.readStream.load(arrivals.path(), "parquet", _ARRIVAL, maxFileAge=_ANY_AGE)
+    queries = [start(describe_files(files), warehouse, MENTIONS, write, trigger)]
+    if "processingTime" in trigger:
+        clock = spark.readStream.format("rate").load()
+        queries.append(start(clock, warehouse, f"{MENTIONS}.clock", look, trigger))
+    return queries
 
 
 def quarantine_empty_files(
@@ -56,3 +78,17 @@ def quarantine_empty_files(
     if quarantine.exists():
         empty = rows_not_in(empty, quarantine.read(), ["archive_id"])
     quarantine.append(with_reasons(scan_feed(CVE, empty, options), FAULTS))
+
+
+@scratch_scope()
+def _note_arrivals(folder: str, arrivals: Table) -> None:
+    """Append the files below `folder` that have content and are not in `arrivals` yet."""
+    spark = arrivals.root.spark
+    below_root = F.substr("path", F.lit(len(Location(spark, folder).uri) + 1))
+    files = list_files(spark, folder).where((F.col("size") > 0) & ~below_root.rlike(_IN_PROGRESS))
+    # Paths compress so well that Spark would take a long list of them to be small.
+    known = never_broadcast(arrivals.read())
+    new = rows_not_in(files.select("path", "size"), known, ["path"])
+    new, seen = materialize_measuring(new, files=F.count("*"))
+    if seen["files"]:
+        arrivals.append(new)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feedtally.sources.tables import read_table
+from feedtally.storage.warehouse import Delivery
 from feedtally.streaming import archives, names, records, runner
 from feedtally.streaming.replay import await_all
 from tests import brute_force
@@ -152,3 +153,37 @@ def test_pairs_are_complete_when_the_cluster_changes_between_runs(
         await_all(names.pair_listings(stream, warehouse))
     expected = expected_rows(awkward_dir, "stream_listing_match")
     assert_same_rows(warehouse.read(names.LISTING_PAIRS), expected)
+
+
+def test_the_stream_keeps_no_entry_per_archive(warehouse, tmp_path):
+    inbox = tmp_path / "_inbox"
+    for folder in ("a", "a/b", "a/_day=1", "_incoming", "a/_incoming", "a/.draft"):
+        put_archive(inbox / folder, feed_file(2002), feed_json(leaf(name(folder))))
+    await_all(archives.load_arriving_archives(str(inbox), warehouse))
+    loaded = warehouse.read(archives.MENTIONS).select("uri")
+    assert rows(loaded) == rows([name(folder)] for folder in ("a", "a/b", "a/_day=1"))
+    logs = list(local_path(warehouse.root.uri).glob("_streams/*/sources/0/[0-9]*"))
+    assert logs and not [log for log in logs if feed_file(2002) in log.read_text()]
+
+
+def test_a_running_stream_picks_up_archives_as_they_land(warehouse, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    trigger = {"processingTime": "1 second"}
+    queries = archives.load_arriving_archives(str(inbox), warehouse, trigger=trigger)
+    try:
+        put_archive(inbox / "_incoming", feed_file(2002), feed_json(leaf(name("late"))))
+        (inbox / "_incoming").rename(inbox / "landed")
+        deadline = time.monotonic() + 180
+        while not warehouse.table(archives.MENTIONS).has(Delivery(archives.MENTIONS)):
+            assert time.monotonic() < deadline and all(query.isActive for query in queries)
+            time.sleep(0.2)
+    finally:
+        for query in queries:
+            query.stop()
+    assert rows(warehouse.read(archives.MENTIONS).select("uri")) == [(name("late"),)]
+
+
+def test_a_load_does_not_resume_without_its_arrivals(spark, warehouse, tmp_path):
+    warehouse.table(archives.MENTIONS).ensure(spark.range(0).schema)
+    with pytest.raises(FileNotFoundError, match="twice"):
+        archives.load_arriving_archives(str(tmp_path), warehouse)
