@@ -102,35 +102,40 @@ def pair_listings(
     """Append each pair of a mention and a listing of the same name that follows it `within` time.
 
     The streams are joined on the name and a period of that length, so a popular name meets only
-    rows that are near in time. Its mentions are further divided among copies of each listing. More
-    copies spread a hot name better but enlarge the state, so their number follows the square root
-    of the state partitions.
+    rows that are near in time. Its mentions are further divided by a salt. Mentions outnumber
+    listings, so only listings are copied: to each salt of their own period and of the one before.
+    More salts spread a hot name better but enlarge the shuffle and the state, so their number
+    follows the square root of the state partitions.
     """
-    salts = isqrt(2 * state_partitions(warehouse, LISTING_PAIRS))
+    salts = max(1, isqrt(state_partitions(warehouse, LISTING_PAIRS) // 2))
 
     def side(feed: str, role: str) -> DataFrame:
         dated = names.where(F.col("feed") == feed).dropna(subset="seen_at")
         rows = dated.where(is_usable(F.col("uri")))
         once = first_arrivals(rows.select("name_id", "uri", "seen_at"), ["name_id"])
-        return once.toDF(f"{role}_id", "uri", f"{role}_at")
+        return once.toDF(f"{role}_id", f"{role}_uri", f"{role}_at")
 
-    own_period = period_number(F.col("mention_at"), within)
-    mentions = (
-        side(CVE, "mention")
-        .withColumn("salt", F.pmod(F.hash("mention_id"), F.lit(salts)))
-        .withColumn("period", F.explode(F.array(own_period, own_period + 1)))
-    )
     listings = (
         side(DICT, "listing")
-        .withColumn("period", period_number(F.col("listing_at"), within))
+        .withColumn("periods_back", F.explode(F.lit([0, 1])))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
+    mention_period = period_number(F.col("mention_at"), within)
+    listing_period = period_number(F.col("listing_at"), within)
+    # Keys that are computed in the condition take no room in the shuffled and stored rows.
+    meets = [
+        F.col("mention_uri") == F.col("listing_uri"),
+        mention_period == listing_period - F.col("periods_back"),
+        F.pmod(F.hash("mention_id"), F.lit(salts)) == F.col("salt"),
+    ]
     wait = _micros_between("mention_at", "listing_at")
     wait_seconds = F.call_function("div", wait, F.lit(micros(timedelta(seconds=1))))
     pairs = (
-        mentions.join(listings, ["uri", "period", "salt"])
+        side(CVE, "mention")
+        .join(listings, meets)
         .where(wait.between(0, micros(within)))
-        .select("mention_id", "listing_id", "uri", wait_seconds.alias("wait_seconds"))
+        .select("mention_id", "listing_id", "mention_uri", wait_seconds.alias("wait_seconds"))
+        .withColumnRenamed("mention_uri", "uri")
     )
     return [start_appending(pairs, warehouse, LISTING_PAIRS, trigger)]
 

@@ -148,7 +148,10 @@ def interrupt_write(table_name):
 
 @contextmanager
 def counted_rows(spark):
-    """Count the rows that the jobs of a block `read` from files and have `written` to files."""
+    """Count the rows that the jobs of a block `read` from files and have `written` to files.
+
+    `shuffled` and `fetched` are the rows that they wrote to shuffles and read from them.
+    """
     context, counts = spark.sparkContext._jsc.sc(), Counter()
     first_stage = context.dagScheduler().nextStageId()
     yield counts
@@ -157,3 +160,4 @@ def counted_rows(spark):
         if spark.sparkContext.statusTracker().getStageInfo(stage_id):
             stage = context.statusStore().lastStageAttempt(stage_id)
             counts.update(read=stage.inputRecords(), written=stage.outputRecords())
+            counts.update(shuffled=stage.shuffleWriteRecords(), fetched=stage.shuffleReadRecords())

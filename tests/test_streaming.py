@@ -9,13 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from feedtally.sources.tables import read_table
+from feedtally.sources.tables import TABLE_SCHEMAS, read_table
 from feedtally.storage.warehouse import Delivery
 from feedtally.streaming import archives, names, records, runner
-from feedtally.streaming.replay import await_all
+from feedtally.streaming.replay import await_all, replay
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
+    counted_rows,
     expected_rows,
     feed_file,
     feed_json,
@@ -26,6 +27,7 @@ from tests.support import (
     put_archive,
     rows,
     table_rows,
+    utc,
 )
 
 
@@ -155,6 +157,55 @@ def test_pairs_are_complete_when_the_cluster_changes_between_runs(
     assert_same_rows(warehouse.read(names.LISTING_PAIRS), expected)
 
 
+def test_mentions_are_not_copied_for_the_pairing(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "parallelism", lambda _: 8)
+    mentioned, listed = utc(2020, 1, 1), utc(2020, 1, 2)
+    logged = [(n, "cve", name("hot"), mentioned, listed) for n in range(1000)]
+    logged.append((1000, "dict", name("hot"), listed, listed))
+    schema, inbox = TABLE_SCHEMAS["cpe_names"], str(tmp_path / "inbox")
+    spark.createDataFrame(logged, schema).write.parquet(inbox)
+    with counted_rows(spark) as counts:
+        await_all(names.pair_listings(spark.readStream.schema(schema).parquet(inbox), warehouse))
+    # One shuffle drops the repeats and one joins.
+    assert counts["shuffled"] < 2.1 * len(logged)
+
+    pairs = warehouse.read(names.LISTING_PAIRS)
+    per_task = [size for _, size in rows(pairs.groupBy(F.input_file_name()).count())]
+    assert sum(per_task) == 1000 and max(per_task) < 600
+
+
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_pairs_of_late_repeated_and_odd_rows(spark, warehouse, monkeypatch, partitions):
+    monkeypatch.setattr(runner, "parallelism", lambda _: partitions)
+    uri, epoch, first, second = name("p"), utc(1970, 1, 1), utc(2020, 1, 1), utc(2021, 1, 1)
+    month, tick = timedelta(days=30), timedelta(microseconds=1)
+    # Made up for the test: rows at the edges of a period, repeated ids and damaged names.
+    logged = [
+        (1, "cve", uri, epoch - tick, first),
+        (2, "cve", uri, epoch, second),
+        (3, "dict", uri, epoch - tick, second),
+        (4, "dict", uri, epoch + month - tick, first),
+        (5, "dict", uri, epoch + month, first),
+        (6, "dict", uri, epoch + month + tick, second),
+        (1, "cve", uri, epoch - tick, second),
+        (2, "cve", uri, epoch, second),
+        (5, "dict", uri, epoch, second),
+        (7, None, uri, epoch, first),
+    ]
+    skipped = [(uri, None), (None, epoch), ("", epoch), ("cpe:2.3:a:short", epoch)]
+    for feed, start in (("cve", 10), ("dict", 20)):
+        logged += [(n, feed, *row, first) for n, row in enumerate(skipped, start)]
+    log = spark.createDataFrame(logged, TABLE_SCHEMAS["cpe_names"])
+    replay(log, [second], partial(names.pair_listings, warehouse=warehouse))
+    longest = month // timedelta(seconds=1)
+    assert rows(warehouse.read(names.LISTING_PAIRS)) == [
+        (1, 3, uri, 0),
+        (1, 4, uri, longest),
+        (2, 4, uri, longest - 1),
+        (2, 5, uri, longest),
+    ]
+
+
 def test_the_stream_keeps_no_entry_per_archive(warehouse, tmp_path):
     inbox = tmp_path / "_inbox"
     for folder in ("a", "a/b", "a/_day=1", "_incoming", "a/_incoming", "a/.draft"):
