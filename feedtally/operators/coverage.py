wildcard_name_matching: shuffle narrow keys instead of name columns

Symptom: Matching wildcard names shuffled about eight times the size of the two name tables.
Evidence: Names crossed three shuffles as eleven text columns, most of them a lone asterisk, and made up 255 of the 289 MB. The masks carried their product's three columns through the other two.
Fix: Shuffle a name as one escaped string and restore its fields at the end. Look masks up by a hash of the product; a collision only tries more masks and changes no count. Neither side of that join is broadcast, since both grow with the feeds.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 736 -> 508 s, shuffle 3.63 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 537 -> 273 MB; at 6 GB of input CPU 3728 -> 3089 s, shuffle 25.07 -> 13.56 GB, spill 2.58 -> 0.00 GB, read 4.29 -> 4.29 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 885 -> 503 MB; with hot keys, at 1 GB of input CPU 741 -> 651 s, shuffle 3.65 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -9,11 +9,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedtally.functions.keys import join_tokens, key_fields, key_prefix, key_token, text_key
 from feedtally.functions.names import product_of
 from feedtally.functions.trees import record_mentions
 from feedtally.functions.versions import ANY, is_concrete
 from feedtally.operators.configurations import parse_roots
-from feedtally.operators.joins import join_lookup
+from feedtally.operators.joins import join_lookup, never_broadcast
 from feedtally.operators.membership import PRODUCT, mark_listed, rows_not_in
 from feedtally.operators.unions import labelled_union
 from feedtally.schemas import CVE, DICT, MATCH_KEYS, NAME_FIELDS, TRIPLE
@@ -186,24 +187,34 @@ def wildcard_matches(dictionary: DataFrame, mentions: DataFrame) -> DataFrame:
 
     Names are never compared in pairs. A mention's asterisks form one of 256 masks. Each dictionary
     name is blanked with the masks that occur for its product, and a blanked name then equals
-    exactly the mention that it matches, so one aggregation counts the matches.
+    exactly the mention that it matches, so one aggregation counts the matches. Names are shuffled
+    as a `text_key`. One with a null field matches nothing.
     """
     optional = NAME_FIELDS[len(TRIPLE) :]
     own_mask = sum((F.col(field) == ANY).cast("int") * (1 << n) for n, field in enumerate(optional))
-    blanked = {
-        field: F.when(F.col("mask").bitwiseAND(1 << n) != 0, ANY).otherwise(F.col(field))
-        for n, field in enumerate(optional)
-    }
-    masks = mentions.select(*TRIPLE, own_mask.alias("mask")).distinct()
+    name_key, name, mask = text_key(NAME_FIELDS).alias("name"), F.col("name"), F.col("mask")
+    blanked = (
+        F.when(mask.bitwiseAND(1 << n) != 0, ANY).otherwise(key_token(name, len(TRIPLE) + n))
+        for n in range(len(optional))
+    )
+    # Products that share a hash merely try each other's masks, which changes no mention's count.
+    masks = mentions.select(F.xxhash64(*TRIPLE).alias("triple_hash"), own_mask.alias("mask"))
+    listed = (
+        dictionary.dropna(subset=NAME_FIELDS)
+        .select(name_key, own_mask.alias("own_mask"))
+        .distinct()
+        .withColumn("triple_hash", F.xxhash64(*key_fields(name, TRIPLE)))
+    )
     matching = (
-        join_lookup(dictionary.select(*NAME_FIELDS).distinct(), masks, TRIPLE)
+        # Both sides grow with the feeds, and Spark takes a key to be as short as a single field.
+        join_lookup(never_broadcast(listed), masks.distinct(), ["triple_hash"])
         # An asterisk in the dictionary is matched by an asterisk only.
-        .where(F.col("mask").bitwiseOR(own_mask) == F.col("mask"))
-        .withColumns(blanked)
+        .where(mask.bitwiseOR(F.col("own_mask")) == mask)
+        .select(join_tokens([key_prefix(name, len(TRIPLE)), *blanked]).alias("name"))
     )
     counts = F.col("cve_rows").alias("mentions"), F.col("dict_rows").alias("dict_matches")
-    names = tally(matching, mentions, NAME_FIELDS)
-    return names.where(F.col("cve_rows") > 0).select(*NAME_FIELDS, *counts)
+    names = tally(matching, mentions.select(name_key), ["name"])
+    return names.where(F.col("cve_rows") > 0).select(*key_fields(name, NAME_FIELDS), *counts)
 
 
 def _row_sums() -> list[Column]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedtally.operators import membership
 from feedtally.operators.co_mentions import co_mentions
+from feedtally.operators.coverage import wildcard_matches
 from feedtally.operators.joins import join_in_tiles
 from feedtally.operators.membership import split_rows
 from feedtally.operators.ordering import SortedRows
@@ -19,6 +20,7 @@ from feedtally.operators.platforms import runs_on
 from feedtally.operators.relations import deprecated_mentions
 from feedtally.operators.upgrades import advise_upgrades
 from feedtally.operators.versions import expand_ranges
+from feedtally.schemas import NAME_FIELDS
 from feedtally.session import overridden
 from tests.support import counted_rows, leaf, name, query, rows, table_rows
 
@@ -173,6 +175,21 @@ def test_the_name_tables_are_read_once(spark, sample_dir, query_name):
     assert once <= counts["read"] < 1.2 * once
 
 
+def test_wildcard_names_are_shuffled_as_keys_and_never_broadcast(spark, sample_dir):
+    text = plan(query("wildcard_name_matching")(spark, sample_dir))
+    keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", text)
+    assert keys and not [key for key in keys if "vendor#" in key]
+    assert "Broadcast" not in text
+
+
+def test_the_listed_names_of_a_hot_product_meet_its_masks_in_several_tasks(as_if_large, skewed):
+    names = skewed[0]
+    names = names.withColumns({f: F.lit("*") for f in NAME_FIELDS if f not in names.columns})
+    matches = wildcard_matches(names, names.withColumn("version", F.lit("*")))
+    assert {row[-2:] for row in rows(matches)} == {(1, 1), (30_000, 30_000)}
+    assert "skew=true" in plan(matches)
+
+
 def test_only_the_product_column_of_the_other_feed_is_read(spark, sample_dir):
     store = membership.materialize_measuring
     with mock.patch.object(membership, "materialize_measuring", wraps=store) as stored:
