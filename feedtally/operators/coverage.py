coverage_by_match_key: roll up one narrow key in a single pass

Symptom: Ten rows of totals cost shuffle writes of about seven times the two name tables, and reads of thirteen times.
Evidence: Each match key's shuffle was read twice, for its own totals and for the next looser key. The first one carried eleven text columns and made up 168 of the 252 MB written.
Fix: Tally names as one escaped string in which every looser key is a prefix. Each aggregation now totals one match key and rolls it up to the next, carrying the earlier totals along. Rows are still summed before every shuffle, so hot products stay spread out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 622 -> 375 s, shuffle 2.97 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 3276 -> 1680 s, shuffle 20.76 -> 12.57 GB, spill 1.26 -> 0.00 GB, read 2.27 -> 2.27 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 885 -> 537 MB; with hot keys, at 1 GB of input CPU 680 -> 403 s, shuffle 3.33 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -5,6 +5,7 @@ third of all rows is a single row per task before the first shuffle, and no raw
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,25 +105,32 @@ def vendor_coverage(dictionary: DataFrame, mentions: DataFrame) -> DataFrame:
 def match_key_coverage(dictionary: DataFrame, mentions: DataFrame) -> DataFrame:
     """Per source and match key, its rows and distinct keys, and those that the other feed has.
 
-    Each key is rolled up from the next stricter one, so the tables are read once.
+    Each key is rolled up from the next stricter one, as a prefix of its `text_key`. The totals of
+    the stricter keys travel along, so the tables and the shuffled keys are read once.
     """
     matched = (F.col("dict_rows") > 0) & (F.col("cve_rows") > 0)
 
-    def measures(feed: str) -> Column:
+    def measures(match_key: str, feed: str) -> Column:
         rows = F.col(f"{feed}_rows")
+        own = (F.col("total_of") == match_key) & (rows > 0)
         return F.struct(
             F.lit(feed).alias("source"),
-            _sum_if(rows > 0, rows).alias("total_rows"),
-            _sum_if(matched, rows).alias("matched_rows"),
-            F.count_if(rows > 0).alias("total_keys"),
-            F.count_if(matched).alias("matched_keys"),
+            _sum_if(own, rows).alias("total_rows"),
+            _sum_if(own & matched, rows).alias("matched_rows"),
+            _sum_if(own, "keys").alias("total_keys"),
+            _sum_if(own & matched, "keys").alias("matched_keys"),
         )
 
-    per_feed = F.inline(F.array(measures(DICT), measures(CVE)))
-    keys, levels = tally(dictionary, mentions, NAME_FIELDS), {}
-    for name, columns in reversed(MATCH_KEYS.items()):
-        keys = keys.groupBy(*columns).agg(*_row_sums())
-        levels[name] = keys.select(per_feed)
+    loosest_first = dict.fromkeys(field for fields in MATCH_KEYS.values() for field in fields)
+    key = text_key(loosest_first).alias("key")
+    counts = tally(dictionary.select(key), mentions.select(key), ["key"])
+    counts = counts.selectExpr("*", "string(null) AS total_of", "bigint(null) AS keys")
+    for name, looser in pairwise([*reversed(MATCH_KEYS), None]):
+        counts = _total_and_roll_up(counts, name, len(MATCH_KEYS.get(looser, ())))
+    levels = {
+        name: counts.select(F.inline(F.array(measures(name, DICT), measures(name, CVE))))
+        for name in reversed(MATCH_KEYS)
+    }
     return labelled_union(levels, "match_key").select(
         "source", "match_key", "total_rows", "matched_rows", "total_keys", "matched_keys"
     )
@@ -217,6 +225,29 @@ def wildcard_matches(dictionary: DataFrame, mentions: DataFrame) -> DataFrame:
     return names.where(F.col("cve_rows") > 0).select(*key_fields(name, NAME_FIELDS), *counts)
 
 
+def _total_and_roll_up(counts: DataFrame, match_key: str, fields: int) -> DataFrame:
+    """In one aggregation, total a `tally` of text keys and roll it up to their first `fields`.
+
+    A total is a row whose `total_of` names its match key. It adds up the rows and `keys` that are
+    in one feed only or in both, and has that status as its `key`. Earlier totals pass through.
+    """
+    is_total = F.col("is_total")
+    status = (
+        F.when(F.col("cve_rows") == 0, "dict_only")
+        .when(F.col("dict_rows") == 0, "cve_only")
+        .otherwise("both")
+    )
+    return (
+        counts.withColumn("is_total", F.explode(F.lit([True, False])))
+        .where(is_total | F.col("total_of").isNull())
+        .groupBy(
+            F.when(is_total, F.coalesce("total_of", F.lit(match_key))).alias("total_of"),
+            F.when(is_total, status).otherwise(key_prefix(F.col("key"), fields)).alias("key"),
+        )
+        .agg(*_row_sums(), F.sum(F.when(is_total, F.coalesce("keys", F.lit(1)))).alias("keys"))
+    )
+
+
 def _row_sums() -> list[Column]:
     return [F.sum(column).alias(column) for column in ("dict_rows", "cve_rows")]
 

@@ -7,8 +7,8 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from feedtally.operators.coverage import wildcard_matches
-from feedtally.schemas import NAME_FIELDS
+from feedtally.operators.coverage import match_key_coverage, wildcard_matches
+from feedtally.schemas import MATCH_KEYS, NAME_FIELDS
 from feedtally.sources.tables import TABLE_SCHEMAS
 from tests.support import rows
 
@@ -61,3 +61,17 @@ def test_wildcard_names_keep_bytes_that_are_not_utf8(spark):
     names = texts.select(*(F.col("text").alias(field) for field in NAME_FIELDS))
     found = wildcard_matches(names, names).select(F.hex("version"), "mentions", "dict_matches")
     assert rows(found) == [("FE", 1, 1), ("FF", 1, 1)]
+
+
+@odd_tables
+def test_match_keys_count_odd_and_repeated_names(spark, listed, mentioned):
+    def keys(names, fields):
+        return Counter(tuple(name[NAME_FIELDS.index(field)] for field in fields) for name in names)
+
+    expected = []
+    for source, own, other in (("dict", listed, mentioned), ("cve", mentioned, listed)):
+        for match_key, fields in MATCH_KEYS.items():
+            counts = keys(own, fields)
+            shared = [counts[key] for key in keys(other, fields) if key in counts]
+            expected.append((source, match_key, len(own), sum(shared), len(counts), len(shared)))
+    assert rows(match_key_coverage(*tables(spark, listed, mentioned))) == rows(expected)

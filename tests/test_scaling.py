@@ -175,6 +175,14 @@ def test_the_name_tables_are_read_once(spark, sample_dir, query_name):
     assert once <= counts["read"] < 1.2 * once
 
 
+def test_shuffled_match_keys_are_narrow_and_read_once(spark, sample_dir):
+    coverage = query("coverage_by_match_key")(spark, sample_dir)
+    with counted_rows(spark) as counts:
+        coverage.toArrow()
+    assert counts["shuffled"] <= counts["fetched"] < 1.1 * counts["shuffled"]
+    assert not re.search(r"hashpartitioning\([^)]*vendor#", plan(coverage))
+
+
 def test_wildcard_names_are_shuffled_as_keys_and_never_broadcast(spark, sample_dir):
     text = plan(query("wildcard_name_matching")(spark, sample_dir))
     keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", text)
